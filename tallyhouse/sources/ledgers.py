@@ -1,0 +1,30 @@
+"""Opening a stored ledger."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.errors import MissingInputError
+from tallyhouse.functions.months import month_of
+from tallyhouse.model import LEDGER, TEXT, schema
+from tallyhouse.sources.filesystem import Folder, glob_literal
+from tallyhouse.sources.stored import StoredTable
+
+STORED_LEDGER = schema(LEDGER, month=TEXT)
+
+
+def ledger_table(spark: SparkSession, path: str) -> StoredTable:
+    """The ledger at ``path``, partitioned by month. It need not exist yet."""
+    return StoredTable(spark, path, STORED_LEDGER, monthly_by="date")
+
+
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a stored ledger or of a plain Parquet one, with their ``month``.
+
+    The result stays on the files that it found, whatever is committed later. A missing ledger is
+    an error, and so is one whose first write never finished.
+    """
+    if not Folder(spark, path).exists():
+        raise MissingInputError(f"there is no ledger at {path}")
+    if Folder(spark, f"{path}/data").exists():
+        return ledger_table(spark, path).read()
+    plain = spark.read.schema(LEDGER).parquet(glob_literal(path))
+    return plain.select(*LEDGER.names, month_of("date").alias("month"))
