@@ -89,11 +89,14 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     return parsed.withColumns(described).drop(*delivered.values())
 
 
-def read_parsed_lines(
-    spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS
-) -> DataFrame:
+def parse_feeds(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The parsed lines of several feeds, given the raw lines of each."""
+    return union_all(parse_lines(lines, feed) for feed, lines in feeds.items())
+
+
+def read_parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed lines of the feed tables in a data folder."""
-    return union_all(parse_lines(read_table(spark, data_dir, feed.name), feed) for feed in feeds)
+    return parse_feeds({feed: read_table(spark, data_dir, feed.name) for feed in FEEDS})
 
 
 def is_readable() -> Column:

@@ -6,7 +6,6 @@ and a change of rules does not load the statements again. Both store the same le
 """
 
 import logging
-import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -24,7 +23,7 @@ from tallyhouse.plans import loading
 from tallyhouse.plans.storing import StoreReport, store_ledger
 from tallyhouse.rules.categorizing import categorize
 from tallyhouse.sources.feeds import SOURCES, Feed
-from tallyhouse.sources.outputs import Outputs
+from tallyhouse.sources.outputs import Outputs, data_set_folder
 from tallyhouse.sources.rule_files import read_rules
 from tallyhouse.sources.statements import files_fingerprint, read_statements
 from tallyhouse.sources.stored import CommitLog, StoredTable
@@ -51,23 +50,21 @@ class BuildSettings:
     def __post_init__(self):
         if not self.statements:
             raise ValueError("name the statement files of at least one feed")
-        if not all([*self.statements.values(), self.rule_file, self.output_folder]):
-            raise ValueError("paths must not be empty")
-        if not re.fullmatch(r"[A-Za-z0-9][\w-]*", self.data_set):
-            raise ValueError(f"{self.data_set!r} is not a plain name for a data set")
-        for path in self.statements.values():
-            if f"{self.data_set_folder}/".startswith(f"{path.rstrip('/')}/"):
-                raise ValueError(f"outputs inside {path} would be read as statements next time")
+        for path in (*self.statements.values(), self.rule_file):
+            if not path:
+                raise ValueError("input paths must not be empty")
+            if f"{self.folder}/".startswith(f"{path.rstrip('/')}/"):
+                raise ValueError(f"outputs inside {path} would be read as inputs next time")
 
     @property
-    def data_set_folder(self) -> str:
+    def folder(self) -> str:
         """The folder that receives all outputs of this build."""
-        return f"{self.output_folder.rstrip('/')}/{self.data_set}"
+        return data_set_folder(self.output_folder, self.data_set)
 
 
 def build_ledger(spark: SparkSession, settings: BuildSettings) -> StoreReport:
     """Load, combine, categorise and store. The first step that fails ends the build."""
-    outputs = Outputs(spark, settings.data_set_folder)
+    outputs = Outputs(spark, settings.folder)
     feeds = []
     for feed, path in settings.statements.items():
         with _step(f"load_{feed.name}"):
@@ -109,7 +106,7 @@ class StagedBuild:
     """A build that keeps a lasting record of its finished stages and never repeats one in vain."""
 
     def __init__(self, spark: SparkSession, settings: BuildSettings):
-        self.outputs = Outputs(spark, settings.data_set_folder)
+        self.outputs = Outputs(spark, settings.folder)
         self.stages = _stages(self.outputs, settings)
 
     def run(self) -> None:

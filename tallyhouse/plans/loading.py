@@ -129,19 +129,25 @@ def quarantine(
 def combine_feeds(outputs: Outputs, feeds: Sequence[Feed] = FEEDS) -> CombineReport:
     """Replace the combined output with the saved clean feeds, each household oldest first.
 
-    A feed that was never loaded counts as empty, but having no rows at all is an error.
+    A feed that was never loaded counts as empty, but having no rows at all is an error. Loaded
+    uploads are included too; banks that only they know rank after the feeds, by name.
     """
     tables = [outputs.clean(feed.name) for feed in feeds]
     for table in tables:
         if not table.version:
             log.warning("%s is missing and counts as empty", table.path)
+    precedence = [feed.source for feed in feeds]
+    uploads = outputs.clean(UPLOADS)
+    if uploads.version:
+        tables.append(uploads)
+        precedence += sorted(row[0] for row in uploads.read().select("source").distinct().collect())
     listings = union_all(table.read_or_empty() for table in tables)
     if listings.isEmpty():
         raise InvalidDataError("no feed holds any transaction")
 
     counts = Observation()
     outputs.combined().replace(
-        deduplicate(listings, [feed.source for feed in feeds])
+        deduplicate(listings, precedence)
         .orderBy(*TRANSACTION_KEY)
         .observe(
             counts,

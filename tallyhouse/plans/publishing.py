@@ -14,9 +14,9 @@ from tallyhouse.model import UNFINISHED_MONTHS
 from tallyhouse.operators.frames import union_all
 from tallyhouse.reports import cash_flow, merchants, spending, summaries
 from tallyhouse.reports.analysis import analysis_report, condense
-from tallyhouse.sources.ledgers import read_ledger
 from tallyhouse.sources.outputs import Outputs
 from tallyhouse.sources.stored import CommitLog
+from tallyhouse.sources.tables import read_as
 
 # The column whose sum stands for each panel. For the pivot it is all of its cells.
 _CONTROL_COLUMNS = {
@@ -31,7 +31,7 @@ _CONTROL_COLUMNS = {
 
 def publish_analysis(ledger_path: str, outputs: Outputs) -> DataFrame:
     """Save every household's analysis report as ``analysis_report``, and return it."""
-    ledger = read_ledger(outputs.spark, ledger_path)
+    ledger = read_as(outputs.spark, ledger_path, "ledger")
     return outputs.save("analysis_report", analysis_report(ledger))
 
 
@@ -39,7 +39,7 @@ def refresh_dashboard(
     ledger_path: str, outputs: Outputs, unfinished_months: Collection[str] = UNFINISHED_MONTHS
 ) -> None:
     """Publish all seven panels from the state that the ledger has when the job starts."""
-    ledger = read_ledger(outputs.spark, ledger_path)
+    ledger = read_as(outputs.spark, ledger_path, "ledger")
     monthly = condense(ledger)
     panels = {
         "overview_kpis": cash_flow.overview(monthly),

@@ -122,13 +122,14 @@ def refresh_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every household's analysis report, as saved."""
-    return publishing.publish_analysis(table_path(data_dir, "ledger"), Outputs.scratch(spark))
+    ledger_path = table_path(spark, data_dir, "ledger")
+    return publishing.publish_analysis(ledger_path, Outputs.scratch(spark))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dashboard's panels, and digest them as read back."""
     outputs = Outputs.scratch(spark)
-    publishing.refresh_dashboard(table_path(data_dir, "ledger"), outputs)
+    publishing.refresh_dashboard(table_path(spark, data_dir, "ledger"), outputs)
     return publishing.dashboard_digest(publishing.read_dashboard(outputs))
 
 

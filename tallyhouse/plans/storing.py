@@ -20,6 +20,7 @@ from tallyhouse.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
+LEDGER_SUMMARY = "ledger_summary"
 REQUIRED_COLUMNS = ("household_id", "date", "amount", "transaction_type", "source")
 
 # The ledger's note of the highest id given out, which may no longer be in the table.
@@ -51,8 +52,8 @@ def store_ledger(transactions: DataFrame, outputs: Outputs) -> StoreReport:
         notes={LAST_ID: report.rows},
         check=adds_up_to(ControlTotals(report.rows, report.total_amount)),
     )
-    outputs.table("ledger_summary").replace(profile(ledger.read(), by=["category"]))
-    log.info("%s; category totals are in %s", report, outputs.path("ledger_summary"))
+    outputs.table(LEDGER_SUMMARY).replace(profile(ledger.read(), by=["category"]))
+    log.info("%s; category totals are in %s", report, outputs.path(LEDGER_SUMMARY))
     return report
 
 

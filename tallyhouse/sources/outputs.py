@@ -1,14 +1,24 @@
 """Where jobs put their results."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.model import CATEGORIZED, TRANSACTIONS
-from tallyhouse.sources.ledgers import ledger_table
+from tallyhouse.model import CATEGORIZED, LEDGER, TEXT, TRANSACTIONS, schema
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.stored import StoredTable
 
 
+def data_set_folder(output_folder: str, data_set: str) -> str:
+    """The folder of one data set, such as real or demonstration data, among the outputs."""
+    if not output_folder:
+        raise ValueError("the output folder must not be empty")
+    if not re.fullmatch(r"[A-Za-z0-9][\w-]*", data_set):
+        raise ValueError(f"{data_set!r} is not a plain name for a data set")
+    return f"{output_folder.rstrip('/')}/{data_set}"
+
+
 class Outputs:
     """The output folder of one data set. Each method opens a table in its current state."""
 
@@ -50,8 +60,8 @@ class Outputs:
         return self._csv("categorized", CATEGORIZED)
 
     def ledger(self) -> StoredTable:
-        """The ledger that reports read."""
-        return ledger_table(self.spark, self.path("ledger"))
+        """The ledger that reports read, partitioned by its last column, ``month``."""
+        return self.table("ledger", schema(LEDGER, month=TEXT), monthly_by="date")
 
     def _csv(self, name: str, columns: StructType) -> StoredTable:
         return StoredTable(self.spark, self.path(name), columns, file_format="csv")

@@ -91,6 +91,11 @@ class StoredTable:
         self._format = file_format
         self._log = CommitLog(spark, self.path)
 
+    @staticmethod
+    def lies_at(spark: SparkSession, path: str) -> bool:
+        """Whether a stored table was ever written to at ``path``, committed or not."""
+        return bool(Folder(spark, path).last_name("data/write=*"))
+
     @property
     def version(self) -> int:
         """The number of commits so far; 0 if the table does not exist."""

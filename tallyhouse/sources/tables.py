@@ -1,10 +1,17 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet``."""
+"""The tables of a data folder.
+
+Each is plain Parquet in ``<name>.parquet``, or a stored table in ``<name>``. The output folder of
+a build is therefore a data folder too, with the table ``ledger``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType
 
+from tallyhouse.errors import MissingInputError
 from tallyhouse.model import BOOLEAN, DATE, INT, LEDGER, LONG, MONEY, TEXT, TIME, schema
 from tallyhouse.sources.feeds import FEEDS
+from tallyhouse.sources.filesystem import Folder, glob_literal
+from tallyhouse.sources.stored import StoredTable
 
 # Where a statement line came from. Rows equal in file_id and line_no are copies of one line.
 _LINE_ORIGIN = schema(file_id=LONG, line_no=INT, household_id=LONG, received_at=TIME)
@@ -61,14 +68,28 @@ SCHEMAS = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a data folder."""
-    return f"{data_dir}/{name}.parquet"
+    plain = f"{data_dir}/{name}.parquet"
+    return plain if Folder(spark, plain).exists() else f"{data_dir}/{name}"
+
+
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The stored or plain Parquet table at ``path``, with the declared schema of ``name``.
+
+    The result stays on the files that it found, whatever is committed later. A missing table is
+    an error, and so is a stored one whose first write never finished.
+    """
+    if not Folder(spark, path).exists():
+        raise MissingInputError(f"there is no table {name} at {path}")
+    if StoredTable.lies_at(spark, path):
+        return StoredTable(spark, path).read().select(*SCHEMAS[name].names)
+    return spark.read.schema(SCHEMAS[name]).parquet(glob_literal(path))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """One table of a data folder."""
+    return read_as(spark, table_path(spark, data_dir, name), name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -13,7 +13,7 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 def spec(name: str) -> str:
     """The statement called ``name``, ready to run over views of the input tables."""
-    return expand(_statements()[name])
+    return expand(statements()[name])
 
 
 def expand(statement: str) -> str:
@@ -29,12 +29,13 @@ def _used_by(statement: str) -> dict[str, str]:
     used = {}
     for line in _USES.findall(statement):
         for name in line.split(", "):
-            text = _statements()[name]
+            text = statements()[name]
             used |= {**_used_by(text), name: text}
     return used
 
 
 @cache
-def _statements() -> dict[str, str]:
+def statements() -> dict[str, str]:
+    """The text of every statement, by name."""
     files = Path(__file__).parent.glob("*/sql/*.sql")
     return {file.stem: file.read_text(encoding="utf-8") for file in files}

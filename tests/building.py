@@ -1,0 +1,94 @@
+"""Helpers that build small inputs. All merchants, accounts and amounts in the tests are made up."""
+
+from datetime import date, datetime
+from decimal import Decimal
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from tallyhouse.sources.tables import SCHEMAS
+
+ARRIVAL = datetime(2025, 6, 1)
+
+
+def arrow_table(name: str, rows: list[dict]) -> pa.Table:
+    """``rows`` with the schema of the input table ``name``; columns left out are null."""
+    return pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name]))
+
+
+def frame(spark, name: str, rows: list[dict]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
+
+
+def write_tables(folder: Path, **tables: list[dict]) -> str:
+    """A data folder with the given rows; the other tables are empty."""
+    for name in SCHEMAS:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def table_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def write_files(folder: Path, files: dict[str, str]) -> str:
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def entry(day: str, amount, description="SHOP", category="Groceries", **others) -> dict:
+    """One ledger row, by default of household 1 at Bank_A."""
+    amount = Decimal(str(amount))
+    return {
+        "household_id": 1,
+        "date": date.fromisoformat(day),
+        "amount": amount,
+        "description": description,
+        "transaction_type": "income" if amount > 0 else "expense",
+        "source": "Bank_A",
+        "category": category,
+        **others,
+    }
+
+
+def ledger_of(spark, *entries: dict) -> DataFrame:
+    return frame(spark, "ledger", [{"id": n, **row} for n, row in enumerate(entries, start=1)])
+
+
+def rules_of(spark, *rules: tuple) -> DataFrame:
+    rows = [
+        {"rule_no": number, "pattern": pattern, "category": category}
+        for number, (pattern, category) in enumerate(rules, start=1)
+    ]
+    return frame(spark, "category_rules", rows)
+
+
+def card_lines(*lines: tuple, file_id=1, received_at=ARRIVAL) -> list[dict]:
+    """Raw lines of one card statement, each given as date, amount and description."""
+    return _lines(("date", "amount", "description"), lines, file_id, received_at)
+
+
+def account_lines(*lines: tuple, file_id=1, received_at=ARRIVAL) -> list[dict]:
+    """Raw lines of one account statement: date, narration, debit, credit and maybe balance."""
+    fields = ("transaction_date", "narration", "debit", "credit", "balance")
+    rows = _lines(fields, lines, file_id, received_at)
+    return [{"account_number": "0000000001", **row} for row in rows]
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """The rows in their own order as plain tuples, or as single values for one column."""
+    found = (rows.select(*columns) if columns else rows).collect()
+    return [row[0] if len(row) == 1 else tuple(row) for row in found]
+
+
+def _lines(fields, lines, file_id, received_at) -> list[dict]:
+    origin = {"file_id": file_id, "household_id": 1, "received_at": received_at}
+    return [
+        {**origin, "line_no": number, **dict(zip(fields, line))}
+        for number, line in enumerate(lines, start=1)
+    ]

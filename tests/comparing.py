@@ -5,14 +5,14 @@ import math
 import duckdb
 from pyspark.sql import DataFrame
 
-from tallyhouse.sources.tables import SCHEMAS, table_path
+from tallyhouse.sources.tables import SCHEMAS
 
 
 def run_in_duckdb(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of ``statement`` over the tables of a data folder."""
     with duckdb.connect() as database:
         for name in SCHEMAS:
-            database.read_parquet(table_path(data_dir, name)).create_view(name)
+            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         result = database.sql(statement)
         return result.columns, result.fetchall()
 
