@@ -13,6 +13,7 @@ from tallyhouse.catalog import QUERIES
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.model import DEFAULT_WINDOW, UNFINISHED_MONTHS, DateWindow
 from tallyhouse.operators.cleaning import parse_feeds
+from tallyhouse.operators.frames import union_all
 from tallyhouse.plans import building, correcting, loading, merging, publishing, storing
 from tallyhouse.reports.explorer import run_sql
 from tallyhouse.session import cluster_session, local_session
@@ -20,6 +21,7 @@ from tallyhouse.sources.feeds import FEEDS, Feed
 from tallyhouse.sources.outputs import Outputs, data_set_folder
 from tallyhouse.sources.rule_files import read_rules
 from tallyhouse.sources.statements import read_statements
+from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import read_as
 from tallyhouse.sources.uploads import read_upload_files
 from tallyhouse.streaming import jobs
@@ -54,6 +56,7 @@ _OPTIONS = {
     "--interval": {"help": "keep running, with a batch every so often, such as '5 minutes'"},
     "statement": {"help": "Spark SQL over the table transactions, with :NAME parameters"},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "table": {"help": "folder of a stored table"},
     "job": {"choices": list(jobs.INPUTS)},
 }
 _OUTPUT = ("--output", "--data-set")
@@ -138,6 +141,15 @@ def _load_uploads(spark: SparkSession, args: Namespace) -> None:
     loading.load_uploads(uploads, layouts, _outputs(spark, args), _window(args), strict=args.strict)
 
 
+@_command("land", *_FEED_OPTIONS, "--rules", *_OUTPUT)
+def _land(spark: SparkSession, args: Namespace) -> None:
+    """Keep statement files and rules as tables, so that the audits can run on the data set."""
+    paths, outputs = _statement_paths(args), _outputs(spark, args)
+    files = union_all(read_upload_files(spark, path, feed.source) for feed, path in paths.items())
+    loading.land_statements(files, outputs)
+    outputs.table("category_rules").replace(read_rules(spark, args.rules))
+
+
 @_command("combine", *_OUTPUT)
 def _combine(spark: SparkSession, args: Namespace) -> None:
     """Combine everything that has been loaded into one set of transactions."""
@@ -234,6 +246,13 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     jobs.start_job(args.job, args.inbox, _outputs(spark, args), **options).awaitTermination()
 
 
+@_command("unused", "table")
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that a stored table does not use; run it while nothing writes there."""
+    for folder in StoredTable(spark, args.table).require().unused_folders():
+        print(folder)
+
+
 def _outputs(spark: SparkSession, args: Namespace) -> Outputs:
     return Outputs(spark, data_set_folder(args.output, args.data_set))
 

@@ -91,7 +91,8 @@ def _learn_towns(stems: DataFrame) -> DataFrame:
     """The endings of descriptions that are towns.
 
     An ending of several words must also hold together: most uses of its first word, or of the
-    others, are this ending. That accepts ``UPPER ASHBY`` and ``ELM VALE``, but not ``CO ASHBY``.
+    others, are this ending. That accepts ``UPPER ASHBY`` and ``ELM VALE``, but not ``CO ASHBY``,
+    nor anything that ends in it.
     """
     size, uses = F.col("size"), F.col("uses")
     categorized_uses = F.when(~is_uncategorized(), uses)
@@ -113,7 +114,9 @@ def _learn_towns(stems: DataFrame) -> DataFrame:
     candidates = skew_safe_join(endings.where("mixed"), heads, ["head"])
     candidates = skew_safe_join(candidates, rests, ["rest"], "left")
     holds_together = (size == 1) | (uses * 2 > F.least("head_uses", "rest_uses"))
-    return candidates.where(holds_together).select("town")
+    judged = materialize(candidates.select("town", "rest", holds_together.alias("holds")))
+    loose = judged.where(~F.col("holds")).select(F.col("town").alias("rest"))
+    return skew_safe_join(judged.where("holds"), loose, ["rest"], "anti").select("town")
 
 
 def _locate(stems: DataFrame, towns: DataFrame) -> DataFrame:

@@ -28,9 +28,8 @@ def learned_categorizer(
 
 def household_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five groups of households that spend alike."""
-    segmented = segments.segment_households(read_table(spark, data_dir, "ledger"))
-    Outputs.scratch(spark).save("segments", segments.segment_profiles(segmented))
-    return segmented.drop("shares")
+    ledger = read_table(spark, data_dir, "ledger")
+    return segments.segment_households(ledger, Outputs.scratch(spark))
 
 
 def expense_forecast(spark: SparkSession, data_dir: str, month: str = "2025-07") -> DataFrame:
@@ -72,4 +71,5 @@ def infer_feed_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def recovered_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that the proposed layouts recover from otherwise unreadable uploads."""
     proposals = layouts.propose_layouts(*read_tables(spark, data_dir, "uploads", "feed_layouts"))
-    return deduplicate(clean_lines(parse_uploads(proposals)), precedence=None).drop("copies")
+    lines = clean_lines(parse_uploads(proposals))
+    return deduplicate(lines, (), other_banks=True).drop("copies")

@@ -1,76 +1,99 @@
 """Groups of households with a similar mix of spending, by k-means.
 
 MLlib's k-means draws its start from the partitioning of its input and can end with fewer clusters
-than asked for. Here the start depends only on the households, sums are whole numbers, and a
+than asked for. Here the start depends only on the households, sums are decimal, and a
 segment that empties is started anew. Each pass is one aggregation; only the centres are collected.
 """
 
 import logging
-from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import InvalidDataError
 from tallyhouse.functions.money import total
 from tallyhouse.functions.predicates import is_spend
-from tallyhouse.operators.frames import collect_if_few, literal
+from tallyhouse.operators.frames import literal
+from tallyhouse.operators.joins import skew_safe_join
+from tallyhouse.sources.outputs import Outputs
 from tallyhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# A centre holds one number per category and is sent to every task.
-MAX_CATEGORIES = 10_000
+# Centres are sent to every task, so they hold only this many categories, the largest ones. Each
+# further category is a tiny part of all spending; it still counts in the final means and distances.
+MAX_AXES = 500
 
 # The search ends when no more than this share of households is nearer to another segment's mean.
 _SETTLED_SHARE = 0.015
 _MAX_PASSES = 200
 
-# Shares are summed as multiples of one part in this many.
-_SHARE_UNITS = 10**9
-
 Centres = list[list[float]]
 
 
-def segment_households(ledger: DataFrame, segments: int = 5) -> DataFrame:
-    """Each spending household's ``segment``, its ``distance`` from that segment's mean profile,
-    and its own ``shares`` by category.
+@dataclass(frozen=True)
+class _Group:
+    """The households nearest to one centre, of which ``newcomers`` were nearer another before."""
+
+    size: int
+    newcomers: int
+    first_household: int
+    mean: list[float]
+
+
+def segment_households(ledger: DataFrame, outputs: Outputs, segments: int = 5) -> DataFrame:
+    """Each spending household's ``segment``, and its ``distance`` from that segment's mean mix.
 
     Segments are numbered from 1 in the order of their smallest household. There are fewer than
-    ``segments`` only if there are fewer distinct profiles.
+    ``segments`` only if there are fewer distinct mixes. The size of each and its mean share of
+    every category are saved as ``segments``.
     """
-    households = materialize(_spending_mixes(ledger))
-    categories = collect_if_few(
-        households.select(F.explode(F.map_keys("shares"))).distinct(), MAX_CATEGORIES
+    members = materialize(_assign(materialize(_spending_mixes(ledger)), segments))
+    shares = members.select("*", F.explode("shares").alias("category", "share"))
+    sizes = members.groupBy("segment").agg(F.count("*").alias("household_count"))
+    sums = shares.groupBy("segment", "category").agg(_steady_sum(F.col("share")).alias("share"))
+    mean_share = (F.col("share") / F.col("household_count")).alias("mean_share")
+    means = outputs.save(
+        "segments",
+        skew_safe_join(sums, sizes, ["segment"]).select(*sizes.columns, "category", mean_share),
+    )
+
+    # |mix - mean|² = |mean|² + Σ share × (share - 2 × mean), summed over the mix's own categories.
+    share, mean = F.col("share"), F.col("mean_share")
+    lengths = means.groupBy("segment").agg(_steady_sum(mean * mean).alias("length"))
+    offsets = (
+        skew_safe_join(shares, means, ["segment", "category"])
+        .groupBy("household_id", "total_spend", "segment")
+        .agg(_steady_sum(share * (share - 2 * mean)).alias("offset"))
+    )
+    distance = F.sqrt(F.greatest(F.col("length") + F.col("offset"), F.lit(0)))
+    return skew_safe_join(offsets, lengths, ["segment"]).select(
+        "household_id", "total_spend", "segment", distance.alias("distance")
+    )
+
+
+def _steady_sum(value: Column) -> Column:
+    """A sum that, unlike one of doubles, does not depend on the order of its terms."""
+    return F.sum(value.cast("decimal(28, 18)")).cast("double")
+
+
+def _assign(households: DataFrame, segments: int) -> DataFrame:
+    largest = (
+        households.select(F.explode("shares").alias("category", "share"))
+        .groupBy("category")
+        .agg(_steady_sum(F.col("share")).alias("weight"))
+        .orderBy(F.desc("weight"), "category")
+        .take(MAX_AXES)
     )
-    if categories is None:
-        raise InvalidDataError(f"cannot compare spending in over {MAX_CATEGORIES} categories")
-    axes = literal(sorted(row[0] for row in categories), "array<string>")
+    axes = literal([row.category for row in largest], "array<string>")
     profiles = households.withColumn(
         "profile", F.transform(axes, lambda category: F.zeroifnull(F.col("shares")[category]))
     )
-
     centres, groups = _settle(profiles, _seed(profiles, [], segments))
-    firsts = [group["first_household"] for group in groups]
+    firsts = [group.first_household for group in groups]
     numbers = literal([sorted(firsts).index(first) + 1 for first in firsts], "array<int>")
-    means = _vectors([group["mean"] for group in groups])
-    nearest = F.col("nearest")
-    return profiles.withColumn("nearest", _nearest(centres)).select(
-        "household_id",
-        "total_spend",
-        numbers[nearest].alias("segment"),
-        F.sqrt(_squared_distance(means[nearest])).alias("distance"),
-        "shares",
-    )
-
-
-def segment_profiles(segmented: DataFrame) -> DataFrame:
-    """The number of households in each segment, and their mean share of each category."""
-    sizes = segmented.groupBy("segment").agg(F.count("*").alias("household_count"))
-    shares = segmented.select("segment", F.explode("shares").alias("category", "share"))
-    sums = shares.groupBy("segment", "category").agg(F.sum("share").alias("share"))
-    mean = (F.col("share") / F.col("household_count")).alias("mean_share")
-    return sums.join(sizes, "segment").select("segment", "household_count", "category", mean)
+    return profiles.withColumn("segment", numbers[_nearest(centres)]).drop("profile")
 
 
 def _spending_mixes(ledger: DataFrame) -> DataFrame:
@@ -110,53 +133,46 @@ def _seed(profiles: DataFrame, centres: Centres, count: int) -> Centres:
     return centres
 
 
-def _settle(profiles: DataFrame, centres: Centres) -> tuple[Centres, list[dict]]:
-    """Centres whose groups have stopped changing, and a description of those groups."""
+def _settle(profiles: DataFrame, centres: Centres) -> tuple[Centres, list[_Group]]:
+    """Centres whose groups are all occupied and have stopped changing, and those groups."""
     count, groups = len(centres), _groups(profiles, centres, centres)
+    best = centres, groups
     for _ in range(_MAX_PASSES):
-        moved_centres = _seed(profiles, [group["mean"] for group in groups], count)
+        moved_centres = _seed(profiles, [group.mean for group in groups], count)
         regrouped = _groups(profiles, moved_centres, centres)
-        movers, size = (sum(group[name] for group in regrouped) for name in ("newcomers", "size"))
-        if len(groups) == count and movers <= size * _SETTLED_SHARE:
-            break
+        if len(groups) == count:
+            best = centres, groups
+            movers = sum(group.newcomers for group in regrouped)
+            if movers <= sum(group.size for group in groups) * _SETTLED_SHARE:
+                return best
         centres, groups = moved_centres, regrouped
-    else:
-        log.warning("segments were still changing after %d passes", _MAX_PASSES)
-    return centres, groups
+    log.warning("segments were still changing after %d passes", _MAX_PASSES)
+    return best
 
 
-def _groups(profiles: DataFrame, centres: Centres, earlier: Centres) -> list[dict]:
-    """For each centre that is nearest to any household, a description of those households."""
+def _groups(profiles: DataFrame, centres: Centres, earlier: Centres) -> list[_Group]:
+    """The group of each centre that is nearest to any household."""
     cells = (
-        profiles.withColumn("nearest", _nearest(centres))
-        .withColumn("newcomer", F.col("nearest") != _nearest(earlier))
+        profiles.withColumns({"nearest": _nearest(centres), "before": _nearest(earlier)})
         .select("*", F.posexplode("profile").alias("axis", "share"))
         .groupBy("nearest", "axis")
         .agg(
-            F.count("*").alias("size"),
-            F.count_if("newcomer").alias("newcomers"),
-            F.min("household_id").alias("first_household"),
-            F.sum(F.rint(F.col("share") * _SHARE_UNITS).cast("long")).alias("units"),
+            F.struct(
+                F.count("*"), F.count_if(F.col("nearest") != F.col("before")), F.min("household_id")
+            ).alias("group"),
+            (_steady_sum(F.col("share")) / F.count("*")).alias("mean"),
         )
     )
-    groups: dict[int, dict] = {}
-    for cell in sorted(cells.collect()):
-        group = groups.setdefault(cell["nearest"], {**cell.asDict(), "mean": []})
-        group["mean"].append(cell["units"] / cell["size"] / _SHARE_UNITS)
-    return list(groups.values())
-
-
-def _vectors(vectors: Sequence[Sequence[float]]) -> Column:
-    return literal(list(vectors), "array<array<double>>")
-
-
-def _squared_distance(centre: Column) -> Column:
-    squares = F.zip_with("profile", centre, lambda own, other: (own - other) * (own - other))
-    return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+    by_group = groupby(sorted(cells.collect()), lambda cell: cell.group)
+    return [_Group(*group, [cell.mean for cell in axes]) for group, axes in by_group]
 
 
 def _squared_distances(centres: Centres) -> Column:
-    return F.transform(_vectors(centres), _squared_distance)
+    def to(centre: Column) -> Column:
+        squares = F.zip_with("profile", centre, lambda own, other: (own - other) * (own - other))
+        return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+
+    return F.transform(literal(centres, "array<array<double>>"), to)
 
 
 def _nearest(centres: Centres) -> Column:

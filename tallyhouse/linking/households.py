@@ -1,47 +1,115 @@
 """Households that pay into each other's accounts.
 
 If the books of such a circle are combined, the payments inside it are transfers, not spending.
+
+An account number links each of its payers to each of its holders. That is normally a handful of
+links, but a placeholder such as ten zeros can have millions on both sides. Such *crowded* numbers
+are never expanded into pairs: households with the same crowded numbers form one *cohort*, and
+their neighbours are counted cohort by cohort.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.sources.scratch import materialize
 
+# A number with more payers than this, and more holders too, is crowded.
+MAX_PARTNERS = 16
+
 _ACCOUNT_NUMBER = r"(?<![0-9])[0-9]{10}(?![0-9])"
 
 
-def household_circles(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Every household's circle, named by its smallest member, and its direct neighbours."""
-    named = F.regexp_extract_all("description", F.lit(_ACCOUNT_NUMBER), 0)
-    payers = (
-        ledger.where(F.col("amount") < 0)
-        .select(F.col("household_id").alias("payer"), F.explode(named).alias("account_number"))
-        .distinct()
+def household_circles(
+    ledger: DataFrame, accounts: DataFrame, max_partners: int = MAX_PARTNERS
+) -> DataFrame:
+    """Every household's circle, named by its smallest member, and its direct neighbours.
+
+    ``max_partners`` affects only the cost, not the result.
+    """
+    roles = materialize(_roles(ledger, accounts, max_partners))
+    links = materialize(_links(roles.where(~F.col("crowded"))))
+    crowds = roles.where("crowded")
+    if crowds.isEmpty():
+        edges, neighbours = links, links.withColumn("households", F.lit(1))
+    else:
+        edges = links.union(crowds.select("household_id", "first_household"))
+        neighbours = _neighbours_with_crowds(links, crowds)
+
+    members = connected_components(edges).toDF("household_id", "circle_id")
+    sizes = members.groupBy("circle_id").agg(F.count("*").alias("circle_size"))
+    facts = [
+        ledger.select("household_id"),
+        accounts.select("household_id"),
+        skew_safe_join(members, sizes, ["circle_id"]),
+        neighbours,
+    ]
+    return (
+        union_all(facts)
+        .groupBy("household_id")
+        .agg(
+            F.coalesce(F.min("circle_id"), "household_id").alias("circle_id"),
+            F.coalesce(F.min("circle_size"), F.lit(1)).alias("circle_size"),
+            F.zeroifnull(F.sum("households")).alias("neighbour_count"),
+        )
+    )
+
+
+def _roles(ledger: DataFrame, accounts: DataFrame, max_partners: int) -> DataFrame:
+    """Which household ``pays`` into or holds which ``number``, and whether that is ``crowded``."""
+    named = F.explode(F.regexp_extract_all("description", F.lit(_ACCOUNT_NUMBER), 0))
+    payers = ledger.where(F.col("amount") < 0).select("household_id", named, F.lit(True))
+    holders = accounts.select("household_id", "account_number", F.lit(False)).dropna()
+    roles = payers.union(holders).toDF("household_id", "number", "pays").distinct()
+    smaller_side = F.least(F.count_if("pays"), F.count_if(~F.col("pays")))
+    numbers = roles.groupBy("number").agg(
+        (smaller_side > max_partners).alias("crowded"),
+        F.min("household_id").alias("first_household"),
     )
-    holders = accounts.select(F.col("household_id").alias("holder"), "account_number").distinct()
+    return skew_safe_join(roles, numbers, ["number"])
+
+
+def _pairs(roles: DataFrame, party: str) -> DataFrame:
+    """Each ``party`` with every ``other`` on the opposite side of one of its numbers."""
+    payers = roles.where("pays").select("number", F.col(party).alias("payer"))
+    holders = roles.where(~F.col("pays")).select("number", F.col(party).alias("holder"))
     ends = ("payer", "holder")
-    links = materialize(
-        skew_safe_join(payers, holders.dropna(), ["account_number"])
-        .where(F.col("payer") != F.col("holder"))
-        .select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
-        .distinct()
+    both_ways = (
+        F.struct(F.col(one).alias(party), F.col(other).alias("other"))
+        for one, other in (ends, ends[::-1])
     )
-    neighbours = (
-        links.select(F.explode(F.array("low", "high")).alias("household_id"))
-        .groupBy("household_id")
-        .agg(F.count("*").alias("neighbour_count"))
+    joined = skew_safe_join(payers, holders, ["number"])
+    return joined.select(F.inline(F.array(*both_ways))).distinct()
+
+
+def _links(roles: DataFrame) -> DataFrame:
+    return _pairs(roles, "household_id").where(F.col("household_id") != F.col("other"))
+
+
+def _neighbours_with_crowds(links: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Rows whose ``households`` add up to each household's distinct neighbours."""
+    role = F.struct("number", "pays")
+    cohorts = materialize(
+        crowds.groupBy("household_id").agg(F.sort_array(F.collect_set(role)).alias("cohort"))
     )
-    members = connected_components(links).toDF("household_id", "circle_id")
-    sizes = members.groupBy("circle_id").agg(F.count("*").alias("circle_size"))
-    linked = skew_safe_join(members, sizes, ["circle_id"]).join(neighbours, "household_id")
-
-    households = ledger.select("household_id").union(accounts.select("household_id")).distinct()
-    return households.join(linked, "household_id", "left").select(
-        "household_id",
-        F.coalesce("circle_id", "household_id").alias("circle_id"),
-        F.coalesce("circle_size", F.lit(1)).alias("circle_size"),
-        F.zeroifnull("neighbour_count").alias("neighbour_count"),
+    sizes = cohorts.groupBy("cohort").agg(F.count("*").alias("size"))
+    adjacent = _pairs(sizes.select("cohort", F.inline("cohort")), "cohort")
+    itself = (F.col("cohort") == F.col("other")).cast("int")
+    reach = (
+        skew_safe_join(adjacent, sizes.toDF("other", "size"), ["other"])
+        .groupBy("cohort")
+        .agg(F.sum(F.col("size") - itself).alias("households"))
     )
+    through_crowds = skew_safe_join(cohorts, reach, ["cohort"])
+
+    placed = skew_safe_join(links, cohorts, ["household_id"], "left")
+    placed = skew_safe_join(placed, cohorts.toDF("other", "other_cohort"), ["other"], "left")
+    counted_already = F.arrays_overlap("cohort", F.transform("other_cohort", _opposite))
+    directly = placed.withColumn("households", F.when(counted_already, 0).otherwise(1))
+    return union_all([through_crowds, directly]).select("household_id", "households")
+
+
+def _opposite(role: Column) -> Column:
+    return role.withField("pays", ~role["pays"])

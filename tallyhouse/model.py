@@ -11,7 +11,6 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DecimalType,
-    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -45,7 +44,6 @@ MONEY = DecimalType(18, 2)
 TOTAL = DecimalType(28, 2)
 BOOLEAN = BooleanType()
 DATE = DateType()
-DOUBLE = DoubleType()
 INT = IntegerType()
 LONG = LongType()
 TEXT = StringType()

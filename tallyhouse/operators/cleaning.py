@@ -14,7 +14,7 @@ from tallyhouse.functions.parsing import parse_amount, parse_date
 from tallyhouse.functions.predicates import direction_of
 from tallyhouse.functions.text import stripped
 from tallyhouse.model import DEFAULT_WINDOW, MONEY, TEXT, TRANSACTION_KEY, DateWindow
-from tallyhouse.operators.frames import computed_once, union_all
+from tallyhouse.operators.frames import computed_once, literal, union_all
 from tallyhouse.sources.feeds import FEEDS, SOURCES, Feed
 from tallyhouse.sources.tables import read_table
 
@@ -122,17 +122,21 @@ def first_place_in(precedence: Sequence[str]) -> Column:
     return F.min(F.array_position(F.lit(list(precedence)), F.col("source"))).cast("int") - 1
 
 
-def deduplicate(rows: DataFrame, precedence: Sequence[str] | None = SOURCES) -> DataFrame:
+def deduplicate(
+    rows: DataFrame, precedence: Sequence[str] = SOURCES, *, other_banks: bool = False
+) -> DataFrame:
     """One transaction per household, date, amount and description, with its number of ``copies``.
 
     Two real purchases that agree in all four collapse as well; statements cannot tell them from
     an overlap. Where several banks list a transaction, the one that comes first in ``precedence``
-    keeps it, or the first by name if that is ``None``. ``precedence`` must name every source.
+    keeps it. Rows may only come from ``other_banks`` if that is set; those rank last, by name.
     """
-    if precedence is None:
-        source = F.min("source")
+    ranked = literal(list(precedence), "array<string>")
+    if other_banks:
+        place = F.array_position(ranked, F.col("source"))
+        source = F.min(F.struct(place == 0, place, "source"))["source"]
     else:
-        source = F.get(F.lit(list(precedence)), first_place_in(precedence))
+        source = ranked[first_place_in(precedence)]
     return rows.groupBy(*TRANSACTION_KEY).agg(
         direction_of(F.col("amount")).alias("transaction_type"),
         source.alias("source"),

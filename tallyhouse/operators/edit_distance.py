@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import literal, union_all
-from tallyhouse.operators.joins import skew_safe_join
+from tallyhouse.operators.joins import broadcast_if_few, skew_safe_join
 from tallyhouse.sources.scratch import materialize
 
 # A bucket with more names than this on both sides is cut again instead of being compared.
@@ -37,11 +37,13 @@ def near_pairs(
     while True:
         names = _cut(names, max_distance)
         crowded = materialize(_crowded_buckets(names, max_distance, max_partners))
-        calm = skew_safe_join(names, crowded, ["bucket"], "anti")
+        crowds = crowded.count()
+        crowded = broadcast_if_few(crowded, crowds)
+        calm = skew_safe_join(names, crowded, ["bucket"], "anti") if crowds else names
         lefts = calm.where("is_left").select("bucket", F.col("name").alias("left"))
         rights = calm.where(~F.col("is_left")).select("bucket", F.col("name").alias("right"))
         candidates.append(skew_safe_join(lefts, rights, ["bucket"]))
-        if crowded.isEmpty():
+        if not crowds:
             break
         names = materialize(skew_safe_join(names, crowded, ["bucket"], "semi").distinct())
 

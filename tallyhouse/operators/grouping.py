@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import count_and_total
-from tallyhouse.functions.months import month_of
+from tallyhouse.functions.months import first_day, month_of
 from tallyhouse.model import HOUSEHOLD
 
 
@@ -27,8 +27,9 @@ def per_description(ledger: DataFrame, *keys: Column | str) -> DataFrame:
 
 def months_in(rows: DataFrame, column: str = "date") -> list[str]:
     """The months that occur in a date column, or in ``month``. The calendar bounds the list."""
-    label = F.col(column) if column == "month" else month_of(column)
-    return sorted({row[0] for row in rows.select(column).distinct().select(label).collect()})
+    start = first_day(column) if column == "month" else F.trunc(column, "month")
+    months = rows.select(start.alias("start")).distinct().select(month_of("start"))
+    return sorted(row[0] for row in months.collect())
 
 
 def top_n(

@@ -1,10 +1,21 @@
-"""The join for keys that may hold a large share of all rows."""
+"""Joins on keys that may hold a large share of all rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_few(lookup: DataFrame, row_count: int) -> DataFrame:
+    """``lookup``, whose rows are short, marked for broadcast if ``row_count`` is within bounds.
+
+    Spark does not know the size of a checkpoint. It would find out too late, with the other side
+    of the join already shuffled.
+    """
+    return F.broadcast(lookup) if row_count <= MAX_BROADCAST_ROWS else lookup
+
 
 def skew_safe_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"

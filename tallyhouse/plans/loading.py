@@ -22,6 +22,7 @@ from tallyhouse.sources.feeds import FEEDS, Feed
 from tallyhouse.sources.outputs import Outputs
 from tallyhouse.sources.rule_files import read_rules
 from tallyhouse.sources.statements import read_statements
+from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.sources.uploads import RECORD_TRAIL, export_records, parse_uploads, with_layouts
 
 log = logging.getLogger(__name__)
@@ -94,7 +95,7 @@ def load_uploads(
 ) -> LoadReport:
     """Replace the clean output ``uploads`` with the transactions in whole files of any bank."""
     parsed = parse_uploads(with_layouts(uploads, layouts))
-    return _load(parsed, UPLOADS, None, outputs, window, strict)
+    return _load(parsed, UPLOADS, (), outputs, window, strict)
 
 
 def read_exports(uploads: DataFrame, feed: Feed, outputs: Outputs) -> DataFrame:
@@ -104,6 +105,18 @@ def read_exports(uploads: DataFrame, feed: Feed, outputs: Outputs) -> DataFrame:
     return records.where(is_readable()).drop("raw", "reason")
 
 
+def land_statements(uploads: DataFrame, outputs: Outputs) -> None:
+    """Turn whole statement files into the tables that the audits read.
+
+    These are each feed's raw, numbered lines and ``statement_files``, in which the account and
+    the period of a file stay unknown.
+    """
+    names = {"upload_id": "file_id", "record_no": "line_no"}
+    tables = {feed.name: read_exports(uploads, feed, outputs) for feed in FEEDS}
+    for name, rows in {**tables, "statement_files": uploads}.items():
+        outputs.table(name).replace(rows.withColumnsRenamed(names).to(SCHEMAS[name]))
+
+
 def quarantine(
     parsed: DataFrame, name: str, outputs: Outputs, *, strict: bool = False
 ) -> dict[str, int]:
@@ -136,18 +149,14 @@ def combine_feeds(outputs: Outputs, feeds: Sequence[Feed] = FEEDS) -> CombineRep
     for table in tables:
         if not table.version:
             log.warning("%s is missing and counts as empty", table.path)
-    precedence = [feed.source for feed in feeds]
     uploads = outputs.clean(UPLOADS)
-    if uploads.version:
-        tables.append(uploads)
-        precedence += sorted(row[0] for row in uploads.read().select("source").distinct().collect())
-    listings = union_all(table.read_or_empty() for table in tables)
+    listings = union_all(table.read_or_empty() for table in (*tables, uploads))
     if listings.isEmpty():
         raise InvalidDataError("no feed holds any transaction")
 
     counts = Observation()
     outputs.combined().replace(
-        deduplicate(listings, precedence)
+        deduplicate(listings, [feed.source for feed in feeds], other_banks=uploads.version > 0)
         .orderBy(*TRANSACTION_KEY)
         .observe(
             counts,
@@ -190,7 +199,7 @@ def report_unusable_rules(rules: DataFrame, outputs: Outputs) -> int:
 def _load(
     parsed: DataFrame,
     name: str,
-    precedence: Sequence[str] | None,
+    sources: Sequence[str],
     outputs: Outputs,
     window: DateWindow,
     strict: bool,
@@ -198,7 +207,7 @@ def _load(
     line_counts = quarantine(parsed, name, outputs, strict=strict)
     in_window = window.holds(F.col("date"))
     counts = Observation()
-    distinct = deduplicate(parsed.where(is_readable()), precedence).observe(
+    distinct = deduplicate(parsed.where(is_readable()), sources, other_banks=not sources).observe(
         counts,
         F.zeroifnull(F.sum(F.col("copies") - 1)).alias("duplicates"),
         F.count_if(~in_window).alias("outside_window"),

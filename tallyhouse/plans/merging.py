@@ -15,7 +15,7 @@ from tallyhouse.model import DEFAULT_WINDOW, ID_ORDER, TRANSACTION_KEY, DateWind
 from tallyhouse.operators.cleaning import clean_transactions
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.grouping import months_in, per_month
-from tallyhouse.operators.joins import skew_safe_join
+from tallyhouse.operators.joins import broadcast_if_few, skew_safe_join
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.plans.loading import quarantine
 from tallyhouse.plans.reconciling import ControlTotals, adds_up_to
@@ -75,6 +75,7 @@ def restate_periods(
     added = number_rows(clean_transactions(parsed, window), ID_ORDER, start=last_id + 1)
     periods = _periods_by_month(added)
     months = months_in(periods, "month")
+    periods = broadcast_if_few(periods, periods.count())
 
     in_period = F.col("date").between(F.col("first_date"), F.col("last_date"))
     stored = skew_safe_join(ledger.read(months), periods, [*_BANK, "month"], "left").withColumn(

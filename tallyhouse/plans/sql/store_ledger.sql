@@ -1,4 +1,5 @@
 -- uses: categorize_transactions
-SELECT row_number() OVER (ORDER BY date, household_id, source, description NULLS FIRST, amount) AS id,
+SELECT row_number() OVER (ORDER BY date, household_id, source, description NULLS FIRST, amount)
+           AS id,
        *
 FROM categorize_transactions

@@ -1,5 +1,6 @@
 -- uses: rule_matches, usable_rules
-SELECT rule_no, pattern, category, count(wins) AS matched_count, count(*) FILTER (wins) AS won_count,
+SELECT rule_no, pattern, category,
+       count(wins) AS matched_count, count(*) FILTER (wins) AS won_count,
        sum(if(wins, amount, 0)) AS won_amount,
        CASE WHEN rule_no NOT IN (SELECT rule_no FROM usable_rules WHERE scope = 'shared')
                 THEN 'unusable'

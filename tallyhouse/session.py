@@ -17,6 +17,9 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Sketches are kept per month and category; the default of 128 groups would sort every row.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Loops and restarted streams run the same plans again; let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -23,6 +23,8 @@ def read_rules(spark: SparkSession, path: str, *, strict: bool = False) -> DataF
     Spark's CSV reader does not tell where in a file a row stood, so the text is split here.
     """
     files = csv_files(spark, path).text(path, wholetext=True)
+    if files.isEmpty():
+        raise InvalidDataError(f"the rule file {path} is empty")
     split = split_files(
         files.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("csv_text")),
         separator=F.lit(","),

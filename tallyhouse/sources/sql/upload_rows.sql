@@ -2,7 +2,8 @@
 -- Every record of the well-quoted uploads, headers included, as a list of values.
 SELECT upload_id, record_no,
        list_transform(
-           regexp_extract_all(record || field_separator, '(' || field || ')\' || field_separator, 1),
+           regexp_extract_all(
+               record || field_separator, '(' || field || ')\' || field_separator, 1),
            lambda cell: nullif(if(cell LIKE '"%', replace(cell[2:-2], '""', '"'), cell), '')
        ) AS cells
 FROM (

@@ -15,7 +15,7 @@ from tallyhouse.errors import MissingInputError
 from tallyhouse.functions.csv_text import fields_of, index_of, unquoted
 from tallyhouse.model import TEXT, schema
 from tallyhouse.operators.frames import computed_once
-from tallyhouse.operators.joins import skew_safe_join
+from tallyhouse.operators.joins import broadcast_if_few, skew_safe_join
 from tallyhouse.sources.feeds import Feed
 from tallyhouse.sources.filesystem import holds_file
 from tallyhouse.sources.scratch import materialize
@@ -56,13 +56,14 @@ def read_statements(
     fields = owner + feed.fields
     if feed.titles:
         headers = _headers(spark, path, feed, owner)
-        width = headers.agg(F.max("width")).first()[0] or len(fields)
-        rows = skew_safe_join(_cells(spark, path, width, header=True), headers, ["file"], "left")
+        files, width = headers.agg(F.count("*"), F.max("width")).first()
+        cells = _cells(spark, path, width or len(fields), header=True)
+        rows = skew_safe_join(cells, broadcast_if_few(headers, files), ["file"], "left")
     else:
         by_position = {"indexes": F.lit(list(range(len(fields)))), "width": F.lit(len(fields))}
         rows = _cells(spark, path, len(fields), header=False).withColumns(by_position)
 
-    values = {name: F.get("cells", F.col("indexes")[at]) for at, name in enumerate(fields)}
+    values = {name: _cell(F.col("indexes")[at]) for at, name in enumerate(fields)}
     household = values["household_id"].try_cast("long") if owner else household_of(F.col("file"))
     reason = (
         F.when(F.col("indexes").isNull(), "missing_field")
@@ -75,7 +76,11 @@ def read_statements(
 
 
 def _cells(spark: SparkSession, path: str, width: int, header: bool) -> DataFrame:
-    """Each record's ``file``, its first ``width`` ``cells``, and its true ``cell_count``."""
+    """Each record's ``file``, its first ``width`` ``cells``, and its true ``cell_count``.
+
+    Left to itself, Spark takes the first line break of a file for its line ending, even one inside
+    quotes. So records end at LF here, and :func:`_cell` removes the CR that a CRLF leaves behind.
+    """
     names = [f"cell_{index}" for index in range(width)]
     records = csv_files(spark, path).csv(
         path,
@@ -83,14 +88,22 @@ def _cells(spark: SparkSession, path: str, width: int, header: bool) -> DataFram
         header=header,
         escape='"',
         multiLine=True,
+        lineSep="\n",
         columnNameOfCorruptRecord="ragged",
     )
-    ragged_count = F.array_size(fields_of(F.col("ragged"), F.lit(",")))
-    return computed_once(
+    ragged = F.rtrim("ragged", F.lit("\r\n"))
+    ragged_count = F.when(ragged == "", 0).otherwise(F.array_size(fields_of(ragged, F.lit(","))))
+    counted = computed_once(
         records.select("*", F.col("_metadata.file_path").alias("file")),
         cells=F.array(*names),
         cell_count=F.coalesce(ragged_count, F.lit(width)),
-    ).select("file", "cells", "cell_count")
+    )
+    return counted.where(F.col("cell_count") > 0).select("file", "cells", "cell_count")
+
+
+def _cell(index: Column) -> Column:
+    cell = F.get("cells", index)
+    return F.when(index == F.col("cell_count") - 1, F.rtrim(cell, F.lit("\r"))).otherwise(cell)
 
 
 def _headers(spark: SparkSession, path: str, feed: Feed, owner: tuple[str, ...]) -> DataFrame:

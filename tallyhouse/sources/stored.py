@@ -14,11 +14,11 @@ has one writer at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import MissingInputError
@@ -116,10 +116,14 @@ class StoredTable:
         return [f"{self.path}/data/{folder}" for folder in self._folders]
 
     def unused_folders(self) -> list[str]:
-        """The writes that the table no longer uses, or never committed."""
+        """The folders that the table no longer uses, or never committed."""
         data = Folder(self.spark, f"{self.path}/data")
-        used = {folder.partition("/")[0] for folder in self._folders}
-        return [f"{data.path}/{name}" for name in data.names("write=*") if name not in used]
+        used, unused = set(self._folders), []
+        for write in data.names("write=*"):
+            months = Folder(self.spark, f"{data.path}/{write}").names("month=*")
+            folders = [f"{write}/{month}" for month in months] or [write]
+            unused += [f"{data.path}/{folder}" for folder in folders if folder not in used]
+        return unused
 
     def require(self) -> "StoredTable":
         """This table, which must exist."""
@@ -159,6 +163,13 @@ class StoredTable:
         """Add ``rows`` without rewriting any stored file."""
         self._publish(rows, self._folders, notes, check)
 
+    def compact(self, max_folders: int = 16) -> None:
+        """Rewrite the months that appends have spread over more than ``max_folders`` folders."""
+        spread = Counter(_month_in(folder) for folder in self._folders)
+        months = [month for month, folders in spread.items() if folders > max_folders]
+        if months:
+            self.replace(self.read(months), months)
+
     @property
     def _folders(self) -> list[str]:
         return self._log.record.get("folders", [])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.csv_text import fields_of
 from tallyhouse.functions.parsing import day_first, with_decimal_point
 from tallyhouse.functions.text import stripped
+from tallyhouse.model import TIME
 from tallyhouse.operators.cleaning import MONEY_ROLES, parse_fields
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.sources.feeds import Feed
@@ -33,6 +34,7 @@ def read_upload_files(spark: SparkSession, path: str, source: str) -> DataFrame:
             household_of(file).alias("household_id"),
             F.lit(source).alias("source"),
             F.col("_metadata.file_name"),
+            F.col("_metadata.file_modification_time").cast(TIME).alias("received_at"),
             F.col("value").alias("csv_text"),
         )
     )
@@ -91,4 +93,4 @@ def export_records(uploads: DataFrame, feed: Feed) -> DataFrame:
         needed=F.lit([title_of[field] for field in feed.roles.values()]),
     )
     records = file_records(split, {field: F.lit(title) for field, title in title_of.items()})
-    return records.select(*RECORD_TRAIL, *feed.fields)
+    return records.select(*RECORD_TRAIL, "received_at", *feed.fields)

@@ -26,6 +26,7 @@ DESCRIPTIONS = [
     *(f"{WIDE_LETTER}TEA", "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "PAY 0000000002", "#1 WAGES"),
     *("PAY 00000000033", "0000000001/0000000003", "MEMO " * 300 + "VET", "OTTER YOGA", "OTTER HUT"),
 ]
+UNRULED = ["heron kiosk", "HERON/HERON MILL", "KIOSK MILL", "WREN7MILL", "GROCR ELMTOWN"]
 PATTERNS = [
     *(None, "", " ", "\xa0", "tea", "TEA", "TEA ROOM", "bar ", "ARB", "BARBAR", "straße", "GR.CER"),
     *("100%", '"BAR"', ", SONS", "vet", "#12", "\\", "R\nO", "WAGES", "never", "CRÊPE", "NA"),
@@ -49,6 +50,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
     pick = random.choice
     cards = _feed(random, lambda: (_date_text(random), _amount_text(random), pick(DESCRIPTIONS)))
+    ledger = _ledger(random)
     tables = {
         "signed_feed": cards,
         "debit_credit_feed": _feed(random, lambda: _account_fields(random, pick(cards)[4:])),
@@ -56,11 +58,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "uploads": [_upload(random, number) for number in range(150)],
         "feed_layouts": [(*layout, *(None, None, False)[len(layout) - 8 :]) for layout in LAYOUTS],
         "accounts": [_account(random, number) for number in range(12)],
-        "ledger": _ledger(random),
-        "category_reviews": _with_copies(
-            random,
-            [(n, random.randrange(-9, 1700), _time(random), pick(CATEGORIES)) for n in range(900)],
-        ),
+        "ledger": ledger,
+        "category_reviews": _reviews(random, ledger),
         "category_rules": _rules(random, lambda: ()),
         "draft_rules": _rules(random, lambda: ()),
         "household_rules": _rules(random, lambda: (pick(HOUSEHOLDS),)),
@@ -151,8 +150,18 @@ def _ledger(random: Random) -> list[tuple]:
     for name, gaps in {"RENT": (7, 8, 6, 30), "GYM": (14, 14, 2), "FEE": (88, 94, 90)}.items():
         days = [date(2024, 2, 1) + timedelta(sum(gaps[:n])) for n in range(len(gaps) + 1)]
         rows += [(5, day, Decimal(-day.day), name, "expense", "Bank_B", "Home") for day in days]
+    for text in UNRULED * 3:
+        rows.append((2, _day(random), Decimal(-1), text, "expense", "Bank_A", "Uncategorized"))
     rows = _with_copies(random, rows)
-    return [(id_, *row) for id_, row in zip(random.sample(range(-9, 1750), len(rows)), rows)]
+    return [(id_, *row) for id_, row in zip(random.sample(range(-9, 1800), len(rows)), rows)]
+
+
+def _reviews(random: Random, ledger: list[tuple]) -> list[tuple]:
+    """Random verdicts, also on unknown rows, and consistent ones on some that no rule matches."""
+    verdicts = [(random.randrange(-9, 1850), random.choice(CATEGORIES)) for _ in range(900)]
+    verdicts += [(row[0], "Home") for row in ledger if row[4] in UNRULED[:3]] * 9
+    rows = [(n, id_, _time(random), label) for n, (id_, label) in enumerate(verdicts)]
+    return _with_copies(random, rows)
 
 
 def _upload(random: Random, upload_id: int) -> tuple:

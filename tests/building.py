@@ -13,6 +13,15 @@ from tallyhouse.sources.tables import SCHEMAS
 
 ARRIVAL = datetime(2025, 6, 1)
 
+# Two overlapping card statements, an account statement that repeats one purchase, and two rules.
+STATEMENT_FILES = {
+    "cards/first.csv": "03/01/2025,-4.50,tea room\n31/12/2023,-1,OLD\n",
+    "cards/second.csv": 'PENDING,-3,KIOSK\n1/2/2025,"-1,200","Sofa, red"\n3/1/2025,-4.5,TEA ROOM\n',
+    "accounts/only.csv": "Transaction Date,Narration,Debit,Credit\n"
+    "3/1/2025,Tea Room,-4.50,\n2/1/2025,WAGES,,2000\n,NOTICE,,\n",
+    "rules.csv": "pattern,category\ntea,Eating Out\n,Leisure\n",
+}
+
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """``rows`` with the schema of the input table ``name``; columns left out are null."""

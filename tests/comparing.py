@@ -33,6 +33,11 @@ def assert_same_rows(found, expected) -> None:
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The plan of ``result``; once it has been collected, the plan as it finally ran."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def _sort_key(row: tuple) -> list:
     return [(value is not None, value) for value in row]
 

@@ -14,6 +14,9 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "3",
+        # Test inputs are too small to repay the optimising compiler or a concurrent collector.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        " -XX:+UseParallelGC",
     }
     session = local_session(4, settings)
     session.sparkContext.setLogLevel("ERROR")
