@@ -29,21 +29,23 @@ def file_row_counts(lines: DataFrame, statement_files: DataFrame) -> DataFrame:
 
 
 def export_overlaps(parsed: DataFrame, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
-    """How many transactions each file was the first to bring, and how many it only repeated."""
-    listings = (
+    """How many transactions each file was the first to bring, and how many it only repeated.
+
+    One pass gives a row for each file that holds a transaction, and one more for its first file.
+    """
+    transaction = [*TRANSACTION_KEY, "source"]
+    first_file = F.min(F.struct("received_at", "carrier"))["carrier"]
+    files = (
         clean_lines(parsed, window)
-        .groupBy(*TRANSACTION_KEY, "source", "file_id")
-        .agg(F.min("received_at").alias("received_at"))
-    )
-    # Both branches use every column of the listings, so Spark computes their shuffle once.
-    held = listings.groupBy(*_FILE).agg(F.count("received_at").alias("transaction_count"))
-    brought = (
-        listings.groupBy(*TRANSACTION_KEY, "source")
-        .agg(F.min(F.struct("received_at", "file_id"))["file_id"].alias("file_id"))
-        .groupBy(*_FILE)
-        .agg(F.count("*").alias("new_count"))
+        .withColumn("carrier", F.col("file_id"))
+        .groupingSets([[*transaction, "file_id"], transaction], *transaction, "file_id")
+        .agg(first_file.alias("carrier"), F.isnull("file_id").alias("first_of_all"))
+        .groupBy("household_id", "source", F.col("carrier").alias("file_id"))
+        .agg(
+            F.count_if(~F.col("first_of_all")).alias("transaction_count"),
+            F.count_if("first_of_all").alias("new_count"),
+        )
     )
-    files = held.join(brought, list(_FILE), "left").fillna({"new_count": 0})
     new = F.col("new_count")
     return files.withColumns(
         {"repeated_count": F.col("transaction_count") - new, "redundant": new == 0}

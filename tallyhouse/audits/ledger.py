@@ -1,11 +1,11 @@
-"""Checking a ledger against its statements, and drawing rows to check by hand."""
+"""Checking a ledger against its statements and itself, and drawing rows to check by hand."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import total
+from tallyhouse.functions.money import as_total, total
 from tallyhouse.functions.months import month_of
-from tallyhouse.model import HOUSEHOLD, TOLERANCE
+from tallyhouse.model import HOUSEHOLD, TOLERANCE, TRANSACTION_KEY
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.grouping import per_month, top_n
 from tallyhouse.operators.joins import skew_safe_join
@@ -36,6 +36,16 @@ def reconcile_by_month(transactions: DataFrame, ledger: DataFrame) -> DataFrame:
     return months.withColumn("status", status)
 
 
+def stored_duplicates(ledger: DataFrame) -> DataFrame:
+    """The transactions that the ledger holds more than once, and what the copies add to totals."""
+    return (
+        ledger.groupBy(*TRANSACTION_KEY)
+        .agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
+        .where(F.col("copies") > 1)
+        .withColumn("surplus_amount", as_total(F.col("amount") * (F.col("copies") - 1)))
+    )
+
+
 def audit_sample(ledger: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """``size`` random rows of every month and category, with the ``weight`` that each stands for.
 

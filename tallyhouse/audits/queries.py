@@ -76,6 +76,11 @@ def reconcile_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.reconcile_by_month(transactions, read_table(spark, data_dir, "ledger"))
 
 
+def stored_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions that earlier loads stored more than once."""
+    return ledger.stored_duplicates(read_table(spark, data_dir, "ledger"))
+
+
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty random transactions of every month and category."""
     return ledger.audit_sample(read_table(spark, data_dir, "ledger"))

@@ -3,9 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.model import MONEY
+from tallyhouse.model import DATE, MONEY
 
-_DAY_MONTH_YEAR = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
+# The second alternative swallows any other text, which the lenient cast to a date never sees.
+_DAY_MONTH_YEAR = r"(?s)\A(?:([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})|.*)\z"
 _THREE_NUMBERS = r"\A([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)\z"
 _PLAIN_NUMBER = r"\A[+-]?[0-9]{1,12}(?:\.[0-9]+)?\z"
 
@@ -15,7 +16,7 @@ DATE_ORDERS = {"DMY": "$1/$2/$3", "MDY": "$2/$1/$3", "YMD": "$3/$2/$1"}
 
 def parse_date(text: Column) -> Column:
     """The calendar day that stripped ``text`` spells as day/month/year, padded or not."""
-    return F.when(text.rlike(_DAY_MONTH_YEAR), F.try_to_date(text, "d/M/yyyy"))
+    return F.regexp_replace(text, _DAY_MONTH_YEAR, "$3-$2-$1").try_cast(DATE)
 
 
 def parse_amount(text: Column) -> Column:

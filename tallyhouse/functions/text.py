@@ -15,13 +15,19 @@ MIN_WORD_LENGTH = 4
 
 
 def stripped(text: Column | str) -> Column:
-    """``text`` without white space at either end, or null if nothing is left."""
-    return F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit(""))
+    """``text`` without white space at either end, or null if nothing is left.
+
+    Trimming so many characters is slow, so text with visible ASCII at both ends bypasses it.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    trimmed = F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit(""))
+    return F.when(text.between("!", "~") & last_byte.between(b"!", b"~"), text).otherwise(trimmed)
 
 
 def is_blank(text: Column | str) -> Column:
     """Whether ``text`` is null, empty or only white space."""
-    return stripped(text).isNull()
+    return F.isnull(text) | (F.btrim(text, F.lit(WHITE_SPACE)) == "")
 
 
 def letters_of(text: Column | str) -> Column:

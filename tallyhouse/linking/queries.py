@@ -16,6 +16,11 @@ def refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.refund_matches(read_table(spark, data_dir, "ledger"))
 
 
+def corrected_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each household's monthly income and expenses without paired transfers and refunds."""
+    return payments.corrected_cash_flow(read_table(spark, data_dir, "ledger"))
+
+
 def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wages, rent, bills and subscriptions, and when each is next due."""
     return payments.recurring_payments(read_table(spark, data_dir, "ledger"))

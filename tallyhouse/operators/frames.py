@@ -18,6 +18,8 @@ def literal(value: list | dict, data_type: str) -> Column:
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], columns: StructType) -> DataFrame:
     """A DataFrame of a few rows that needs no Python worker to be read."""
+    if not rows:
+        return spark.range(0).select().limit(0).to(columns)
     records = [dict(zip(columns.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 

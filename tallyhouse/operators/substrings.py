@@ -72,15 +72,13 @@ def join_patterns(texts: DataFrame, patterns: DataFrame, by: Sequence[str] = ())
     """The rows of ``patterns``, with the :func:`text_key` of each ``text`` that holds them.
 
     ``by`` divides both sides into separate lists, such as one per household. A pair can be
-    returned once for each place where the pattern occurs.
+    returned once for each place where the pattern occurs. ``patterns`` is read several times.
     """
     if not by:
         return _join_on_pieces(texts, patterns, by)
     long_lists = patterns.groupBy(*by).count().where(F.col("count") > SHORT_LIST).select(*by)
     from_long = _join_on_pieces(
-        skew_safe_join(texts, long_lists, by, "semi"),
-        skew_safe_join(patterns, long_lists, by, "semi"),
-        by,
+        skew_safe_join(texts, long_lists, by), skew_safe_join(patterns, long_lists, by), by
     )
     from_short = (
         skew_safe_join(texts, skew_safe_join(patterns, long_lists, by, "anti"), by)
@@ -103,12 +101,11 @@ def _join_on_pieces(texts: DataFrame, patterns: DataFrame, by: Sequence[str]) ->
         F.collect_set(length).alias("lengths")
     )
     ahead_of_each_place = F.lit(f"(?s)(?=(.{{{shortest},{longest}}})).")
-    places = texts.select(
-        *by,
-        text_key(F.col("text")).alias("text_key"),
-        F.regexp_extract_all("text", ahead_of_each_place).alias("ahead"),
-    ).withColumn("ahead", F.explode("ahead"))
-    places = places.withColumn("beginning", F.substring("ahead", 1, shortest))
+    places = (
+        texts.withColumn("text_key", text_key(F.col("text")))
+        .withColumn("ahead", F.explode(F.regexp_extract_all("text", ahead_of_each_place)))
+        .withColumn("beginning", F.substring("ahead", 1, shortest))
+    )
     pieces = (
         skew_safe_join(places, beginnings, [*by, "beginning"])
         .withColumn("length", F.explode("lengths"))

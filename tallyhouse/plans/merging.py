@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import total
+from tallyhouse.functions.money import count_and_total, total
 from tallyhouse.functions.months import month_of, month_starts
 from tallyhouse.model import DEFAULT_WINDOW, ID_ORDER, TRANSACTION_KEY, DateWindow
 from tallyhouse.operators.cleaning import clean_transactions
@@ -51,10 +51,14 @@ def merge_statements(
 
     first_id = ledger.notes[LAST_ID] + 1
     added = number_rows(unseen(incoming, stored), ID_ORDER, start=first_id)
-    ids = range(first_id, first_id + added.count())
-    expected = ControlTotals.of(union_all([stored, added]))
+    merged = union_all([stored, added])
+    rows, amount, new = merged.agg(*count_and_total(), F.count_if(F.col("id") >= first_id)).first()
+    ids = range(first_id, first_id + new)
     ledger.append(
-        categorize(added, rules), notes={LAST_ID: ids.stop - 1}, check=adds_up_to(expected, months)
+        categorize(added, rules),
+        notes={LAST_ID: ids.stop - 1},
+        check=adds_up_to(ControlTotals(rows, amount), months),
+        in_date_order=True,
     )
     log.info("merged %d new transactions", len(ids))
     return ids

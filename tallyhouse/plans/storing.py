@@ -51,6 +51,7 @@ def store_ledger(transactions: DataFrame, outputs: Outputs) -> StoreReport:
         numbered,
         notes={LAST_ID: report.rows},
         check=adds_up_to(ControlTotals(report.rows, report.total_amount)),
+        in_date_order=True,
     )
     outputs.table(LEDGER_SUMMARY).replace(profile(ledger.read(), by=["category"]))
     log.info("%s; category totals are in %s", report, outputs.path(LEDGER_SUMMARY))

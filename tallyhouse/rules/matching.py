@@ -16,6 +16,7 @@ from tallyhouse.model import INT, LONG, TEXT, schema
 from tallyhouse.operators.frames import collect_if_few, computed_once
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.operators.substrings import join_patterns, pattern_scanner, text_key
+from tallyhouse.sources.scratch import materialize
 
 # A list within both bounds is shipped to the tasks. Any other list is joined.
 MAX_SHIPPED_RULES = 20_000
@@ -88,6 +89,6 @@ def _join_rules(
 ) -> DataFrame:
     """Match each distinct text once, and hand the ``summary`` of its matches back to its rows."""
     texts = rows.select(*by, text).distinct().select(*by, F.upper(text).alias("text"))
-    matched = join_patterns(texts, patterns, by).groupBy(*by, "text_key").agg(summary)
+    matched = join_patterns(texts, materialize(patterns), by).groupBy(*by, "text_key").agg(summary)
     keyed = rows.withColumn("text_key", text_key(F.upper(text)))
     return skew_safe_join(keyed, matched, [*by, "text_key"], "left").drop("text_key")

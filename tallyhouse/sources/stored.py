@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.errors import MissingInputError
 from tallyhouse.functions.months import month_of
 from tallyhouse.model import TEXT, schema
+from tallyhouse.operators.frames import small_frame
 from tallyhouse.sources.filesystem import Folder, glob_literal
 
 # RFC 4180 with ISO dates, set up so that all text reads back exactly as it was written.
@@ -70,9 +71,6 @@ class StoredTable:
     ``columns`` is the declared schema; without it, the table takes the schema of its rows.
     ``monthly_by`` names a date column, or the label column ``month``, by which the files are
     partitioned, so that jobs can read and rewrite only the months that they touch.
-
-    Every write accepts ``notes``, which are committed together with the rows, and a ``check``,
-    which sees a fresh read of the table as it would become and prevents the commit by raising.
     """
 
     def __init__(
@@ -148,20 +146,25 @@ class StoredTable:
         *,
         notes: Mapping[str, Any] | None = None,
         check: Check | None = None,
+        in_date_order: bool = False,
     ) -> None:
-        """Drop the whole table, or only the given ``months`` of it, and add ``rows``."""
+        """Drop the whole table, or only the given ``months`` of it, and add ``rows``.
+
+        ``notes`` are committed together with the rows. ``check`` sees a fresh read of the table
+        as it would become, and prevents the commit by raising. Rows that are ``in_date_order``
+        are written as they lie; others are first shuffled by month.
+        """
+        columns = self._columns or rows.schema.toNullable()
         kept = [] if months is None else [f for f in self._folders if _month_in(f) not in months]
-        self._publish(rows, kept, notes, check)
+        folders = kept + self._write(rows, columns, in_date_order)
+        if check:
+            check(self._scan(folders, columns))
+        all_notes = {**self.notes, **(notes or {})}
+        self._log.commit({"notes": all_notes, "folders": folders, "columns": columns.jsonValue()})
 
-    def append(
-        self,
-        rows: DataFrame,
-        *,
-        notes: Mapping[str, Any] | None = None,
-        check: Check | None = None,
-    ) -> None:
-        """Add ``rows`` without rewriting any stored file."""
-        self._publish(rows, self._folders, notes, check)
+    def append(self, rows: DataFrame, **options: Any) -> None:
+        """Add ``rows`` without rewriting any stored file; takes the options of :meth:`replace`."""
+        self.replace(rows, months=(), **options)
 
     def compact(self, max_folders: int = 16) -> None:
         """Rewrite the months that appends have spread over more than ``max_folders`` folders."""
@@ -174,36 +177,26 @@ class StoredTable:
     def _folders(self) -> list[str]:
         return self._log.record.get("folders", [])
 
-    def _publish(
-        self, rows: DataFrame, kept: list[str], notes: Mapping[str, Any] | None, check: Check | None
-    ) -> None:
-        columns = self._columns or rows.schema.toNullable()
-        folders = kept + self._write(rows, columns)
-        if check:
-            check(self._scan(folders, columns))
-        all_notes = {**self.notes, **(notes or {})}
-        self._log.commit({"notes": all_notes, "folders": folders, "columns": columns.jsonValue()})
-
-    def _write(self, rows: DataFrame, columns: StructType) -> list[str]:
+    def _write(self, rows: DataFrame, columns: StructType, in_date_order: bool) -> list[str]:
         name = f"write=w{uuid.uuid4().hex}"
         target = f"{self.path}/data/{name}"
         options = CSV_WRITE_OPTIONS if self._format == "csv" else {}
         if self.monthly_by not in (None, "month"):
             rows = rows.withColumn("month", month_of(self.monthly_by))
         written = self._with_partition(columns)
-        rows = rows.select(*(f"`{column}`" for column in written.names)).to(written)
+        rows = rows.select(written.names).to(written)
         if not self.monthly_by:
             rows.write.save(target, self._format, **options)
             return [name]
-        # Rebalancing merges small months into few files and splits large ones over many tasks.
-        rows.hint("rebalance", "month").write.save(
-            target, self._format, partitionBy="month", **options
-        )
+        if not in_date_order:
+            # Rebalancing merges small months into few files and splits large ones over many tasks.
+            rows = rows.hint("rebalance", "month")
+        rows.write.save(target, self._format, partitionBy="month", **options)
         return [f"{name}/{month}" for month in Folder(self.spark, target).names("month=*")]
 
     def _scan(self, folders: list[str], columns: StructType) -> DataFrame:
         if not folders:
-            return self.spark.range(0).select().limit(0).to(columns)
+            return small_frame(self.spark, [], columns)
         data = glob_literal(f"{self.path}/data")
         options = CSV_READ_OPTIONS if self._format == "csv" else {}
         files = self.spark.read.load(
@@ -213,7 +206,7 @@ class StoredTable:
             basePath=f"{self.path}/data",
             **options,
         )
-        return files.select(*(f"`{column}`" for column in columns.names))
+        return files.select(columns.names)
 
     def _with_partition(self, columns: StructType) -> StructType:
         hidden = self.monthly_by and "month" not in columns.names

@@ -1,12 +1,15 @@
 """Comparing a DataFrame with what a plain SQL statement gives in DuckDB."""
 
 import math
+import re
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from tallyhouse.sources.tables import SCHEMAS
 
+_NEVER_IN_A_PLAN = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+
 
 def run_in_duckdb(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of ``statement`` over the tables of a data folder."""
@@ -18,9 +21,10 @@ def run_in_duckdb(statement: str, data_dir: str) -> tuple[list[str], list[tuple]
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """``result`` has the columns and, in any order, the rows of ``statement``."""
+    """``result`` has the columns and, in any order, the rows of ``statement``, by a sound plan."""
     columns, expected = run_in_duckdb(statement, data_dir)
     assert result.columns == columns, f"{result.columns} != {columns}"
+    assert not _NEVER_IN_A_PLAN.search(physical_plan(result))
     assert_same_rows(result.collect(), expected)
 
 

@@ -106,7 +106,7 @@ def test_bad_input_or_a_lossy_write_leaves_the_old_ledger(spark, outputs, monkey
         storing.store_ledger(ledger_of(spark, entry("2025-01-01", -2, source=None)), outputs)
 
     write = StoredTable._write
-    monkeypatch.setattr(StoredTable, "_write", lambda t, rows, kind: write(t, rows.limit(0), kind))
+    monkeypatch.setattr(StoredTable, "_write", lambda t, rows, *how: write(t, rows.limit(0), *how))
     with pytest.raises(ReconciliationError):
         storing.store_ledger(ledger_of(spark, entry("2025-01-01", -3)), outputs)
     assert ledger_rows(outputs) == before
