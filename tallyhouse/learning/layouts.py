@@ -138,7 +138,8 @@ def _describe_columns(files: DataFrame, *clues: Column, role: Column | None = No
     filled = F.col("filled")
     density = F.when(filled > 0.95, "always").when(filled > 0.5, "mostly").otherwise("seldom")
     place = F.array(F.format_string("column %d of %d", "column_no", "width"))
-    title = F.when(F.col("headerless"), place).otherwise(words_of("name", min_length=2))
+    named = F.array_append(words_of("name", min_length=2), F.format_string("titled %s", "name"))
+    title = F.when(F.col("headerless"), place).otherwise(named)
     content = F.array_compact(F.array(kind, F.concat_ws(" ", density, kind)))
     return computed_once(columns, features=F.concat(title, content))
 

@@ -18,12 +18,17 @@ from tallyhouse.sources.scratch import materialize
 
 MAX_TOWN_WORDS = 3
 
+# Descriptions of more words end in a memo rather than a town, so no town is learned from them.
+_MAX_PLAIN_WORDS = 10
+
 # A town has merchants in at least this many categories, none of them with more than this share.
 _MIN_TOWN_CATEGORIES = 3
 _MAX_CATEGORY_SHARE = 0.6
 
-# Banks cut long text short, so fragments of towns are learned too. They only count at the end.
-_MIN_INNER_TOWN_LENGTH = 6
+# Banks cut long text short. An ending counts as such a fragment if it is the beginning of a town
+# with this many times its transactions.
+_FRAGMENT_RATIO = 5
+_MIN_FRAGMENT_LENGTH = 3
 
 # A store number, or a long number with all that follows it. Neither can open a description.
 _NUMBERS = r" #[0-9]+|,? [0-9][0-9.,/-]{3,}(?: .*)?\z"
@@ -33,7 +38,8 @@ def split_descriptions(ledger: DataFrame) -> DataFrame:
     """Every distinct description with its ``merchant``, ``town``, ``reference`` and row count.
 
     The reference holds store numbers, long numbers and any memo after the town. A part that is
-    not there is null. All branches of a chain get the same merchant.
+    not there is null. All branches of a chain get the same merchant, and a town that was cut short
+    is completed.
     """
     texts = (
         per_description(ledger.dropna(subset="description"), "category")
@@ -47,8 +53,12 @@ def split_descriptions(ledger: DataFrame) -> DataFrame:
         .withColumns({"stem_key": text_key(F.col("stem")), "words": F.split("stem", " ")})
     )
     texts = materialize(texts.drop("stem"))
-    stems = texts.select("stem_key", "words", "category").distinct()
-    located = skew_safe_join(texts, _locate(stems, _learn_towns(stems)), ["stem_key"], "left")
+    stems = texts.groupBy("stem_key", "words", "category").agg(
+        F.sum("transaction_count").alias("rows")
+    )
+    endings = materialize(_endings(stems))
+    places = _locate(stems, _spellings(endings, _towns(endings)))
+    located = skew_safe_join(texts, places, ["stem_key"], "left")
 
     start = F.coalesce("place.start", F.array_size("words"))
     memo = F.slice("words", start + F.col("place.size") + 1, F.array_size("words"))
@@ -87,47 +97,75 @@ def _with_town_sizes(stems: DataFrame) -> DataFrame:
     return stems.withColumn("size", F.explode(F.sequence(F.lit(1), F.lit(MAX_TOWN_WORDS))))
 
 
-def _learn_towns(stems: DataFrame) -> DataFrame:
-    """The endings of descriptions that are towns.
-
-    An ending of several words must also hold together: most uses of its first word, or of the
-    others, are this ending. That accepts ``UPPER ASHBY`` and ``ELM VALE``, but not ``CO ASHBY``,
-    nor anything that ends in it.
-    """
-    size, uses = F.col("size"), F.col("uses")
-    categorized_uses = F.when(~is_uncategorized(), uses)
+def _endings(stems: DataFrame) -> DataFrame:
+    """The last few words of the stems: their ``uses``, ``rows``, and if they are ``mixed``."""
+    size, word_count = F.col("size"), F.size("words")
+    categorized_uses = F.when(~is_uncategorized(), F.col("uses"))
     mixed = (F.count(categorized_uses) >= _MIN_TOWN_CATEGORIES) & (
         F.max(categorized_uses) <= F.sum(categorized_uses) * _MAX_CATEGORY_SHARE
     )
-    endings = materialize(
-        _with_town_sizes(stems)
-        .where(size < F.size("words"))
-        .groupBy(_phrase(F.size("words") - size, size).alias("town"), "size", "category")
-        .agg(F.count("*").alias("uses"))
-        .groupBy("town", "size")
-        .agg(F.sum("uses").alias("uses"), mixed.alias("mixed"))
-        .withColumn("head", F.substring_index("town", " ", 1))
-        .withColumn("rest", F.substr("town", F.length("head") + 2))
+    return (
+        _with_town_sizes(stems.where(word_count <= _MAX_PLAIN_WORDS))
+        .where(size < word_count)
+        .groupBy(_phrase(word_count - size, size).alias("ending"), "category")
+        .agg(F.count("*").alias("uses"), F.sum("rows").alias("rows"))
+        .groupBy("ending")
+        .agg(F.sum("uses").alias("uses"), F.sum("rows").alias("rows"), mixed.alias("mixed"))
+        .withColumn("head", F.substring_index("ending", " ", 1))
+        .withColumn("rest", F.substr("ending", F.length("head") + 2))
     )
+
+
+def _towns(endings: DataFrame) -> DataFrame:
+    """The endings of mixed category whose words hold together.
+
+    They do if most uses of the first word, or of the others, are this ending. That accepts
+    ``UPPER ASHBY`` and ``ELM VALE``, but not ``CO ASHBY``, nor anything that ends in it.
+    """
     heads = endings.groupBy("head").agg(F.sum("uses").alias("head_uses"))
-    rests = endings.select(F.col("town").alias("rest"), uses.alias("rest_uses"))
+    rests = endings.select(F.col("ending").alias("rest"), F.col("uses").alias("rest_uses"))
     candidates = skew_safe_join(endings.where("mixed"), heads, ["head"])
     candidates = skew_safe_join(candidates, rests, ["rest"], "left")
-    holds_together = (size == 1) | (uses * 2 > F.least("head_uses", "rest_uses"))
-    judged = materialize(candidates.select("town", "rest", holds_together.alias("holds")))
-    loose = judged.where(~F.col("holds")).select(F.col("town").alias("rest"))
-    return skew_safe_join(judged.where("holds"), loose, ["rest"], "anti").select("town")
+    holds = (F.col("rest") == "") | (F.col("uses") * 2 > F.least("head_uses", "rest_uses"))
+    judged = materialize(candidates.select("ending", "rows", "rest", holds.alias("holds")))
+    loose = judged.where(~F.col("holds")).select(F.col("ending").alias("rest"))
+    return skew_safe_join(judged.where("holds"), loose, ["rest"], "anti")
 
 
-def _locate(stems: DataFrame, towns: DataFrame) -> DataFrame:
+def _spellings(endings: DataFrame, towns: DataFrame) -> DataFrame:
+    """The ``town`` that each ``spelling`` stands for: itself, or one that it is a fragment of.
+
+    Towns claim their beginnings, every ending claims itself, and the strongest claim wins.
+    """
+    ending, length = F.col("ending"), F.col("length")
+    own_weight = F.col("rows") * _FRAGMENT_RATIO
+    whole = length == F.length(ending)
+    by_towns = (
+        towns.withColumn("length", F.explode(F.sequence(F.lit(1), F.length(ending))))
+        .where(whole | (length >= _MIN_FRAGMENT_LENGTH))
+        .select(F.left(ending, length), F.when(whole, own_weight).otherwise(F.col("rows")), ending)
+    )
+    claims = by_towns.union(endings.select(ending, own_weight, F.lit(None)))
+    return (
+        claims.toDF("spelling", "weight", "town")
+        .groupBy("spelling")
+        .agg(F.max(F.struct("weight", "town"))["town"].alias("town"))
+        .dropna()
+    )
+
+
+def _locate(stems: DataFrame, spellings: DataFrame) -> DataFrame:
     """The ``place`` of the town in each stem: at the end if possible, and as long as possible."""
     start, size = F.col("start"), F.col("size")
     words_after = F.size("words") - start - size
     phrases = (
         _with_town_sizes(stems.select("*", F.posexplode("words").alias("start", "word")))
         .where((start > 0) & (words_after >= 0))
-        .withColumns({"town": _phrase(start, size), "inner": words_after > 0})
-        .where(~F.col("inner") | (F.length("town") >= _MIN_INNER_TOWN_LENGTH))
+        .withColumns({"spelling": _phrase(start, size), "inner": words_after > 0})
+    )
+    return (
+        skew_safe_join(phrases, spellings, ["spelling"])
+        .where(~F.col("inner") | (F.col("spelling") == F.col("town")))
+        .groupBy("stem_key")
+        .agg(F.min(F.struct("inner", "start", -size, "size", "town")).alias("place"))
     )
-    best = F.min(F.struct("inner", "start", -size, "size", "town"))
-    return skew_safe_join(phrases, towns, ["town"]).groupBy("stem_key").agg(best.alias("place"))

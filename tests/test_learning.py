@@ -159,6 +159,7 @@ def branches(spark):
         "FIR & CO ASHBY, 12.50 XTS",
         "FIR & CO UPPER NORTON MEMO A GIFT",
         "BIRCH BAKERY",
+        "CEDAR BAKERY OAK V",
         "SENT TO ACCT 001-002 0000000009",
     ]
     return ledger_of(spark, *rows, *(entry("2025-01-02", -1, t, "Uncategorized") for t in texts))
@@ -173,6 +174,7 @@ def test_descriptions_split_into_merchant_town_and_reference(branches):
         "FIR & CO ASHBY, 12.50 XTS": ("FIR & CO", "ASHBY", "12.50 XTS"),
         "FIR & CO UPPER NORTON MEMO A GIFT": ("FIR & CO", "UPPER NORTON", "MEMO A GIFT"),
         "BIRCH BAKERY": ("BIRCH BAKERY", None, None),
+        "CEDAR BAKERY OAK V": ("CEDAR BAKERY", "OAK VALE", None),
         "SENT TO ACCT 001-002 0000000009": ("SENT TO ACCT", None, "001-002 0000000009"),
     }
     assert {text: parts[text] for text in expected} == expected
