@@ -1 +1 @@
-"""Jobs that learn from the data. The same rows, in any order, give the same result."""
+"""Jobs that learn from the data. None depends on chance or on the order of its input rows."""

@@ -28,7 +28,7 @@ def merchant_groups(ledger: DataFrame) -> DataFrame:
     """
     names = materialize(_count_names(ledger).where(F.length("name") > 0))
     long_names = names.where(F.length("name") >= MIN_NAME_LENGTH)
-    links = near_pairs(long_names, long_names, max_distance=1).select("left", "right")
+    links = near_pairs(long_names, None, max_distance=1).select("left", "right")
     components = connected_components(links).withColumnRenamed("node", "name")
     members = names.join(components, "name", "left").withColumn(
         "component", F.coalesce("component", "name")

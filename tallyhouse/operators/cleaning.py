@@ -33,32 +33,33 @@ def parse_fields(
     ``reason`` is the first fault that keeps a line out, or null; one that ``lines`` already has
     comes first. ``invalid`` tells whether anything is present but unreadable, as opposed to blank.
     """
-    absent = F.lit(None).cast(TEXT)
-    earlier = F.col("reason") if "reason" in lines.columns else absent
-    parsers = {"date": parse_date, **dict.fromkeys(MONEY_ROLES, parse_amount)}
-    text = {role: F.col(f"_{role}_text") for role in parsers}
-    value = {role: F.col(f"_{role}_value") for role in parsers}
-    as_text = {f"_{role}_text": texts.get(role, absent) for role in parsers}
-    as_value = {f"_{role}_value": parse(text[role]) for role, parse in parsers.items()}
-
-    bad = {role: text[role].isNotNull() & value[role].isNull() for role in parsers}
-    reason = (
-        F.when(earlier.isNotNull(), earlier)
-        .when(text["date"].isNull(), "missing_date")
-        .when(bad["date"], "bad_date")
-        .when(signed & text["amount"].isNull(), "missing_amount")
-        .when(bad["amount"], "bad_amount")
-        .when(bad["debit"], "bad_debit")
-        .when(bad["credit"], "bad_credit")
+    roles = [role for role in ("date", *MONEY_ROLES) if role in texts]
+    as_text = {f"_{role}_text": texts[role] for role in roles}
+    as_value = {
+        f"_{role}": (parse_date if role == "date" else parse_amount)(F.col(f"_{role}_text"))
+        for role in roles
+    }
+
+    earlier = F.col("reason") if "reason" in lines.columns else F.lit(None).cast(TEXT)
+    faults, invalid = [earlier], earlier.isNotNull()
+    for role in roles:
+        blank = F.isnull(f"_{role}_text")
+        bad = ~blank & F.isnull(f"_{role}")
+        if role in ("date", "amount"):
+            faults.append(F.when(blank if role == "date" else blank & signed, f"missing_{role}"))
+        faults.append(F.when(bad, f"bad_{role}"))
+        invalid |= bad
+
+    amount, debit, credit = (
+        F.col(f"_{role}") if role in roles else F.lit(None).cast(MONEY) for role in MONEY_ROLES
     )
-    debit = F.when(negate_debit, -value["debit"]).otherwise(value["debit"])
-    two_sided = F.coalesce(value["credit"], debit, F.lit(0).cast(MONEY))
+    two_sided = F.coalesce(credit, F.when(negate_debit, -debit), debit, F.lit(0).cast(MONEY))
     parsed = computed_once(
         lines.withColumns(as_text).withColumns(as_value),
-        date=value["date"],
-        amount=F.when(signed, value["amount"]).otherwise(two_sided),
-        reason=reason,
-        invalid=earlier.isNotNull() | bad["date"] | bad["amount"] | bad["debit"] | bad["credit"],
+        date=F.col("_date"),
+        amount=F.when(signed, amount).otherwise(two_sided),
+        reason=F.coalesce(*faults),
+        invalid=invalid,
     )
     return parsed.withColumn("description", F.upper(texts["description"])).drop(*as_text, *as_value)
 

@@ -12,7 +12,7 @@ what remains is cut again. Names are only compared once one side of their bucket
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import literal, union_all
+from tallyhouse.operators.frames import computed_once, literal, union_all
 from tallyhouse.operators.joins import broadcast_if_few, skew_safe_join
 from tallyhouse.sources.scratch import materialize
 
@@ -21,16 +21,17 @@ MAX_PARTNERS = 100
 
 
 def near_pairs(
-    left: DataFrame, right: DataFrame, max_distance: int, max_partners: int = MAX_PARTNERS
+    left: DataFrame, right: DataFrame | None, max_distance: int, max_partners: int = MAX_PARTNERS
 ) -> DataFrame:
     """Every ``left`` and ``right`` name within ``max_distance`` edits, with their ``distance``.
 
-    Both inputs have a column ``name`` without repeats, and are read more than once.
-    ``max_partners`` affects only the cost, not the result.
+    Both inputs have a column ``name`` without repeats, and are read more than once. Without
+    ``right``, the names are paired with each other, the smaller on the left. ``max_partners``
+    affects only the cost, not the result.
     """
     sides = union_all(
         names.select("name", F.lit(is_left).alias("is_left"))
-        for names, is_left in ((left, True), (right, False))
+        for names, is_left in ((left, True), (left if right is None else right, False))
     )
     names = sides.withColumns({"rest": F.col("name"), "bucket": F.lit(0).cast("long")})
     candidates = []
@@ -47,8 +48,10 @@ def near_pairs(
             break
         names = materialize(skew_safe_join(names, crowded, ["bucket"], "semi").distinct())
 
-    distance = F.levenshtein("left", "right", max_distance).alias("distance")
-    compared = union_all(candidates).select("left", "right", distance)
+    pairs = union_all(candidates).drop("bucket")
+    if right is None:
+        pairs = pairs.where(F.col("left") < F.col("right"))
+    compared = computed_once(pairs, distance=F.levenshtein("left", "right", max_distance))
     return compared.where(F.col("distance") >= 0).distinct()
 
 

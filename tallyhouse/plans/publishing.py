@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from tallyhouse.functions.money import as_total, total
 from tallyhouse.model import UNFINISHED_MONTHS
 from tallyhouse.operators.frames import union_all
 from tallyhouse.reports import cash_flow, merchants, spending, summaries
-from tallyhouse.reports.analysis import analysis_report, condense
+from tallyhouse.reports.analysis import analysis_report
 from tallyhouse.sources.outputs import Outputs
 from tallyhouse.sources.stored import CommitLog
 from tallyhouse.sources.tables import read_as
@@ -38,19 +39,25 @@ def publish_analysis(ledger_path: str, outputs: Outputs) -> DataFrame:
 def refresh_dashboard(
     ledger_path: str, outputs: Outputs, unfinished_months: Collection[str] = UNFINISHED_MONTHS
 ) -> None:
-    """Publish all seven panels from the state that the ledger has when the job starts."""
+    """Publish all seven panels from the state that the ledger has when the job starts.
+
+    Five of them derive from two monthly aggregates. While those are persisted, Spark reads them in
+    place of the ledger wherever they occur in a plan.
+    """
     ledger = read_as(outputs.spark, ledger_path, "ledger")
-    monthly = condense(ledger)
     panels = {
-        "overview_kpis": cash_flow.overview(monthly),
-        "monthly_trends": cash_flow.monthly_trends(monthly),
-        "savings_chart_series": cash_flow.savings_series(monthly, unfinished_months),
-        "category_pivot": spending.category_pivot(monthly),
-        "monthly_category_spend": spending.monthly_category_spend(monthly),
+        "overview_kpis": cash_flow.overview(ledger),
+        "monthly_trends": cash_flow.monthly_trends(ledger),
+        "savings_chart_series": cash_flow.savings_series(ledger, unfinished_months),
+        "category_pivot": spending.category_pivot(ledger),
+        "monthly_category_spend": spending.monthly_category_spend(ledger),
         "top_merchants": merchants.top_merchants(ledger),
         "category_stats": summaries.category_stats(ledger),
     }
-    publish_panels(panels, outputs)
+    with ExitStack() as persisted:
+        for shared in (cash_flow.monthly_cash_flow(ledger), spending.category_totals(ledger)):
+            persisted.callback(shared.persist().unpersist)
+        publish_panels(panels, outputs)
 
 
 def publish_panels(panels: Mapping[str, DataFrame], outputs: Outputs) -> None:

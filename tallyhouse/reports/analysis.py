@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import total
 from tallyhouse.model import HOUSEHOLD
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.grouping import latest_months
@@ -13,7 +12,6 @@ from tallyhouse.reports.cash_flow import monthly_savings, monthly_trends, overvi
 from tallyhouse.reports.merchants import top_merchants
 from tallyhouse.reports.spending import monthly_category_spend
 from tallyhouse.reports.summaries import category_stats
-from tallyhouse.sources.scratch import materialize
 
 RECENT_SPEND_MONTHS = 3
 RECENT_TREND_MONTHS = 6
@@ -48,38 +46,21 @@ _SHARED_NAMES = {
 }
 
 
-def condense(ledger: DataFrame, by: Sequence[str] = HOUSEHOLD) -> DataFrame:
-    """A much smaller ledger that gives the same monthly sums, computed once.
-
-    Transactions of one month, direction, category and sign merge into one row, so that several
-    monthly reports share a single scan of the real ledger.
-    """
-    merged = ledger.groupBy(
-        *by,
-        F.trunc("date", "month").alias("date"),
-        "transaction_type",
-        "category",
-        (F.col("amount") < 0).alias("negative"),
-    ).agg(total().alias("amount"))
-    return materialize(merged.drop("negative"))
-
-
 def analysis_report(ledger: DataFrame, by: Sequence[str] = HOUSEHOLD) -> DataFrame:
     """Recent spending, trends and savings, the mean savings rate, top merchants and categories.
 
     ``position`` orders the rows of a ``section``, and columns that a section has no use for are
     null. Changes and the mean cover the whole history; only then are months cut to recent ones.
     """
-    monthly = condense(ledger, by)
     newest = F.desc("month")
     sections = {
         "spend": (
-            latest_months(monthly_category_spend(monthly, by), RECENT_SPEND_MONTHS, by),
+            latest_months(monthly_category_spend(ledger, by), RECENT_SPEND_MONTHS, by),
             [newest, "amount", "category"],
         ),
-        "trends": (latest_months(monthly_trends(monthly, by), RECENT_TREND_MONTHS, by), [newest]),
-        "savings": (latest_months(monthly_savings(monthly, by), RECENT_TREND_MONTHS, by), [newest]),
-        "mean_rate": (overview(monthly, by).dropna(subset="avg_savings_rate_pct"), ["pct"]),
+        "trends": (latest_months(monthly_trends(ledger, by), RECENT_TREND_MONTHS, by), [newest]),
+        "savings": (latest_months(monthly_savings(ledger, by), RECENT_TREND_MONTHS, by), [newest]),
+        "mean_rate": (overview(ledger, by).dropna(subset="avg_savings_rate_pct"), ["pct"]),
         "merchants": (
             top_merchants(ledger, MERCHANTS_PER_CATEGORY, by),
             ["category", "merchant_rank"],

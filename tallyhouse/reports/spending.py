@@ -44,16 +44,22 @@ CHART_CATEGORIES = (
 )
 
 
+def category_totals(ledger: DataFrame, by: Sequence[str] = HOUSEHOLD) -> DataFrame:
+    """The signed spending of each month and category, on which most reports here build."""
+    totals = per_month(ledger.where(is_spend()), [*by, "category"], total().alias("category_total"))
+    return totals.select(*by, "month", "category", "category_total")
+
+
 def monthly_category_spend(ledger: DataFrame, by: Sequence[str] = HOUSEHOLD) -> DataFrame:
     """Each category's spending in each month, as a negative total and as a share of the month."""
-    shares = _with_month_shares(together(_category_totals(ledger, by), by), by)
+    shares = _with_month_shares(together(category_totals(ledger, by), by), by)
     return in_reading_order(shares, by, F.desc("month"), "category_total", "category")
 
 
 def pooled_spend_shares(ledger: DataFrame) -> DataFrame:
     """Monthly category shares over all households, with the number of households behind each."""
     pooled = (
-        _category_totals(ledger, HOUSEHOLD)
+        category_totals(ledger, HOUSEHOLD)
         .groupBy("month", "category")
         .agg(F.count("*").alias("household_count"), total("category_total").alias("category_total"))
     )
@@ -67,7 +73,7 @@ def month_breakdown(
     if month is not None:
         start = first_day(F.lit(month))
         ledger = ledger.where(F.col("date").between(start, F.last_day(start)))
-    shares = _with_month_shares(latest_months(_category_totals(ledger, by), 1, by), by)
+    shares = _with_month_shares(latest_months(category_totals(ledger, by), 1, by), by)
     return shares.withColumn("category_total", F.abs("category_total")).drop("month_total")
 
 
@@ -84,22 +90,26 @@ def category_pivot(
     columns = ["_".join(re.findall(r"\w+", label.lower())) for label in categories] + ["other"]
     if len(set(columns) - {""}) < len(columns):
         raise ValueError(f"the categories do not give distinct column names: {columns}")
-    band = F.array_position(F.lit(list(categories)), F.col("category"))
-    banded = ledger.where(is_spend()).withColumn("band", band)
+    has_column = F.col("category").isin(list(categories))
+    named = F.when(has_column, F.struct("category", "category_total"))
     rows = (
-        together(per_month(banded, [*by, "band"], F.abs(total()).alias("spend")), by)
+        category_totals(ledger, by)
+        .repartition(*by, "month")
         .groupBy(*by, "month")
-        .agg(F.map_from_entries(F.collect_list(F.struct("band", "spend"))).alias("cells"))
+        .agg(
+            F.map_from_entries(F.collect_list(named)).alias("named"),
+            total("category_total", ~has_column).alias("rest"),
+        )
     )
-    bands = [*range(1, len(categories) + 1), 0]
-    cells = [as_total(F.col("cells")[band]).alias(name) for band, name in zip(bands, columns)]
+    sums = [*(F.col("named")[label] for label in categories), F.col("rest")]
+    cells = [as_total(F.abs(spend)).alias(name) for spend, name in zip(sums, columns)]
     return rows.select(*by, "month", *cells)
 
 
 def category_rank_by_month(ledger: DataFrame, by: Sequence[str] = HOUSEHOLD) -> DataFrame:
     """Each category's rank by spending in each month, and its rank one calendar month earlier."""
     largest_first = Window.partitionBy(*by, "month").orderBy("category_total")
-    ranked = together(_category_totals(ledger, by), by).withColumn(
+    ranked = together(category_totals(ledger, by), by).withColumn(
         "spend_rank", F.rank().over(largest_first)
     )
     history = Window.partitionBy(*by, "category").orderBy("month")
@@ -187,11 +197,6 @@ def spend_cube(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _category_totals(ledger: DataFrame, by: Sequence[str]) -> DataFrame:
-    totals = per_month(ledger.where(is_spend()), [*by, "category"], total().alias("category_total"))
-    return totals.select(*by, "month", "category", "category_total")
-
-
 def _with_month_shares(totals: DataFrame, by: Sequence[str]) -> DataFrame:
     month_total = as_total(F.sum("category_total").over(Window.partitionBy(*by, "month")))
     return totals.withColumn("month_total", month_total).withColumn(

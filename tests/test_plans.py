@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import QUERIES
 from tallyhouse.operators import joins
+from tallyhouse.plans import publishing
 from tallyhouse.plans.storing import import_ledger
+from tallyhouse.reports.analysis import analysis_report
 from tallyhouse.reports.explorer import run_sql
+from tallyhouse.sources.tables import read_table
 from tests.building import entry, ledger_of
 from tests.comparing import physical_plan
 
@@ -62,6 +65,23 @@ def test_top_rows_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(name))
 
 
+def test_the_analysis_report_computes_the_cash_flow_once_for_three_sections(spark, small_dir):
+    report = analysis_report(read_table(spark, small_dir, "ledger"))
+    report.collect()
+    assert physical_plan(report).partition("Initial Plan")[0].count("FileScan") == 4
+
+
+def test_dashboard_panels_share_their_aggregates(spark, small_dir, outputs, monkeypatch):
+    plans = []
+
+    def note_plans(panels, _):
+        plans.extend(map(physical_plan, panels.values()))
+
+    monkeypatch.setattr(publishing, "publish_panels", note_plans)
+    publishing.refresh_dashboard(f"{small_dir}/ledger.parquet", outputs)
+    assert sum("InMemoryTableScan" in plan for plan in plans) == 5
+
+
 def test_reports_read_only_their_columns_and_push_their_filters(plan_of, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = plan_of("monthly_category_spend")
