@@ -4,6 +4,8 @@ Separator, header, date order and decimal mark show in a file itself. What each
 learned from the files whose layout is known, by the words of its title and the kind of its values.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ _KINDS = {
     "text": r"\S",
 }
 _FIGURES = ("date", "negative", "positive")
+_FILE_SHAPE = ("upload_id", "separator", "headerless", "width")
 
 
 def propose_layouts(uploads: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -48,7 +51,8 @@ def propose_layouts(uploads: DataFrame, layouts: DataFrame) -> DataFrame:
             *uploads.columns, F.col("status").alias("problem")
         )
     )
-    columns = materialize(_describe_columns(_split_unaided(strangers), *_format_clues()))
+    cells = _cells(_split_unaided(strangers))
+    columns = materialize(_describe_columns(cells, keys=[], clues=_format_clues()))
     votes = voting.count_votes(columns, model, ["upload_id", "column_no"])
     return materialize(strangers.join(_choose_fields(columns, votes), "upload_id", "left"))
 
@@ -101,57 +105,54 @@ def _split_unaided(uploads: DataFrame) -> DataFrame:
     return split.where(F.col("status") == "ok")
 
 
-def _describe_columns(files: DataFrame, *clues: Column, role: Column | None = None) -> DataFrame:
-    """One row per column of split ``files``, with its ``name``, ``features`` and any ``clues``."""
+def _cells(files: DataFrame) -> DataFrame:
+    """One row per field of split ``files``, with its column, its ``value`` and its ``kind``."""
     fields = csv_text.fields_of(F.col("record"), F.col("separator"))
     cells = (
-        files.withColumn("record", F.explode("records"))
+        files.withColumns({"headerless": F.isnotnull("field_names"), "width": F.size("names")})
+        .withColumn("record", F.explode("records"))
         .select("*", F.posexplode(fields).alias("column_no", "field"))
         .withColumn("name", F.get("names", "column_no"))
         .withColumn("value", stripped(csv_text.unquoted(F.col("field"))))
         .dropna(subset="name")
     )
-    identity = [
-        "upload_id",
-        "separator",
-        F.isnotnull("field_names").alias("headerless"),
-        F.size("names").alias("width"),
-        "column_no",
-        "name",
-        *([] if role is None else [role.alias("label")]),
-    ]
+    return computed_once(cells, value=F.col("value"), kind=_kind_of(F.col("value")))
+
+
+def _describe_columns(cells: DataFrame, keys: Sequence[str], clues: Sequence[Column]) -> DataFrame:
+    """One row per column of a file, with its ``keys``, ``clues`` and voting ``features``.
+
+    The features are the column's title or place, its usual kind of value, and how full it is.
+    """
     tallies = (
         F.struct(F.count_if(F.col("kind") == kind).alias("n"), F.lit(kind).alias("kind"))
         for kind in _KINDS
     )
-    columns = (
-        computed_once(cells, value=F.col("value"), kind=_kind_of(F.col("value")))
-        .groupBy(*identity)
-        .agg(
-            F.greatest(*tallies).alias("usual"),
-            (F.count("kind") / F.count("*")).alias("filled"),
-            *clues,
-        )
+    columns = cells.groupBy(*_FILE_SHAPE, "column_no", "name", *keys).agg(
+        F.greatest(*tallies).alias("usual"),
+        (F.count("kind") / F.count("*")).alias("filled"),
+        *clues,
     )
 
+    place = F.array(F.format_string("column %d of %d", "column_no", "width"))
+    title = F.array_append(words_of("name", min_length=2), F.format_string("titled %s", "name"))
     kind = F.when(F.col("usual.n") > 0, F.col("usual.kind"))
     filled = F.col("filled")
     density = F.when(filled > 0.95, "always").when(filled > 0.5, "mostly").otherwise("seldom")
-    place = F.array(F.format_string("column %d of %d", "column_no", "width"))
-    named = F.array_append(words_of("name", min_length=2), F.format_string("titled %s", "name"))
-    title = F.when(F.col("headerless"), place).otherwise(named)
     content = F.array_compact(F.array(kind, F.concat_ws(" ", density, kind)))
-    return computed_once(columns, features=F.concat(title, content))
+    heading = F.when(F.col("headerless"), place).otherwise(title)
+    return computed_once(columns, features=F.concat(heading, content))
 
 
 def _known_columns(files: DataFrame) -> DataFrame:
+    """The columns of files that carry their layout, as examples labelled with their role."""
     roles = (F.when(F.col("name") == F.col(f"{role}_field"), role) for role in ROLES)
-    columns = _describe_columns(files, role=F.coalesce(*roles, F.lit("other")))
-    return columns.withColumn("weight", F.lit(1))
+    cells = _cells(files).withColumn("label", F.coalesce(*roles, F.lit("other")))
+    return _describe_columns(cells, keys=["label"], clues=[]).withColumn("weight", F.lit(1))
 
 
 def _format_clues() -> list[Column]:
-    """Aggregates that tell how a column writes its dates or amounts."""
+    """Aggregates for a column's date ``order``, its lead of decimal ``commas``, and its sign."""
     value = F.col("value")
 
     def fit_of(preference: int, order: str) -> Column:
@@ -171,7 +172,11 @@ def _format_clues() -> list[Column]:
 
 
 def _choose_fields(columns: DataFrame, votes: DataFrame) -> DataFrame:
-    """One layout per file, in which each role goes to the column with most votes for it."""
+    """One layout per file, in which each role goes to the column with most votes for it.
+
+    The debit column cannot also be the credit column. The file is signed unless those two have
+    more votes, on average, than the best amount column.
+    """
     column = ["upload_id", "column_no"]
     share = F.col("votes") / F.sum("votes").over(Window.partitionBy(*column))
     clues = ("name", "order", "commas", "positive")
@@ -185,7 +190,7 @@ def _choose_fields(columns: DataFrame, votes: DataFrame) -> DataFrame:
     chosen = (
         bids.withColumn("is_debit", F.col("name").eqNullSafe(debit_name))
         .where(~(F.col("is_debit") & (F.col("label") == "credit")))
-        .groupBy("upload_id", "separator", "headerless", "width")
+        .groupBy(*_FILE_SHAPE)
         .agg(*(best_for(role).alias(role) for role in ROLES))
     )
 

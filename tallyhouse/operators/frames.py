@@ -41,6 +41,12 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*others, F.inline(F.array(values)))
 
 
+def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
+    """``rows``, shuffled by a unique ``key`` only if they come from fewer files than cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if 0 < len(rows.inputFiles()) < cores else rows
+
+
 def collect_if_few(rows: DataFrame, limit: int) -> list[Row] | None:
     """All of ``rows`` if there are at most ``limit``, else ``None``."""
     found = rows.limit(limit + 1).collect()

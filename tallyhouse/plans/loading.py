@@ -21,6 +21,7 @@ from tallyhouse.rules.matching import is_usable
 from tallyhouse.sources.feeds import FEEDS, Feed
 from tallyhouse.sources.outputs import Outputs
 from tallyhouse.sources.rule_files import read_rules
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.statements import read_statements
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.sources.uploads import RECORD_TRAIL, export_records, parse_uploads, with_layouts
@@ -94,7 +95,7 @@ def load_uploads(
     strict: bool = False,
 ) -> LoadReport:
     """Replace the clean output ``uploads`` with the transactions in whole files of any bank."""
-    parsed = parse_uploads(with_layouts(uploads, layouts))
+    parsed = materialize(parse_uploads(with_layouts(uploads, layouts)))
     return _load(parsed, UPLOADS, (), outputs, window, strict)
 
 

@@ -21,6 +21,7 @@ from tallyhouse.sources.filesystem import holds_file
 from tallyhouse.sources.scratch import materialize
 
 SOLE_HOUSEHOLD = 0
+LARGE_FILE_BYTES = 512 * 2**20
 
 
 def csv_files(spark: SparkSession, path: str) -> DataFrameReader:
@@ -75,6 +76,19 @@ def read_statements(
     )
 
 
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether some file is too large for one task, and every record is a single line.
+
+    A task that starts inside a file cannot know whether it is inside quotes. So files are only
+    split once a scan has shown that no line leaves a quote open.
+    """
+    lines = csv_files(spark, path).text(path, lineSep="\n")
+    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
+        return False
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.where(quotes % 2 == 1).isEmpty()
+
+
 def _cells(spark: SparkSession, path: str, width: int, header: bool) -> DataFrame:
     """Each record's ``file``, its first ``width`` ``cells``, and its true ``cell_count``.
 
@@ -87,7 +101,7 @@ def _cells(spark: SparkSession, path: str, width: int, header: bool) -> DataFram
         schema(**dict.fromkeys([*names, "ragged"], TEXT)),
         header=header,
         escape='"',
-        multiLine=True,
+        multiLine=not _should_split(spark, path),
         lineSep="\n",
         columnNameOfCorruptRecord="ragged",
     )

@@ -12,6 +12,7 @@ from tallyhouse.functions.parsing import day_first, with_decimal_point
 from tallyhouse.functions.text import stripped
 from tallyhouse.model import TIME
 from tallyhouse.operators.cleaning import MONEY_ROLES, parse_fields
+from tallyhouse.operators.frames import spread_over_cores
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.sources.feeds import Feed
 from tallyhouse.sources.statements import csv_files, household_of
@@ -42,7 +43,7 @@ def read_upload_files(spark: SparkSession, path: str, source: str) -> DataFrame:
 
 def with_layouts(uploads: DataFrame, layouts: DataFrame) -> DataFrame:
     """Every upload with the columns of its source's layout, which are null if there is none."""
-    return skew_safe_join(uploads, layouts, ["source"], "left")
+    return skew_safe_join(spread_over_cores(uploads, "upload_id"), layouts, ["source"], "left")
 
 
 def split_uploads(laid_out: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def export_records(uploads: DataFrame, feed: Feed) -> DataFrame:
     """The unparsed records of the uploads from a feed's bank, under the feed's field names."""
     title_of = dict(zip(feed.fields, feed.titles or feed.fields))
     split = split_files(
-        uploads.where(F.col("source") == feed.source),
+        spread_over_cores(uploads.where(F.col("source") == feed.source), "upload_id"),
         separator=F.lit(","),
         names=F.lit(None if feed.titles else list(feed.fields)).cast("array<string>"),
         needed=F.lit([title_of[field] for field in feed.roles.values()]),

@@ -3,6 +3,7 @@
 import pytest
 
 from tallyhouse.errors import InvalidDataError, MissingInputError
+from tallyhouse.sources import statements
 from tallyhouse.sources.feeds import DEBIT_CREDIT_FEED, SIGNED_FEED
 from tallyhouse.sources.rule_files import read_rules, write_rules
 from tallyhouse.sources.statements import read_statements
@@ -66,6 +67,20 @@ def test_consolidated_files_name_their_households(spark, tmp_path):
     assert values(lines, "household_id", "reason") == [(7, None), (None, "bad_household")]
 
 
+@pytest.mark.parametrize(("text", "is_split"), [("a, b", True), ("a\nb", False)])
+def test_a_large_file_is_split_unless_a_record_spans_lines(
+    spark, tmp_path, configure, monkeypatch, text, is_split
+):
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    monkeypatch.setattr(statements, "LARGE_FILE_BYTES", 1000)
+    records = "".join(f'"{text}",1/5/2025,,{number}\r\n' for number in range(200))
+    files = {"all.csv": f"{BOM}Narration,Transaction Date,Debit,Credit\r\n{records}\r\n"}
+    lines = read_statements(spark, DEBIT_CREDIT_FEED, write_files(tmp_path, files))
+    assert (lines.rdd.getNumPartitions() > 1) == is_split
+    found = values(lines, "narration", "credit", "reason")
+    assert sorted(found) == sorted((text, str(number), None) for number in range(200))
+
+
 @pytest.mark.parametrize("path", ["", "/absent", "/Bank_A*.csv"])
 def test_finding_no_file_is_an_error(spark, tmp_path, path):
     with pytest.raises(MissingInputError):
