@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 
 def literal(value: list | dict, data_type: str) -> Column:
@@ -19,7 +19,7 @@ def literal(value: list | dict, data_type: str) -> Column:
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], columns: StructType) -> DataFrame:
     """A DataFrame of a few rows that needs no Python worker to be read."""
     if not rows:
-        return spark.range(0).select().limit(0).to(columns)
+        return spark.range(0).select(F.inline(F.array().cast(ArrayType(columns)))).limit(0)
     records = [dict(zip(columns.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 

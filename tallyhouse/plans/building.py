@@ -22,10 +22,11 @@ from tallyhouse.operators.frames import union_all
 from tallyhouse.plans import loading
 from tallyhouse.plans.storing import StoreReport, store_ledger
 from tallyhouse.rules.categorizing import categorize
+from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.feeds import SOURCES, Feed
 from tallyhouse.sources.outputs import Outputs, data_set_folder
 from tallyhouse.sources.rule_files import read_rules
-from tallyhouse.sources.statements import files_fingerprint, read_statements
+from tallyhouse.sources.statements import read_statements
 from tallyhouse.sources.stored import CommitLog, StoredTable
 
 log = logging.getLogger(__name__)
@@ -156,7 +157,7 @@ def _stages(outputs: Outputs, settings: BuildSettings) -> list[Stage]:
     def load_stage(feed: Feed, path: str) -> Stage:
         return Stage(
             f"load_{feed.name}",
-            inputs=lambda: (files_fingerprint(spark, path), feed, settings.window, options),
+            inputs=lambda: (CsvFiles(spark, path).fingerprint(), feed, settings.window, options),
             run=lambda: loading.load_statements(
                 spark, feed, path, outputs.folder, settings.window, **options
             ),
@@ -173,7 +174,7 @@ def _stages(outputs: Outputs, settings: BuildSettings) -> list[Stage]:
         ),
         Stage(
             "categorize_transactions",
-            inputs=lambda: (outputs.combined().version, files_fingerprint(spark, rule_file)),
+            inputs=lambda: (outputs.combined().version, CsvFiles(spark, rule_file).fingerprint()),
             run=lambda: loading.categorize_combined(outputs, rule_file),
             output=outputs.categorized,
         ),

@@ -47,6 +47,10 @@ class Feed:
         }
         return {role: field for role, field in roles.items() if field}
 
+    def title_of(self, field: str) -> str:
+        """What the bank's files call ``field``."""
+        return (self.titles or self.fields)[self.fields.index(field)]
+
 
 SIGNED_FEED = Feed(
     name="signed_feed",

@@ -20,6 +20,14 @@ class Folder:
         """Whether anything, folder or file, lies at this path."""
         return self._files.exists(self._hadoop_path(self.path))
 
+    def holds_file(self, suffix: str) -> bool:
+        """Whether a file that ends in ``suffix``, in any case, lies at this path or below it."""
+        below = self._files.listFiles(self._hadoop_path(self.path), True)
+        while below.hasNext():
+            if below.next().getPath().getName().lower().endswith(suffix):
+                return True
+        return False
+
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob ``pattern``, in ascending order."""
         return [entry.getPath().getName() for entry in self._entries(pattern)]
@@ -60,13 +68,8 @@ def glob_literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def holds_file(spark: SparkSession, pattern: str, suffix: str) -> bool:
-    """Whether a file that ends in ``suffix``, in any case, lies at or below a path or glob."""
+def expand_glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The existing files and folders that match ``pattern``."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    for match in files.globStatus(path) or ():
-        below = files.listFiles(match.getPath(), True)
-        while below.hasNext():
-            if below.next().getPath().getName().lower().endswith(suffix):
-                return True
-    return False
+    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [match.getPath().toString() for match in matches or ()]

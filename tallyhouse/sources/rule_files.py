@@ -7,7 +7,7 @@ from tallyhouse.errors import InvalidDataError
 from tallyhouse.model import TEXT, schema
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.rules.matching import is_usable
-from tallyhouse.sources.statements import csv_files
+from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.whole_files import file_records, split_files
 
@@ -22,11 +22,11 @@ def read_rules(spark: SparkSession, path: str, *, strict: bool = False) -> DataF
 
     Spark's CSV reader does not tell where in a file a row stood, so the text is split here.
     """
-    files = csv_files(spark, path).text(path, wholetext=True)
+    files = CsvFiles(spark, path).read("text", wholetext=True)
     if files.isEmpty():
         raise InvalidDataError(f"the rule file {path} is empty")
     split = split_files(
-        files.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("csv_text")),
+        files.withColumnRenamed("value", "csv_text"),
         separator=F.lit(","),
         names=F.lit(None).cast("array<string>"),
         needed=F.lit(RULE_FILE.names),

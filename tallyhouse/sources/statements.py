@@ -1,139 +1,119 @@
 """Reading a feed from CSV statement files.
 
-A path is a file, a glob, or a folder, which is searched at any depth. Whose money a file describes
-is told in one of three ways:
+Whose money a file describes is told in one of three ways:
 
 * it lies below a folder named ``household_id=<number>``;
 * it is *consolidated*: it holds many households, named in an extra first column ``household_id``;
 * otherwise all files belong to one household, number 0.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import MissingInputError
-from tallyhouse.functions.csv_text import fields_of, index_of, unquoted
+from tallyhouse.functions.csv_text import fields_of, index_of, is_well_quoted, unquoted
 from tallyhouse.model import TEXT, schema
 from tallyhouse.operators.frames import computed_once
 from tallyhouse.operators.joins import broadcast_if_few, skew_safe_join
+from tallyhouse.sources.csv_files import CsvFiles, household_of
 from tallyhouse.sources.feeds import Feed
-from tallyhouse.sources.filesystem import holds_file
 from tallyhouse.sources.scratch import materialize
 
-SOLE_HOUSEHOLD = 0
 LARGE_FILE_BYTES = 512 * 2**20
 
 
-def csv_files(spark: SparkSession, path: str) -> DataFrameReader:
-    """A reader that takes only the CSV files under ``path``. Finding none is an error."""
-    if not holds_file(spark, path, ".csv"):
-        raise MissingInputError(f"there is no CSV file at {path}")
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
-
-
-def files_fingerprint(spark: SparkSession, path: str) -> str:
-    """A value that changes when a CSV file under ``path`` is added, removed or rewritten."""
-    listing = csv_files(spark, path).format("binaryFile").load(path)
-    entry = F.xxhash64("path", "length", "modificationTime")
-    count, digest = listing.agg(F.count("*"), F.bit_xor(entry)).first()
-    return f"{count} files, {digest}"
-
-
-def household_of(file: Column) -> Column:
-    """The household whose folder holds ``file``."""
-    number = F.regexp_extract(file, r"/household_id=(-?[0-9]+)/", 1)
-    return F.when(number == "", SOLE_HOUSEHOLD).otherwise(number.cast("long"))
-
-
 def read_statements(
     spark: SparkSession, feed: Feed, path: str, *, consolidated: bool = False
 ) -> DataFrame:
     """The unparsed lines of a feed's files, with ``household_id``, ``file`` and ``reason``.
 
     The reason is null unless the line cannot be trusted: ``missing_field`` if its file's header
-    lacks a needed column, ``overlong_record``, or ``bad_household``.
+    lacks a needed column, ``broken_quotes``, ``overlong_record`` or ``bad_household``. A header
+    is skipped wherever it stands, so files may be concatenated.
     """
+    files = CsvFiles(spark, path)
     owner = ("household_id",) if consolidated else ()
     fields = owner + feed.fields
     if feed.titles:
-        headers = _headers(spark, path, feed, owner)
-        files, width = headers.agg(F.count("*"), F.max("width")).first()
-        cells = _cells(spark, path, width or len(fields), header=True)
-        rows = skew_safe_join(cells, broadcast_if_few(headers, files), ["file"], "left")
+        headers = _headers(files, feed, owner)
+        count, width = headers.agg(F.count("*"), F.max("width")).first()
+        cells = _cells(files, width or len(fields))
+        rows = skew_safe_join(cells, broadcast_if_few(headers, count), ["file"], "left")
+        date_cell = _cell(F.col("indexes")[fields.index(feed.date_field)])
+        rows = rows.where(~date_cell.eqNullSafe(feed.title_of(feed.date_field)))
     else:
         by_position = {"indexes": F.lit(list(range(len(fields)))), "width": F.lit(len(fields))}
-        rows = _cells(spark, path, len(fields), header=False).withColumns(by_position)
+        rows = _cells(files, len(fields)).withColumns(by_position)
 
     values = {name: _cell(F.col("indexes")[at]) for at, name in enumerate(fields)}
-    household = values["household_id"].try_cast("long") if owner else household_of(F.col("file"))
+    household = values["household_id"].try_cast("long") if owner else household_of("file")
     reason = (
-        F.when(F.col("indexes").isNull(), "missing_field")
+        F.when(F.isnull("indexes"), "missing_field")
+        .when(F.col("broken"), "broken_quotes")
         .when(F.col("cell_count") > F.col("width"), "overlong_record")
-        .when(F.col("household_id").isNull(), "bad_household")
+        .when(F.isnull("household_id"), "bad_household")
     )
     return rows.withColumns({**values, "household_id": household}).select(
         "household_id", "file", *feed.fields, reason.alias("reason")
     )
 
 
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether some file is too large for one task, and every record is a single line.
-
-    A task that starts inside a file cannot know whether it is inside quotes. So files are only
-    split once a scan has shown that no line leaves a quote open.
-    """
-    lines = csv_files(spark, path).text(path, lineSep="\n")
-    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
-        return False
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return lines.where(quotes % 2 == 1).isEmpty()
-
-
-def _cells(spark: SparkSession, path: str, width: int, header: bool) -> DataFrame:
-    """Each record's ``file``, its first ``width`` ``cells``, and its true ``cell_count``.
+def _cells(files: CsvFiles, width: int) -> DataFrame:
+    """Each record's first ``width`` ``cells``, its true ``cell_count``, and if it is ``broken``.
 
     Left to itself, Spark takes the first line break of a file for its line ending, even one inside
     quotes. So records end at LF here, and :func:`_cell` removes the CR that a CRLF leaves behind.
     """
     names = [f"cell_{index}" for index in range(width)]
-    records = csv_files(spark, path).csv(
-        path,
+    records = files.read(
+        "csv",
         schema(**dict.fromkeys([*names, "ragged"], TEXT)),
-        header=header,
         escape='"',
-        multiLine=not _should_split(spark, path),
+        multiLine=not _should_split(files),
         lineSep="\n",
         columnNameOfCorruptRecord="ragged",
     )
-    ragged = F.rtrim("ragged", F.lit("\r\n"))
-    ragged_count = F.when(ragged == "", 0).otherwise(F.array_size(fields_of(ragged, F.lit(","))))
+    ragged, comma = F.btrim("ragged", F.lit("\r\n")), F.lit(",")
+    ragged_count = F.when(ragged == "", 0).otherwise(F.array_size(fields_of(ragged, comma)))
     counted = computed_once(
-        records.select("*", F.col("_metadata.file_path").alias("file")),
+        records,
         cells=F.array(*names),
         cell_count=F.coalesce(ragged_count, F.lit(width)),
+        broken=~is_well_quoted(ragged, comma),
     )
-    return counted.where(F.col("cell_count") > 0).select("file", "cells", "cell_count")
+    return counted.where(F.col("cell_count") > 0).drop(*names, "ragged")
 
 
 def _cell(index: Column) -> Column:
     cell = F.get("cells", index)
-    return F.when(index == F.col("cell_count") - 1, F.rtrim(cell, F.lit("\r"))).otherwise(cell)
+    ends_line = (index == F.col("cell_count") - 1) & cell.endswith("\r")
+    return F.when(ends_line, F.left(cell, F.length(cell) - 1)).otherwise(cell)
+
+
+def _should_split(files: CsvFiles) -> bool:
+    """Whether some file is too large for one task, and every record is a single line.
+
+    A task that starts inside a file cannot know whether it is inside quotes. So files are only
+    split once a scan has shown that no line leaves a quote open.
+    """
+    lines = files.read("text", lineSep="\n")
+    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
+        return False
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.where(quotes % 2 == 1).isEmpty()
 
 
-def _headers(spark: SparkSession, path: str, feed: Feed, owner: tuple[str, ...]) -> DataFrame:
+def _headers(files: CsvFiles, feed: Feed, owner: tuple[str, ...]) -> DataFrame:
     """For each ``file`` with a usable header, its ``width`` and the ``indexes`` of our fields.
 
     Spark binds the columns of all files in a scan by position, which would silently swap debits
     and credits once a bank reorders them. So every file's own header is looked up first.
     """
-    title_of = dict(zip(feed.fields, feed.titles))
-    needed = F.lit([*owner, *(title_of[field] for field in feed.roles.values())])
+    needed = F.lit([*owner, *map(feed.title_of, feed.roles.values())])
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     first_lines = (
-        csv_files(spark, path)
-        .text(path)
-        .where(F.col("value").contains(title_of[feed.date_field]))
-        .select(F.col("_metadata.file_path").alias("file"), "value", place.alias("place"))
+        files.read("text")
+        .where(F.col("value").contains(feed.title_of(feed.date_field)))
+        .withColumn("place", place)
         .groupBy("file")
         .agg(F.min_by("value", "place").alias("line"))
     )

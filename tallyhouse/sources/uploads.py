@@ -14,8 +14,8 @@ from tallyhouse.model import TIME
 from tallyhouse.operators.cleaning import MONEY_ROLES, parse_fields
 from tallyhouse.operators.frames import spread_over_cores
 from tallyhouse.operators.joins import skew_safe_join
+from tallyhouse.sources.csv_files import CsvFiles, household_of
 from tallyhouse.sources.feeds import Feed
-from tallyhouse.sources.statements import csv_files, household_of
 from tallyhouse.sources.whole_files import file_records, split_files
 
 ROLES = ("date", "description", *MONEY_ROLES)
@@ -26,18 +26,14 @@ RECORD_TRAIL = ("upload_id", "household_id", "source", "file_name", "record_no",
 
 def read_upload_files(spark: SparkSession, path: str, source: str) -> DataFrame:
     """The CSV files of one bank under ``path``, as rows of an uploads table."""
-    file = F.col("_metadata.file_path")
-    return (
-        csv_files(spark, path)
-        .text(path, wholetext=True)
-        .select(
-            F.xxhash64(file).alias("upload_id"),
-            household_of(file).alias("household_id"),
-            F.lit(source).alias("source"),
-            F.col("_metadata.file_name"),
-            F.col("_metadata.file_modification_time").cast(TIME).alias("received_at"),
-            F.col("value").alias("csv_text"),
-        )
+    texts = CsvFiles(spark, path).read("text", wholetext=True)
+    return texts.select(
+        F.xxhash64("file").alias("upload_id"),
+        household_of("file").alias("household_id"),
+        F.lit(source).alias("source"),
+        "_metadata.file_name",
+        F.col("_metadata.file_modification_time").cast(TIME).alias("received_at"),
+        F.col("value").alias("csv_text"),
     )
 
 
@@ -86,12 +82,11 @@ def parse_uploads(laid_out: DataFrame) -> DataFrame:
 
 def export_records(uploads: DataFrame, feed: Feed) -> DataFrame:
     """The unparsed records of the uploads from a feed's bank, under the feed's field names."""
-    title_of = dict(zip(feed.fields, feed.titles or feed.fields))
     split = split_files(
         spread_over_cores(uploads.where(F.col("source") == feed.source), "upload_id"),
         separator=F.lit(","),
         names=F.lit(None if feed.titles else list(feed.fields)).cast("array<string>"),
-        needed=F.lit([title_of[field] for field in feed.roles.values()]),
+        needed=F.lit([feed.title_of(field) for field in feed.roles.values()]),
     )
-    records = file_records(split, {field: F.lit(title) for field, title in title_of.items()})
+    records = file_records(split, {field: F.lit(feed.title_of(field)) for field in feed.fields})
     return records.select(*RECORD_TRAIL, "received_at", *feed.fields)

@@ -39,6 +39,12 @@ def test_a_line_break_inside_the_first_record_does_not_decide_the_line_ending(sp
     assert texts == ["a\rb", "c", "a\r\nb", "c", "a\nb", "c"]
 
 
+def test_a_record_cut_off_inside_its_amount_is_not_taken_for_a_smaller_one(spark, tmp_path):
+    folder = write_files(tmp_path, {"cut [1].csv": '1/5/2025,"-1,200"\n2/5/2025,"-1,2'})
+    lines = read_statements(spark, SIGNED_FEED, f"{folder}/*.csv")
+    assert values(lines, "reason") == [None, "broken_quotes"]
+
+
 def test_a_glob_picks_one_bank_from_a_shared_folder(spark, tmp_path):
     folder = write_files(tmp_path, {"Bank_A_1.csv": "1/5/2025,1,A", "Bank_B.csv": "x,y,z"})
     lines = read_statements(spark, SIGNED_FEED, f"{folder}/Bank_A*.csv")
@@ -54,6 +60,7 @@ def test_every_file_is_read_by_its_own_header(spark, tmp_path):
     }
     lines = read_statements(spark, DEBIT_CREDIT_FEED, write_files(tmp_path, files))
     assert values(lines.orderBy("narration"), "narration", "debit", "credit", "reason") == [
+        (None, None, None, "missing_field"),
         (None, None, None, "missing_field"),
         ("A", "-1", None, None),
         ("B", "-2", None, "overlong_record"),
