@@ -35,9 +35,9 @@ _NUMBERS = r" #[0-9]+|,? [0-9][0-9.,/-]{3,}(?: .*)?\z"
 
 
 def split_descriptions(ledger: DataFrame) -> DataFrame:
-    """Every distinct description with its ``merchant``, ``town``, ``reference`` and row count.
+    """Every distinct description with its row count, ``merchant``, ``town`` and ``reference``.
 
-    The reference holds store numbers, long numbers and any memo after the town. A part that is
+    The last takes store numbers, long numbers and any memo after the town. A part that is
     not there is null. All branches of a chain get the same merchant, and a town that was cut short
     is completed.
     """

@@ -10,32 +10,38 @@ their sums independent of row order.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.grouping import top_n
+from tallyhouse.functions.statistics import commonest
 from tallyhouse.operators.joins import skew_safe_join
+from tallyhouse.sources.scratch import materialize
 
 # What a feature gives to a label that all of its many examples have.
 FULL_VOTE = 1_000_000
 
-_LABELS_PER_FEATURE = 10
-
 
 def fit(examples: DataFrame) -> DataFrame:
-    """The ``vote`` of each ``feature`` for its commonest labels.
+    """The ``vote`` of each ``feature`` for each ``label``.
 
     ``examples`` have an array ``features``, a ``label`` and a whole-number ``weight``. One unit
     of weight is held back from every feature, so that a single example is not taken for certain.
+    A feature always votes for its commonest label. Shares under a thousandth give no vote, so no
+    feature has more than a thousand rows, however many labels there are.
     """
-    evidence = (
+    evidence = materialize(
         examples.withColumn("feature", F.explode("features"))
         .groupBy("feature", "label")
         .agg(F.sum("weight").alias("weight"))
     )
-    leading = top_n(evidence, ["feature"], [F.desc("weight"), "label"], _LABELS_PER_FEATURE, "rank")
-    share = F.col("weight") / (F.sum("weight").over(Window.partitionBy("feature")) + 1)
-    return leading.select("feature", "label", F.ceil(share * share * FULL_VOTE).alias("vote"))
+    features = evidence.groupBy("feature").agg(
+        F.sum("weight").alias("all_weight"), commonest("label", "weight").alias("favourite")
+    )
+    share = F.col("weight") / (F.col("all_weight") + 1)
+    is_favourite = F.col("label") == F.col("favourite")
+    vote = F.greatest(F.floor(share * share * FULL_VOTE), is_favourite.cast("long"))
+    votes = skew_safe_join(evidence, features, ["feature"]).withColumn("vote", vote)
+    return votes.where(F.col("vote") > 0).select("feature", "label", "vote")
 
 
 def count_votes(cases: DataFrame, model: DataFrame, key: Sequence[str]) -> DataFrame:

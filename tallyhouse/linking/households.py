@@ -91,22 +91,24 @@ def _links(roles: DataFrame) -> DataFrame:
 def _neighbours_with_crowds(links: DataFrame, crowds: DataFrame) -> DataFrame:
     """Rows whose ``households`` add up to each household's distinct neighbours."""
     role = F.struct("number", "pays")
-    cohorts = materialize(
-        crowds.groupBy("household_id").agg(F.sort_array(F.collect_set(role)).alias("cohort"))
+    members = materialize(
+        crowds.groupBy("household_id").agg(F.sort_array(F.collect_set(role)).alias("roles"))
     )
-    sizes = cohorts.groupBy("cohort").agg(F.count("*").alias("size"))
-    adjacent = _pairs(sizes.select("cohort", F.inline("cohort")), "cohort")
+    cohorts = members.groupBy("roles").agg(
+        F.min("household_id").alias("cohort"), F.count("*").alias("size")
+    )
+    adjacent = _pairs(cohorts.select("cohort", F.inline("roles")), "cohort")
     itself = (F.col("cohort") == F.col("other")).cast("int")
     reach = (
-        skew_safe_join(adjacent, sizes.toDF("other", "size"), ["other"])
+        skew_safe_join(adjacent, cohorts.select(F.col("cohort").alias("other"), "size"), ["other"])
         .groupBy("cohort")
         .agg(F.sum(F.col("size") - itself).alias("households"))
     )
-    through_crowds = skew_safe_join(cohorts, reach, ["cohort"])
+    through_crowds = skew_safe_join(members, cohorts.join(reach, "cohort"), ["roles"])
 
-    placed = skew_safe_join(links, cohorts, ["household_id"], "left")
-    placed = skew_safe_join(placed, cohorts.toDF("other", "other_cohort"), ["other"], "left")
-    counted_already = F.arrays_overlap("cohort", F.transform("other_cohort", _opposite))
+    placed = skew_safe_join(links, members, ["household_id"], "left")
+    placed = skew_safe_join(placed, members.toDF("other", "other_roles"), ["other"], "left")
+    counted_already = F.arrays_overlap("roles", F.transform("other_roles", _opposite))
     directly = placed.withColumn("households", F.when(counted_already, 0).otherwise(1))
     return union_all([through_crowds, directly]).select("household_id", "households")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.model import LEDGER
-from tallyhouse.operators.cleaning import clean_transactions, read_parsed_lines
+from tallyhouse.operators.cleaning import clean_transactions, parse_lines, read_parsed_lines
 from tallyhouse.plans import correcting, loading, merging, publishing, storing
 from tallyhouse.plans.monthly_totals import MonthlyTotals, with_changes_since
 from tallyhouse.rules.categorizing import categorize
@@ -42,10 +42,11 @@ def load_any_bank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def combine_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each feed, then combine their saved clean outputs."""
+    """Save each feed's clean transactions, then combine the saved outputs."""
     outputs = Outputs.scratch(spark)
     for feed in FEEDS:
-        loading.load_feed(read_table(spark, data_dir, feed.name), feed, outputs)
+        parsed = parse_lines(read_table(spark, data_dir, feed.name), feed)
+        outputs.clean(feed.name).replace(clean_transactions(parsed))
     loading.combine_feeds(outputs)
     return outputs.combined().read()
 

@@ -5,7 +5,7 @@ import pytest
 from tallyhouse.session import local_session
 from tallyhouse.sources.outputs import Outputs
 from tests.awkward_tables import awkward_tables
-from tests.building import write_tables
+from tests.inputs import write_tables
 
 
 @pytest.fixture(scope="session")

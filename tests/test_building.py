@@ -20,7 +20,7 @@ from tallyhouse.plans.reconciling import ControlTotals, reconcile
 from tallyhouse.sources.feeds import DEBIT_CREDIT_FEED, SIGNED_FEED
 from tallyhouse.sources.outputs import Outputs
 from tallyhouse.sources.stored import CommitLog, StoredTable
-from tests.building import STATEMENT_FILES, entry, ledger_of, values, write_files
+from tests.inputs import STATEMENT_FILES, entry, ledger_of, values, write_files
 
 LEDGER = [
     (1, 0, date(2025, 1, 2), Decimal(2000), "WAGES", "income", "Bank_B", "Income"),

@@ -6,7 +6,7 @@ import pytest
 from tallyhouse.model import DateWindow
 from tallyhouse.operators.cleaning import clean_lines, clean_transactions, deduplicate, parse_feeds
 from tallyhouse.sources.feeds import DEBIT_CREDIT_FEED, SIGNED_FEED
-from tests.building import account_lines, card_lines, frame, values
+from tests.inputs import account_lines, card_lines, frame, values
 
 DAY = "1/2/2025"
 

@@ -3,7 +3,7 @@ from datetime import datetime
 import pytest
 
 from tallyhouse.cli import main
-from tests.building import STATEMENT_FILES, entry, values, write_files, write_tables
+from tests.inputs import STATEMENT_FILES, entry, values, write_files, write_tables
 
 
 @pytest.fixture

@@ -11,7 +11,7 @@ from tallyhouse.audits.ledger import audit_sample
 from tallyhouse.reports import queries
 from tallyhouse.sources.tables import read_table
 from tests.brute_force import grouped, is_spend
-from tests.building import table_rows
+from tests.inputs import table_rows
 
 
 @pytest.fixture(scope="module", params=["large_dir", "awkward_dir", "empty_dir"])

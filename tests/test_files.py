@@ -9,7 +9,7 @@ from tallyhouse.sources.rule_files import read_rules, write_rules
 from tallyhouse.sources.statements import read_statements
 from tallyhouse.sources.uploads import read_upload_files
 from tests.awkward_tables import BOM
-from tests.building import rules_of, values, write_files
+from tests.inputs import rules_of, values, write_files
 
 
 def test_headerless_files_are_read_exactly(spark, tmp_path):

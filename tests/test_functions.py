@@ -12,7 +12,7 @@ from tallyhouse.functions.months import shift_month
 from tallyhouse.functions.parsing import day_first, parse_amount, parse_date, with_decimal_point
 from tallyhouse.functions.text import WHITE_SPACE, letters_of, stripped, words_of
 from tests import brute_force
-from tests.building import values
+from tests.inputs import values
 
 
 def assert_maps(spark, function, cases: dict):

@@ -13,8 +13,8 @@ from tallyhouse.operators.cleaning import is_readable
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.sources.uploads import parse_uploads, with_layouts
 from tests import brute_force
-from tests.building import entry, frame, ledger_of, table_rows, values
 from tests.comparing import assert_same_rows, run_in_duckdb
+from tests.inputs import entry, frame, ledger_of, table_rows, values
 
 CUTOFF = date(2025, 7, 1)
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.linking import households, payments, queries
 from tests import brute_force
-from tests.building import entry, frame, ledger_of, table_rows, values
 from tests.comparing import assert_same_rows
+from tests.inputs import entry, frame, ledger_of, table_rows, values
 
 
 def most_frequent(counts: Counter, names=None):

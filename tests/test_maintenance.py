@@ -15,8 +15,8 @@ from tallyhouse.plans.monthly_totals import MonthlyTotals
 from tallyhouse.rules.reviews import review_outcomes
 from tallyhouse.sources.feeds import SIGNED_FEED
 from tallyhouse.sources.tables import read_table
-from tests.building import card_lines, entry, frame, ledger_of, rules_of, values
 from tests.comparing import assert_same_rows
+from tests.inputs import card_lines, entry, frame, ledger_of, rules_of, values
 
 
 @pytest.fixture

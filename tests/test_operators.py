@@ -10,7 +10,7 @@ from tallyhouse.operators.frames import collect_if_few
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.operators.numbering import number_rows
 from tests import brute_force
-from tests.building import values
+from tests.inputs import values
 
 
 def names_of(spark, names):

@@ -12,8 +12,8 @@ from tallyhouse.plans.storing import import_ledger
 from tallyhouse.reports.analysis import analysis_report
 from tallyhouse.reports.explorer import run_sql
 from tallyhouse.sources.tables import read_table
-from tests.building import entry, ledger_of
 from tests.comparing import physical_plan
+from tests.inputs import entry, ledger_of
 
 MAX_SHUFFLES = {
     "monthly_category_spend": 2,

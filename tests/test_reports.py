@@ -14,8 +14,8 @@ from tallyhouse.reports import (
     summaries,
 )
 from tests import brute_force
-from tests.building import entry, ledger_of, values
 from tests.comparing import assert_same_rows
+from tests.inputs import entry, ledger_of, values
 
 
 @pytest.fixture(scope="module")

@@ -8,8 +8,8 @@ from tallyhouse.rules import matching, queries
 from tallyhouse.rules.auditing import midword_matches
 from tallyhouse.rules.categorizing import categorize, categorize_strict
 from tests import brute_force
-from tests.building import entry, ledger_of, rules_of, table_rows, values
 from tests.comparing import assert_matches_sql, physical_plan
+from tests.inputs import entry, ledger_of, rules_of, table_rows, values
 
 
 def purchases(spark, *descriptions):

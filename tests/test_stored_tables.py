@@ -10,7 +10,7 @@ from tallyhouse.model import DATE, LONG, schema
 from tallyhouse.sources import scratch
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.updates import BatchId, accumulate, insert_missing, upsert
-from tests.building import values
+from tests.inputs import values
 
 COLUMNS = schema(date=DATE, count=LONG)
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 5) for month in (1, 2, 3))
