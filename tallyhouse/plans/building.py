@@ -64,7 +64,10 @@ class BuildSettings:
 
 
 def build_ledger(spark: SparkSession, settings: BuildSettings) -> StoreReport:
-    """Load, combine, categorise and store. The first step that fails ends the build."""
+    """Load, combine, categorise and store. The first step that fails ends the build.
+
+    Combining and categorising only extend the plan, so their rows are computed while storing.
+    """
     outputs = Outputs(spark, settings.folder)
     feeds = []
     for feed, path in settings.statements.items():
@@ -104,7 +107,11 @@ class Stage:
 
 
 class StagedBuild:
-    """A build that keeps a lasting record of its finished stages and never repeats one in vain."""
+    """A build that keeps a lasting record of its finished stages, in ``progress``.
+
+    A stage is up to date while its inputs and its output are those that were recorded. Every write
+    has folders of its own, so a stage that runs again outdates all stages that read its output.
+    """
 
     def __init__(self, spark: SparkSession, settings: BuildSettings):
         self.outputs = Outputs(spark, settings.folder)
@@ -118,14 +125,13 @@ class StagedBuild:
         progress.commit({"attempt": attempt, "finished": finished})
         for stage in self.stages:
             with _step(stage.name):
-                inputs = repr(stage.inputs())
-                state = {"inputs": inputs, "version": stage.output().version}
+                state = {"inputs": repr(stage.inputs()), "output": stage.output().folders()}
                 if state.items() <= finished.get(stage.name, {}).items():
                     log.info("%s is up to date", stage.name)
                     continue
                 stage.run()
-                version = stage.output().version
-                finished[stage.name] = {"inputs": inputs, "version": version, "attempt": attempt}
+                outcome = {"output": stage.output().folders(), "attempt": attempt}
+                finished[stage.name] = state | outcome
                 progress.commit({"attempt": attempt, "finished": finished})
 
     def summary(self) -> DataFrame:
@@ -153,6 +159,7 @@ class StagedBuild:
 def _stages(outputs: Outputs, settings: BuildSettings) -> list[Stage]:
     spark, feeds, rule_file = outputs.spark, list(settings.statements), settings.rule_file
     options = {"strict": settings.strict, "consolidated": settings.consolidated}
+    loaded = [*(feed.name for feed in feeds), loading.UPLOADS]
 
     def load_stage(feed: Feed, path: str) -> Stage:
         return Stage(
@@ -168,19 +175,19 @@ def _stages(outputs: Outputs, settings: BuildSettings) -> list[Stage]:
         *(load_stage(feed, path) for feed, path in settings.statements.items()),
         Stage(
             "combine_feeds",
-            inputs=lambda: {feed.name: outputs.clean(feed.name).version for feed in feeds},
+            inputs=lambda: [outputs.clean(name).folders() for name in loaded],
             run=lambda: loading.combine_feeds(outputs, feeds),
             output=outputs.combined,
         ),
         Stage(
             "categorize_transactions",
-            inputs=lambda: (outputs.combined().version, CsvFiles(spark, rule_file).fingerprint()),
+            inputs=lambda: (outputs.combined().folders(), CsvFiles(spark, rule_file).fingerprint()),
             run=lambda: loading.categorize_combined(outputs, rule_file),
             output=outputs.categorized,
         ),
         Stage(
             "store_ledger",
-            inputs=lambda: outputs.categorized().version,
+            inputs=lambda: outputs.categorized().folders(),
             run=lambda: store_ledger(outputs.categorized().read(), outputs),
             output=outputs.ledger,
         ),
