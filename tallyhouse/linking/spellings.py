@@ -13,7 +13,7 @@ from tallyhouse.functions.text import letters_of
 from tallyhouse.model import INCOME
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.edit_distance import near_pairs
-from tallyhouse.operators.frames import computed_once
+from tallyhouse.operators.frames import computed_once, union_all
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.sources.scratch import materialize
 
@@ -47,12 +47,14 @@ def nearest_known_merchants(ledger: DataFrame, max_distance: int = 2) -> DataFra
     counts = _count_names(ledger.where(F.col("category") != INCOME), "category")
     counts = materialize(counts.where(F.length("name") >= MIN_NAME_LENGTH))
     unknown, known = counts.where(is_uncategorized()), counts.where(~is_uncategorized())
-    profiles = known.groupBy("name").agg(
-        F.sum("transaction_count").alias("known_count"),
-        commonest("category", "transaction_count").alias("category"),
+    profiles = materialize(
+        known.groupBy("name").agg(
+            F.sum("transaction_count").alias("known_count"),
+            commonest("category", "transaction_count").alias("category"),
+        )
     )
 
-    pairs = near_pairs(unknown, profiles, max_distance).withColumnRenamed("right", "name")
+    pairs = _search_outwards(unknown, profiles, max_distance).withColumnRenamed("right", "name")
     closest_first = F.struct("distance", -F.col("known_count"), "name", "category")
     nearest = (
         skew_safe_join(pairs, profiles, ["name"])
@@ -68,6 +70,20 @@ def nearest_known_merchants(ledger: DataFrame, max_distance: int = 2) -> DataFra
     )
 
 
+def _search_outwards(unknown: DataFrame, known: DataFrame, max_distance: int) -> DataFrame:
+    """Pairs of names, among which are the closest known ones of each unknown name.
+
+    The misspellings of a popular merchant are all within two edits of each other, but within one
+    of the right name. So a name only looks further if it has found nothing nearer.
+    """
+    found = []
+    for distance in range(min(1, max_distance), max_distance + 1):
+        found.append(materialize(near_pairs(unknown, known, distance)))
+        settled = found[-1].select(F.col("left").alias("name")).distinct()
+        unknown = unknown.join(settled, "name", "anti")
+    return union_all(found)
+
+
 def _count_names(ledger: DataFrame, *keys: str) -> DataFrame:
     texts = ledger.groupBy("description", *keys).count()
     named = computed_once(texts, name=letters_of("description"))

@@ -1,5 +1,6 @@
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -105,7 +106,23 @@ def test_working_space_lies_in_the_shared_folder(spark):
     assert kept.count() == 3
 
 
+def session_without_shared_folder(master: str):
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    return SimpleNamespace(sparkContext=context, conf={})
+
+
+def test_one_machine_falls_back_to_one_temporary_folder():
+    session = session_without_shared_folder("local[2]")
+    first, second = (Path(scratch.scratch_folder(session, "trial")) for _ in range(2))
+    assert first != second
+    assert first.parent == second.parent
+    assert first.parent.is_dir()
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_local_disk(master):
     with pytest.raises(StorageError, match="spark.checkpoint.dir"):
-        scratch._temporary_folder(master)
+        scratch.scratch_folder(session_without_shared_folder(master), "trial")
