@@ -1,5 +1,6 @@
 """The array steps that tasks share: hashing, grouping and packing integers."""
 
+import io
 import struct
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
@@ -8,7 +9,10 @@ import numpy as np
 import pyarrow as pa
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_HEADER = "<IB"
+_HEADER = "<II"
+# A head is one byte, shared among the nine possible sizes of a tail.
+_HEADS_PER_SIZE = 256 // 9
+_TAIL_LIMITS = np.array([_HEADS_PER_SIZE << 8 * size for size in range(8)], np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -78,22 +82,31 @@ def indices_of(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Non-negative integers, compressed one byte position at a time so that small ones shrink."""
-    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]
-    frames = (pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in planes)
-    return struct.pack(_HEADER, len(values), width) + b"".join(frames)
+    """Non-negative integers in little more than their entropy, if small ones are the common ones.
+
+    Each is cut into a head, which says roughly how large it is and compresses well, and a tail of
+    low bytes, which is noise and stays as it is.
+    """
+    values = values.astype("<u8")
+    limits = _TAIL_LIMITS[_TAIL_LIMITS <= values.max(initial=0)]
+    sizes = sum((values >= limit for limit in limits), np.zeros(len(values), np.uint8))
+    heads = sizes * _HEADS_PER_SIZE + (values >> (8 * sizes)).astype(np.uint8)
+    tails = (values.view(np.uint8)[n::8].compress(sizes > n) for n in range(len(limits)))
+    frame = pa.compress(heads, "zstd", asbytes=True)
+    return b"".join([struct.pack(_HEADER, len(values), len(frame)), frame, *tails])
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The values given to :func:`pack`, as 64-bit integers."""
-    count, width = struct.unpack_from(_HEADER, packed)
-    frames = packed[struct.calcsize(_HEADER) :]
-    planes = np.frombuffer(pa.decompress(frames, count * width, "zstd"), np.uint8)
-    values = np.zeros((count, 8), dtype=np.uint8)
-    for position, plane in enumerate(planes.reshape(width, count)):
-        values[:, position] = plane
-    return values.view("<i8").ravel()
+    source = io.BytesIO(packed)
+    count, frame_size = struct.unpack(_HEADER, source.read(struct.calcsize(_HEADER)))
+    heads = np.frombuffer(pa.decompress(source.read(frame_size), count, "zstd"), np.uint8)
+    sizes = heads // _HEADS_PER_SIZE
+    values = (heads - sizes * _HEADS_PER_SIZE).astype("<u8") << (8 * sizes)
+    for n in range(sizes.max(initial=0)):
+        longer = np.flatnonzero(sizes > n)
+        values.view(np.uint8)[n::8][longer] = np.frombuffer(source.read(len(longer)), np.uint8)
+    return values.view(np.int64)
 
 
 def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:

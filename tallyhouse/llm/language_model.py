@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import StorageError
 from tallyhouse.llm.arrays import hash_rows, offsets_of
-from tallyhouse.llm.frames import per_text, task_count, unwrapped, wrapped
+from tallyhouse.llm.frames import per_text, release_finished_work, task_count, unwrapped, wrapped
 from tallyhouse.llm.ngram_counts import (
     ENTRIES_PER_SHARD,
     count_ngrams,
@@ -79,6 +79,7 @@ def train_language_model(
         raise StorageError(f"{target.path} exists already")
     texts = docs.select("text")
     tokens, size, vocabulary_shards = count_vocabulary(texts, target.path, entries_per_shard)
+    release_finished_work(spark)
     vocabulary = vocabulary_table(spark, target.path, vocabulary_shards)
     shards = task_count(spark, tokens, entries_per_shard)
     tallies = count_ngrams(texts, vocabulary, target.path, order, shards)

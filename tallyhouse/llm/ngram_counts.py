@@ -5,7 +5,8 @@ frequent n-gram travels once per block and no shard is larger than another. The
 up what it is dealt, stores it, and deals out what that says about the next lower order: each n-gram
 is one more left neighbour of its suffix, and one more continuation of its context.
 
-N-grams travel as packed columns of word ids. Frequent words have the smallest, which pack best.
+N-grams travel as packed columns of word ids. Frequent words have the smallest, which pack best, and
+the first column is sorted so that only its gaps are sent.
 """
 
 import os
@@ -128,11 +129,12 @@ class _Ngrams(NamedTuple):
     def dealt(self, shards: int) -> pa.RecordBatch:
         """The added-up n-grams, as one parcel for each shard that gets any."""
         ngrams, hashes = self.added_up()
-        columns = ngrams.words + ngrams.counts
-        parcels = [
-            {"shard": shard, "columns": [pack(column[place]) for column in columns]}
-            for shard, place in runs(hash_range(hashes, shards))
-        ]
+        parcels = []
+        for shard, place in runs(hash_range(hashes, shards)):
+            by_first_word = np.argsort(ngrams.words[0][place])
+            first, *rest = (c[place][by_first_word] for c in ngrams.words + ngrams.counts)
+            columns = map(pack, [np.diff(first, prepend=0), *rest])
+            parcels.append({"shard": shard, "columns": list(columns)})
         return pa.RecordBatch.from_pylist(parcels, _PARCEL)
 
     def one_order_lower(self) -> Iterator["_Ngrams"]:
@@ -199,8 +201,9 @@ def _receive(batches: Iterator[pa.RecordBatch], n: int, order: int) -> tuple[_Ng
     for batch in batches:
         for parcel in batch.to_pylist():
             tallies += parcel["tallies"] or 0
-            for column, values in zip(parts, map(unpack, parcel["columns"])):
-                column.append(values.astype(np.min_scalar_type(values.max())))
+            for number, packed in enumerate(parcel["columns"]):
+                values = unpack(packed) if number else np.cumsum(unpack(packed))
+                parts[number].append(values.astype(np.min_scalar_type(values.max())))
     columns = [np.concatenate(column) for column in parts]
     return _Ngrams(columns[:n], columns[n:]), tallies.reshape(order, _TALLIES)
 

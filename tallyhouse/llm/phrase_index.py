@@ -91,7 +91,7 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             {
                 "documents": as_lists(block["document"], [len(block)]),
                 "n_words": as_lists(words.lengths, [len(block)]),
-                "terms": [pack(term_bytes)],
+                "terms": [pa.compress(term_bytes, "zstd", asbytes=True)],
                 "term_lengths": [pack(np.diff(term_offsets))],
                 "postings": [pack(np.diff(postings, prepend=0))],
             }
@@ -111,7 +111,8 @@ class _Segment:
 
     def __init__(self, row: pa.StructScalar):
         term_offsets = offsets_of(unpack(row["term_lengths"].as_py()))
-        self.terms = byte_strings(unpack(row["terms"].as_py()).astype(np.uint8), term_offsets)
+        term_bytes = pa.decompress(row["terms"].as_py(), term_offsets[-1], "zstd")
+        self.terms = byte_strings(np.frombuffer(term_bytes, np.uint8), term_offsets)
         self.bounds = offsets_of(row["n_words"].values.to_numpy())
         self.size = self.bounds[-1]
         past_the_end = len(self.terms) * self.size
