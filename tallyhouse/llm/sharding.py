@@ -59,7 +59,7 @@ def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) ->
 def _spread_within_strata(drawn: DataFrame, buckets: int, seed: int) -> DataFrame:
     """The rows with their ``fraction``: their rank in their stratum, over its size."""
     cell = ["stratum", "bucket"]
-    bucketed = drawn.withColumn("bucket", F.pmod("draw", F.lit(buckets)))
+    bucketed = drawn.withColumn("bucket", F.floor(_uniform(F.col("draw")) * buckets))
     stratum = Window.partitionBy("stratum")
     cells = bucketed.groupBy(*cell).count()
     cells = cells.select(
@@ -85,4 +85,5 @@ def _interleave(spread: DataFrame, buckets: int) -> tuple[DataFrame, int]:
 
 
 def _uniform(hashed: Column) -> Column:
-    return F.shiftrightunsigned(hashed, 32) / 2**32
+    """A number from 0 to below 1 that rises with the signed 64-bit value ``hashed``."""
+    return F.shiftright(hashed, 32) / 2**32 + 0.5
