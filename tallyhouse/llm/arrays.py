@@ -37,7 +37,8 @@ def hash_order(hashes: np.ndarray) -> np.ndarray:
     leaves next to nothing for the exact sort to do.
     """
     low = np.uint64((1 << len(hashes).bit_length()) - 1)
-    tagged = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
+    unused_bits = 64 - int(hashes.max(initial=1)).bit_length()
+    tagged = ((hashes << unused_bits) & ~low) | np.arange(len(hashes), dtype=np.uint64)
     order = (np.sort(tagged) & low).view(np.int64)
     return order[np.argsort(hashes[order], kind="stable")]
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import portions
 from tallyhouse.llm.words import BLOCK_BYTES, byte_lengths
+from tallyhouse.sources.scratch import materialize
 
 DOCUMENT = "struct<unnamed: boolean, doc_id: bigint, fingerprint: binary>"
 
@@ -115,6 +116,13 @@ def against_query_blocks(
     )
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but the shuffle files behind ``rows`` are given up at once."""
+    kept = materialize(rows)
+    rows.rdd.cleanShuffleDependencies(blocking=True)
+    return kept
+
+
 def release_finished_work(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files and checkpoints that no DataFrame refers to any more.
 

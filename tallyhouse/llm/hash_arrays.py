@@ -1,12 +1,17 @@
 """Tables of counts by 64-bit hash, as sorted arrays that tasks map into memory.
 
 A table is cut by hash range into shards, one uncompressed Arrow file each. All tasks of a machine
-share the mapped pages, and none holds a copy. Nearly all counts are small, so each takes one byte,
-and the rows with a larger one are listed again at full width.
+share the mapped pages, and none holds a copy. Two things keep a shard small:
+
+* It is cut into slots of a few hashes each. A slot stands for the high bits of its hashes, so only
+  their low bits are stored, and a search touches only a few pages.
+* Most hashes share their row of counts with many others. The commonest rows are stored once and
+  named by one byte.
 """
 
 import os
 import uuid
+from typing import NamedTuple
 from urllib.parse import urlparse
 
 import numpy as np
@@ -15,23 +20,79 @@ from pyarrow import fs
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from tallyhouse.llm.arrays import as_lists, hash_order, hash_range, owners_of, run_bounds, runs
-
-_LARGE = 255
-
-
-def write_shard(folder: str, shard: int, hashes: np.ndarray, counts: np.ndarray) -> None:
-    """Store ascending ``hashes``, each with its row of ``counts``.
-
-    The file appears whole or not at all, so a task that is run again does no harm.
+from tallyhouse.llm.arrays import (
+    as_lists,
+    hash_order,
+    hash_range,
+    hash_rows,
+    offsets_of,
+    owners_of,
+    run_bounds,
+    runs,
+)
+
+_HASHES_PER_SLOT = 8
+_RARE = 255
+
+
+class _Shard(NamedTuple):
+    """The sorted ``keys`` of each slot, and a code for each: a row of ``common_counts``, or rare."""
+
+    slot_starts: np.ndarray
+    keys: np.ndarray
+    codes: np.ndarray
+    common_counts: np.ndarray
+    rare_places: np.ndarray
+    rare_counts: np.ndarray
+
+    def places_of(self, hashes: np.ndarray, shards: int) -> np.ndarray:
+        """Where each hash stands, or -1, by a binary search in all their slots at once."""
+        slots = _slots_of(hashes, shards, len(self.slot_starts) - 1)
+        sought = hashes.astype(self.keys.dtype)
+        places = self.slot_starts[slots].astype(np.int64)
+        ends = self.slot_starts[slots + 1].astype(np.int64)
+        for bit in reversed(range(int((ends - places).max()).bit_length())):
+            ahead = places + (1 << bit)
+            fits = (ahead < ends) & (self.keys.take(ahead, mode="clip") <= sought)
+            places += fits * (1 << bit)
+        return np.where((places < ends) & (self.keys.take(places, mode="clip") == sought), places, -1)
+
+    def counts_at(self, places: np.ndarray, width: int) -> np.ndarray:
+        """The rows of counts at ``places``."""
+        codes = self.codes[places]
+        counts = self.common_counts.reshape(-1, width).take(codes, axis=0)
+        rare = np.flatnonzero(codes == _RARE)
+        listed = np.searchsorted(self.rare_places, places[rare].astype(np.uint32))
+        counts[rare] = self.rare_counts.reshape(-1, width)[listed]
+        return counts
+
+
+def write_shard(
+    folder: str,
+    shard: int,
+    shards: int,
+    hashes: np.ndarray,
+    counts: np.ndarray,
+    key_type: type = np.uint32,
+) -> None:
+    """Store the distinct ``hashes`` of one shard, each with its row of ``counts``.
+
+    Hashes of one slot are told apart by as many low bits as ``key_type`` has. The file appears whole
+    or not at all, so a task that is run again does no harm.
     """
-    large = np.flatnonzero((counts >= _LARGE).any(axis=1))
-    parts = {
-        "hashes": hashes,
-        "counts": np.minimum(counts, _LARGE).astype(np.uint8).ravel(),
-        "large_rows": large,
-        "large_counts": counts[large].astype(np.int64).ravel(),
-    }
+    slot_count = len(hashes) // _HASHES_PER_SLOT + 1
+    slots, keys = _slots_of(hashes, shards, slot_count), hashes.astype(key_type)
+    order = hash_order(hashes if key_type is np.uint64 else (slots << 32).view(np.uint64) | keys)
+    counts = counts.take(order, axis=0).astype(np.min_scalar_type(counts.max(initial=0)))
+    rows = pa.array(hash_rows(counts.T)).dictionary_encode().indices.to_numpy()
+    ranks = np.argsort(np.argsort(-np.bincount(rows), kind="stable"))
+    codes = np.minimum(ranks, _RARE).astype(np.uint8)[rows]
+    common, rare = np.zeros((_RARE + 1, counts.shape[1]), np.int64), np.flatnonzero(codes == _RARE)
+    common[codes] = counts
+    starts = offsets_of(np.bincount(slots, minlength=slot_count)).astype(np.uint32)
+    parts = _Shard(
+        starts, keys[order], codes, common.ravel(), rare.astype(np.uint32), counts[rare].ravel()
+    )._asdict()
     batch = pa.record_batch({name: as_lists(part, [len(part)]) for name, part in parts.items()})
     mounted = _mounted_path(folder)
     files, path = (fs.LocalFileSystem(), mounted) if mounted else fs.FileSystem.from_uri(folder)
@@ -51,7 +112,7 @@ class MappedTable:
 
     def __init__(self, spark: SparkSession, folder: str, shards: int, width: int):
         self._folder, self._shards, self._width = folder, shards, width
-        self._mapped: dict[int, list[np.ndarray]] = {}
+        self._mapped: dict[int, _Shard] = {}
         if not _mounted_path(folder):
             spark.sparkContext.addFile(folder, recursive=True)
 
@@ -62,31 +123,27 @@ class MappedTable:
         distinct = hashes[order[bounds[:-1]]]
         found = np.zeros((len(distinct), self._width), np.int64)
         for shard, place in runs(hash_range(distinct, self._shards)):
-            self._fill(found[place], distinct[place], *self._shard(shard))
+            if len((mapped := self._shard(shard)).keys):
+                places = mapped.places_of(distinct[place], self._shards)
+                found[place] = mapped.counts_at(places.clip(0), self._width) * (places >= 0)[:, None]
         numbers = np.empty_like(order)
         numbers[order] = owners_of(np.diff(bounds))
         return found.take(numbers, axis=0)
 
-    def _fill(self, found: np.ndarray, sought: np.ndarray, *shard: np.ndarray) -> None:
-        hashes, counts, large_rows, large_counts = shard
-        if not len(hashes):
-            return
-        rows = np.minimum(np.searchsorted(hashes, sought), len(hashes) - 1)
-        present = hashes[rows] == sought
-        found[:] = counts.reshape(-1, self._width).take(rows, axis=0) * present[:, None]
-        large = np.flatnonzero(found == _LARGE) // self._width
-        listed = np.searchsorted(large_rows, rows[large])
-        found[large] = large_counts.reshape(-1, self._width)[listed]
-
-    def _shard(self, shard: int) -> list[np.ndarray]:
+    def _shard(self, shard: int) -> _Shard:
         if shard not in self._mapped:
             folder = _mounted_path(self._folder) or SparkFiles.get(os.path.basename(self._folder))
             with pa.memory_map(f"{folder}/{_file_name(shard)}") as file:
                 batch = pa.ipc.open_file(file).get_batch(0)
-            self._mapped[shard] = [column.values.to_numpy() for column in batch.columns]
+            self._mapped[shard] = _Shard(*(column.values.to_numpy() for column in batch.columns))
         return self._mapped[shard]
 
 
+def _slots_of(hashes: np.ndarray, shards: int, slots: int) -> np.ndarray:
+    """Which of so many equal parts of its shard's range each hash lies in."""
+    return hash_range(((hashes >> 32) * np.uint64(shards)) << 32, slots)
+
+
 def _mounted_path(folder: str) -> str | None:
     address = urlparse(folder)
     return {"": folder, "file": address.path}.get(address.scheme)

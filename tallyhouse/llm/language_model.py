@@ -4,8 +4,8 @@ Perplexity under a model of good text is a cheap measure of how unusual a docume
 smoothing is that of Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language
 Modeling", 1998. Nothing is pruned: the model holds every n-gram of the training texts.
 
-Tokens are the words between ASCII white space, with A-Z lower-cased, and one end of text. Words and
-n-grams are told apart by 64-bit hashes.
+Tokens are the words between ASCII white space, with A-Z lower-cased, and one end of text. Words are
+told apart by 64-bit hashes. An n-gram is taken for another in about one of 500 million lookups.
 """
 
 import json
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import StorageError
 from tallyhouse.llm.arrays import hash_rows, offsets_of
-from tallyhouse.llm.frames import per_text, release_finished_work, task_count, unwrapped, wrapped
+from tallyhouse.llm.frames import per_text, task_count, unwrapped, wrapped
 from tallyhouse.llm.ngram_counts import (
     ENTRIES_PER_SHARD,
     count_ngrams,
@@ -79,7 +79,6 @@ def train_language_model(
         raise StorageError(f"{target.path} exists already")
     texts = docs.select("text")
     tokens, size, vocabulary_shards = count_vocabulary(texts, target.path, entries_per_shard)
-    release_finished_work(spark)
     vocabulary = vocabulary_table(spark, target.path, vocabulary_shards)
     shards = task_count(spark, tokens, entries_per_shard)
     tallies = count_ngrams(texts, vocabulary, target.path, order, shards)

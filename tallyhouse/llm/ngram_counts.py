@@ -32,7 +32,7 @@ from tallyhouse.llm.arrays import (
     runs,
     unpack,
 )
-from tallyhouse.llm.frames import task_count
+from tallyhouse.llm.frames import checkpointed, task_count
 from tallyhouse.llm.hash_arrays import MappedTable, write_shard
 from tallyhouse.llm.words import BY_WHITE_SPACE, hash_bytes, split_words, text_blocks
 from tallyhouse.operators.numbering import number_rows
@@ -77,12 +77,12 @@ def read_tokens(texts: pa.Array, vocabulary: MappedTable, order: int) -> Tokens:
 def count_vocabulary(texts: DataFrame, folder: str, per_shard: int) -> tuple[int, int, int]:
     """Store the id and count of every token. Returns how many tokens, distinct ones and shards."""
     counted = texts.mapInArrow(_term_counts, "hash long, count long")
-    totals = counted.groupBy("hash").agg(F.sum("count").alias("count"))
+    totals = checkpointed(counted.groupBy("hash").agg(F.sum("count").alias("count")))
     ranked = number_rows(totals, [F.desc("count"), "hash"], start=_FIRST_WORD)
     tokens, size = ranked.agg(F.sum("count"), F.count("*")).first()
     shards = task_count(texts.sparkSession, size, per_shard)
     shard = F.shiftright(F.shiftrightunsigned("hash", 32) * shards, 32).cast("int")
-    store = partial(_store_vocabulary, folder=_table_folder(folder, "words"))
+    store = partial(_store_vocabulary, folder=_table_folder(folder, "words"), shards=shards)
     ranked.repartitionById(shards, shard).mapInArrow(store, "rows long").count()
     return tokens or 0, size, shards
 
@@ -160,12 +160,13 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"hash": hashes.view(np.int64), "count": np.bincount(terms)})
 
 
-def _store_vocabulary(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def _store_vocabulary(
+    batches: Iterator[pa.RecordBatch], folder: str, shards: int
+) -> Iterator[pa.RecordBatch]:
     parts = [np.column_stack(batch.select(["hash", "id", "count"]).columns) for batch in batches]
     rows = np.concatenate([np.empty((0, 3), np.int64), *parts])
-    hashes = rows[:, 0].astype(np.uint64)
-    order = hash_order(hashes)
-    write_shard(folder, TaskContext.get().partitionId(), hashes[order], rows[order, 1:])
+    hashes, shard = rows[:, 0].astype(np.uint64), TaskContext.get().partitionId()
+    write_shard(folder, shard, shards, hashes, rows[:, 1:], key_type=np.uint64)
     yield pa.record_batch({"rows": [len(rows)]})
 
 
@@ -185,7 +186,7 @@ def _reduce_shard(
     shard = TaskContext.get().partitionId()
     received, tallies = _receive(batches, n, order)
     ngrams, hashes = received.added_up()
-    write_shard(folder, shard, hashes, np.column_stack(ngrams.counts))
+    write_shard(folder, shard, shards, hashes, np.column_stack(ngrams.counts))
     count = ngrams.counts[0]
     tallies[n - 1] = [*((count == k).sum() for k in (1, 2, 3, 4)), (count > 0).sum(), count.sum()]
     receipt = {"shard": shard, "columns": [], "tallies": tallies.ravel()}
