@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import regex_literal
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
+# A field between commas. A quote is an ordinary character unless the field begins with one.
+_CELL = rf'(?:{_QUOTED}|(?!")[^,]*+)'
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
 
 
@@ -42,6 +44,23 @@ def unquoted(field: Column) -> Column:
     return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
 
 
+def is_record(text: Column) -> Column:
+    """Whether ``text`` is one complete record of comma-separated fields, perhaps ending in CR."""
+    return ~text.contains('"') | text.rlike(rf"\A(?:{_CELL},)*+{_CELL}\r?\z")
+
+
+def leaves_quote_open(text: Column) -> Column:
+    """Whether ``text`` is the beginning of a record, and ends inside a quoted field."""
+    return text.rlike(rf'\A(?:{_CELL},)*+"(?:[^"]++|"")*+\z')
+
+
+def cells_of(record: Column) -> Column:
+    """The values of a record that passes :func:`is_record`. An empty one may be null."""
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    has_quote = record.contains('"')
+    return F.when(has_quote, F.transform(fields, unquoted)).otherwise(F.split(record, ","))
+
+
 def index_of(names: Column | str, name: Column | str) -> Column:
     """Where ``name`` first stands in ``names``, counted from 0, or null if it is absent."""
     return (F.nullif(F.array_position(names, name), F.lit(0)) - 1).cast("int")

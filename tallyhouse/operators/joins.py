@@ -1,11 +1,30 @@
 """Joins on keys that may hold a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import collect_if_few
+from tallyhouse.sources.scratch import materialize
+
 MAX_BROADCAST_ROWS = 200_000
+MAX_LISTED_VALUES = 200
+
+
+def among(rows: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps, of any table, the rows with a value of ``column`` that ``rows`` have too.
+
+    A few values become a filter, which lets a scan skip files and row groups. More are joined.
+    """
+    values = rows.select(column).distinct()
+    few = collect_if_few(values, MAX_LISTED_VALUES)
+    if few is None:
+        values = materialize(values)
+        lookup = broadcast_if_few(values, values.count())
+        return lambda table: skew_safe_join(table, lookup, [column], "semi")
+    listed = F.col(column).isin([value for (value,) in few if value is not None])
+    return lambda table: table.where(listed | F.isnull(column) if (None,) in few else listed)
 
 
 def broadcast_if_few(lookup: DataFrame, row_count: int) -> DataFrame:

@@ -5,21 +5,23 @@ Whose money a file describes is told in one of three ways:
 * it lies below a folder named ``household_id=<number>``;
 * it is *consolidated*: it holds many households, named in an extra first column ``household_id``;
 * otherwise all files belong to one household, number 0.
+
+Spark's CSV reader either cannot split a file or cannot read a line break inside quotes, and it lets
+an unclosed quote swallow the rest of a file. So files are read as lines here. A first scan finds
+each file's header, and whether it is *tangled*: whether any line is not a record by itself. Only
+the lines of tangled files are shuffled, to be put together again.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv_text import fields_of, index_of, is_well_quoted, unquoted
-from tallyhouse.model import TEXT, schema
+from tallyhouse.functions.csv_text import cells_of, index_of, is_record, leaves_quote_open
 from tallyhouse.operators.frames import computed_once
-from tallyhouse.operators.joins import broadcast_if_few, skew_safe_join
+from tallyhouse.operators.joins import among, broadcast_if_few, skew_safe_join
 from tallyhouse.sources.csv_files import CsvFiles, household_of
 from tallyhouse.sources.feeds import Feed
 from tallyhouse.sources.scratch import materialize
 
-LARGE_FILE_BYTES = 512 * 2**20
-
 
 def read_statements(
     spark: SparkSession, feed: Feed, path: str, *, consolidated: bool = False
@@ -27,29 +29,37 @@ def read_statements(
     """The unparsed lines of a feed's files, with ``household_id``, ``file`` and ``reason``.
 
     The reason is null unless the line cannot be trusted: ``missing_field`` if its file's header
-    lacks a needed column, ``broken_quotes``, ``overlong_record`` or ``bad_household``. A header
-    is skipped wherever it stands, so files may be concatenated.
+    lacks a needed column, ``broken_quotes``, ``overlong_record`` or ``bad_household``. A quote that
+    is never closed spoils only its own line. A header is skipped wherever it stands, so files may
+    be concatenated.
     """
-    files = CsvFiles(spark, path)
+    text = CsvFiles(spark, path).read("text", lineSep="\n")
+    lines = text.withColumn("block", F.col("_metadata.file_block_start"))
     owner = ("household_id",) if consolidated else ()
     fields = owner + feed.fields
+    files = materialize(_inspect(lines, feed))
+    file_count, tangled_count = files.agg(F.count("*"), F.count_if("tangled")).first()
+    records = lines.select("file", "value", F.lit(False).alias("broken"))
+    if tangled_count:
+        tangled = broadcast_if_few(files.where("tangled").select("file"), tangled_count)
+        untangled = _reassemble(among(tangled, "file")(lines))
+        records = skew_safe_join(records, tangled, ["file"], "anti").unionByName(untangled)
+
     if feed.titles:
-        headers = _headers(files, feed, owner)
-        count, width = headers.agg(F.count("*"), F.max("width")).first()
-        cells = _cells(files, width or len(fields))
-        rows = skew_safe_join(cells, broadcast_if_few(headers, count), ["file"], "left")
-        date_cell = _cell(F.col("indexes")[fields.index(feed.date_field)])
+        headers = broadcast_if_few(_headers(files, feed, owner), file_count)
+        rows = _with_cells(skew_safe_join(records, headers, ["file"], "left"))
+        date_cell = _cell(fields.index(feed.date_field))
         rows = rows.where(~date_cell.eqNullSafe(feed.title_of(feed.date_field)))
     else:
         by_position = {"indexes": F.lit(list(range(len(fields)))), "width": F.lit(len(fields))}
-        rows = _cells(files, len(fields)).withColumns(by_position)
+        rows = _with_cells(records.withColumns(by_position))
 
-    values = {name: _cell(F.col("indexes")[at]) for at, name in enumerate(fields)}
+    values = {name: _cell(at) for at, name in enumerate(fields)}
     household = values["household_id"].try_cast("long") if owner else household_of("file")
     reason = (
         F.when(F.isnull("indexes"), "missing_field")
         .when(F.col("broken"), "broken_quotes")
-        .when(F.col("cell_count") > F.col("width"), "overlong_record")
+        .when(F.size("cells") > F.col("width"), "overlong_record")
         .when(F.isnull("household_id"), "bad_household")
     )
     return rows.withColumns({**values, "household_id": household}).select(
@@ -57,70 +67,83 @@ def read_statements(
     )
 
 
-def _cells(files: CsvFiles, width: int) -> DataFrame:
-    """Each record's first ``width`` ``cells``, its true ``cell_count``, and if it is ``broken``.
+def _placed(lines: DataFrame) -> DataFrame:
+    """``lines`` with a ``place`` that rises through each file."""
+    return lines.withColumn("place", F.struct("block", F.monotonically_increasing_id()))
 
-    Left to itself, Spark takes the first line break of a file for its line ending, even one inside
-    quotes. So records end at LF here, and :func:`_cell` removes the CR that a CRLF leaves behind.
-    """
-    names = [f"cell_{index}" for index in range(width)]
-    records = files.read(
-        "csv",
-        schema(**dict.fromkeys([*names, "ragged"], TEXT)),
-        escape='"',
-        multiLine=not _should_split(files),
-        lineSep="\n",
-        columnNameOfCorruptRecord="ragged",
+
+def _inspect(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Each ``file`` that has a ``header`` line or is ``tangled``."""
+    line = F.col("value")
+    is_header = line.contains(feed.title_of(feed.date_field)) if feed.titles else F.lit(False)
+    return (
+        _placed(lines.where(is_header | ~is_record(line)))
+        .groupBy("file")
+        .agg(
+            F.min_by(line, F.when(is_header, F.col("place"))).alias("header"),
+            F.bool_or(~is_record(line)).alias("tangled"),
+        )
     )
-    ragged, comma = F.btrim("ragged", F.lit("\r\n")), F.lit(",")
-    ragged_count = F.when(ragged == "", 0).otherwise(F.array_size(fields_of(ragged, comma)))
-    counted = computed_once(
-        records,
-        cells=F.array(*names),
-        cell_count=F.coalesce(ragged_count, F.lit(width)),
-        broken=~is_well_quoted(ragged, comma),
+
+
+def _reassemble(lines: DataFrame) -> DataFrame:
+    """The records of tangled files, and as ``broken`` the lines that belong to none.
+
+    In a sound file, the lines with an odd number of quotes take turns to begin and to end a record
+    of several lines. A stretch between two of them that is no record is left as single lines.
+    """
+    line = F.col("value")
+    turns = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2
+    placed = materialize(_placed(lines).withColumn("turns", turns))
+    so_far = F.sum("turns").over(Window.partitionBy("file").orderBy("block"))
+    blocks = placed.groupBy("file", "block").agg(F.sum("turns").alias("turns"))
+    blocks = blocks.select("file", "block", (so_far - F.col("turns")).alias("earlier"))
+    in_block = F.sum("turns").over(Window.partitionBy("file", "block").orderBy("place"))
+    counted = placed.join(blocks, ["file", "block"]).withColumn("after", F.col("earlier") + in_block)
+
+    starts_inside, ends_inside = (F.col("after") - F.col("turns")) % 2 == 1, F.col("after") % 2 == 1
+    reopened = F.when(starts_inside, F.concat(F.lit('"'), line)).otherwise(line)
+    fits = F.when(ends_inside, leaves_quote_open(reopened)).otherwise(is_record(reopened))
+    stretch = Window.partitionBy("file", "stretch")
+    is_whole = F.bool_and(fits).over(stretch) & (F.sum("turns").over(stretch) == 2)
+    joined = (
+        counted.where(starts_inside | ends_inside)
+        .withColumn("stretch", F.ceil(F.col("after") / 2))
+        .withColumn("alone_at", F.when(~is_whole, F.col("place")))
+        .groupBy("file", "stretch", "alone_at")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "value"))).alias("parts"))
+        .select("file", F.array_join("parts.value", "\n").alias("value"))
     )
-    return counted.where(F.col("cell_count") > 0).drop(*names, "ragged")
+    single = counted.where(~starts_inside & ~ends_inside).select("file", "value")
+    return single.unionByName(joined).withColumn("broken", ~is_record(line))
 
 
-def _cell(index: Column) -> Column:
-    cell = F.get("cells", index)
-    ends_line = (index == F.col("cell_count") - 1) & cell.endswith("\r")
-    return F.when(ends_line, F.left(cell, F.length(cell) - 1)).otherwise(cell)
+def _with_cells(records: DataFrame) -> DataFrame:
+    """The records that are not empty, with their ``cells``. A broken one is cut at its commas."""
+    record = _without_carriage_return(F.col("value"))
+    roughly = F.split(record, F.lit(","), F.col("width"))
+    cells = F.when(F.col("broken"), roughly).otherwise(cells_of(record))
+    return computed_once(records.where(~F.col("value").isin("", "\r")), cells=cells)
 
 
-def _should_split(files: CsvFiles) -> bool:
-    """Whether some file is too large for one task, and every record is a single line.
+def _without_carriage_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
-    A task that starts inside a file cannot know whether it is inside quotes. So files are only
-    split once a scan has shown that no line leaves a quote open.
-    """
-    lines = files.read("text", lineSep="\n")
-    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
-        return False
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return lines.where(quotes % 2 == 1).isEmpty()
 
+def _cell(field_number: int) -> Column:
+    return F.nullif(F.get("cells", F.col("indexes")[field_number]), F.lit(""))
 
-def _headers(files: CsvFiles, feed: Feed, owner: tuple[str, ...]) -> DataFrame:
+
+def _headers(files: DataFrame, feed: Feed, owner: tuple[str, ...]) -> DataFrame:
     """For each ``file`` with a usable header, its ``width`` and the ``indexes`` of our fields.
 
-    Spark binds the columns of all files in a scan by position, which would silently swap debits
-    and credits once a bank reorders them. So every file's own header is looked up first.
+    Binding the columns of all files by position would silently swap debits and credits once a bank
+    reorders them. So every file's own header is looked up.
     """
     needed = F.lit([*owner, *map(feed.title_of, feed.roles.values())])
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    first_lines = (
-        files.read("text")
-        .where(F.col("value").contains(feed.title_of(feed.date_field)))
-        .withColumn("place", place)
-        .groupBy("file")
-        .agg(F.min_by("value", "place").alias("line"))
-    )
-    names = F.transform(fields_of(F.col("line"), F.lit(",")), unquoted)
     indexes = F.transform(F.lit([*owner, *feed.titles]), lambda title: index_of("names", title))
-    return materialize(
-        first_lines.withColumn("names", names)
+    return (
+        computed_once(files, names=cells_of(_without_carriage_return(F.col("header"))))
         .where(F.size(F.array_except(needed, "names")) == 0)
         .select("file", F.size("names").alias("width"), indexes.alias("indexes"))
     )

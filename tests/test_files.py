@@ -1,9 +1,14 @@
 """Reading statement and rule files from disk. Their contents are made up, and some are damaged."""
 
+import csv
+import io
+from random import Random
+
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.errors import InvalidDataError, MissingInputError
-from tallyhouse.sources import statements
+from tallyhouse.plans.loading import LoadReport, load_statements
 from tallyhouse.sources.feeds import DEBIT_CREDIT_FEED, SIGNED_FEED
 from tallyhouse.sources.rule_files import read_rules, write_rules
 from tallyhouse.sources.statements import read_statements
@@ -42,7 +47,7 @@ def test_a_line_break_inside_the_first_record_does_not_decide_the_line_ending(sp
 def test_a_record_cut_off_inside_its_amount_is_not_taken_for_a_smaller_one(spark, tmp_path):
     folder = write_files(tmp_path, {"cut [1].csv": '1/5/2025,"-1,200"\n2/5/2025,"-1,2'})
     lines = read_statements(spark, SIGNED_FEED, f"{folder}/*.csv")
-    assert values(lines, "reason") == [None, "broken_quotes"]
+    assert values(lines.orderBy("date"), "reason") == [None, "broken_quotes"]
 
 
 def test_a_glob_picks_one_bank_from_a_shared_folder(spark, tmp_path):
@@ -74,18 +79,57 @@ def test_consolidated_files_name_their_households(spark, tmp_path):
     assert values(lines, "household_id", "reason") == [(7, None), (None, "bad_household")]
 
 
-@pytest.mark.parametrize(("text", "is_split"), [("a, b", True), ("a\nb", False)])
-def test_a_large_file_is_split_unless_a_record_spans_lines(
-    spark, tmp_path, configure, monkeypatch, text, is_split
-):
+@pytest.mark.parametrize(
+    ("feed", "header", "gap"),
+    [(SIGNED_FEED, "", ","), (DEBIT_CREDIT_FEED, "Transaction Date,Debit,Credit,Narration\n", ",,")],
+)
+def test_an_unclosed_quote_spoils_only_its_own_line(spark, tmp_path, outputs, feed, header, gap):
+    lines = ["1/5/2025,-1;A", '2/5/2025,-2;"CUT OFF', "3/5/2025,-300;RENT", "4/5/2025,900;PAY"]
+    folder = write_files(tmp_path / "in", {"a.csv": header + "\n".join(lines).replace(";", gap)})
+    with pytest.raises(InvalidDataError, match="broken_quotes"):
+        load_statements(spark, feed, folder, outputs.folder, strict=True)
+    assert load_statements(spark, feed, folder, outputs.folder) == LoadReport(4, 1, 0, 0, 3)
+    (rejected,) = outputs.table(f"quarantine/{feed.name}").read().collect()
+    assert rejected.raw[feed.description_field] == '"CUT OFF'
+
+
+def test_stray_quotes_join_no_lines(spark, tmp_path):
+    lines = ['1/5/2025,-1","A', "2/5/2025,2,B", '3/5/2025,3,5" NAIL', '4/5/2025,4,"a"b', '5,"5",']
+    found = read_statements(spark, SIGNED_FEED, write_files(tmp_path, {"a.csv": "\n".join(lines)}))
+    assert values(found.orderBy("date"), "description", "reason") == [
+        ('"A', "broken_quotes"),
+        ("B", None),
+        ('5" NAIL', None),
+        ('"a"b', "broken_quotes"),
+        (None, None),
+    ]
+
+
+def test_a_large_file_is_split_beside_one_with_a_quoted_line_break(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
-    monkeypatch.setattr(statements, "LARGE_FILE_BYTES", 1000)
-    records = "".join(f'"{text}",1/5/2025,,{number}\r\n' for number in range(200))
-    files = {"all.csv": f"{BOM}Narration,Transaction Date,Debit,Credit\r\n{records}\r\n"}
+    header = f"{BOM}Narration,Transaction Date,Debit,Credit\r\n"
+    records = "".join(f'"a, b",1/5/2025,,{number}\r\n' for number in range(200))
+    files = {"large.csv": f"{header}{records}\r\n", "small.csv": f'{header}"a\nb",1/5/2025,,7'}
     lines = read_statements(spark, DEBIT_CREDIT_FEED, write_files(tmp_path, files))
-    assert (lines.rdd.getNumPartitions() > 1) == is_split
-    found = values(lines, "narration", "credit", "reason")
-    assert sorted(found) == sorted((text, str(number), None) for number in range(200))
+    found = values(lines, "narration", "credit", "reason", F.spark_partition_id())
+    expected = [("a\nb", "7", None), *(("a, b", str(number), None) for number in range(200))]
+    assert sorted(row[:3] for row in found) == sorted(expected)
+    assert len({row[3] for row in found if row[0] == "a, b"}) > 3
+
+
+@pytest.mark.parametrize("task_bytes", ["700", "1m"])
+def test_records_span_lines_wherever_a_file_is_split(spark, tmp_path, configure, task_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": task_bytes})
+    random, file = Random(3), io.StringIO()
+    pieces = ["a", "é", " ", ",", '"', "\n", "\n", "\r\n", "\r"]
+    rows = [
+        tuple("".join(random.choices(pieces, k=random.randint(1, 5))) for _ in range(3))
+        for _ in range(400)
+    ]
+    csv.writer(file).writerows(rows)
+    lines = read_statements(spark, SIGNED_FEED, write_files(tmp_path, {"a.csv": file.getvalue()}))
+    found = values(lines, *SIGNED_FEED.fields, "reason")
+    assert sorted(found) == sorted((*row, None) for row in rows)
 
 
 @pytest.mark.parametrize("path", ["", "/absent", "/Bank_A*.csv"])
