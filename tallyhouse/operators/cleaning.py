@@ -105,6 +105,12 @@ def is_readable() -> Column:
     return F.col("reason").isNull()
 
 
+def without_readable_text(parsed: DataFrame) -> DataFrame:
+    """Parsed lines, for being stored: only rejected ones keep their ``raw`` text and ``file``."""
+    bulky = [name for name in ("raw", "file") if name in parsed.columns]
+    return parsed.withColumns({name: F.when(~is_readable(), F.col(name)) for name in bulky})
+
+
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The unreadable lines, with their place, reason and raw fields."""
     return parsed.where(~is_readable()).drop("date", "amount", "description", "invalid")
@@ -124,13 +130,14 @@ def first_place_in(precedence: Sequence[str]) -> Column:
 
 
 def deduplicate(
-    rows: DataFrame, precedence: Sequence[str] = SOURCES, *, other_banks: bool = False
+    rows: DataFrame, precedence: Sequence[str] = SOURCES, *extra: Column, other_banks: bool = False
 ) -> DataFrame:
     """One transaction per household, date, amount and description, with its number of ``copies``.
 
     Two real purchases that agree in all four collapse as well; statements cannot tell them from
     an overlap. Where several banks list a transaction, the one that comes first in ``precedence``
     keeps it. Rows may only come from ``other_banks`` if that is set; those rank last, by name.
+    ``extra`` aggregates over the copies are added as columns.
     """
     ranked = literal(list(precedence), "array<string>")
     if other_banks:
@@ -142,6 +149,7 @@ def deduplicate(
         direction_of(F.col("amount")).alias("transaction_type"),
         source.alias("source"),
         F.count("*").alias("copies"),
+        *extra,
     )
 
 

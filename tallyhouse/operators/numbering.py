@@ -1,6 +1,7 @@
 """Consecutive numbers in a global order, without passing all rows through one task."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,18 @@ from tallyhouse.sources.scratch import materialize
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str = "id", start: int = 1
 ) -> DataFrame:
-    """``rows`` with a leading column ``name`` that counts from ``start`` in ``order``.
+    """``rows`` with a leading column ``name`` that counts from ``start`` in ``order``."""
+    return number_and_sum(rows, order, {}, name, start)[0]
+
+
+def number_and_sum(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    sums: Mapping[str, Column],
+    name: str = "id",
+    start: int = 1,
+) -> tuple[DataFrame, Counter]:
+    """The result of :func:`number_rows`, and some additive aggregates from the same pass.
 
     A range sort gives each partition a stretch of the order and numbers it locally; the sizes of
     the earlier stretches then shift those numbers into place. The sorted rows are checkpointed
@@ -24,10 +36,12 @@ def number_rows(
             {"_stretch": F.spark_partition_id(), "_local": F.monotonically_increasing_id()}
         )
     )
-    stretches = sorted(placed.groupBy("_stretch").agg(F.min("_local"), F.count("*")).collect())
+    measured = placed.groupBy("_stretch").agg(F.min("_local"), F.count("*"), *sums.values())
+    stretches, totals = sorted(measured.collect()), Counter()
     shifts = [0] * (stretches[-1][0] + 1 if stretches else 0)
-    for stretch, first_local, size in stretches:
+    for stretch, first_local, size, *parts in stretches:
         shifts[stretch] = start - first_local
         start += size
+        totals.update({total: part or 0 for total, part in zip(sums, parts)})
     shift = literal(shifts, "array<bigint>")[F.col("_stretch")]
-    return placed.select((F.col("_local") + shift).alias(name), *rows.columns)
+    return placed.select((F.col("_local") + shift).alias(name), *rows.columns), totals

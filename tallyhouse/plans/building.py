@@ -1,11 +1,12 @@
 """The whole way from statement files to a reconciled ledger, in two forms.
 
-:func:`build_ledger` is the cheaper one: all feeds share one deduplicating shuffle, and nothing is
+:func:`build_ledger` is the cheaper one: all feeds share one deduplicating shuffle, and no output is
 saved between the steps. :class:`StagedBuild` saves every step, so that a long build can be resumed
 and a change of rules does not load the statements again. Both store the same ledger.
 """
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,13 +15,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import StepFailedError
+from tallyhouse.errors import InvalidDataError, StepFailedError
 from tallyhouse.functions.money import count_and_total, total
 from tallyhouse.model import DEFAULT_WINDOW, DateWindow
-from tallyhouse.operators.cleaning import clean_lines, deduplicate, parse_lines
+from tallyhouse.operators.cleaning import clean_lines, deduplicate, is_readable, parse_lines
 from tallyhouse.operators.frames import union_all
 from tallyhouse.plans import loading
-from tallyhouse.plans.storing import StoreReport, store_ledger
+from tallyhouse.plans.storing import StoreReport, number_transactions, replace_ledger, store_ledger
 from tallyhouse.rules.categorizing import categorize
 from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.feeds import SOURCES, Feed
@@ -63,27 +64,61 @@ class BuildSettings:
         return data_set_folder(self.output_folder, self.data_set)
 
 
-def build_ledger(spark: SparkSession, settings: BuildSettings) -> StoreReport:
+@dataclass(frozen=True)
+class BuildReport:
+    """What became of the lines of a build; ``loaded`` is the sum of the other counts and the rows.
+
+    ``duplicates`` repeat a line of their own feed inside the window.
+    """
+
+    loaded: int
+    rejected: int
+    outside_window: int
+    duplicates: int
+    cross_feed_duplicates: int
+    stored: StoreReport
+
+
+def build_ledger(spark: SparkSession, settings: BuildSettings) -> BuildReport:
     """Load, combine, categorise and store. The first step that fails ends the build.
 
-    Combining and categorising only extend the plan, so their rows are computed while storing.
+    Categorising only extends the plan, so its rows are computed while storing.
     """
-    outputs = Outputs(spark, settings.folder)
-    feeds = []
+    outputs, window = Outputs(spark, settings.folder), settings.window
+    counting = {"outside_window": is_readable() & ~window.holds(F.col("date"))}
+    feeds, counts = [], Counter()
     for feed, path in settings.statements.items():
         with _step(f"load_{feed.name}"):
             lines = read_statements(spark, feed, path, consolidated=settings.consolidated)
-            parsed = parse_lines(lines, feed)
-            loading.quarantine(parsed, feed.name, outputs, strict=settings.strict)
-            feeds.append(clean_lines(parsed, settings.window))
+            parsed = loading.parsed_once(parse_lines(lines, feed))
+            counts.update(
+                loading.quarantine(parsed, feed.name, outputs, strict=settings.strict, **counting)
+            )
+            feeds.append(clean_lines(parsed, window))
+    if counts["outside_window"]:
+        log.warning("%d lines are dated outside %s", counts["outside_window"], window)
     with _step("combine_feeds"):
-        combined = deduplicate(union_all(feeds), [feed.source for feed in settings.statements])
+        usable = counts["loaded"] - counts["rejected"] - counts["outside_window"]
+        if not usable:
+            raise InvalidDataError(f"no feed holds any transaction in {window}")
+        sources = [feed.source for feed in settings.statements]
+        banks = sum(F.bool_or(F.col("source") == source).cast("int") for source in sources)
+        combined = deduplicate(union_all(feeds), sources, banks.alias("banks")).drop("copies")
+        numbered, expected, sums = number_transactions(combined, listings=F.sum("banks"))
     with _step("categorize_transactions"):
         rules = read_rules(spark, settings.rule_file)
         loading.report_unusable_rules(rules, outputs)
-        categorized = categorize(combined, rules)
+        categorized = categorize(numbered, rules)
     with _step("store_ledger"):
-        return store_ledger(categorized, outputs)
+        stored = replace_ledger(categorized, expected, outputs)
+    report = BuildReport(
+        **counts,
+        duplicates=usable - sums["listings"],
+        cross_feed_duplicates=sums["listings"] - stored.rows,
+        stored=stored,
+    )
+    log.info("%s", report)
+    return report
 
 
 def build_summary(ledger: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:

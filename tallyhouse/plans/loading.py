@@ -8,13 +8,19 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import InvalidDataError
 from tallyhouse.functions.predicates import is_uncategorized
 from tallyhouse.model import DEFAULT_WINDOW, TRANSACTION_KEY, DateWindow
-from tallyhouse.operators.cleaning import deduplicate, is_readable, parse_lines, rejected_lines
+from tallyhouse.operators.cleaning import (
+    deduplicate,
+    is_readable,
+    parse_lines,
+    rejected_lines,
+    without_readable_text,
+)
 from tallyhouse.operators.frames import union_all
 from tallyhouse.rules.categorizing import categorize
 from tallyhouse.rules.matching import is_usable
@@ -95,7 +101,7 @@ def load_uploads(
     strict: bool = False,
 ) -> LoadReport:
     """Replace the clean output ``uploads`` with the transactions in whole files of any bank."""
-    parsed = materialize(parse_uploads(with_layouts(uploads, layouts)))
+    parsed = parse_uploads(with_layouts(uploads, layouts))
     return _load(parsed, UPLOADS, (), outputs, window, strict)
 
 
@@ -118,10 +124,15 @@ def land_statements(uploads: DataFrame, outputs: Outputs) -> None:
         outputs.table(name).replace(rows.withColumnsRenamed(names).to(SCHEMAS[name]))
 
 
+def parsed_once(parsed: DataFrame) -> DataFrame:
+    """Parsed lines in the shared folder, where quarantine and deduplication can both read them."""
+    return materialize(without_readable_text(parsed))
+
+
 def quarantine(
-    parsed: DataFrame, name: str, outputs: Outputs, *, strict: bool = False
+    parsed: DataFrame, name: str, outputs: Outputs, *, strict: bool = False, **kinds: Column
 ) -> dict[str, int]:
-    """Set the unreadable lines aside, and count the lines ``loaded`` and ``rejected``.
+    """Set the unreadable lines aside. Counts those ``loaded``, ``rejected`` and of other ``kinds``.
 
     If ``strict``, an invalid value is an error instead, raised before anything is written. A
     value that is merely blank is never an error.
@@ -131,9 +142,8 @@ def quarantine(
         if invalid:
             raise InvalidDataError(f"{name} holds an invalid line: {invalid.asDict()}")
     counts = Observation()
-    watched = parsed.observe(
-        counts, F.count("*").alias("loaded"), F.count("reason").alias("rejected")
-    )
+    kinds = {"loaded": F.lit(True), "rejected": ~is_readable(), **kinds}
+    watched = parsed.observe(counts, *(F.count_if(kinds[kind]).alias(kind) for kind in kinds))
     outputs.table(f"quarantine/{name}").replace(rejected_lines(watched))
     if counts.get["rejected"]:
         log.warning("%s: %d lines quarantined", name, counts.get["rejected"])
@@ -205,6 +215,7 @@ def _load(
     window: DateWindow,
     strict: bool,
 ) -> LoadReport:
+    parsed = parsed_once(parsed)
     line_counts = quarantine(parsed, name, outputs, strict=strict)
     in_window = window.holds(F.col("date"))
     counts = Observation()

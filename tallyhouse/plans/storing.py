@@ -1,21 +1,24 @@
 """Putting a whole ledger into storage, and exporting it again."""
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import InvalidDataError
 from tallyhouse.functions.money import count_and_total, total
-from tallyhouse.model import CATEGORIZED, HOUSEHOLD, ID_ORDER, LEDGER
+from tallyhouse.model import CATEGORIZED, HOUSEHOLD, ID_ORDER, LEDGER, TRANSACTIONS
 from tallyhouse.operators.grouping import per_month
-from tallyhouse.operators.numbering import number_rows
-from tallyhouse.plans.reconciling import ControlTotals, adds_up_to
+from tallyhouse.operators.numbering import number_and_sum
+from tallyhouse.plans.reconciling import ControlTotals, adds_up_to, reconcile
 from tallyhouse.reports.summaries import profile
+from tallyhouse.rules.categorizing import categorize
 from tallyhouse.sources.outputs import Outputs
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -37,25 +40,57 @@ class StoreReport:
     last_date: date
 
 
-def store_ledger(transactions: DataFrame, outputs: Outputs) -> StoreReport:
-    """Number categorised ``transactions`` from 1, oldest first, and make them the ledger.
+def store_ledger(
+    transactions: DataFrame, outputs: Outputs, rules: DataFrame | None = None
+) -> StoreReport:
+    """Number ``transactions`` from 1, oldest first, and make them the ledger.
 
-    The old ledger stays in place unless the input has rows, has no null in a required column and
-    reconciles with a fresh read of what was written. The stored dates and totals of each category
-    are saved as ``ledger_summary``.
+    They are either categorised already or come with ``rules``. The latter is cheaper than passing a
+    plan that categorises, because the sort would compute that twice.
     """
-    numbered = number_rows(transactions.select(*CATEGORIZED.names), ID_ORDER)
-    report = _validate(numbered)
-    ledger = outputs.ledger()
-    ledger.replace(
-        numbered,
-        notes={LAST_ID: report.rows},
-        check=adds_up_to(ControlTotals(report.rows, report.total_amount)),
-        in_date_order=True,
-    )
-    outputs.table(LEDGER_SUMMARY).replace(profile(ledger.read(), by=["category"]))
-    log.info("%s; category totals are in %s", report, outputs.path(LEDGER_SUMMARY))
-    return report
+    columns = CATEGORIZED if rules is None else TRANSACTIONS
+    numbered, expected, _ = number_transactions(transactions.select(*columns.names))
+    return replace_ledger(numbered if rules is None else categorize(numbered, rules), expected, outputs)
+
+
+def number_transactions(
+    transactions: DataFrame, **sums: Column
+) -> tuple[DataFrame, ControlTotals, Counter]:
+    """``transactions`` with their ids, their control totals, and any further ``sums``.
+
+    It is an error if there are none, or if a required column holds a null.
+    """
+    nulls = {f"null {name}": F.count_if(F.isnull(name)) for name in REQUIRED_COLUMNS}
+    controls = {"rows": F.count("*"), "amount": total()}
+    numbered, totals = number_and_sum(transactions, ID_ORDER, controls | nulls | sums)
+    if not totals["rows"]:
+        raise InvalidDataError("there are no transactions to store")
+    if incomplete := {name: n for name in REQUIRED_COLUMNS if (n := totals[f"null {name}"])}:
+        raise InvalidDataError(f"required columns hold nulls: {incomplete}")
+    return numbered, ControlTotals(totals["rows"], totals["amount"]), totals
+
+
+def replace_ledger(numbered: DataFrame, expected: ControlTotals, outputs: Outputs) -> StoreReport:
+    """Make numbered and categorised transactions the ledger.
+
+    The old ledger stays in place unless a fresh read of what was written has the ``expected``
+    totals. That read also gives the dates and totals of each category, saved as ``ledger_summary``.
+    """
+    read_back = {}
+
+    def check(ledger: DataFrame) -> None:
+        summary = materialize(profile(ledger, by=["category"]))
+        rows, amount, *dates = summary.agg(
+            F.sum("row_count"), total("net_total"), F.min("first_date"), F.max("last_date")
+        ).first()
+        reconcile(expected, ControlTotals(rows or 0, amount))
+        read_back.update(summary=summary, report=StoreReport(rows, amount, *dates))
+
+    notes = {LAST_ID: expected.rows}
+    outputs.ledger().replace(numbered, notes=notes, check=check, in_date_order=True)
+    outputs.table(LEDGER_SUMMARY).replace(read_back["summary"])
+    log.info("%s; category totals are in %s", read_back["report"], outputs.path(LEDGER_SUMMARY))
+    return read_back["report"]
 
 
 def import_ledger(ledger: DataFrame, outputs: Outputs) -> None:
@@ -90,17 +125,3 @@ def export_digest(ledger: DataFrame) -> DataFrame:
         F.count_if(F.isnull("category")).alias("null_categories"),
         F.sum(text_length).alias("text_length"),
     )
-
-
-def _validate(transactions: DataFrame) -> StoreReport:
-    nulls = F.array(*(F.count_if(F.isnull(name)) for name in REQUIRED_COLUMNS))
-    *figures, null_counts = transactions.agg(
-        *count_and_total(), F.min("date"), F.max("date"), nulls
-    ).first()
-    report = StoreReport(*figures)
-    if not report.rows:
-        raise InvalidDataError("there are no transactions to store")
-    incomplete = {name: count for name, count in zip(REQUIRED_COLUMNS, null_counts) if count}
-    if incomplete:
-        raise InvalidDataError(f"required columns hold nulls: {incomplete}")
-    return report

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.sources.tables import SCHEMAS
 
-_NEVER_IN_A_PLAN = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+NEVER_IN_A_PLAN = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
 def run_in_duckdb(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
@@ -24,7 +24,7 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     """``result`` has the columns and, in any order, the rows of ``statement``, by a sound plan."""
     columns, expected = run_in_duckdb(statement, data_dir)
     assert result.columns == columns, f"{result.columns} != {columns}"
-    assert not _NEVER_IN_A_PLAN.search(physical_plan(result))
+    assert not NEVER_IN_A_PLAN.search(physical_plan(result))
     assert_same_rows(result.collect(), expected)
 
 

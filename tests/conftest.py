@@ -1,10 +1,12 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.session import local_session
 from tallyhouse.sources.outputs import Outputs
 from tests.awkward_tables import awkward_tables
+from tests.comparing import NEVER_IN_A_PLAN, physical_plan
 from tests.inputs import write_tables
 
 
@@ -38,24 +40,49 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def job_plans(spark, monkeypatch):
+    """The plan of everything that is checkpointed or written during one test."""
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint, save = frame_type.checkpoint, DataFrameWriter.save
+
+    def noted(action, rows_of):
+        def run(subject, *arguments, **options):
+            plans.append(physical_plan(rows_of(subject)))
+            return action(subject, *arguments, **options)
+
+        return run
+
+    monkeypatch.setattr(frame_type, "checkpoint", noted(checkpoint, lambda rows: rows))
+    monkeypatch.setattr(DataFrameWriter, "save", noted(save, lambda writer: writer._df))
+    yield plans
+    assert not any(map(NEVER_IN_A_PLAN.search, plans))
+
+
 @pytest.fixture
 def outputs(spark, tmp_path):
     return Outputs(spark, str(tmp_path / "outputs"))
 
 
+def sample_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -43,6 +43,11 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def rows_on_disk(folder: str) -> int:
+    """The rows in all Parquet files below ``folder``, whether a table still uses them or not."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
 def write_files(folder: Path, files: dict[str, str]) -> str:
     for name, text in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)

@@ -1,5 +1,6 @@
 """From statement files to a stored ledger. The statements are made up, with faults on purpose."""
 
+import csv
 import logging
 from dataclasses import replace
 from datetime import date
@@ -8,6 +9,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse import specs
 from tallyhouse.errors import (
     InvalidDataError,
     MissingInputError,
@@ -20,7 +22,8 @@ from tallyhouse.plans.reconciling import ControlTotals, reconcile
 from tallyhouse.sources.feeds import DEBIT_CREDIT_FEED, SIGNED_FEED
 from tallyhouse.sources.outputs import Outputs
 from tallyhouse.sources.stored import CommitLog, StoredTable
-from tests.inputs import STATEMENT_FILES, entry, ledger_of, values, write_files
+from tests.comparing import assert_matches_sql
+from tests.inputs import STATEMENT_FILES, entry, ledger_of, table_rows, values, write_files
 
 LEDGER = [
     (1, 0, date(2025, 1, 2), Decimal(2000), "WAGES", "income", "Bank_B", "Income"),
@@ -124,7 +127,10 @@ def test_a_build_is_repeatable_and_keeps_data_sets_apart(spark, settings, output
     other = replace(settings, data_set="early", window=DateWindow(end=date(2023, 12, 31)))
     building.build_ledger(spark, other)
 
-    assert report == storing.StoreReport(3, Decimal("795.50"), date(2025, 1, 2), date(2025, 2, 1))
+    stored = storing.StoreReport(3, Decimal("795.50"), date(2025, 1, 2), date(2025, 2, 1))
+    assert report == building.BuildReport(
+        8, rejected=2, outside_window=1, duplicates=1, cross_feed_duplicates=1, stored=stored
+    )
     assert ledger_rows(outputs) == LEDGER
     assert values(Outputs(spark, other.folder).ledger().read(), "description") == ["OLD"]
     summary = building.build_summary(outputs.ledger().read()).orderBy("category")
@@ -138,6 +144,42 @@ def test_a_build_stops_at_the_step_that_fails(spark, settings, outputs):
     assert not outputs.ledger().version
 
 
+def test_an_empty_window_fails_in_the_combining_step(spark, settings, caplog):
+    with pytest.raises(StepFailedError) as failure, caplog.at_level(logging.WARNING):
+        building.build_ledger(spark, replace(settings, window=DateWindow(date(2030, 1, 1))))
+    assert failure.value.step == "combine_feeds"
+    assert "6 lines are dated outside" in caplog.text
+
+
+def test_a_build_parses_each_feed_once_and_matches_rules_after_sorting(spark, settings, job_plans):
+    building.build_ledger(spark, settings)
+    assert sum(plan.count("$3-$2-$1") for plan in job_plans) == 2
+    (matching,) = (plan for plan in job_plans if "ArrowEvalPython" in plan)
+    assert "rangepartitioning" not in matching
+
+
+def test_awkward_feeds_give_the_same_ledger_from_csv_files(spark, awkward_dir, tmp_path, outputs):
+    def as_file(table, columns, header):
+        with (tmp_path / f"{table}.csv").open("w", newline="", encoding="utf-8") as file:
+            rows = sorted(table_rows(awkward_dir, table), key=lambda row: row.get("rule_no", 0))
+            csv.writer(file).writerows([*header, *([row[c] for c in columns] for row in rows)])
+        return file.name
+
+    statements = {
+        feed: as_file(
+            feed.name,
+            ["household_id", *feed.fields],
+            [["household_id", *feed.titles]] if feed.titles else [],
+        )
+        for feed in (SIGNED_FEED, DEBIT_CREDIT_FEED)
+    }
+    rules = as_file("category_rules", ["pattern", "category"], [["pattern", "category"]])
+    settings = building.BuildSettings(statements, rules, str(tmp_path), "outputs", consolidated=True)
+    building.build_ledger(spark, settings)
+    ledger = outputs.ledger().read().drop("month")
+    assert_matches_sql(ledger, specs.spec("store_ledger"), awkward_dir)
+
+
 @pytest.mark.parametrize(
     "change", [{"statements": {}}, {"rule_file": ""}, {"output_folder": ""}, {"data_set": "../up"}]
 )
