@@ -1,20 +1,21 @@
 """Changing the categories of a stored ledger, by hand reviews or by newer rules.
 
-Only ``category`` changes, only the months with a change are rewritten, and the new files count
-only once their row count and total prove to be what they were.
+Only ``category`` changes, and only the changed rows are written. They count only once the row count
+and total of their households and months prove to be what they were.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.grouping import months_in
-from tallyhouse.operators.joins import skew_safe_join
+from tallyhouse.operators.joins import among, skew_safe_join
 from tallyhouse.plans.reconciling import ControlTotals, adds_up_to
 from tallyhouse.rules.categorizing import category_from
 from tallyhouse.rules.matching import with_winner
 from tallyhouse.rules.reviews import review_labels, review_outcomes
 from tallyhouse.sources.outputs import Outputs
 from tallyhouse.sources.stored import StoredTable
+from tallyhouse.sources.updates import upsert
 
 
 def apply_reviews(reviews: DataFrame, outputs: Outputs) -> DataFrame:
@@ -58,9 +59,8 @@ def _write_log(changes: DataFrame, ledger: StoredTable, outputs: Outputs) -> Dat
 
 
 def _set_categories(ledger: StoredTable, changes: DataFrame) -> None:
-    months = months_in(changes)
-    before = ledger.read(months)
-    after = before.join(changes.select("id", "new_category"), "id", "left").withColumn(
-        "category", F.coalesce("new_category", "category")
-    )
-    ledger.replace(after, months, check=adds_up_to(ControlTotals.of(before), months))
+    months, of_households = months_in(changes), among(changes, "household_id")
+    before = of_households(ledger.read(months))
+    corrections = changes.select("id", F.col("new_category").alias("category"))
+    unchanged = adds_up_to(ControlTotals.of(before), months, of_households)
+    upsert(ledger, before.drop("category").join(corrections, "id"), ["id"], check=unchanged)

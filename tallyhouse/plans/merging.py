@@ -1,7 +1,7 @@
 """Bringing new statements into a stored ledger without rebuilding it.
 
 Both jobs read only the months that the statements touch, and commit once, after reconciling. A
-job that stops earlier leaves the ledger as it was and can simply be run again.
+job that stops, before the commit or after it, can simply be run again and ends in the same state.
 """
 
 import logging
@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import count_and_total, total
 from tallyhouse.functions.months import month_of, month_starts
-from tallyhouse.model import DEFAULT_WINDOW, ID_ORDER, TRANSACTION_KEY, DateWindow
+from tallyhouse.model import CATEGORIZED, DEFAULT_WINDOW, ID_ORDER, TRANSACTION_KEY, DateWindow
 from tallyhouse.operators.cleaning import clean_transactions
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.grouping import months_in, per_month
-from tallyhouse.operators.joins import broadcast_if_few, skew_safe_join
+from tallyhouse.operators.joins import among, broadcast_if_few, skew_safe_join
 from tallyhouse.operators.numbering import number_rows
-from tallyhouse.plans.loading import quarantine
+from tallyhouse.plans.loading import parsed_once, quarantine
 from tallyhouse.plans.reconciling import ControlTotals, adds_up_to
 from tallyhouse.plans.storing import LAST_ID
 from tallyhouse.rules.categorizing import categorize
@@ -27,6 +27,8 @@ from tallyhouse.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 _BANK = ("household_id", "source")
+# The ledger's note of the version that the last restatement made, and of the rows that it brought.
+_LAST_RESTATEMENT = "last restatement"
 
 
 def unseen(transactions: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -41,13 +43,13 @@ def merge_statements(
 ) -> range:
     """Append the unseen transactions of parsed lines to the ledger, and return their ids.
 
-    Stored rows, and the files that hold them, stay as they are.
+    Stored rows, and the files that hold them, stay as they are. Only those of the households in the
+    statements are compared and reconciled.
     """
     ledger = outputs.ledger().require()
-    quarantine(parsed, "new_statements", outputs)
-    incoming = materialize(clean_transactions(parsed, window))
-    months = months_in(incoming)
-    stored = ledger.read(months)
+    incoming = materialize(_readable_transactions(parsed, outputs, window))
+    months, of_households = months_in(incoming), among(incoming, "household_id")
+    stored = of_households(ledger.read(months))
 
     first_id = ledger.notes[LAST_ID] + 1
     added = number_rows(unseen(incoming, stored), ID_ORDER, start=first_id)
@@ -57,7 +59,7 @@ def merge_statements(
     ledger.append(
         categorize(added, rules),
         notes={LAST_ID: ids.stop - 1},
-        check=adds_up_to(ControlTotals(rows, amount), months),
+        check=adds_up_to(ControlTotals(rows, amount), months, of_households),
         in_date_order=True,
     )
     log.info("merged %d new transactions", len(ids))
@@ -71,12 +73,17 @@ def restate_periods(
 
     A household's period at a bank runs from its first to its last incoming transaction there.
     Every stored row in it goes, matched or not; the incoming rows get ids that were never used.
-    The result, also saved as ``restatement``, has counts and totals for each changed month.
+    The result, also saved in ``restatements``, has counts and totals for each changed month. If the
+    ledger's last change was to restate these very rows, nothing changes and that result is returned.
     """
     ledger = outputs.ledger().require()
     last_id = ledger.notes[LAST_ID]
-    quarantine(parsed, "new_statements", outputs)
-    added = number_rows(clean_transactions(parsed, window), ID_ORDER, start=last_id + 1)
+    incoming = _readable_transactions(parsed, outputs, window)
+    added = materialize(categorize(number_rows(incoming, ID_ORDER, start=last_id + 1), rules))
+    fingerprint = list(added.agg(F.count("*"), F.bit_xor(F.xxhash64(*CATEGORIZED.names))).first())
+    if ledger.notes.get(_LAST_RESTATEMENT) == [ledger.version, fingerprint]:
+        return outputs.table(f"restatements/version-{ledger.version}").read()
+
     periods = _periods_by_month(added)
     months = months_in(periods, "month")
     periods = broadcast_if_few(periods, periods.count())
@@ -90,14 +97,21 @@ def restate_periods(
     kept_count, added_count, amount = changes.agg(
         F.zeroifnull(F.sum("kept_count")), F.zeroifnull(F.sum("added_count")), total("total_after")
     ).first()
+    changed, version = F.col("removed_count") + F.col("added_count") > 0, ledger.version + 1
+    summary = outputs.save(f"restatements/version-{version}", changes.where(changed))
     ledger.replace(
-        union_all([stored.where(F.col("fate") == "kept"), categorize(added, rules)]),
+        union_all([stored.where(F.col("fate") == "kept"), added]),
         months,
-        notes={LAST_ID: last_id + added_count},
+        notes={LAST_ID: last_id + added_count, _LAST_RESTATEMENT: [version, fingerprint]},
         check=adds_up_to(ControlTotals(kept_count + added_count, amount), months),
     )
-    changed = F.col("removed_count") + F.col("added_count") > 0
-    return outputs.save("restatement", changes.where(changed))
+    return summary
+
+
+def _readable_transactions(parsed: DataFrame, outputs: Outputs, window: DateWindow) -> DataFrame:
+    parsed = parsed_once(parsed)
+    quarantine(parsed, "new_statements", outputs)
+    return clean_transactions(parsed, window)
 
 
 def _periods_by_month(transactions: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from tallyhouse.model import LONG, TEXT, TOTAL, schema
 from tallyhouse.operators.grouping import per_month
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.sources.outputs import Outputs
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.updates import BatchId, accumulate
 
 _KEY = ("household_id", "month", "category")
@@ -21,7 +20,8 @@ _COLUMNS = schema(
 class MonthlyTotals:
     """Counts and sums, transfers included, that are updated without reading the ledger again.
 
-    Batches of each kind are numbered in rising order, and one that comes again has no effect.
+    Batches of each kind are numbered in rising order, and one that comes again has no effect. A
+    batch writes one row for each group that it changes.
     """
 
     def __init__(self, outputs: Outputs):
@@ -52,8 +52,7 @@ class MonthlyTotals:
         self._apply(changes, BatchId("corrections", batch_number))
 
     def _apply(self, changes: DataFrame, batch: BatchId) -> None:
-        occupied = F.col("transaction_count") > 0
-        accumulate(self._table.require(), materialize(changes), _KEY, batch, keep=occupied)
+        accumulate(self._table.require(), changes, _KEY, batch)
 
 
 def with_changes_since(totals: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Control totals, by which a job proves that it wrote what it meant to write."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -32,11 +32,15 @@ def reconcile(expected: ControlTotals, found: ControlTotals) -> None:
         raise ReconciliationError(f"expected {expected}, but read back {found}")
 
 
-def adds_up_to(expected: ControlTotals, months: Collection[str] | None = None) -> Check:
-    """A check that lets a write commit only if the ledger, or its ``months``, reconciles."""
+def adds_up_to(
+    expected: ControlTotals,
+    months: Collection[str] | None = None,
+    narrowed: Callable[[DataFrame], DataFrame] | None = None,
+) -> Check:
+    """A check that lets a write commit only if the ledger, or a part of it, reconciles."""
 
     def check(ledger: DataFrame) -> None:
         part = ledger if months is None else ledger.where(F.col("month").isin(list(months)))
-        reconcile(expected, ControlTotals.of(part))
+        reconcile(expected, ControlTotals.of(narrowed(part) if narrowed else part))
 
     return check

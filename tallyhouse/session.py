@@ -15,6 +15,11 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams keep a few figures per household for ever, which must not have to fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Sketches are kept per month and category; the default of 128 groups would sort every row.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Loops and restarted streams run the same plans again; let them reuse the compiled code.

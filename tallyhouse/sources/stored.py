@@ -10,12 +10,16 @@ make up the table::
 Readers see the last commit and nothing else, and a DataFrame keeps the state that it was opened
 on. Nothing is ever deleted; :meth:`StoredTable.unused_folders` tells what may be expired. A table
 has one writer at a time.
+
+Changes to single rows are appended like any other rows, and folded in by whoever reads the table,
+until :meth:`StoredTable.compact` rewrites their month.
 """
 
 import json
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +30,7 @@ from tallyhouse.functions.months import month_of
 from tallyhouse.model import TEXT, schema
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.sources.filesystem import Folder, glob_literal
+from tallyhouse.sources.folding import Folding
 
 # RFC 4180 with ISO dates, set up so that all text reads back exactly as it was written.
 CSV_WRITE_OPTIONS = {
@@ -49,6 +54,10 @@ CSV_READ_OPTIONS = {
 
 Check = Callable[[DataFrame], None]
 
+_CHANGES = "write=changes"
+# A month's files are sorted by these, where a table has them, so that a scan can skip most of it.
+_OWNERS = ("household_id", "file_id")
+
 
 class CommitLog:
     """Numbered JSON records in ``<path>/commits``, of which the last one counts."""
@@ -137,7 +146,7 @@ class StoredTable:
         """As :meth:`read`, but a missing table with a declared schema has no rows."""
         columns = self._columns or StructType.fromJson(self._log.record["columns"])
         folders = [f for f in self._folders if months is None or _month_in(f) in months]
-        return self._scan(folders, columns)
+        return self._current(folders, columns, self._folding)
 
     def replace(
         self,
@@ -147,20 +156,30 @@ class StoredTable:
         notes: Mapping[str, Any] | None = None,
         check: Check | None = None,
         in_date_order: bool = False,
+        folding: Folding | None = None,
     ) -> None:
         """Drop the whole table, or only the given ``months`` of it, and add ``rows``.
 
         ``notes`` are committed together with the rows. ``check`` sees a fresh read of the table
         as it would become, and prevents the commit by raising. Rows that are ``in_date_order``
-        are written as they lie; others are first shuffled by month.
+        are written as they lie; others are first shuffled by month. With a ``folding``, which must
+        always be the same, the rows are changes to those stored.
         """
         columns = self._columns or rows.schema.toNullable()
         kept = [] if months is None else [f for f in self._folders if _month_in(f) not in months]
-        folders = kept + self._write(rows, columns, in_date_order)
+        kind = f"{_CHANGES}{self.version:010d}-" if folding else "write=w"
+        folders = kept + self._write(rows, columns, in_date_order, kind + uuid.uuid4().hex)
+        folding = folding or self._folding
         if check:
-            check(self._scan(folders, columns))
-        all_notes = {**self.notes, **(notes or {})}
-        self._log.commit({"notes": all_notes, "folders": folders, "columns": columns.jsonValue()})
+            check(self._current(folders, columns, folding))
+        self._log.commit(
+            {
+                "notes": {**self.notes, **(notes or {})},
+                "folders": folders,
+                "columns": columns.jsonValue(),
+                "folding": folding and asdict(folding),
+            }
+        )
 
     def append(self, rows: DataFrame, **options: Any) -> None:
         """Add ``rows`` without rewriting any stored file; takes the options of :meth:`replace`."""
@@ -177,8 +196,14 @@ class StoredTable:
     def _folders(self) -> list[str]:
         return self._log.record.get("folders", [])
 
-    def _write(self, rows: DataFrame, columns: StructType, in_date_order: bool) -> list[str]:
-        name = f"write=w{uuid.uuid4().hex}"
+    @property
+    def _folding(self) -> Folding | None:
+        described = self._log.record.get("folding")
+        return described and Folding(**described)
+
+    def _write(
+        self, rows: DataFrame, columns: StructType, in_date_order: bool, name: str
+    ) -> list[str]:
         target = f"{self.path}/data/{name}"
         options = CSV_WRITE_OPTIONS if self._format == "csv" else {}
         if self.monthly_by not in (None, "month"):
@@ -190,10 +215,20 @@ class StoredTable:
             return [name]
         if not in_date_order:
             # Rebalancing merges small months into few files and splits large ones over many tasks.
-            rows = rows.hint("rebalance", "month")
+            owners = [owner for owner in _OWNERS if owner in columns.names]
+            rows = rows.hint("rebalance", "month").sortWithinPartitions("month", *owners)
         rows.write.save(target, self._format, partitionBy="month", **options)
         return [f"{name}/{month}" for month in Folder(self.spark, target).names("month=*")]
 
+    def _current(
+        self, folders: list[str], columns: StructType, folding: Folding | None
+    ) -> DataFrame:
+        changes = [folder for folder in folders if folder.startswith(_CHANGES)]
+        rows = self._scan([f for f in folders if not f.startswith(_CHANGES)], columns)
+        if not changes:
+            return rows
+        return folding.fold(rows, self._scan(changes, schema(columns, write=TEXT)))
+
     def _scan(self, folders: list[str], columns: StructType) -> DataFrame:
         if not folders:
             return small_frame(self.spark, [], columns)

@@ -14,9 +14,10 @@ from tallyhouse.plans import correcting, merging, publishing, storing
 from tallyhouse.plans.monthly_totals import MonthlyTotals
 from tallyhouse.rules.reviews import review_outcomes
 from tallyhouse.sources.feeds import SIGNED_FEED
+from tallyhouse.sources.stored import CommitLog
 from tallyhouse.sources.tables import read_table
 from tests.comparing import assert_same_rows
-from tests.inputs import card_lines, entry, frame, ledger_of, rules_of, values
+from tests.inputs import card_lines, entry, frame, ledger_of, rows_on_disk, rules_of, values
 
 
 @pytest.fixture
@@ -71,11 +72,40 @@ def test_a_merge_survives_a_stop_and_inserts_once(books, statement, rules, monke
     assert values(books.table("quarantine/new_statements").read(), "raw_value") == ["soon"]
 
 
-def test_restating_replaces_the_period_and_never_reuses_an_id(books, statement, rules):
+def test_restating_replaces_the_period_and_never_reuses_an_id(spark, books, statement, rules):
     merging.restate_periods(statement, rules, books)
     assert contents(books) == [(10, -1, "Gifts"), (31, -2, "Uncategorized"), (32, -4, "Pets")]
-    merging.restate_periods(statement, rules, books)
-    assert contents(books) == [(10, -1, "Gifts"), (33, -2, "Uncategorized"), (34, -4, "Pets")]
+    merging.restate_periods(statement, rules_of(spark, ("VET", "Care")), books)
+    assert contents(books) == [(10, -1, "Gifts"), (33, -2, "Uncategorized"), (34, -4, "Care")]
+
+
+@pytest.mark.parametrize("commits_first", [False, True])
+def test_restating_ends_alike_after_a_stop(books, statement, rules, monkeypatch, commits_first):
+    def stop_at_the_ledger(log, record):
+        is_ledger = log._folder.path.endswith("/ledger/commits")
+        if commits_first or not is_ledger:
+            commit(log, record)
+        if is_ledger:
+            raise ConnectionError
+
+    commit = CommitLog.commit
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(CommitLog, "commit", stop_at_the_ledger)
+        merging.restate_periods(statement, rules, books)
+    summary = merging.restate_periods(statement, rules, books)
+    assert contents(books) == [(10, -1, "Gifts"), (31, -2, "Uncategorized"), (32, -4, "Pets")]
+    assert values(summary) == [(1, "Bank_A", "2025-02", 0, 2, 2, -5, -6)]
+
+
+def test_one_changed_row_writes_one_row(spark, outputs):
+    ledger = ledger_of(spark, *(entry("2025-01-01", -1, household_id=n) for n in range(50)))
+    storing.import_ledger(ledger, outputs)
+    correcting.apply_reviews(reviews_of(spark, (7, 1, "Pets")), outputs)
+    assert rows_on_disk(outputs.path("ledger")) == 50 + 1
+
+    MonthlyTotals(outputs).recount(ledger)
+    MonthlyTotals(outputs).add_transactions(ledger_of(spark, entry("2025-01-02", -4)), 1)
+    assert rows_on_disk(outputs.path("monthly_totals")) == 50 + 1
 
 
 def test_changes_need_a_ledger(outputs, statement, rules):

@@ -6,12 +6,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import MissingInputError, StorageError
+from tallyhouse.errors import InvalidDataError, MissingInputError, StorageError
 from tallyhouse.model import DATE, LONG, schema
 from tallyhouse.sources import scratch
 from tallyhouse.sources.stored import StoredTable
-from tallyhouse.sources.updates import BatchId, accumulate, insert_missing, upsert
-from tests.inputs import values
+from tallyhouse.sources.updates import BatchId, accumulate, insert_missing, revise, upsert
+from tests.inputs import rows_on_disk, values
 
 COLUMNS = schema(date=DATE, count=LONG)
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 5) for month in (1, 2, 3))
@@ -88,14 +88,32 @@ def test_a_writer_that_was_overtaken_fails(open_table, rows):
     assert stored(open_table()) == [(JANUARY, 1)]
 
 
-def test_updates_can_be_repeated(open_table, rows):
+def test_inserts_and_upserts_can_be_repeated(open_table, rows):
     for _ in range(2):
-        insert_missing(open_table(), rows((JANUARY, 1), (JANUARY, 1), (MARCH, 3)), ["date"])
+        insert_missing(open_table(), rows((JANUARY, 1), (JANUARY, 1), (MARCH, 3)), ["date"], "date")
     for _ in range(2):
         upsert(open_table(), rows((FEBRUARY, 2), (MARCH, 30)), ["date"])
-    for number in (0, 0, 1, 0, 1):
+    assert stored(open_table()) == [(JANUARY, 1), (FEBRUARY, 2), (MARCH, 30)]
+
+
+def test_a_batch_is_added_once_and_one_that_was_overtaken_is_an_error(open_table, rows):
+    open_table().replace(rows((JANUARY, 1), (FEBRUARY, 2)))
+    for number in (0, 0, 1, 0, 1, 4, 1):
         accumulate(open_table(), rows((FEBRUARY, 100)), ["date"], BatchId("test", number))
-    assert stored(open_table()) == [(JANUARY, 1), (FEBRUARY, 202), (MARCH, 30)]
+    with pytest.raises(InvalidDataError, match="after batch 4"):
+        accumulate(open_table(), rows((FEBRUARY, 100)), ["date"], BatchId("test", 3))
+    assert stored(open_table()) == [(JANUARY, 1), (FEBRUARY, 302)]
+
+
+def test_a_revision_writes_only_differences_and_compaction_folds_them(open_table, rows):
+    table = open_table()
+    table.replace(rows((JANUARY, 1), (FEBRUARY, 2), (MARCH, 3)))
+    for state in ([(JANUARY, 1), (FEBRUARY, 20)], [(JANUARY, 1), (MARCH, 30)]):
+        written = rows_on_disk(table.path)
+        revise(table, table.read(), rows(*state), ["date"])
+        assert (stored(open_table()), rows_on_disk(table.path)) == (state, written + 2)
+    table.compact(max_folders=1)
+    assert (stored(open_table()), sum(map(rows_on_disk, table.folders()))) == (state, 2)
 
 
 def test_working_space_lies_in_the_shared_folder(spark):
