@@ -65,14 +65,8 @@ def predict(transactions: DataFrame, model: DataFrame) -> DataFrame:
     rows = transactions.withColumn("text", F.upper("description"))
     rows = rows.withColumn("text_key", text_key(F.col("text")))
     cases = computed_once(rows.select("text", *case).distinct(), features=_features())
-    verdicts = (
-        voting.count_votes(cases, model, case)
-        .groupBy(*case)
-        .agg(
-            commonest("label", "votes").alias("predicted_category"),
-            (F.max("votes") / F.sum("votes")).alias("confidence"),
-        )
-    )
+    names = {"label": "predicted_category", "share": "confidence"}
+    verdicts = voting.elect(cases, model, case).withColumnsRenamed(names)
     decided = skew_safe_join(rows, verdicts, case, "left")
     return decided.select("id", "household_id", "predicted_category", "confidence")
 

@@ -3,27 +3,30 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.months import shift_month
+from tallyhouse.functions.months import first_day, shift_month
 from tallyhouse.reports.cash_flow import monthly_cash_flow
 
 MIN_HISTORY_MONTHS = 6
-RECENT_MONTHS = 12
+# A month counts half as much as the one so many months after it.
+HALF_LIFE_MONTHS = 6
 
 
 def forecast_expenses(ledger: DataFrame, month: str) -> DataFrame:
     """Forecast ``month`` for the households with enough history up to the month before.
 
-    The forecast is the mean of the middle half of the recent months. Leaving out the extremes
-    removes holidays and one-off purchases on one side and half-covered months on the other.
+    The forecast is the mean of the middle half of all earlier months, weighted by recency. Leaving
+    out the extremes removes one-off purchases on one side and half-covered months on the other.
     ``actual_expenses`` is there only for comparison, if the ledger has the month.
     """
     label, expenses = F.col("month"), F.col("expenses")
-    past = F.when(label < month, F.struct("month", "expenses"))
+    age = F.months_between(first_day(F.lit(month)), first_day(label))
+    weight = F.pow(0.5, age / HALF_LIFE_MONTHS).alias("weight")
+    past = F.when(label < month, F.struct("expenses", weight))
     households = (
         monthly_cash_flow(ledger)
         .groupBy("household_id")
         .agg(
-            F.sort_array(F.collect_list(past), asc=False).alias("past"),
+            F.sort_array(F.collect_list(past)).alias("past"),
             F.max(F.when(label == shift_month(month, -1), expenses)).alias("last_expenses"),
             F.max(F.when(label == month, expenses)).alias("actual_expenses"),
         )
@@ -34,7 +37,7 @@ def forecast_expenses(ledger: DataFrame, month: str) -> DataFrame:
         F.size("past").alias("history_months"),
         "last_expenses",
         "actual_expenses",
-        _interquartile_mean(F.slice("past.expenses", 1, RECENT_MONTHS)).alias("forecast_expenses"),
+        _interquartile_mean(F.col("past")).alias("forecast_expenses"),
     )
 
 
@@ -52,7 +55,16 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _interquartile_mean(values: Column) -> Column:
-    quarter = F.shiftright(F.size(values), 2)
-    middle = F.slice(F.sort_array(values), quarter + 1, F.size(values) - 2 * quarter)
-    return F.aggregate(middle, F.lit(0.0), lambda so_far, value: so_far + value) / F.size(middle)
+def _interquartile_mean(months: Column) -> Column:
+    """The mean of the ascending ``expenses`` that lie in the middle half of all ``weight``."""
+    zero = F.lit(0.0)
+
+    def add(so_far: Column, month: Column) -> Column:
+        reached = so_far["reached"] + month["weight"] / so_far["whole"]
+        inside = F.least(reached, F.lit(0.75)) - F.greatest(so_far["reached"], F.lit(0.25))
+        mean = so_far["mean"] + 2 * F.greatest(inside, zero) * month["expenses"]
+        return so_far.withField("reached", reached).withField("mean", mean)
+
+    whole = F.aggregate(months["weight"], zero, lambda so_far, weight: so_far + weight)
+    start = F.struct(whole.alias("whole"), zero.alias("reached"), zero.alias("mean"))
+    return F.aggregate(months, start, add)["mean"]

@@ -14,13 +14,16 @@ from tallyhouse.functions.parsing import DATE_ORDERS, day_first, parse_date
 from tallyhouse.functions.statistics import lower_median
 from tallyhouse.functions.text import stripped, words_of
 from tallyhouse.learning import voting
-from tallyhouse.operators.cleaning import is_readable
+from tallyhouse.model import TRANSACTIONS
+from tallyhouse.operators.cleaning import clean_lines, deduplicate, is_readable
 from tallyhouse.operators.frames import computed_once
+from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.sources.uploads import ROLES, parse_uploads, split_uploads, with_layouts
 from tallyhouse.sources.whole_files import split_files
 
+UNKNOWN_SOURCE = "Unknown"
 SEPARATORS = (",", ";", "|", "\t")
 LAYOUT_COLUMNS = tuple(name for name in SCHEMAS["feed_layouts"].names if name != "source")
 
@@ -73,6 +76,20 @@ def try_layouts(proposals: DataFrame) -> DataFrame:
     return described.join(trials, "upload_id", "left").fillna(0, ["record_count", "readable_count"])
 
 
+def recover_transactions(proposals: DataFrame) -> DataFrame:
+    """The distinct transactions that proposed layouts read, ready to be stored.
+
+    Each names an ``upload_id`` that lists it, the one whose layout has the highest ``confidence``.
+    A file that names no bank has the source ``Unknown``.
+    """
+    named = proposals.fillna({"source": UNKNOWN_SOURCE})
+    lines = clean_lines(parse_uploads(named))
+    rated = skew_safe_join(lines, proposals.select("upload_id", "confidence"), ["upload_id"])
+    surest = F.min(F.struct(-F.col("confidence"), "upload_id", "confidence")).alias("surest")
+    distinct = deduplicate(rated, (), surest, other_banks=True)
+    return distinct.select(*TRANSACTIONS.names, "surest.upload_id", "surest.confidence")
+
+
 def _kind_of(value: Column) -> Column:
     return F.coalesce(*(F.when(value.rlike(looks), kind) for kind, looks in _KINDS.items()))
 

@@ -16,10 +16,11 @@ from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.operators.substrings import text_key
 from tallyhouse.sources.scratch import materialize
 
-MAX_TOWN_WORDS = 3
+# Endings of so many words are tried first. That is doubled for as long as a town fills it.
+_FIRST_REACH = 4
 
-# Descriptions of more words end in a memo rather than a town, so no town is learned from them.
-_MAX_PLAIN_WORDS = 10
+# A town's last word ends this share of the descriptions that it is in. The words of memos do not.
+_MIN_CLOSING_SHARE = 0.1
 
 # A town has merchants in at least this many categories, none of them with more than this share.
 _MIN_TOWN_CATEGORIES = 3
@@ -53,11 +54,10 @@ def split_descriptions(ledger: DataFrame) -> DataFrame:
         .withColumns({"stem_key": text_key(F.col("stem")), "words": F.split("stem", " ")})
     )
     texts = materialize(texts.drop("stem"))
-    stems = texts.groupBy("stem_key", "words", "category").agg(
-        F.sum("transaction_count").alias("rows")
-    )
-    endings = materialize(_endings(stems))
-    places = _locate(stems, _spellings(endings, _towns(endings)))
+    by_stem = texts.groupBy("stem_key", "words", "category")
+    stems = materialize(by_stem.agg(F.sum("transaction_count").alias("rows")))
+    endings, towns, longest = _learn_towns(stems)
+    places = _locate(stems, _spellings(endings, towns), longest)
     located = skew_safe_join(texts, places, ["stem_key"], "left")
 
     start = F.coalesce("place.start", F.array_size("words"))
@@ -93,43 +93,64 @@ def _phrase(start: Column, size: Column) -> Column:
     return F.array_join(F.slice("words", start + 1, size), " ")
 
 
-def _with_town_sizes(stems: DataFrame) -> DataFrame:
-    return stems.withColumn("size", F.explode(F.sequence(F.lit(1), F.lit(MAX_TOWN_WORDS))))
+def _with_sizes(stems: DataFrame, reach: int) -> DataFrame:
+    return stems.withColumn("size", F.explode(F.sequence(F.lit(1), F.lit(reach))))
+
+
+def _learn_towns(stems: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The endings of ``stems``, the towns among them, and the words of the longest town."""
+    later_words = F.array_distinct(F.slice("words", 2, F.size("words")))
+    mentions = materialize(stems.select(F.explode(later_words).alias("head")).groupBy("head").count())
+    reach = _FIRST_REACH
+    while True:
+        endings = materialize(_endings(stems, reach))
+        towns = materialize(_towns(endings, mentions))
+        longest = towns.agg(F.max("size")).first()[0] or 1
+        if longest < reach:
+            return endings, towns, longest
+        reach *= 2
 
 
-def _endings(stems: DataFrame) -> DataFrame:
-    """The last few words of the stems: their ``uses``, ``rows``, and if they are ``mixed``."""
+def _endings(stems: DataFrame, reach: int) -> DataFrame:
+    """The endings of up to ``reach`` words: their ``uses``, ``rows``, and if they are ``mixed``."""
     size, word_count = F.col("size"), F.size("words")
     categorized_uses = F.when(~is_uncategorized(), F.col("uses"))
     mixed = (F.count(categorized_uses) >= _MIN_TOWN_CATEGORIES) & (
         F.max(categorized_uses) <= F.sum(categorized_uses) * _MAX_CATEGORY_SHARE
     )
     return (
-        _with_town_sizes(stems.where(word_count <= _MAX_PLAIN_WORDS))
+        _with_sizes(stems, reach)
         .where(size < word_count)
-        .groupBy(_phrase(word_count - size, size).alias("ending"), "category")
+        .groupBy(_phrase(word_count - size, size).alias("ending"), "size", "category")
         .agg(F.count("*").alias("uses"), F.sum("rows").alias("rows"))
-        .groupBy("ending")
+        .groupBy("ending", "size")
         .agg(F.sum("uses").alias("uses"), F.sum("rows").alias("rows"), mixed.alias("mixed"))
         .withColumn("head", F.substring_index("ending", " ", 1))
         .withColumn("rest", F.substr("ending", F.length("head") + 2))
     )
 
 
-def _towns(endings: DataFrame) -> DataFrame:
+def _towns(endings: DataFrame, mentions: DataFrame) -> DataFrame:
     """The endings of mixed category whose words hold together.
 
     They do if most uses of the first word, or of the others, are this ending. That accepts
     ``UPPER ASHBY`` and ``ELM VALE``, but not ``CO ASHBY``, nor anything that ends in it.
+    ``mentions`` has the ``count`` of stems in which each word stands, as ``head``.
     """
-    heads = endings.groupBy("head").agg(F.sum("uses").alias("head_uses"))
     rests = endings.select(F.col("ending").alias("rest"), F.col("uses").alias("rest_uses"))
-    candidates = skew_safe_join(endings.where("mixed"), heads, ["head"])
+    candidates = skew_safe_join(endings.where("mixed"), mentions, ["head"])
     candidates = skew_safe_join(candidates, rests, ["rest"], "left")
-    holds = (F.col("rest") == "") | (F.col("uses") * 2 > F.least("head_uses", "rest_uses"))
-    judged = materialize(candidates.select("ending", "rows", "rest", holds.alias("holds")))
-    loose = judged.where(~F.col("holds")).select(F.col("ending").alias("rest"))
-    return skew_safe_join(judged.where("holds"), loose, ["rest"], "anti")
+    uses, mentioned = F.col("uses"), F.col("count")
+    holds = F.when(F.col("size") == 1, uses >= mentioned * _MIN_CLOSING_SHARE).otherwise(
+        uses * 2 > F.least(mentioned, "rest_uses")
+    )
+    judged = materialize(candidates.select("ending", "size", "rows", holds.alias("holds")))
+    loose = judged.where(~F.col("holds")).select(F.col("ending").alias("tail"))
+    tails = judged.withColumn("words", F.explode(F.sequence(F.lit(1), "size"))).select(
+        "ending", F.expr("substring_index(ending, ' ', -words)").alias("tail")
+    )
+    spoilt = skew_safe_join(tails, loose, ["tail"], "semi").select("ending")
+    return judged.join(spoilt, "ending", "anti")
 
 
 def _spellings(endings: DataFrame, towns: DataFrame) -> DataFrame:
@@ -154,12 +175,12 @@ def _spellings(endings: DataFrame, towns: DataFrame) -> DataFrame:
     )
 
 
-def _locate(stems: DataFrame, spellings: DataFrame) -> DataFrame:
+def _locate(stems: DataFrame, spellings: DataFrame, longest: int) -> DataFrame:
     """The ``place`` of the town in each stem: at the end if possible, and as long as possible."""
     start, size = F.col("start"), F.col("size")
     words_after = F.size("words") - start - size
     phrases = (
-        _with_town_sizes(stems.select("*", F.posexplode("words").alias("start", "word")))
+        _with_sizes(stems.select("*", F.posexplode("words").alias("start", "word")), longest)
         .where((start > 0) & (words_after >= 0))
         .withColumns({"spelling": _phrase(start, size), "inner": words_after > 0})
     )

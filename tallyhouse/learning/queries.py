@@ -1,6 +1,6 @@
 """The learning jobs, run on the tables of a data folder.
 
-Models and reports are saved in a new folder in the cluster's shared working space.
+Models and reports are saved in the folder ``output``, or else in the shared working space.
 """
 
 import logging
@@ -10,44 +10,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.learning import categorizer, forecast, layouts, merchant_names, outliers, segments
-from tallyhouse.operators.cleaning import clean_lines, deduplicate
 from tallyhouse.sources.outputs import Outputs
 from tallyhouse.sources.tables import read_table, read_tables
-from tallyhouse.sources.uploads import parse_uploads
 
 log = logging.getLogger(__name__)
 
 
 def learned_categorizer(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 7, 1)
+    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 7, 1), output: str | None = None
 ) -> DataFrame:
     """A category for every uncategorised transaction; reviews from ``cutoff`` on are held out."""
     ledger, reviews = read_tables(spark, data_dir, "ledger", "category_reviews")
-    return categorizer.suggest_categories(ledger, reviews, cutoff, Outputs.scratch(spark))
+    return categorizer.suggest_categories(ledger, reviews, cutoff, Outputs.at(spark, output))
 
 
-def household_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def household_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Five groups of households that spend alike."""
     ledger = read_table(spark, data_dir, "ledger")
-    return segments.segment_households(ledger, Outputs.scratch(spark))
+    return segments.segment_households(ledger, Outputs.at(spark, output))
 
 
-def expense_forecast(spark: SparkSession, data_dir: str, month: str = "2025-07") -> DataFrame:
+def expense_forecast(
+    spark: SparkSession, data_dir: str, month: str = "2025-07", output: str | None = None
+) -> DataFrame:
     """Each household's expenses in ``month``, forecast from the months before it."""
     forecasts = forecast.forecast_expenses(read_table(spark, data_dir, "ledger"), month)
-    saved = Outputs.scratch(spark).save("forecast", forecasts)
+    saved = Outputs.at(spark, output).save("forecast", forecasts)
     log.info("median errors for %s: %s", month, forecast.forecast_errors(saved).first().asDict())
     return saved
 
 
 def unusual_transactions(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 1, 1)
+    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 1, 1), output: str | None = None
 ) -> DataFrame:
     """The purchases from ``cutoff`` on that are far larger than was usual before it."""
     ledger = read_table(spark, data_dir, "ledger")
     is_history = F.col("date") < F.lit(cutoff)
     baselines = outliers.learn_baselines(ledger.where(is_history))
-    saved = Outputs.scratch(spark).save("baselines", baselines)
+    saved = Outputs.at(spark, output).save("baselines", baselines)
     return outliers.unusual_purchases(ledger.where(~is_history), saved)
 
 
@@ -71,5 +71,4 @@ def infer_feed_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def recovered_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that the proposed layouts recover from otherwise unreadable uploads."""
     proposals = layouts.propose_layouts(*read_tables(spark, data_dir, "uploads", "feed_layouts"))
-    lines = clean_lines(parse_uploads(proposals))
-    return deduplicate(lines, (), other_banks=True).drop("copies")
+    return layouts.recover_transactions(proposals)

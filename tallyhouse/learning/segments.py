@@ -1,45 +1,27 @@
 """Groups of households with a similar mix of spending, by k-means.
 
 MLlib's k-means draws its start from the partitioning of its input and can end with fewer clusters
-than asked for. Here the start depends only on the households, sums are decimal, and a
-segment that empties is started anew. Each pass is one aggregation; only the centres are collected.
+than asked for. Here the start depends only on the households, sums are decimal, and a segment that
+empties is started anew. Households use labels of their own, so there is no bound on the categories:
+mixes and centres are both tables with one row per category, and neither is collected.
 """
 
-import logging
-from dataclasses import dataclass
-from itertools import groupby
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import TallyhouseError
 from tallyhouse.functions.money import total
 from tallyhouse.functions.predicates import is_spend
-from tallyhouse.operators.frames import literal
+from tallyhouse.operators.frames import literal, union_all
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.sources.outputs import Outputs
 from tallyhouse.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
-# Centres are sent to every task, so they hold only this many categories, the largest ones. Each
-# further category is a tiny part of all spending; it still counts in the final means and distances.
-MAX_AXES = 500
-
 # The search ends when no more than this share of households is nearer to another segment's mean.
 _SETTLED_SHARE = 0.015
-_MAX_PASSES = 200
-
-Centres = list[list[float]]
-
-
-@dataclass(frozen=True)
-class _Group:
-    """The households nearest to one centre, of which ``newcomers`` were nearer another before."""
-
-    size: int
-    newcomers: int
-    first_household: int
-    mean: list[float]
+_GIVE_UP_AFTER_PASSES = 1000
 
 
 def segment_households(ledger: DataFrame, outputs: Outputs, segments: int = 5) -> DataFrame:
@@ -49,132 +31,111 @@ def segment_households(ledger: DataFrame, outputs: Outputs, segments: int = 5) -
     ``segments`` only if there are fewer distinct mixes. The size of each and its mean share of
     every category are saved as ``segments``.
     """
-    members = materialize(_assign(materialize(_spending_mixes(ledger)), segments))
-    shares = members.select("*", F.explode("shares").alias("category", "share"))
-    sizes = members.groupBy("segment").agg(F.count("*").alias("household_count"))
-    sums = shares.groupBy("segment", "category").agg(_steady_sum(F.col("share")).alias("share"))
-    mean_share = (F.col("share") / F.col("household_count")).alias("mean_share")
-    means = outputs.save(
-        "segments",
-        skew_safe_join(sums, sizes, ["segment"]).select(*sizes.columns, "category", mean_share),
-    )
-
-    # |mix - mean|² = |mean|² + Σ share × (share - 2 × mean), summed over the mix's own categories.
-    share, mean = F.col("share"), F.col("mean_share")
-    lengths = means.groupBy("segment").agg(_steady_sum(mean * mean).alias("length"))
-    offsets = (
-        skew_safe_join(shares, means, ["segment", "category"])
-        .groupBy("household_id", "total_spend", "segment")
-        .agg(_steady_sum(share * (share - 2 * mean)).alias("offset"))
-    )
-    distance = F.sqrt(F.greatest(F.col("length") + F.col("offset"), F.lit(0)))
-    return skew_safe_join(offsets, lengths, ["segment"]).select(
-        "household_id", "total_spend", "segment", distance.alias("distance")
-    )
-
+    members, means = _settle(materialize(_spending_shares(ledger)), segments)
+    firsts = dict(members.groupBy("segment").agg(F.min("household_id")).collect())
+    places = {segment: place for place, segment in enumerate(sorted(firsts, key=firsts.get), 1)}
+    number = literal([places.get(n) for n in range(segments)], "array<int>")[F.col("segment")]
+    outputs.save("segments", means.withColumn("segment", number))
+    distance = F.sqrt(F.col("gaps")[F.col("segment")]).alias("distance")
+    return members.select("household_id", "total_spend", number.alias("segment"), distance)
 
-def _steady_sum(value: Column) -> Column:
-    """A sum that, unlike one of doubles, does not depend on the order of its terms."""
-    return F.sum(value.cast("decimal(28, 18)")).cast("double")
 
+def _spending_shares(ledger: DataFrame) -> DataFrame:
+    """Each household's ``total_spend``, and the ``share`` of each category that it spends on."""
 
-def _assign(households: DataFrame, segments: int) -> DataFrame:
-    largest = (
-        households.select(F.explode("shares").alias("category", "share"))
-        .groupBy("category")
-        .agg(_steady_sum(F.col("share")).alias("weight"))
-        .orderBy(F.desc("weight"), "category")
-        .take(MAX_AXES)
-    )
-    axes = literal([row.category for row in largest], "array<string>")
-    profiles = households.withColumn(
-        "profile", F.transform(axes, lambda category: F.zeroifnull(F.col("shares")[category]))
-    )
-    centres, groups = _settle(profiles, _seed(profiles, [], segments))
-    firsts = [group.first_household for group in groups]
-    numbers = literal([sorted(firsts).index(first) + 1 for first in firsts], "array<int>")
-    return profiles.withColumn("segment", numbers[_nearest(centres)]).drop("profile")
-
-
-def _spending_mixes(ledger: DataFrame) -> DataFrame:
-    def cents(amount: Column) -> Column:
+    def cents(amount: str) -> Column:
         """Whole numbers divide to the same double whenever their ratios are equal."""
-        return (amount * 100).cast("double")
-
-    shares = F.transform_values("spend", lambda _, part: cents(part) / cents(F.col("total_spend")))
-    return (
-        ledger.where(is_spend())
-        .groupBy("household_id", "category")
-        .agg(total(F.abs("amount")).alias("spend"))
-        .groupBy("household_id")
-        .agg(
-            total("spend").alias("total_spend"),
-            F.map_from_entries(F.collect_list(F.struct("category", "spend"))).alias("spend"),
-        )
-        .where(F.col("total_spend") > 0)
-        .select("household_id", "total_spend", shares.alias("shares"))
+        return (F.col(amount) * 100).cast("double")
+
+    parts = ledger.where(is_spend()).groupBy("household_id", "category")
+    parts = parts.agg(total(F.abs("amount")).alias("spend"))
+    totals = parts.groupBy("household_id").agg(total("spend").alias("total_spend"))
+    share = (cents("spend") / cents("total_spend")).alias("share")
+    spenders = skew_safe_join(parts, totals.where("total_spend > 0"), ["household_id"])
+    return spenders.select("household_id", "total_spend", "category", share)
+
+
+def _settle(shares: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """Households with their ``segment`` and ``gaps``, and the means, once hardly any would move."""
+    members = shares.select("household_id", F.lit(1.0).alias("gap")).distinct()
+    means, sizes = shares.limit(0).select(*_as_centre(0)), {}
+    for _ in range(_GIVE_UP_AFTER_PASSES):
+        for vacant in sorted(set(range(count)) - set(sizes)):
+            founder = _draw_founder(members, vacant)
+            if founder is None:
+                break
+            centre = shares.where(F.col("household_id") == founder).select(*_as_centre(vacant))
+            means = materialize(union_all([means, centre]))
+            members = _measure(shares.withColumn("segment", F.lit(-1)), means, count)
+        if "nearest" not in members.columns:
+            return _measure(shares.withColumn("segment", F.lit(0)), means, count), means
+
+        assigned = members.select("household_id", F.col("nearest").alias("segment"))
+        sizes = dict(assigned.groupBy("segment").count().collect())
+        placed = skew_safe_join(shares, assigned, ["household_id"])
+        means = _means(placed, [sizes.get(segment) for segment in range(count)])
+        members = _measure(placed, means, count)
+        is_misplaced = F.col("gap") < F.col("gaps")[F.col("segment")]
+        movers, widest_gap = members.agg(F.count_if(is_misplaced), F.max("gap")).first()
+        is_complete = len(sizes) == count or widest_gap == 0
+        if is_complete and movers <= sum(sizes.values()) * _SETTLED_SHARE:
+            return members, means
+    raise TallyhouseError(f"segments were still changing after {_GIVE_UP_AFTER_PASSES} passes")
+
+
+def _draw_founder(members: DataFrame, segment: int) -> int | None:
+    """A household unlike every centre. As in k-means++, its chance grows with its ``gap``."""
+    uniform = (F.pmod(F.xxhash64("household_id", F.lit(segment)), 2**32) + 0.5) / 2**32
+    race = members.where("gap > 0").orderBy(-F.ln(uniform) / F.col("gap"), "household_id")
+    winner = race.first()
+    return winner and winner.household_id
+
+
+def _as_centre(segment: int) -> list[Column]:
+    return [
+        F.lit(segment).alias("segment"),
+        F.lit(1).cast("long").alias("household_count"),
+        F.col("category"),
+        F.col("share").alias("mean_share"),
+    ]
+
+
+def _means(placed: DataFrame, sizes: list[int | None]) -> DataFrame:
+    """Each segment's ``mean_share`` of each category; exactly their own if its members agree."""
+    size, share = F.col("household_count"), F.col("share")
+    agreed = (F.count("*") == size) & (F.min(share) == F.max(share))
+    mean = F.sum(share.cast("decimal(28, 20)")).cast("double") / size
+    return materialize(
+        placed.withColumn("household_count", literal(sizes, "array<bigint>")[F.col("segment")])
+        .groupBy("segment", "household_count", "category")
+        .agg(F.when(agreed, F.min(share)).otherwise(mean).alias("mean_share"))
     )
 
 
-def _seed(profiles: DataFrame, centres: Centres, count: int) -> Centres:
-    """Add profiles to ``centres`` until there are ``count``, or no different profile is left.
+def _measure(placed: DataFrame, means: DataFrame, count: int) -> DataFrame:
+    """Each household's squared ``gaps`` to all centres, the ``nearest`` one and its ``gap``.
 
-    As in k-means++, a profile's chance grows with its squared distance from the centres so far.
+    A gap is the centre's squared length, corrected in the household's own categories. The terms
+    are decimal, so they cancel exactly and their sum does not depend on their order.
     """
-    centres = list(centres)
-    while len(centres) < count:
-        gap = F.array_min(_squared_distances(centres)) if centres else F.lit(1.0)
-        uniform = (F.pmod(F.xxhash64("household_id", F.lit(len(centres))), 2**32) + 0.5) / 2**32
-        race = profiles.where(gap > 0).orderBy(-F.ln(uniform) / gap, "household_id")
-        winner = race.first()
-        if winner is None:
-            break
-        centres.append(winner["profile"])
-    return centres
-
-
-def _settle(profiles: DataFrame, centres: Centres) -> tuple[Centres, list[_Group]]:
-    """Centres whose groups are all occupied and have stopped changing, and those groups."""
-    count, groups = len(centres), _groups(profiles, centres, centres)
-    best = centres, groups
-    for _ in range(_MAX_PASSES):
-        moved_centres = _seed(profiles, [group.mean for group in groups], count)
-        regrouped = _groups(profiles, moved_centres, centres)
-        if len(groups) == count:
-            best = centres, groups
-            movers = sum(group.newcomers for group in regrouped)
-            if movers <= sum(group.size for group in groups) * _SETTLED_SHARE:
-                return best
-        centres, groups = moved_centres, regrouped
-    log.warning("segments were still changing after %d passes", _MAX_PASSES)
-    return best
-
-
-def _groups(profiles: DataFrame, centres: Centres, earlier: Centres) -> list[_Group]:
-    """The group of each centre that is nearest to any household."""
-    cells = (
-        profiles.withColumns({"nearest": _nearest(centres), "before": _nearest(earlier)})
-        .select("*", F.posexplode("profile").alias("axis", "share"))
-        .groupBy("nearest", "axis")
-        .agg(
-            F.struct(
-                F.count("*"), F.count_if(F.col("nearest") != F.col("before")), F.min("household_id")
-            ).alias("group"),
-            (_steady_sum(F.col("share")) / F.count("*")).alias("mean"),
-        )
-    )
-    by_group = groupby(sorted(cells.collect()), lambda cell: cell.group)
-    return [_Group(*group, [cell.mean for cell in axes]) for group, axes in by_group]
-
 
-def _squared_distances(centres: Centres) -> Column:
-    def to(centre: Column) -> Column:
-        squares = F.zip_with("profile", centre, lambda own, other: (own - other) * (own - other))
-        return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
-
-    return F.transform(literal(centres, "array<array<double>>"), to)
-
-
-def _nearest(centres: Centres) -> Column:
-    ranked = F.transform(_squared_distances(centres), lambda gap, at: F.struct(gap, at.alias("at")))
-    return F.array_min(ranked)["at"]
+    def square(value: Column) -> Column:
+        return (value * value).cast("decimal(36, 34)")
+
+    def gap(segment: int) -> Column:
+        if segment not in lengths:
+            return F.lit(math.inf)
+        mean = F.zeroifnull(F.col("means")[segment])
+        correction = F.sum(square(F.col("share") - mean) - square(mean))
+        return (correction + F.lit(lengths[segment])).cast("double")
+
+    lengths = dict(means.groupBy("segment").agg(F.sum(square(F.col("mean_share")))).collect())
+    by_segment = F.map_from_entries(F.collect_list(F.struct("segment", "mean_share")))
+    centres = means.groupBy("category").agg(by_segment.alias("means"))
+    nearest = F.array_position("gaps", F.array_min("gaps")).cast("int") - 1
+    return materialize(
+        skew_safe_join(placed, centres, ["category"], "left")
+        .groupBy("household_id", "total_spend", "segment")
+        .agg(F.array(*map(gap, range(count))).alias("gaps"))
+        .withColumns({"gap": F.array_min("gaps"), "nearest": nearest})
+    )

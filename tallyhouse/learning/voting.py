@@ -4,8 +4,8 @@ A feature votes with the square of the share that a label has among its examples
 feature, such as a merchant's name, outvotes several that occur everywhere, such as a town's.
 
 The vocabulary grows with the data, so the model is neither hashed into a fixed width nor collected
-in one place: fitting is an aggregation and scoring is a join. Votes are whole numbers, which makes
-their sums independent of row order.
+in one place: fitting is an aggregation and scoring is a join. Votes are decimals, which makes their
+sums independent of row order.
 """
 
 from collections.abc import Sequence
@@ -17,35 +17,66 @@ from tallyhouse.functions.statistics import commonest
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.sources.scratch import materialize
 
-# What a feature gives to a label that all of its many examples have.
-FULL_VOTE = 1_000_000
+# No feature has more than a thousand votes of this size, however many labels there are.
+_FAINT_VOTE = 1e-6
 
 
 def fit(examples: DataFrame) -> DataFrame:
-    """The ``vote`` of each ``feature`` for each ``label``.
+    """The ``vote`` of each ``feature`` for each ``label`` that it was seen with.
 
     ``examples`` have an array ``features``, a ``label`` and a whole-number ``weight``. One unit
     of weight is held back from every feature, so that a single example is not taken for certain.
-    A feature always votes for its commonest label. Shares under a thousandth give no vote, so no
-    feature has more than a thousand rows, however many labels there are.
     """
     evidence = materialize(
         examples.withColumn("feature", F.explode("features"))
         .groupBy("feature", "label")
         .agg(F.sum("weight").alias("weight"))
     )
-    features = evidence.groupBy("feature").agg(
-        F.sum("weight").alias("all_weight"), commonest("label", "weight").alias("favourite")
-    )
+    features = evidence.groupBy("feature").agg(F.sum("weight").alias("all_weight"))
     share = F.col("weight") / (F.col("all_weight") + 1)
-    is_favourite = F.col("label") == F.col("favourite")
-    vote = F.greatest(F.floor(share * share * FULL_VOTE), is_favourite.cast("long"))
-    votes = skew_safe_join(evidence, features, ["feature"]).withColumn("vote", vote)
-    return votes.where(F.col("vote") > 0).select("feature", "label", "vote")
+    vote = (share * share).cast("decimal(28, 27)").alias("vote")
+    return skew_safe_join(evidence, features, ["feature"]).select("feature", "label", vote)
 
 
 def count_votes(cases: DataFrame, model: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``votes`` for each ``label`` from the ``features`` of each case, known by its ``key``."""
+    """The ``votes`` for each ``label`` from the ``features`` of each case, known by its ``key``.
+
+    Cases that come with a ``label`` are counted for that one only.
+    """
+    given = [name for name in cases.columns if name == "label"]
+    ballots = cases.select(*key, *given, F.explode("features").alias("feature"))
+    cast = skew_safe_join(ballots, model, ["feature", *given])
+    return cast.groupBy(*key, "label").agg(F.sum("vote").cast("double").alias("votes"))
+
+
+def elect(cases: DataFrame, model: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``label`` with most votes in each case, and its ``share`` of all of them.
+
+    A common feature votes faintly for every label, so counting all labels for all cases would cost
+    their product. But the winner has at least the case's strongest vote in all, and so at least that
+    divided by the number of features from one of them. Only labels with such a vote are counted.
+    """
+    strengths = model.groupBy("feature").agg(F.max("vote").alias("top"), F.sum("vote").alias("all"))
     ballots = cases.select(*key, F.explode("features").alias("feature"))
-    cast = skew_safe_join(ballots, model, ["feature"])
-    return cast.groupBy(*key, "label").agg(F.sum("vote").alias("votes"))
+    bounded = materialize(
+        skew_safe_join(ballots, strengths, ["feature"])
+        .groupBy(*key)
+        .agg(
+            F.collect_list("feature").alias("features"),
+            (F.max("top").cast("double") / (F.count("*") + 1)).alias("needed"),
+            F.sum("all").cast("double").alias("all_votes"),
+        )
+    )
+    tiers = F.array_distinct(F.array(F.lit(False), F.col("needed") < _FAINT_VOTE))
+    asking = bounded.select(*key, "needed", F.explode("features").alias("feature"))
+    tiered = model.withColumn("faint", F.col("vote") < _FAINT_VOTE)
+    offers = skew_safe_join(asking.withColumn("faint", F.explode(tiers)), tiered, ["feature", "faint"])
+    contenders = offers.where("vote >= needed").select(*key, "label").distinct()
+    return (
+        count_votes(skew_safe_join(contenders, bounded, key), model, [*key, "all_votes"])
+        .groupBy(*key)
+        .agg(
+            commonest("label", "votes").alias("label"),
+            (F.max("votes") / F.max("all_votes")).alias("share"),
+        )
+    )

@@ -1,5 +1,6 @@
 """Where jobs put their results."""
 
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from tallyhouse.model import CATEGORIZED, LEDGER, TEXT, TRANSACTIONS, schema
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.stored import StoredTable
 
+log = logging.getLogger(__name__)
+
 
 def data_set_folder(output_folder: str, data_set: str) -> str:
     """The folder of one data set, such as real or demonstration data, among the outputs."""
@@ -31,6 +34,13 @@ class Outputs:
         """A new, empty output folder inside the cluster's shared folder."""
         return cls(spark, scratch_folder(spark, "outputs"))
 
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str | None) -> "Outputs":
+        """The outputs in ``folder``, or scratch outputs without one. Logs where they lie."""
+        outputs = cls(spark, folder) if folder else cls.scratch(spark)
+        log.info("saving to %s", outputs.folder)
+        return outputs
+
     def path(self, name: str) -> str:
         """Where the output ``name`` lies."""
         return f"{self.folder}/{name}"

@@ -1,14 +1,25 @@
 import math
 from collections import Counter
 from datetime import date, datetime
+from decimal import Decimal
 from itertools import product
+from random import Random
 from statistics import mean, median
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import specs
-from tallyhouse.learning import categorizer, forecast, layouts, merchant_names, queries, segments
+from tallyhouse.functions.months import shift_month
+from tallyhouse.learning import (
+    categorizer,
+    forecast,
+    layouts,
+    merchant_names,
+    queries,
+    segments,
+    voting,
+)
 from tallyhouse.operators.cleaning import is_readable
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.sources.uploads import parse_uploads, with_layouts
@@ -54,6 +65,30 @@ def test_without_labels_there_is_no_prediction(spark, outputs):
     assert values(found) == [(1, 1, None, None)]
 
 
+def test_the_election_counts_votes_however_faint(spark):
+    examples = [([f"f{n % 3}", "*"], f"L{n}", 4) for n in range(3600)]
+    examples += [(["f0", "f1", "f2"], "everywhere", 3), (["rare", "*"], "L7", 1)]
+    model = voting.fit(spark.createDataFrame(examples, "features array<string>, label string, weight int"))
+    assert model.count() == 2 * 3600 + 4
+    cases = spark.createDataFrame([(1, ["f0", "f1", "f2"]), (2, ["rare", "*"])], ["n", "features"])
+    votes = brute_force.grouped(voting.count_votes(cases, model, ["n"]).collect(), lambda r: r.n)
+    shares = {n: max(r.votes for r in own) / sum(r.votes for r in own) for n, own in votes.items()}
+    expected = [(1, "everywhere", shares[1]), (2, "L7", shares[2])]
+    assert_same_rows(voting.elect(cases, model, ["n"]).collect(), expected)
+
+
+def test_months_over_a_year_old_still_count_in_the_forecast(spark):
+    def history(household, old_expenses):
+        months = [shift_month("2025-06", -age) for age in range(30)]
+        amounts = [*range(100, 220, 10), *[old_expenses] * 18]
+        return [entry(f"{m}-01", -a, household_id=household) for m, a in zip(months, amounts)]
+
+    ledger = ledger_of(spark, *history(1, 1), *history(2, 999))
+    forecasts = forecast.forecast_expenses(ledger, "2025-07").orderBy("household_id")
+    low, high = values(forecasts, "forecast_expenses")
+    assert 100 < low < high < 220
+
+
 def test_the_forecast_beats_repeating_the_last_month(spark, large_dir):
     ledger = read_table(spark, large_dir, "ledger")
     forecasts = forecast.forecast_expenses(ledger, "2025-07")
@@ -118,12 +153,11 @@ def test_households_lie_nearest_to_their_own_segment(spark, request, outputs, fo
     assert sorted(segments.segment_households(reshuffled, outputs).collect()) == sorted(found)
 
 
-def test_categories_beyond_those_in_the_centres_still_count(spark, outputs, monkeypatch):
-    monkeypatch.setattr(segments, "MAX_AXES", 5)
-    rows = [
-        entry("2025-01-01", amount, category=name, household_id=household)
-        for household in range(40)
-        for name, amount in ((f"Main {household % 5}", -100), (f"Own {household}", -3))
+def test_households_that_differ_only_in_small_categories_are_told_apart(spark, outputs):
+    rows = [entry("2025-01-01", -1, category=f"Own {n}", household_id=n) for n in range(20)]
+    rows += [
+        entry("2025-01-01", -100, category=f"Main {number}", household_id=household)
+        for household, number in product(range(21), range(500))
     ]
     found = segments.segment_households(ledger_of(spark, *rows), outputs)
     assert_sound_segments(found.collect(), rows)
@@ -180,6 +214,17 @@ def test_descriptions_split_into_merchant_town_and_reference(branches):
     assert {text: parts[text] for text in expected} == expected
 
 
+def test_long_towns_are_learned_from_long_descriptions_but_memos_are_not(spark):
+    town, random = "ST MARY IN THE MARSH BY THE SEA", Random(0)
+    names = [" ".join(f"W{shop}X{word}" for word in range(9)) for shop in range(4)]
+    memo_words = [f"NOTE{n}" for n in range(20)]
+    texts = [f"{name} {town}" for name in names]
+    texts += [f"GIFT{n} {' '.join(random.sample(memo_words, 20))}" for n in range(400)]
+    rows = [entry("2025-01-01", -1, text, f"Kind {n % 4}") for n, text in enumerate(texts)]
+    parts = merchant_names.split_descriptions(ledger_of(spark, *rows)).dropna(subset="town")
+    assert sorted(values(parts, "merchant", "town")) == [(name, town) for name in names]
+
+
 def test_branches_of_a_chain_count_as_one_merchant(branches):
     chains = {row[0]: row[1:] for row in merchant_names.chain_spend(branches).collect()}
     assert len(chains) == 8
@@ -224,6 +269,16 @@ def test_a_renamed_column_and_a_new_bank_get_layouts(spark, medium_dir):
         (None, "\t", "YMD", ",", "Wann", "Was", "Wert", None, None, False),
     ]
 
+    nameless = proposals.where("upload_id < 0").replace("Bank_Q", None, "source")
+    recovered = layouts.recover_transactions(nameless.union(nameless))
+    assert sorted(values(recovered.drop("household_id", "confidence"))) == [
+        (date(2025, 5, 1), Decimal("-1234.50"), "CORNER SHOP", "expense", "Unknown", -2),
+        (date(2025, 5, 1), -1, "CORNER SHOP", "expense", "Bank_B", -1),
+        (date(2025, 5, 2), -3, "TEA ROOM", "expense", "Unknown", -2),
+        (date(2025, 5, 2), 9, "MY PAY", "income", "Bank_B", -1),
+    ]
+    assert {*values(recovered, "confidence")} == {*values(found, "confidence")}
+
 
 def test_every_unreadable_upload_is_answered(spark, any_dir):
     _, checked = run_in_duckdb(specs.spec("upload_layout_check"), any_dir)
@@ -231,5 +286,7 @@ def test_every_unreadable_upload_is_answered(spark, any_dir):
     expected = [(row[0], row[3]) for row in checked if row[3] in problems]
     found = queries.infer_feed_layout(spark, any_dir).collect()
     assert sorted((row.upload_id, row.problem) for row in found) == sorted(expected)
-    readable = sum(row.readable_count for row in found)
-    assert queries.recovered_transactions(spark, any_dir).count() <= readable
+    productive = {row.upload_id for row in found if row.readable_count}
+    recovered = queries.recovered_transactions(spark, any_dir).collect()
+    assert len(recovered) <= sum(row.readable_count for row in found)
+    assert all(row.source and row.upload_id in productive for row in recovered)
