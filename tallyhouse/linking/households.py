@@ -4,21 +4,29 @@ If the books of such a circle are combined, the payments inside it are transfers
 
 An account number links each of its payers to each of its holders. That is normally a handful of
 links, but a placeholder such as ten zeros can have millions on both sides. Such *crowded* numbers
-are never expanded into pairs: households with the same crowded numbers form one *cohort*, and
-their neighbours are counted cohort by cohort.
+are counted instead of being expanded. A household's neighbours through its largest one are that
+number's total. Each further one adds the households that the larger ones lack, and that is worked
+out once for all households whose largest numbers are the same.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.model import HOUSEHOLD
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.grouping import top_n
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.sources.scratch import materialize
 
 # A number with more payers than this, and more holders too, is crowded.
 MAX_PARTNERS = 16
+# So many of a household's crowded numbers, the largest, are counted. Any others are expanded.
+MAX_COUNTED_NUMBERS = 8
 
+_ROLE = ("number", "pays")
 _ACCOUNT_NUMBER = r"(?<![0-9])[0-9]{10}(?![0-9])"
 
 
@@ -30,8 +38,8 @@ def household_circles(
     ``max_partners`` affects only the cost, not the result.
     """
     roles = materialize(_roles(ledger, accounts, max_partners))
-    links = materialize(_links(roles.where(~F.col("crowded"))))
-    crowds = roles.where("crowded")
+    ordinary, crowds = roles.where(~F.col("crowded")), roles.where("crowded")
+    links = materialize(_links(ordinary, ordinary))
     if crowds.isEmpty():
         edges, neighbours = links, links.withColumn("households", F.lit(1))
     else:
@@ -67,51 +75,59 @@ def _roles(ledger: DataFrame, accounts: DataFrame, max_partners: int) -> DataFra
     numbers = roles.groupBy("number").agg(
         (smaller_side > max_partners).alias("crowded"),
         F.min("household_id").alias("first_household"),
+        F.count_if("pays").alias("payers"),
+        F.count_if(~F.col("pays")).alias("holders"),
     )
     return skew_safe_join(roles, numbers, ["number"])
 
 
-def _pairs(roles: DataFrame, party: str) -> DataFrame:
-    """Each ``party`` with every ``other`` on the opposite side of one of its numbers."""
-    payers = roles.where("pays").select("number", F.col(party).alias("payer"))
-    holders = roles.where(~F.col("pays")).select("number", F.col(party).alias("holder"))
-    ends = ("payer", "holder")
-    both_ways = (
-        F.struct(F.col(one).alias(party), F.col(other).alias("other"))
-        for one, other in (ends, ends[::-1])
-    )
-    joined = skew_safe_join(payers, holders, ["number"])
-    return joined.select(F.inline(F.array(*both_ways))).distinct()
-
-
-def _links(roles: DataFrame) -> DataFrame:
-    return _pairs(roles, "household_id").where(F.col("household_id") != F.col("other"))
+def _links(roles: DataFrame, partners: DataFrame) -> DataFrame:
+    """Each household in ``roles`` with every ``other`` among the ``partners`` on the far side."""
+    far_side = partners.select("number", ~F.col("pays"), "household_id").toDF(*_ROLE, "other")
+    pairs = skew_safe_join(roles, far_side, _ROLE).select("household_id", "other")
+    return pairs.where(F.col("household_id") != F.col("other")).distinct()
 
 
 def _neighbours_with_crowds(links: DataFrame, crowds: DataFrame) -> DataFrame:
-    """Rows whose ``households`` add up to each household's distinct neighbours."""
-    role = F.struct("number", "pays")
-    members = materialize(
-        crowds.groupBy("household_id").agg(F.sort_array(F.collect_set(role)).alias("roles"))
-    )
-    cohorts = members.groupBy("roles").agg(
-        F.min("household_id").alias("cohort"), F.count("*").alias("size")
-    )
-    adjacent = _pairs(cohorts.select("cohort", F.inline("roles")), "cohort")
-    itself = (F.col("cohort") == F.col("other")).cast("int")
-    reach = (
-        skew_safe_join(adjacent, cohorts.select(F.col("cohort").alias("other"), "size"), ["other"])
-        .groupBy("cohort")
-        .agg(F.sum(F.col("size") - itself).alias("households"))
-    )
-    through_crowds = skew_safe_join(members, cohorts.join(reach, "cohort"), ["roles"])
+    """Rows whose ``households`` add up to each household's distinct neighbours.
 
-    placed = skew_safe_join(links, members, ["household_id"], "left")
-    placed = skew_safe_join(placed, members.toDF("other", "other_roles"), ["other"], "left")
-    counted_already = F.arrays_overlap("roles", F.transform("other_roles", _opposite))
-    directly = placed.withColumn("households", F.when(counted_already, 0).otherwise(1))
-    return union_all([through_crowds, directly]).select("household_id", "households")
+    A household's ``sides`` are the far sides of its largest crowded numbers, the largest first.
+    """
+    size = F.when(F.col("pays"), F.col("holders")).otherwise(F.col("payers"))
+    largest = top_n(crowds, HOUSEHOLD, [-size, *_ROLE], MAX_COUNTED_NUMBERS, "place")
+    side = F.struct("number", (~F.col("pays")).alias("pays")).alias("side")
+    in_order = F.sort_array(F.collect_list(F.struct("place", side)))["side"]
+    members = materialize(largest.groupBy("household_id").agg(in_order.alias("sides")))
+
+    steps = members.select("*", F.posexplode("sides").alias("place", "side")).select(
+        "household_id", F.slice("sides", 1, F.col("place")).alias("sides"), "side.*"
+    )
+    step = ["sides", *_ROLE]
+    on_side = crowds.select(*_ROLE, F.col("household_id").alias("other"))
+    met = skew_safe_join(steps.select(*step).distinct(), on_side, _ROLE)
+    counted = skew_safe_join(steps, _count_outside_sides(met, on_side, step), step)
+
+    # A household may be on one of its own far sides. So it is added like a link, and taken off.
+    smaller = skew_safe_join(crowds, largest.select(*HOUSEHOLD, *_ROLE), [*HOUSEHOLD, *_ROLE], "anti")
+    itself = members.select("household_id", F.col("household_id").alias("other"))
+    listed = union_all([links, _links(smaller, crowds), itself])
+    listed = skew_safe_join(listed, members, HOUSEHOLD, "left")
+    parts = [
+        counted,
+        _count_outside_sides(listed, on_side, HOUSEHOLD),
+        itself.withColumn("households", F.lit(-1)),
+    ]
+    return union_all(parts).select("household_id", "households")
 
 
-def _opposite(role: Column) -> Column:
-    return role.withField("pays", ~role["pays"])
+def _count_outside_sides(pairs: DataFrame, on_side: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The distinct ``households`` among each group's ``other`` that are on none of its ``sides``."""
+    sides = on_side.select(F.struct(*_ROLE).alias("side"), "other", F.lit(True).alias("found"))
+    tried = pairs.withColumn("side", F.explode_outer("sides"))
+    return (
+        skew_safe_join(tried, sides, ["side", "other"], "left")
+        .groupBy(*by, "other")
+        .agg(F.count("found").alias("found"))
+        .groupBy(*by)
+        .agg(F.count_if(F.col("found") == 0).alias("households"))
+    )

@@ -35,6 +35,16 @@ def test_refunds_reach_back_ninety_days_to_the_latest_purchase(spark):
     assert values(found, "refund_id", "purchase_id", "days_after") == [(3, 2, 90)]
 
 
+def test_one_refund_cancels_only_one_of_two_expenses(spark):
+    ledger = ledger_of(
+        spark,
+        entry("2025-01-01", -50, "SHOES"),
+        entry("2025-01-09", -50, "DINNER", source="Bank_B"),
+        entry("2025-01-10", 50, "SHOES"),
+    )
+    assert values(payments.corrected_cash_flow(ledger)) == [(1, "2025-01", 50, 100, 0, 50, None)]
+
+
 def test_merchant_groups_agree_with_brute_force(spark, any_dir):
     counts = Counter(filter(None, map(brute_force.name_of, table_rows(any_dir, "ledger"))))
     long_names = [name for name in counts if len(name) >= 8]
@@ -81,8 +91,11 @@ def test_household_circles_agree_with_brute_force(spark, any_dir):
     assert_same_rows(queries.linked_households(spark, any_dir).collect(), expected)
 
 
-@pytest.mark.parametrize("max_partners", [1, 3])
-def test_circles_stay_exact_when_many_households_share_account_numbers(spark, max_partners):
+@pytest.mark.parametrize(("max_partners", "counted"), [(1, 8), (3, 8), (1, 1)])
+def test_circles_stay_exact_when_many_households_share_account_numbers(
+    spark, monkeypatch, max_partners, counted
+):
+    monkeypatch.setattr(households, "MAX_COUNTED_NUMBERS", counted)
     random = Random(max_partners)
 
     def number() -> str:
@@ -106,3 +119,18 @@ def test_a_placeholder_account_number_is_not_expanded_into_pairs(spark):
     accounts = everyone.withColumn("account_number", F.lit("0000000000"))
     found = households.household_circles(ledger, accounts).drop("household_id").distinct()
     assert values(found) == [(0, 100_000, 99_999)]
+
+
+def test_a_thousand_groups_behind_one_placeholder_are_not_paired(spark, monkeypatch):
+    def counting(pairs, *others):
+        sizes.append(pairs.count())
+        return count_outside(pairs, *others)
+
+    sizes, count_outside = [], households._count_outside_sides
+    monkeypatch.setattr(households, "_count_outside_sides", counting)
+    own = F.format_string("%010d", F.floor(F.col("id") / 17) + 1)
+    numbers = spark.range(17_000).select("id", F.explode(F.array(F.lit("0" * 10), own)))
+    ledger = numbers.toDF("household_id", "description").withColumn("amount", F.lit(-1))
+    found = households.household_circles(ledger, numbers.toDF("household_id", "account_number"))
+    assert values(found.drop("household_id").distinct()) == [(0, 17_000, 16_999)]
+    assert sum(sizes) <= 17_000 * (2 + 2 * 17 + 1)
