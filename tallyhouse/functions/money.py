@@ -38,6 +38,7 @@ def percent(part: Column, whole: Column) -> Column:
     """
     part, whole = part.cast(TOTAL), whole.cast(TOTAL)
     estimate = F.try_divide(part.cast("double") * 1000, whole.cast("double"))
-    below = F.floor(F.abs(estimate))
+    below = (F.abs(estimate) - F.abs(estimate) % 1).cast("decimal(32, 0)")
     goes_up = F.abs(part) * 2000 >= F.abs(whole) * (below * 2 + 1)
-    return F.signum(estimate).cast("long") * (below + goes_up.cast("long")) / 10
+    tenths = below + goes_up.cast("int")
+    return F.when(estimate < 0, -tenths).otherwise(tenths).cast("double") / 10

@@ -80,6 +80,13 @@ def test_percentages_are_exact_at_and_beside_halves(spark):
     assert repr(found) == repr([exact(*pair) if pair[1] else None for pair in cents])
 
 
+def test_a_percentage_may_be_of_any_size(spark):
+    parts = [Decimal("-99999999999999.98"), Decimal("9" * 26)]
+    amounts = spark.createDataFrame(list(zip(parts)), "part decimal(28, 2)")
+    found = values(amounts.select(percent(F.col("part"), F.lit(Decimal("0.01")))))
+    assert found == pytest.approx([float(part) * 10_000 for part in parts], rel=1e-15)
+
+
 def test_months_shift_across_years():
     assert [shift_month("2025-01", by) for by in (-1, 0, 12)] == ["2024-12", "2025-01", "2026-01"]
 
