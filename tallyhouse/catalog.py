@@ -1,7 +1,8 @@
 """All queries that run on a data folder, by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,3 +19,14 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def arguments_for(query: str, texts: Iterable[tuple[str, str]]) -> dict[str, object]:
+    """Keyword arguments for a query, from names and values as text. An unknown name is an error."""
+    _, _, *optional = inspect.signature(QUERIES[query]).parameters.values()
+    readers = {int: int, date: date.fromisoformat}
+    known = {parameter.name: readers.get(parameter.annotation, str) for parameter in optional}
+    arguments = dict(texts)
+    if unknown := arguments.keys() - known.keys():
+        raise ValueError(f"{query} has no parameter {min(unknown)}; it takes {list(known)}")
+    return {name: known[name](text) for name, text in arguments.items()}

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.catalog import QUERIES
+from tallyhouse.catalog import QUERIES, arguments_for
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.model import DEFAULT_WINDOW, UNFINISHED_MONTHS, DateWindow
 from tallyhouse.operators.cleaning import parse_feeds
@@ -47,10 +47,17 @@ _OPTIONS = {
     "--source": {"metavar": "BANK", "help": "read --uploads as CSV files of this bank instead"},
     "--ledger": {"required": True, "metavar": "PATH", "help": "stored or plain Parquet ledger"},
     "--unfinished": {"nargs": "*", "default": UNFINISHED_MONTHS, "help": "months not to chart"},
+    "--categories": {"nargs": "+", "help": "categories to chart, by default the 20 largest"},
     "--data": {"required": True, "metavar": "FOLDER", "help": "input tables, or a data set"},
     "--rows": {"type": int, "default": 20, "help": "number of rows to print"},
     "--save": {"metavar": "FOLDER", "help": "write all rows to this new folder, as Parquet"},
-    "--set": {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")},
+    "--set": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("NAME", "VALUE"),
+        "help": "give a parameter, such as month, category, n or output",
+    },
     "--inbox": {"required": True, "metavar": "FOLDER", "help": "holds a folder per input table"},
     "--ingest-rules": {"metavar": "FILE", "help": "rule file for ledger_ingest"},
     "--interval": {"help": "keep running, with a batch every so often, such as '5 minutes'"},
@@ -212,11 +219,11 @@ def _analyze(spark: SparkSession, args: Namespace) -> None:
     report.orderBy("household_id", "section", "position").show(args.rows, truncate=40)
 
 
-@_command("dashboard", *_OUTPUT, "--unfinished")
+@_command("dashboard", *_OUTPUT, "--unfinished", "--categories")
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Publish the tables behind the dashboard."""
     outputs = _outputs(spark, args)
-    publishing.refresh_dashboard(outputs.ledger().path, outputs, args.unfinished)
+    publishing.refresh_dashboard(outputs.ledger().path, outputs, args.unfinished, args.categories)
 
 
 @_command("export", *_OUTPUT)
@@ -232,10 +239,10 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(run_sql(_outputs(spark, args).ledger().read(), args.statement, dict(args.set)), args)
 
 
-@_command("query", "name", "--data", "--rows", "--save")
+@_command("query", "name", "--data", "--set", "--rows", "--save")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named report, audit or trial job on a folder of input tables."""
-    _deliver(QUERIES[args.name](spark, args.data), args)
+    _deliver(QUERIES[args.name](spark, args.data, **arguments_for(args.name, args.set)), args)
 
 
 @_command("stream", "job", "--inbox", "--ingest-rules", "--interval", *_WINDOW, *_OUTPUT)

@@ -1,7 +1,7 @@
 """Saving the analysis report, and the tables behind a dashboard."""
 
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 
@@ -37,19 +37,26 @@ def publish_analysis(ledger_path: str, outputs: Outputs) -> DataFrame:
 
 
 def refresh_dashboard(
-    ledger_path: str, outputs: Outputs, unfinished_months: Collection[str] = UNFINISHED_MONTHS
+    ledger_path: str,
+    outputs: Outputs,
+    unfinished_months: Collection[str] = UNFINISHED_MONTHS,
+    categories: Sequence[str] | None = None,
 ) -> None:
     """Publish all seven panels from the state that the ledger has when the job starts.
 
-    Five of them derive from two monthly aggregates. While those are persisted, Spark reads them in
+    The pivot has a column for each of ``categories``, by default the ledger's leading ones.
+
+    Five panels derive from two monthly aggregates. While those are persisted, Spark reads them in
     place of the ledger wherever they occur in a plan.
     """
     ledger = read_as(outputs.spark, ledger_path, "ledger")
+    if categories is None:
+        categories = spending.leading_categories(ledger)
     panels = {
         "overview_kpis": cash_flow.overview(ledger),
         "monthly_trends": cash_flow.monthly_trends(ledger),
         "savings_chart_series": cash_flow.savings_series(ledger, unfinished_months),
-        "category_pivot": spending.category_pivot(ledger),
+        "category_pivot": spending.category_pivot(ledger, categories),
         "monthly_category_spend": spending.monthly_category_spend(ledger),
         "top_merchants": merchants.top_merchants(ledger),
         "category_stats": summaries.category_stats(ledger),

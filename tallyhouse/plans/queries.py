@@ -11,6 +11,7 @@ from tallyhouse.model import LEDGER
 from tallyhouse.operators.cleaning import clean_transactions, parse_lines, read_parsed_lines
 from tallyhouse.plans import correcting, loading, merging, publishing, storing
 from tallyhouse.plans.monthly_totals import MonthlyTotals, with_changes_since
+from tallyhouse.reports.spending import CHART_CATEGORIES
 from tallyhouse.rules.categorizing import categorize
 from tallyhouse.rules.reviews import review_outcomes
 from tallyhouse.sources.feeds import DEBIT_CREDIT_FEED, FEEDS, SIGNED_FEED
@@ -65,7 +66,7 @@ def store_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = Outputs.scratch(spark)
     transactions = clean_transactions(read_parsed_lines(spark, data_dir))
     rules = read_table(spark, data_dir, "category_rules")
-    storing.store_ledger(categorize(transactions, rules), outputs)
+    storing.store_ledger(transactions, outputs, rules)
     return outputs.ledger().read().select(*LEDGER.names)
 
 
@@ -129,8 +130,8 @@ def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dashboard's panels, and digest them as read back."""
-    outputs = Outputs.scratch(spark)
-    publishing.refresh_dashboard(table_path(spark, data_dir, "ledger"), outputs)
+    outputs, ledger_path = Outputs.scratch(spark), table_path(spark, data_dir, "ledger")
+    publishing.refresh_dashboard(ledger_path, outputs, categories=CHART_CATEGORIES)
     return publishing.dashboard_digest(publishing.read_dashboard(outputs))
 
 

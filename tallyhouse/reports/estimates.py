@@ -19,6 +19,9 @@ _REGISTER_BITS = 14
 _QUANTILE_ACCURACY = 2_000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# The sketches of all scan tasks are first merged into so many, which is all that one task receives.
+_MERGE_GROUPS = 256
+
 
 def monthly_reach_sketches(ledger: DataFrame) -> DataFrame:
     """Per category and month, the purchase count and sketches of merchants and households."""
@@ -70,10 +73,16 @@ def frequent_merchants(ledger: DataFrame, min_share: float = 0.002) -> DataFrame
     """
     cut = 0.75 * min_share
     reported, tracked = math.ceil(2 / min_share), math.ceil(16 / min_share)
-    leaders = F.call_function("approx_top_k", F.col("description"), F.lit(reported), F.lit(tracked))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("description"), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(reported))
     return (
         ledger.where(is_spend() & F.col("description").isNotNull())
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_count"))
-        .select(F.inline("leaders").alias("merchant", "count_estimate"), "total_count")
+        .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("count"))
+        # Merging no sketch at all is an error, and a constant key gives no group for no rows.
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("count").alias("total_count"))
+        .select(F.inline(leaders).alias("merchant", "count_estimate"), "total_count")
         .where(F.col("count_estimate") >= F.col("total_count") * cut)
     )

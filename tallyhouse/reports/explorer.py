@@ -13,7 +13,8 @@ from tallyhouse.operators.grouping import top_n
 
 VIEW_NAME = "transactions"
 
-# Every expense of one month by merchant, for when a month's total looks wrong.
+# Every expense of one month by merchant, for when a month's total looks wrong. The month picks the
+# folder of a stored ledger, and the dates pick the row groups of a plain one.
 MONTH_AUDIT = """
     SELECT household_id, category, description,
            count(*) AS transaction_count,
@@ -21,7 +22,8 @@ MONTH_AUDIT = """
            min(date) AS first_date,
            max(date) AS last_date
     FROM transactions
-    WHERE date BETWEEN to_date(:month || '-01') AND last_day(to_date(:month || '-01'))
+    WHERE month = :month
+      AND date BETWEEN to_date(:month || '-01') AND last_day(to_date(:month || '-01'))
       AND transaction_type = 'expense'
       AND category <> 'Transfer'
     GROUP BY household_id, category, description
@@ -31,14 +33,18 @@ MONTH_AUDIT = """
 def run_sql(
     ledger: DataFrame, statement: str, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """Run a Spark SQL query with ``:name`` parameters, in which ``ledger`` is ``transactions``.
+    """Run read-only Spark SQL with ``:name`` parameters, in which ``ledger`` is ``transactions``.
 
-    The statement runs as a subquery, where Spark's grammar allows no command. One that would
-    insert, drop or set anything therefore fails to parse, like any other faulty statement.
+    Besides queries, ``DESCRIBE``, ``SHOW`` and ``EXPLAIN`` are allowed. Anything else is held to the
+    grammar of a query, so a statement that would insert, drop or set anything fails to parse.
     """
+    spark = ledger.sparkSession
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    if not parser.parsePlan(statement).nodeName().startswith(("Describe", "Show", "Explain")):
+        # That grammar lacks the closing semicolon. Blanking others only alters literals or comments.
+        parser.parseQuery(statement.replace(";", " "))
     ledger.createOrReplaceTempView(VIEW_NAME)
-    query = statement.strip().removesuffix(";")
-    return ledger.sparkSession.sql(f"SELECT * FROM (\n{query}\n)", args=dict(parameters or {}))
+    return spark.sql(statement, args=dict(parameters or {}))
 
 
 def preview(ledger: DataFrame, n: int = 10, by: Sequence[str] = HOUSEHOLD) -> DataFrame:

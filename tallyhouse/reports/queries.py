@@ -7,7 +7,7 @@ from tallyhouse.operators.cleaning import clean_transactions, read_parsed_lines
 from tallyhouse.reports import cash_flow, estimates, explorer, merchants, spending, summaries
 from tallyhouse.rules.categorizing import categorize
 from tallyhouse.sources.outputs import Outputs
-from tallyhouse.sources.tables import read_table, read_tables
+from tallyhouse.sources.tables import read_ledger_by_month, read_table, read_tables
 
 
 def statements_to_spend_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,9 +22,9 @@ def monthly_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.monthly_category_spend(read_table(spark, data_dir, "ledger"))
 
 
-def month_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spending by category in each household's latest month."""
-    return spending.month_breakdown(read_table(spark, data_dir, "ledger"))
+def month_breakdown(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    """Spending by category in one ``month``, by default each household's latest."""
+    return spending.month_breakdown(read_ledger_by_month(spark, data_dir), month)
 
 
 def category_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,10 +42,11 @@ def rolling_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.rolling_spend(read_table(spark, data_dir, "ledger"))
 
 
-def year_over_year_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spending in the last year of the date window against the year before."""
-    ledger = read_table(spark, data_dir, "ledger")
-    return spending.year_over_year_spend(ledger, DEFAULT_WINDOW.end.year)
+def year_over_year_spend(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_WINDOW.end.year
+) -> DataFrame:
+    """Spending in a ``year``, by default the last of the date window, against the year before."""
+    return spending.year_over_year_spend(read_table(spark, data_dir, "ledger"), year)
 
 
 def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,19 +94,21 @@ def unusual_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return cash_flow.unusual_months(read_table(spark, data_dir, "ledger"))
 
 
-def top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five largest merchants of each household and category."""
-    return merchants.top_merchants(read_table(spark, data_dir, "ledger"))
+def top_merchants(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` largest merchants of each household and category."""
+    return merchants.top_merchants(read_table(spark, data_dir, "ledger"), n)
 
 
-def category_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five largest merchants in each household's first category."""
-    return merchants.category_merchants(read_table(spark, data_dir, "ledger"))
+def category_merchants(
+    spark: SparkSession, data_dir: str, category: str | None = None, n: int = 5
+) -> DataFrame:
+    """The ``n`` largest merchants in one ``category``, by default each household's first."""
+    return merchants.category_merchants(read_table(spark, data_dir, "ledger"), category, n)
 
 
-def top_uncategorized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each household's ten most frequent uncategorised descriptions."""
-    return merchants.top_uncategorized(read_table(spark, data_dir, "ledger"))
+def top_uncategorized(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Each household's ``n`` most frequent uncategorised descriptions."""
+    return merchants.top_uncategorized(read_table(spark, data_dir, "ledger"), n)
 
 
 def category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,14 +148,16 @@ def ledger_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adhoc_sql(spark: SparkSession, data_dir: str, month: str = "2025-01") -> DataFrame:
     """One month's expenses by merchant, by a SQL statement with a parameter."""
-    ledger = read_table(spark, data_dir, "ledger")
+    ledger = read_ledger_by_month(spark, data_dir)
     return explorer.run_sql(ledger, explorer.MONTH_AUDIT, {"month": month})
 
 
-def approx_merchant_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_merchant_reach(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Distinct merchants and households per category and period, from saved monthly sketches."""
     sketches = estimates.monthly_reach_sketches(read_table(spark, data_dir, "ledger"))
-    return estimates.merchant_reach(Outputs.scratch(spark).save("reach_sketches", sketches))
+    return estimates.merchant_reach(Outputs.at(spark, output).save("reach_sketches", sketches))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,10 +73,21 @@ def month_breakdown(
     if month is not None:
         start = first_day(F.lit(month))
         ledger = ledger.where(F.col("date").between(start, F.last_day(start)))
+        if "month" in ledger.columns:
+            ledger = ledger.where(F.col("month") == month)
     shares = _with_month_shares(latest_months(category_totals(ledger, by), 1, by), by)
     return shares.withColumn("category_total", F.abs("category_total")).drop("month_total")
 
 
+def leading_categories(ledger: DataFrame, n: int = 20) -> list[str]:
+    """The ``n`` categories with most spending, less any that could not have a pivot column."""
+    totals = ledger.where(is_spend()).groupBy("category").agg(total().alias("spend"))
+    columns = dict.fromkeys(["", "other", "month", *HOUSEHOLD])
+    for category, _ in totals.orderBy("spend", "category").take(n):
+        columns.setdefault(_column_name(category), category)
+    return list(filter(None, columns.values()))
+
+
 def category_pivot(
     ledger: DataFrame,
     categories: Sequence[str] = CHART_CATEGORIES,
@@ -87,7 +98,7 @@ def category_pivot(
     The last column, ``other``, takes all remaining categories, so no spending is lost. Naming the
     categories keeps the schema independent of the data.
     """
-    columns = ["_".join(re.findall(r"\w+", label.lower())) for label in categories] + ["other"]
+    columns = [*map(_column_name, categories), "other"]
     if len(set(columns) - {""}) < len(columns):
         raise ValueError(f"the categories do not give distinct column names: {columns}")
     has_column = F.col("category").isin(list(categories))
@@ -197,6 +208,10 @@ def spend_cube(ledger: DataFrame) -> DataFrame:
     )
 
 
+def _column_name(category: str) -> str:
+    return "_".join(re.findall(r"\w+", category.lower()))
+
+
 def _with_month_shares(totals: DataFrame, by: Sequence[str]) -> DataFrame:
     month_total = as_total(F.sum("category_total").over(Window.partitionBy(*by, "month")))
     return totals.withColumn("month_total", month_total).withColumn(

@@ -88,7 +88,11 @@ def _join_rules(
     rows: DataFrame, patterns: DataFrame, summary: Column, text: str, by: Sequence[str]
 ) -> DataFrame:
     """Match each distinct text once, and hand the ``summary`` of its matches back to its rows."""
-    texts = rows.select(*by, text).distinct().select(*by, F.upper(text).alias("text"))
-    matched = join_patterns(texts, materialize(patterns), by).groupBy(*by, "text_key").agg(summary)
+    patterns, texts = materialize(patterns), rows.select(*by, text)
+    if by:
+        texts = skew_safe_join(texts, patterns.select(*by).distinct(), by, "semi")
+    texts = texts.distinct().select(*by, F.upper(text).alias("text"))
+    found = join_patterns(materialize(texts) if by else texts, patterns, by)
+    matched = found.groupBy(*by, "text_key").agg(summary)
     keyed = rows.withColumn("text_key", text_key(F.upper(text)))
     return skew_safe_join(keyed, matched, [*by, "text_key"], "left").drop("text_key")

@@ -1,12 +1,17 @@
 """The rule jobs, run on the tables of a data folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.rules import auditing, categorizing, tuning
+from tallyhouse.sources.outputs import Outputs
 from tallyhouse.sources.rule_files import read_rules, write_rules
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import read_table, read_tables
 
+log = logging.getLogger(__name__)
+
 
 def read_rule_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the shared rules as a rule file, read it back, and validate every rule."""
@@ -74,9 +79,10 @@ def greedy_rule_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.greedy_rule_cover(read_table(spark, data_dir, "ledger"))
 
 
-def reorder_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A better order of the shared rules, also written as a rule file."""
+def reorder_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """A better order of the shared rules, also written as a rule file in the folder ``output``."""
     tables = read_tables(spark, data_dir, "ledger", "category_rules", "category_reviews")
     reordered = tuning.reorder_rules(*tables)
-    write_rules(reordered, scratch_folder(spark, "rules"), order="new_position")
+    path = Outputs.at(spark, output).path("reordered_rules")
+    log.info("the new rule file is in %s", write_rules(reordered, path, order="new_position"))
     return reordered

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType
 
 from tallyhouse.errors import MissingInputError
+from tallyhouse.functions.months import month_of
 from tallyhouse.model import BOOLEAN, DATE, INT, LEDGER, LONG, MONEY, TEXT, TIME, schema
 from tallyhouse.sources.feeds import FEEDS
 from tallyhouse.sources.filesystem import Folder, glob_literal
@@ -80,11 +81,13 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     The result stays on the files that it found, whatever is committed later. A missing table is
     an error, and so is a stored one whose first write never finished.
     """
-    if not Folder(spark, path).exists():
-        raise MissingInputError(f"there is no table {name} at {path}")
-    if StoredTable.lies_at(spark, path):
-        return StoredTable(spark, path).read().select(*SCHEMAS[name].names)
-    return spark.read.schema(SCHEMAS[name]).parquet(glob_literal(path))
+    return _open(spark, path, name).select(*SCHEMAS[name].names)
+
+
+def read_ledger_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of a data folder with each row's ``month``, by which a stored one is pruned."""
+    ledger = _open(spark, table_path(spark, data_dir, "ledger"), "ledger")
+    return ledger if "month" in ledger.columns else ledger.withColumn("month", month_of("date"))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -95,3 +98,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several input tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def _open(spark: SparkSession, path: str, name: str) -> DataFrame:
+    if not Folder(spark, path).exists():
+        raise MissingInputError(f"there is no table {name} at {path}")
+    if StoredTable.lies_at(spark, path):
+        return StoredTable(spark, path).read()
+    return spark.read.schema(SCHEMAS[name]).parquet(glob_literal(path))

@@ -1,8 +1,10 @@
+import re
 from datetime import datetime
 
 import pytest
 
 from tallyhouse.cli import main
+from tallyhouse.plans.publishing import read_dashboard
 from tests.inputs import STATEMENT_FILES, entry, values, write_files, write_tables
 
 
@@ -74,6 +76,31 @@ def test_import_restate_and_list_what_is_left_over(run, inputs, outputs, tmp_pat
     assert [line[-13:] for line in capsys.readouterr().out.splitlines()] == ["month=2025-01"]
 
 
+def test_the_pivot_and_drill_downs_follow_the_users_choices(run, outputs, tmp_path, capsys):
+    rows = [entry("2025-01-02", -7, "MARKET", id=1), entry("2025-02-03", -9, "FLAT", "Rent", id=2)]
+    write_tables(tmp_path, ledger=[*rows, entry("2025-02-04", -1, "ODD", "rent ", id=3)])
+    assert run("import", "--ledger", str(tmp_path / "ledger.parquet")) == 0
+    for choice, columns in (([], ["rent", "groceries"]), (["--categories", "Rent"], ["rent"])):
+        assert run("dashboard", *choice) == 0
+        assert read_dashboard(outputs)["category_pivot"].columns[2:] == [*columns, "other"]
+
+    def printed(query, *settings):
+        assert main(["query", query, "--data", outputs.folder, "--set", *settings]) == 0
+        return re.findall("Groceries|Rent", capsys.readouterr().out)
+
+    assert printed("month_breakdown", "month", "2025-01") == ["Groceries"]
+    assert printed("category_merchants", "category", "Rent", "--set", "n", "1") == ["Rent"]
+    with pytest.raises(SystemExit):
+        printed("month_breakdown", "year", "2025")
+
+
+def test_the_reordered_rule_file_can_be_found_afterwards(spark, tmp_path):
+    data = write_tables(tmp_path, category_rules=[dict(rule_no=4, pattern="VET", category="Pets")])
+    assert main(["query", "reorder_rules", "--data", data, "--set", "output", f"{data}/out"]) == 0
+    (file,) = tmp_path.glob("out/reordered_rules/data/*/*.csv")
+    assert file.read_text() == "pattern,category\nVET,Pets\n"
+
+
 def test_a_failed_step_is_named_and_gives_a_failure_code(run, inputs, capsys):
     rules = f"{inputs}/rules.csv"
     assert run("build", "--signed-feed", f"{inputs}/cards", "--rules", rules, "--strict") == 1

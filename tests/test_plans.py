@@ -95,6 +95,45 @@ def test_sql_on_one_month_prunes_the_other_partitions(spark, outputs):
     assert re.search(r"PartitionFilters: \[[^]]*= 2025-02", physical_plan(found))
 
 
+@pytest.mark.parametrize("name", ["adhoc_sql", "month_breakdown"])
+def test_a_query_of_one_month_prunes_a_stored_ledger(spark, outputs, name):
+    import_ledger(ledger_of(spark, entry("2025-01-01", -1), entry("2025-02-01", -2)), outputs)
+    found = QUERIES[name](spark, outputs.folder, month="2025-02")
+    assert re.search(r"PartitionFilters: \[[^]]*= 2025-02", physical_plan(found))
+    assert found.count() == 1
+
+
+def test_storing_matches_rules_only_after_the_sort(plan_of, job_plans):
+    plan_of("store_ledger")
+    (matching,) = (plan for plan in job_plans if "ArrowEvalPython" in plan)
+    assert "rangepartitioning" not in matching
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"), [("corrected_cash_flow", 3), ("categorize_with_household_rules", 2)]
+)
+def test_the_ledger_is_not_scanned_over_and_over(plan_of, job_plans, configure, name, scans):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    assert "".join([plan_of(name), *job_plans]).count("/ledger.parquet") == scans
+
+
+def test_sketches_are_merged_in_groups_before_they_meet_in_one_task(plan_of):
+    plan = plan_of("approx_frequent_merchants")
+    steps = re.findall("Exchange|partial_approx_top_k_[a-z]+", plan)
+    assert [step.split("_")[-1] for step in steps] == ["Exchange", "combine", "Exchange", "accumulate"]
+
+
+@pytest.mark.parametrize("listed", [3, 2])
+def test_a_table_is_cut_to_the_households_of_a_batch(spark, small_dir, monkeypatch, listed):
+    monkeypatch.setattr(joins, "MAX_LISTED_VALUES", listed)
+    ledger = read_table(spark, small_dir, "ledger").select("household_id")
+    wanted = [*sorted(ledger.distinct().collect())[:2], (None,)]
+    batch = spark.createDataFrame(wanted, ledger.schema)
+    cut = joins.among(batch, "household_id")(ledger.union(batch))
+    assert set(cut.collect()) == set(wanted)
+    assert ("In(household_id" in physical_plan(cut)) == (listed == 3)
+
+
 def test_a_hot_key_is_split_even_between_two_aggregations(spark, configure):
     configure(
         {

@@ -156,6 +156,23 @@ def test_sql_takes_parameters_and_keeps_its_order(ledger):
 @pytest.mark.parametrize(
     "statement",
     [
+        "DESCRIBE transactions",
+        "EXPLAIN SELECT id FROM transactions",
+        "SHOW COLUMNS IN transactions",
+        "SELECT 'a; -- b' FROM transactions; -- note",
+    ],
+)
+def test_any_reading_statement_runs(ledger, statement):
+    assert explorer.run_sql(ledger, statement).collect()
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "FROM transactions INSERT OVERWRITE DIRECTORY '{target}' USING csv SELECT id",
+        "SELECT 1; DROP VIEW transactions",
+        "EXECUTE IMMEDIATE 'DROP VIEW transactions'",
+        "BEGIN DROP VIEW transactions; END",
         "SELECT nothing FROM transactions",
         "DROP VIEW transactions",
         "SET spark.sql.shuffle.partitions = 99",
