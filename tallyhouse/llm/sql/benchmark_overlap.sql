@@ -12,13 +12,14 @@ WITH texts AS (
            words[start:start + width - 1] AS phrase
     FROM worded, generate_series(1, greatest(len(words) - 12, 1)) AS starts(start)
     WHERE role = 'item' AND len(words) > 0
+), ahead AS (
+    SELECT row_no, start, list(word) OVER (
+        PARTITION BY row_no ORDER BY start ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS words
+    FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS start
+          FROM worded WHERE role = 'document')
 ), phrases AS (
-    SELECT row_no, width,
-           unnest(generate_series(1, len(words) - width + 1)) AS start,
-           unnest([words[i:i + width - 1] FOR i IN generate_series(1, len(words) - width + 1)])
-               AS phrase
-    FROM worded, (SELECT DISTINCT width FROM windows)
-    WHERE role = 'document'
+    SELECT row_no, start, width, words[:width] AS phrase
+    FROM ahead, (SELECT DISTINCT width FROM windows)
 ), hits AS (
     SELECT row_no, count(DISTINCT place) AS n_hit,
            list_sort(list_distinct(list(item_id::VARCHAR))) AS item_ids
