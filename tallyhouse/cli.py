@@ -253,6 +253,12 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     jobs.start_job(args.job, args.inbox, _outputs(spark, args), **options).awaitTermination()
 
 
+@_command("compact", "table")
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the months of a stored table that were added to, so that they read faster."""
+    StoredTable(spark, args.table).require().compact(max_folders=1)
+
+
 @_command("unused", "table")
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """List the folders that a stored table does not use; run it while nothing writes there."""

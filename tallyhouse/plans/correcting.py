@@ -14,6 +14,7 @@ from tallyhouse.rules.categorizing import category_from
 from tallyhouse.rules.matching import with_winner
 from tallyhouse.rules.reviews import review_labels, review_outcomes
 from tallyhouse.sources.outputs import Outputs
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.updates import upsert
 
@@ -24,7 +25,8 @@ def apply_reviews(reviews: DataFrame, outputs: Outputs) -> DataFrame:
     Reviews of transactions that the ledger lacks are set aside in ``quarantine/reviews``.
     """
     ledger = outputs.ledger()
-    stored = ledger.read()
+    reviewed = among(reviews.select(F.col("transaction_id").alias("id")), "id")
+    stored = materialize(reviewed(ledger.read()))
     known = stored.select(F.col("id").alias("transaction_id"))
     strays = skew_safe_join(reviews, known, ["transaction_id"], "anti").distinct()
     outputs.table("quarantine/reviews").replace(strays)

@@ -1,7 +1,8 @@
 """Bringing new statements into a stored ledger without rebuilding it.
 
-Both jobs read only the months that the statements touch, and commit once, after reconciling. A
-job that stops, before the commit or after it, can simply be run again and ends in the same state.
+Both jobs read only the households and months that the statements touch, write only the rows that
+change, and commit once, after reconciling. A job that stops, before the commit or after it, can
+simply be run again and ends in the same state.
 """
 
 import logging
@@ -23,6 +24,7 @@ from tallyhouse.plans.storing import LAST_ID
 from tallyhouse.rules.categorizing import categorize
 from tallyhouse.sources.outputs import Outputs
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.updates import upsert
 
 log = logging.getLogger(__name__)
 
@@ -43,8 +45,7 @@ def merge_statements(
 ) -> range:
     """Append the unseen transactions of parsed lines to the ledger, and return their ids.
 
-    Stored rows, and the files that hold them, stay as they are. Only those of the households in the
-    statements are compared and reconciled.
+    Stored rows, and the files that hold them, stay as they are.
     """
     ledger = outputs.ledger().require()
     incoming = materialize(_readable_transactions(parsed, outputs, window))
@@ -71,10 +72,11 @@ def restate_periods(
 ) -> DataFrame:
     """Replace the stored periods that parsed lines cover, and return what that changed.
 
-    A household's period at a bank runs from its first to its last incoming transaction there.
-    Every stored row in it goes, matched or not; the incoming rows get ids that were never used.
-    The result, also saved in ``restatements``, has counts and totals for each changed month. If the
-    ledger's last change was to restate these very rows, nothing changes and that result is returned.
+    A household's period at a bank runs from its first to its last incoming transaction there. Every
+    stored row in it goes, matched or not; the incoming rows get ids that were never used. The
+    result, also saved in ``restatements``, has counts and totals for each changed month. If the
+    ledger's last change was to restate these very rows, nothing changes and that result is
+    returned.
     """
     ledger = outputs.ledger().require()
     last_id = ledger.notes[LAST_ID]
@@ -85,13 +87,12 @@ def restate_periods(
         return outputs.table(f"restatements/version-{ledger.version}").read()
 
     periods = _periods_by_month(added)
-    months = months_in(periods, "month")
+    months, of_households = months_in(periods, "month"), among(periods, "household_id")
     periods = broadcast_if_few(periods, periods.count())
 
     in_period = F.col("date").between(F.col("first_date"), F.col("last_date"))
-    stored = skew_safe_join(ledger.read(months), periods, [*_BANK, "month"], "left").withColumn(
-        "fate", F.when(in_period, "removed").otherwise("kept")
-    )
+    stored = skew_safe_join(of_households(ledger.read(months)), periods, [*_BANK, "month"], "left")
+    stored = stored.withColumn("fate", F.when(in_period, "removed").otherwise("kept"))
     added = added.withColumn("fate", F.lit("added"))
     changes = materialize(_count_fates(union_all([stored, added])))
     kept_count, added_count, amount = changes.agg(
@@ -99,11 +100,12 @@ def restate_periods(
     ).first()
     changed, version = F.col("removed_count") + F.col("added_count") > 0, ledger.version + 1
     summary = outputs.save(f"restatements/version-{version}", changes.where(changed))
-    ledger.replace(
-        union_all([stored.where(F.col("fate") == "kept"), added]),
-        months,
+    upsert(
+        ledger,
+        union_all([stored.where(F.col("fate") == "removed").select("id", "month"), added]),
+        ["id"],
         notes={LAST_ID: last_id + added_count, _LAST_RESTATEMENT: [version, fingerprint]},
-        check=adds_up_to(ControlTotals(kept_count + added_count, amount), months),
+        check=adds_up_to(ControlTotals(kept_count + added_count, amount), months, of_households),
     )
     return summary
 

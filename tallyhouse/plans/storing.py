@@ -50,7 +50,8 @@ def store_ledger(
     """
     columns = CATEGORIZED if rules is None else TRANSACTIONS
     numbered, expected, _ = number_transactions(transactions.select(*columns.names))
-    return replace_ledger(numbered if rules is None else categorize(numbered, rules), expected, outputs)
+    categorized = numbered if rules is None else categorize(numbered, rules)
+    return replace_ledger(categorized, expected, outputs)
 
 
 def number_transactions(

@@ -99,7 +99,8 @@ def _reassemble(lines: DataFrame) -> DataFrame:
     blocks = placed.groupBy("file", "block").agg(F.sum("turns").alias("turns"))
     blocks = blocks.select("file", "block", (so_far - F.col("turns")).alias("earlier"))
     in_block = F.sum("turns").over(Window.partitionBy("file", "block").orderBy("place"))
-    counted = placed.join(blocks, ["file", "block"]).withColumn("after", F.col("earlier") + in_block)
+    counted = placed.join(blocks, ["file", "block"])
+    counted = counted.withColumn("after", F.col("earlier") + in_block)
 
     starts_inside, ends_inside = (F.col("after") - F.col("turns")) % 2 == 1, F.col("after") % 2 == 1
     reopened = F.when(starts_inside, F.concat(F.lit('"'), line)).otherwise(line)

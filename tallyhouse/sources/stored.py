@@ -23,6 +23,7 @@ from dataclasses import asdict
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import MissingInputError
@@ -93,10 +94,10 @@ class StoredTable:
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.monthly_by = monthly_by
         self._columns = columns and columns.toNullable()
         self._format = file_format
         self._log = CommitLog(spark, self.path)
+        self.monthly_by = monthly_by or self._log.record.get("monthly by")
 
     @staticmethod
     def lies_at(spark: SparkSession, path: str) -> bool:
@@ -177,6 +178,7 @@ class StoredTable:
                 "notes": {**self.notes, **(notes or {})},
                 "folders": folders,
                 "columns": columns.jsonValue(),
+                "monthly by": self.monthly_by,
                 "folding": folding and asdict(folding),
             }
         )
@@ -207,7 +209,9 @@ class StoredTable:
         target = f"{self.path}/data/{name}"
         options = CSV_WRITE_OPTIONS if self._format == "csv" else {}
         if self.monthly_by not in (None, "month"):
-            rows = rows.withColumn("month", month_of(self.monthly_by))
+            # A change that removes a row has no date, and names its month instead.
+            named = {"month"} & set(rows.columns)
+            rows = rows.withColumn("month", F.coalesce(month_of(self.monthly_by), *named))
         written = self._with_partition(columns)
         rows = rows.select(written.names).to(written)
         if not self.monthly_by:

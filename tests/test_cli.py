@@ -66,14 +66,16 @@ def test_landed_statements_can_be_audited(run, inputs, outputs, tmp_path):
     assert sorted(counts) == [("first.csv", 2, 5), ("only.csv", 3, 3), ("second.csv", 3, 5)]
 
 
-def test_import_restate_and_list_what_is_left_over(run, inputs, outputs, tmp_path, capsys):
+def test_import_restate_compact_and_list_what_is_left_over(run, inputs, outputs, tmp_path, capsys):
     write_tables(tmp_path, ledger=[entry("2025-01-20", -7, household_id=0, id=40)])
     assert run("import", "--ledger", str(tmp_path / "ledger.parquet")) == 0
     assert run("restate", "--signed-feed", f"{inputs}/cards", "--rules", f"{inputs}/rules.csv") == 0
     assert sorted(values(outputs.ledger().read(), "id")) == [41, 42]
+    assert main(["compact", outputs.path("ledger")]) == 0
+    assert sorted(values(outputs.ledger().read(), "id")) == [41, 42]
     capsys.readouterr()
     assert main(["unused", outputs.path("ledger")]) == 0
-    assert [line[-13:] for line in capsys.readouterr().out.splitlines()] == ["month=2025-01"]
+    assert [line[-13:] for line in capsys.readouterr().out.splitlines()] == ["month=2025-01"] * 2
 
 
 def test_the_pivot_and_drill_downs_follow_the_users_choices(run, outputs, tmp_path, capsys):

@@ -97,12 +97,16 @@ def test_restating_ends_alike_after_a_stop(books, statement, rules, monkeypatch,
     assert values(summary) == [(1, "Bank_A", "2025-02", 0, 2, 2, -5, -6)]
 
 
-def test_one_changed_row_writes_one_row(spark, outputs):
+def test_one_changed_row_writes_one_row(spark, outputs, rules):
     ledger = ledger_of(spark, *(entry("2025-01-01", -1, household_id=n) for n in range(50)))
     storing.import_ledger(ledger, outputs)
     correcting.apply_reviews(reviews_of(spark, (7, 1, "Pets")), outputs)
     assert rows_on_disk(outputs.path("ledger")) == 50 + 1
 
+    line = frame(spark, "signed_feed", card_lines(("1/1/2025", "-2", "VET")))
+    merging.restate_periods(parse_lines(line, SIGNED_FEED), rules, outputs)
+    assert (outputs.ledger().read().count(), rows_on_disk(outputs.path("ledger"))) == (50, 51 + 2)
+
     MonthlyTotals(outputs).recount(ledger)
     MonthlyTotals(outputs).add_transactions(ledger_of(spark, entry("2025-01-02", -4)), 1)
     assert rows_on_disk(outputs.path("monthly_totals")) == 50 + 1
