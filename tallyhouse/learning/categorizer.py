@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.predicates import is_uncategorized
-from tallyhouse.functions.statistics import commonest
 from tallyhouse.functions.text import words_of
 from tallyhouse.learning import voting
 from tallyhouse.model import UNCATEGORIZED

@@ -100,7 +100,8 @@ def _with_sizes(stems: DataFrame, reach: int) -> DataFrame:
 def _learn_towns(stems: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     """The endings of ``stems``, the towns among them, and the words of the longest town."""
     later_words = F.array_distinct(F.slice("words", 2, F.size("words")))
-    mentions = materialize(stems.select(F.explode(later_words).alias("head")).groupBy("head").count())
+    mentioned = stems.select(F.explode(later_words).alias("head"))
+    mentions = materialize(mentioned.groupBy("head").count())
     reach = _FIRST_REACH
     while True:
         endings = materialize(_endings(stems, reach))

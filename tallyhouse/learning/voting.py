@@ -53,8 +53,9 @@ def elect(cases: DataFrame, model: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``label`` with most votes in each case, and its ``share`` of all of them.
 
     A common feature votes faintly for every label, so counting all labels for all cases would cost
-    their product. But the winner has at least the case's strongest vote in all, and so at least that
-    divided by the number of features from one of them. Only labels with such a vote are counted.
+    their product. But the winner has at least the case's strongest vote in all, and so at least
+    that divided by the number of features from one of them. Only labels with such a vote are
+    counted.
     """
     strengths = model.groupBy("feature").agg(F.max("vote").alias("top"), F.sum("vote").alias("all"))
     ballots = cases.select(*key, F.explode("features").alias("feature"))
@@ -69,8 +70,9 @@ def elect(cases: DataFrame, model: DataFrame, key: Sequence[str]) -> DataFrame:
     )
     tiers = F.array_distinct(F.array(F.lit(False), F.col("needed") < _FAINT_VOTE))
     asking = bounded.select(*key, "needed", F.explode("features").alias("feature"))
+    asking = asking.withColumn("faint", F.explode(tiers))
     tiered = model.withColumn("faint", F.col("vote") < _FAINT_VOTE)
-    offers = skew_safe_join(asking.withColumn("faint", F.explode(tiers)), tiered, ["feature", "faint"])
+    offers = skew_safe_join(asking, tiered, ["feature", "faint"])
     contenders = offers.where("vote >= needed").select(*key, "label").distinct()
     return (
         count_votes(skew_safe_join(contenders, bounded, key), model, [*key, "all_votes"])

@@ -107,8 +107,9 @@ def _neighbours_with_crowds(links: DataFrame, crowds: DataFrame) -> DataFrame:
     met = skew_safe_join(steps.select(*step).distinct(), on_side, _ROLE)
     counted = skew_safe_join(steps, _count_outside_sides(met, on_side, step), step)
 
+    own_role = [*HOUSEHOLD, *_ROLE]
+    smaller = skew_safe_join(crowds, largest.select(*own_role), own_role, "anti")
     # A household may be on one of its own far sides. So it is added like a link, and taken off.
-    smaller = skew_safe_join(crowds, largest.select(*HOUSEHOLD, *_ROLE), [*HOUSEHOLD, *_ROLE], "anti")
     itself = members.select("household_id", F.col("household_id").alias("other"))
     listed = union_all([links, _links(smaller, crowds), itself])
     listed = skew_safe_join(listed, members, HOUSEHOLD, "left")
@@ -121,7 +122,7 @@ def _neighbours_with_crowds(links: DataFrame, crowds: DataFrame) -> DataFrame:
 
 
 def _count_outside_sides(pairs: DataFrame, on_side: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The distinct ``households`` among each group's ``other`` that are on none of its ``sides``."""
+    """How many distinct ``other`` ``households`` of each group are on none of its ``sides``."""
     sides = on_side.select(F.struct(*_ROLE).alias("side"), "other", F.lit(True).alias("found"))
     tried = pairs.withColumn("side", F.explode_outer("sides"))
     return (

@@ -35,13 +35,13 @@ def run_sql(
 ) -> DataFrame:
     """Run read-only Spark SQL with ``:name`` parameters, in which ``ledger`` is ``transactions``.
 
-    Besides queries, ``DESCRIBE``, ``SHOW`` and ``EXPLAIN`` are allowed. Anything else is held to the
-    grammar of a query, so a statement that would insert, drop or set anything fails to parse.
+    Besides queries, ``DESCRIBE``, ``SHOW`` and ``EXPLAIN`` are allowed. Anything else is held to
+    the grammar of a query, so a statement that would insert, drop or set anything fails to parse.
     """
     spark = ledger.sparkSession
     parser = spark._jsparkSession.sessionState().sqlParser()
     if not parser.parsePlan(statement).nodeName().startswith(("Describe", "Show", "Explain")):
-        # That grammar lacks the closing semicolon. Blanking others only alters literals or comments.
+        # That grammar lacks the closing semicolon. Any other lies in a literal or a comment.
         parser.parseQuery(statement.replace(";", " "))
     ledger.createOrReplaceTempView(VIEW_NAME)
     return spark.sql(statement, args=dict(parameters or {}))

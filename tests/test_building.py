@@ -174,8 +174,8 @@ def test_awkward_feeds_give_the_same_ledger_from_csv_files(spark, awkward_dir, t
         for feed in (SIGNED_FEED, DEBIT_CREDIT_FEED)
     }
     rules = as_file("category_rules", ["pattern", "category"], [["pattern", "category"]])
-    settings = building.BuildSettings(statements, rules, str(tmp_path), "outputs", consolidated=True)
-    building.build_ledger(spark, settings)
+    settings = building.BuildSettings(statements, rules, str(tmp_path), "outputs")
+    building.build_ledger(spark, replace(settings, consolidated=True))
     ledger = outputs.ledger().read().drop("month")
     assert_matches_sql(ledger, specs.spec("store_ledger"), awkward_dir)
 

@@ -81,7 +81,10 @@ def test_consolidated_files_name_their_households(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("feed", "header", "gap"),
-    [(SIGNED_FEED, "", ","), (DEBIT_CREDIT_FEED, "Transaction Date,Debit,Credit,Narration\n", ",,")],
+    [
+        (SIGNED_FEED, "", ","),
+        (DEBIT_CREDIT_FEED, "Transaction Date,Debit,Credit,Narration\n", ",,"),
+    ],
 )
 def test_an_unclosed_quote_spoils_only_its_own_line(spark, tmp_path, outputs, feed, header, gap):
     lines = ["1/5/2025,-1;A", '2/5/2025,-2;"CUT OFF', "3/5/2025,-300;RENT", "4/5/2025,900;PAY"]

@@ -68,7 +68,7 @@ def test_without_labels_there_is_no_prediction(spark, outputs):
 def test_the_election_counts_votes_however_faint(spark):
     examples = [([f"f{n % 3}", "*"], f"L{n}", 4) for n in range(3600)]
     examples += [(["f0", "f1", "f2"], "everywhere", 3), (["rare", "*"], "L7", 1)]
-    model = voting.fit(spark.createDataFrame(examples, "features array<string>, label string, weight int"))
+    model = voting.fit(spark.createDataFrame(examples, ["features", "label", "weight"]))
     assert model.count() == 2 * 3600 + 4
     cases = spark.createDataFrame([(1, ["f0", "f1", "f2"]), (2, ["rare", "*"])], ["n", "features"])
     votes = brute_force.grouped(voting.count_votes(cases, model, ["n"]).collect(), lambda r: r.n)

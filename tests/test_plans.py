@@ -119,8 +119,8 @@ def test_the_ledger_is_not_scanned_over_and_over(plan_of, job_plans, configure,
 
 def test_sketches_are_merged_in_groups_before_they_meet_in_one_task(plan_of):
     plan = plan_of("approx_frequent_merchants")
-    steps = re.findall("Exchange|partial_approx_top_k_[a-z]+", plan)
-    assert [step.split("_")[-1] for step in steps] == ["Exchange", "combine", "Exchange", "accumulate"]
+    steps = re.findall("Exchange|(?<=partial_approx_top_k_)[a-z]+", plan)
+    assert steps == ["Exchange", "combine", "Exchange", "accumulate"]
 
 
 @pytest.mark.parametrize("listed", [3, 2])
