@@ -90,15 +90,12 @@ def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
     return max(1, math.ceil(amount / per_task), worthwhile)
 
 
-def against_query_blocks(
-    segments: DataFrame, queries: DataFrame, size: Column, block_size: int
-) -> DataFrame:
+def against_query_blocks(segments: DataFrame, queries: DataFrame, blocks: int) -> DataFrame:
     """Every segment of an index once for each block of ``queries``, which it has as an array.
 
-    The ``size`` of a block's queries adds up to about ``block_size``. A single block is broadcast.
+    The caller asks for so many ``blocks`` that each is of bounded size. A single one is broadcast.
     More are met in a grid, so that neither side has to fit in one place.
     """
-    blocks = math.ceil((queries.agg(F.sum(size)).first()[0] or 1) / block_size)
     block = F.pmod(F.hash(*queries.columns), F.lit(blocks))
     packed = queries.groupBy(block.alias("block")).agg(
         F.collect_list(F.struct(*queries.columns)).alias("queries")

@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by inner product, through multi-index hashing.
 
 A vector's code is the signs of 64 learned, rotated projections (iterative quantisation: Gong and
-Lazebnik, 2011). Codes are cut into four substrings, each with a table of its own. Two codes within r
-bits agree to within r / 4 bits in some substring, so probing that far in each table finds every such
-code (Norouzi, Punjani and Fleet, 2012). What is found is ranked on the original floats.
+Lazebnik, 2011). Codes are cut into four substrings, each with a table of its own. Two codes within
+r bits agree to within r / 4 bits in some substring, so probing that far in each table finds every
+such code (Norouzi, Punjani and Fleet, 2012). What is found is ranked on the original floats.
 
 The radius is not a setting. A query widens it until any vector that could still beat its k-th best
 would, with the wanted certainty, have been within it. Tight clusters end the search at a few bits.
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import as_lists, as_matrix, indices_of, offsets_of, owners_of
-from tallyhouse.llm.frames import against_query_blocks, bounded_sample
+from tallyhouse.llm.frames import against_query_blocks, bounded_sample, task_count
 from tallyhouse.llm.words import hash_bytes
 from tallyhouse.operators.grouping import top_n
 from tallyhouse.sources.scratch import materialize
@@ -55,7 +55,8 @@ def build_vector_index(
     vector null, all zero or with a null or non-finite component. Shorter vectors end in zeros.
     """
     usable = _usable(vectors)
-    count, width = usable.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
+    longest = F.coalesce(F.max(F.size("embedding")), F.lit(1))
+    count, width = usable.agg(F.count("*"), longest).first()
     sample = bounded_sample(usable.select("embedding"), max(1, training_values // width), count)
     rotation = learn_rotation(as_matrix(sample["embedding"].combine_chunks(), width), seed)
     segments = max(1, math.ceil(count * max(width, BITS) / segment_values))
@@ -71,20 +72,23 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int,
     certainty: float = 0.95,
-    block_queries: int = 1024,
+    block_values: int = 1 << 20,
 ) -> DataFrame:
     """The ``k`` nearest found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     ``queries`` has the columns of the indexed table, and the same rows of it take no part. The
     score is the inner product in double precision, and ties go to the smaller ``vec_id``. Rows with
     the query's own id are no candidates; if there are under ``k`` others, all are returned. Each
-    true neighbour is found with a chance of about ``certainty`` or more.
+    true neighbour is found with a chance of about ``certainty`` or more. A task takes queries with
+    about ``block_values`` components in all.
 
     A repeated query counts once, and one id with two vectors gets two rankings. A repeated row of
     the index is a candidate each time.
     """
     asked = _usable(queries).distinct()
-    pairs = against_query_blocks(index.segments, asked, F.lit(1), block_queries)
+    values = asked.count() * max(len(index.rotation), BITS)
+    blocks = task_count(queries.sparkSession, values, block_values)
+    pairs = against_query_blocks(index.segments, asked, blocks)
     search = partial(_search, rotation=index.rotation, k=k, reach=_cosines_reached(certainty))
     found = pairs.mapInArrow(search, "query_id long, query long, vec_id long, score double")
     ranked = top_n(found, ["query_id", "query"], [F.desc("score"), "vec_id"], k, "rank")
@@ -128,7 +132,8 @@ class CodeTables:
 
         ``code`` is an array of one code. Before the first call, the probed radius is -1.
         """
-        probes = self._probes[self._probe_bounds[probed_radius + 1] : self._probe_bounds[radius + 1]]
+        start, stop = self._probe_bounds[[probed_radius + 1, radius + 1]]
+        probes = self._probes[start:stop]
         buckets = probes ^ code.view(np.uint16)[probes >> SUBSTRING_BITS]
         buckets = buckets[self._sizes[buckets] > 0]
         return self.rows[indices_of(self._starts[buckets], self._sizes[buckets])]

@@ -9,8 +9,9 @@ A search starts from the positions of a phrase's rarest term, less that term's o
 phrase, and keeps those at which the next rarest term stands where it should, and so on.
 """
 
+import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +34,7 @@ from tallyhouse.llm.words import BY_PUNCTUATION, byte_strings, split_words, text
 from tallyhouse.sources.scratch import materialize
 
 WINDOW_WORDS = 13
-QUERY_BLOCK_BYTES = 1 << 20
+QUERY_BLOCK_BYTES = 2 << 20
 
 _SEGMENT = (
     f"documents array<{DOCUMENT}>, n_words array<bigint>,"
@@ -76,7 +77,8 @@ def find_matches(
     are merged. Repeated items count once; a repeated document has its matches repeated.
     """
     queries = items.select(F.col("item_id").cast("string"), "text").where("text != ''").distinct()
-    pairs = against_query_blocks(index, queries, F.octet_length("text"), block_bytes)
+    size = queries.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    pairs = against_query_blocks(index, queries, math.ceil(size / block_bytes))
     returns = f"document {DOCUMENT}, item_id string, start long, end long"
     return pairs.mapInArrow(partial(_search, window=window, slack=slack), returns)
 
@@ -115,9 +117,9 @@ class _Segment:
         self.terms = byte_strings(np.frombuffer(term_bytes, np.uint8), term_offsets)
         self.bounds = offsets_of(row["n_words"].values.to_numpy())
         self.size = self.bounds[-1]
-        past_the_end = len(self.terms) * self.size
-        self.postings = np.append(np.cumsum(unpack(row["postings"].as_py())), past_the_end)
-        self.list_starts = np.searchsorted(self.postings, np.arange(len(self.terms) + 1) * self.size)
+        lowest = np.arange(len(self.terms) + 1) * self.size
+        self.postings = np.append(np.cumsum(unpack(row["postings"].as_py())), lowest[-1])
+        self.list_starts = np.searchsorted(self.postings, lowest)
         self.frequencies = np.diff(self.list_starts)
 
     def document_at(self, positions: np.ndarray) -> np.ndarray:
@@ -132,23 +134,26 @@ class _Segment:
         items, firsts = owners_of(counts), indices_of(offsets_of(words.lengths)[:-1], counts)
         unknown = offsets_of(terms < 0)
         possible = unknown[firsts + widths[items]] == unknown[firsts]
-        items, firsts = items[possible], firsts[possible, None]
-        # A short item repeats its last word to fill the row, which asks for nothing new.
-        offsets = np.minimum(np.arange(window), widths[items, None] - 1)
-        rarest_first = np.argsort(self.frequencies[terms[firsts + offsets]], axis=1)
-        offsets = np.take_along_axis(offsets, rarest_first, axis=1)
-        terms = terms[firsts + offsets].astype(np.int64)
-        candidates = self.frequencies[terms[:, 0]] * (1 if slack is None else window + slack)
+        items, firsts = items[possible], firsts[possible]
         found = _Matches(*np.empty((3, 0), np.int64))
-        for part in portions(candidates, _CANDIDATES_AT_ONCE):
-            more = self._intersect(terms[part], offsets[part], widths[items[part]], slack)
+        # A window has at most as many candidates as its rarest term has places, times its reach.
+        steps = (firsts + np.minimum(step, widths[items] - 1) for step in range(window))
+        rarest = reduce(np.minimum, (self.frequencies[terms[places]] for places in steps))
+        cost = window + rarest * (1 if slack is None else window + slack)
+        for part in portions(cost, _CANDIDATES_AT_ONCE):
+            more = self._intersect(terms, firsts[part], widths[items[part]], slack)
             found = self._merged(found, more._replace(owners=items[part][more.owners]))
         return found
 
     def _intersect(
-        self, terms: np.ndarray, offsets: np.ndarray, widths: np.ndarray, slack: int | None
+        self, words: np.ndarray, firsts: np.ndarray, widths: np.ndarray, slack: int | None
     ) -> _Matches:
-        """The occurrences of windows, each a row of ``terms`` at ``offsets``, rarest first."""
+        """The occurrences of the windows of ``words`` with these ``firsts`` and ``widths``."""
+        # A short window repeats its last word to fill its row, which asks for nothing new.
+        offsets = np.minimum(np.arange(widths.max()), widths[:, None] - 1)
+        rarest_first = np.argsort(self.frequencies[words[firsts[:, None] + offsets]], axis=1)
+        offsets = np.take_along_axis(offsets, rarest_first, axis=1)
+        terms = words[firsts[:, None] + offsets].astype(np.int64)
         counts = self.frequencies[terms[:, 0]]
         windows = owners_of(counts)
         anchors = self.postings[indices_of(self.list_starts[terms[:, 0]], counts)] % self.size

@@ -40,7 +40,9 @@ def saved_index(spark, docs, tmp_path_factory):
 
 
 @pytest.mark.parametrize("slack, block_bytes", [(None, 10**6), (None, 60), (0, 10**6), (2, 60)])
-def test_a_saved_index_finds_what_a_scan_finds(spark, docs, saved_index, slack, block_bytes, monkeypatch):
+def test_a_saved_index_finds_what_a_scan_finds(
+    spark, docs, saved_index, slack, block_bytes, monkeypatch
+):
     monkeypatch.setattr(phrase_index, "_CANDIDATES_AT_ONCE", 500)
     items = [(n, prose(900 + n, n, vocabulary=8)) for n in range(12)] + [(12, "t t t t t t")]
     found = find_matches(saved_index, frame(spark, items * 2, ITEMS), 4, slack, block_bytes)

@@ -47,7 +47,8 @@ def test_recall_against_brute_force(spark, shape):
     }[shape]
     table = frame(spark, enumerate(vectors.tolist()), VECTORS)
     index = build_vector_index(table, training_values=30_000, segment_values=100_000)
-    found = nearest_neighbours(index, table.where("vec_id % 50 = 0"), 10, block_queries=25).collect()
+    asking = table.where("vec_id % 50 = 0")
+    found = nearest_neighbours(index, asking, 10, block_values=1600).collect()
     products = vectors[::50] @ vectors.T
     products[np.arange(60), np.arange(0, 3000, 50)] = -math.inf
     truth = {(50 * q, n) for q, best in enumerate(np.argsort(-products)[:, :10]) for n in best}
