@@ -9,7 +9,6 @@ import re
 from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -57,10 +56,10 @@ def fit_pii_model(
 def with_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """``docs`` with the ``spans`` found in their whole text, by start and then by kind.
 
-    A span has its ``kind``, its ``start`` and ``end`` in code points (end exclusive), and whether it
-    was found ``by_pattern``. Matches of different patterns may overlap. The model adds no span that
-    lies inside one of theirs. Every row is returned, repeated ones too. A null text has no spans,
-    and bytes that are not UTF-8 are read as U+FFFD.
+    A span has its ``kind``, its ``start`` and ``end`` in code points (end exclusive), and whether
+    it was found ``by_pattern``. Matches of different patterns may overlap. The model adds no span
+    that lies inside one of theirs. Every row is returned, repeated ones too. A null text has no
+    spans, and bytes that are not UTF-8 are read as U+FFFD.
     """
     text = F.make_valid_utf8(text_or_empty())
     return docs.withColumn("spans", per_text(partial(_spans, model=model), _SPANS, text))

@@ -76,6 +76,8 @@ DECOYS = [
     "{commit|checksum|build} {h7-40}",
     "{word}{d1-3}",
     "{U1-3}{d1-4}",
+    "{U16-30}",
+    "{U20}",
     "{d1-4} {d1-4} {d1-4} {d1-4}",
     "{word} {=|@} {d1-3}",
     "@{word}",
@@ -90,7 +92,7 @@ _ALPHABETS = {
     "m": string.ascii_letters + string.digits,
 }
 _PLAIN_WORD = re.compile(r"[^\W\d_]{1,24}[.,;!?]?")
-_FILLER = "As we said, it is all in the notes. They will be sent to you later, and then we can talk."
+_FILLER = "As we said, it is all in the notes. They will be sent later, and then we can talk."
 
 
 def invented_examples(
@@ -130,8 +132,8 @@ class _Inventor:
         return line.rstrip(), spans
 
     def _context(self) -> str:
-        start = self._random.randrange(len(self._words))
-        return "".join(f"{word} " for word in self._words[start : start + self._random.randrange(4)])
+        start, size = self._random.randrange(len(self._words)), self._random.randrange(4)
+        return "".join(f"{word} " for word in self._words[start : start + size])
 
     def _value(self, placeholder: re.Match) -> str:
         name = placeholder[1]

@@ -156,7 +156,7 @@ class _Lesson:
         self.marked = tuple(np.array(marked, dtype=int).reshape(-1, 2).T)
 
     def gradient(self, model: SpanModel, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Marked less expected counts: some rows of weights, their gradient, and the transitions'."""
+        """The rows of weights touched, their gradient, and that of the transitions."""
         labels = len(model.transitions)
         grid = np.zeros((self._cells[0].max() + 2, MAX_TOKENS, self._cells[2].max() + 1, labels))
         grid[(*self._cells, slice(1, None))] = np.exp(model.scores(rows), dtype=float)

@@ -1,8 +1,9 @@
 """The candidate segments of some lines, and features that describe each segment as a whole.
 
 A token is a run of letters and digits, or one other visible character. A candidate is up to
-:data:`MAX_TOKENS` tokens of one line that include an anchor: a token with a digit, an ``@`` or
-``dot``, or one that comes shortly after a cue word. Text without an anchor holds no candidate.
+:data:`MAX_TOKENS` tokens of one line that include an anchor: a token with a digit, a long code of
+capitals, an ``@`` or ``dot``, or one that comes shortly after a cue word. Text without an anchor
+holds no candidate.
 """
 
 import re
@@ -18,8 +19,11 @@ MAX_TOKENS = 16
 
 # Words that announce a name or a secret, which may then consist of letters alone.
 CUES = ("mr", "mrs", "ms", "dr", "prof", "dear", "name", "password", "secret", "token", "key")
+_CODE_LENGTH = 16
 # Matches, at least, every line that has an anchor.
-ANCHORED_LINE = rf"[0-9@]|(?:^|[^A-Za-z])(?i:dot|{'|'.join(CUES)})[^A-Za-z]"
+ANCHORED_LINE = (
+    rf"[0-9@]|[A-Z]{{{_CODE_LENGTH}}}|(?:^|[^A-Za-z])(?i:dot|{'|'.join(CUES)})(?:[^A-Za-z]|$)"
+)
 
 _TOKEN = re.compile(r"[^\W_]+|\S")
 _CONTEXT = 3
@@ -129,7 +133,7 @@ def _traits(token: str) -> _Traits:
     else:
         shape = "9" if token.isdigit() else "mixed" if token.isalnum() else token
     # A long code is known by how it begins, and any other token by all but its digits.
-    is_code = len(token) >= 16 and shape in ("A", "mixed")
+    is_code = len(token) >= _CODE_LENGTH and token.isascii() and shape in ("A", "mixed")
     word = re.sub("[0-9]", "0", lower[:4] + "*" if is_code else lower)
     size = len(token) if digits or is_code else 0
     sort = lower if lower in ("at", "dot") else shape
@@ -139,7 +143,7 @@ def _traits(token: str) -> _Traits:
         digits=len(digits),
         luhn=luhn_sum(digits),
         luhn_shifted=luhn_sum(digits + "0"),
-        is_anchor=bool(digits) or lower in ("@", "dot"),
+        is_anchor=bool(digits) or is_code or lower in ("@", "dot"),
         is_cue=lower in CUES,
         may_start=token.isalnum() or token in ("+", "("),
         may_end=token.isalnum(),
