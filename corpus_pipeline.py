@@ -2,9 +2,10 @@
 
     python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 
-The data folder holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Each stage works on all
-that the one before it kept, and every stage but the last returns the columns of its input. Empty
-input gives empty output. The operators' docstrings say what becomes of nulls and repeated rows.
+The data folder holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Each stage works on
+all that the one before it kept, and every stage but the last returns the columns of its input. The
+command prints the folder of the token ids. Empty input gives empty output. The operators'
+docstrings say what becomes of nulls and repeated rows.
 """
 
 import argparse
@@ -20,8 +21,7 @@ from tallyhouse.llm.near_duplicates import drop_near_duplicates
 from tallyhouse.llm.quality import fit_quality_model, keep_good
 from tallyhouse.llm.tables import read_corpus_table, read_documents, training_labels
 from tallyhouse.session import cluster_session
-from tallyhouse.sources.filesystem import glob_literal
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.outputs import Outputs
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,19 +61,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The result of all stages on ``documents``. Each is saved in the shared folder for the next."""
-    docs, folder = read_documents(spark, sf_dir), scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """The result of all stages on ``documents``.
+
+    Each stage is saved as Parquet under its name in ``output``, by default a new folder in the
+    shared one. A stage that is already complete there is not run again, so a stopped run can be
+    resumed.
+    """
+    docs, outputs = read_documents(spark, sf_dir), Outputs.at(spark, output)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}", compression="zstd")
-        release_finished_work(spark)
-        docs = spark.read.parquet(glob_literal(f"{folder}/{name}"))
+        saved = outputs.table(name)
+        if not saved.version:
+            saved.replace(stage(spark, docs, sf_dir))
+            release_finished_work(spark)
+        docs = saved.read()
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Clean and tokenise a corpus.")
     parser.add_argument("data", help="the folder with documents, labels and benchmark")
-    parser.add_argument("output", help="a new folder for the token ids")
-    arguments = parser.parse_args()
-    run(cluster_session(), arguments.data).write.parquet(arguments.output)
+    parser.add_argument("output", help="the folder for the result of each stage")
+    arguments, session = parser.parse_args(), cluster_session()
+    run(session, arguments.data, arguments.output)
+    print(*Outputs(session, arguments.output).table(STAGES[-1][0]).folders())
