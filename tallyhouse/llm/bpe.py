@@ -8,9 +8,10 @@ pass. A text that fits in one chunk has no seams and is not shuffled.
 """
 
 import base64
+import hashlib
 import os
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -25,11 +26,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import as_lists, offsets_of, pack, portions, unpack
 from tallyhouse.llm.frames import fingerprint, per_text, text_or_empty, unwrapped, wrapped
-from tallyhouse.llm.words import BLOCK_BYTES, byte_lengths, byte_strings
+from tallyhouse.llm.words import BLOCK_BYTES, byte_lengths
 from tallyhouse.operators.joins import skew_safe_join
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
+CHUNK_CHARS, OVERLAP = 16_384, 128
 
 _PIECE = regex.compile(SPLIT_PATTERN)
 # The pattern looks at most this far past a boundary, so one nearer a chunk's end may be wrong.
@@ -45,7 +47,7 @@ class Vocabulary:
     takes for symbols. ``too_new`` lists them, so that texts are cut as tiktoken cuts them.
     """
 
-    tokens: list[bytes]
+    tokens: pa.BinaryArray
     too_new: np.ndarray
 
     @classmethod
@@ -54,7 +56,7 @@ class Vocabulary:
         file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE))
         entries = (line.split() for line in file.read_bytes().splitlines() if line)
         by_rank = {int(rank): base64.b64decode(token) for token, rank in entries}
-        return cls([by_rank[rank] for rank in range(len(by_rank))], _unknown_to_tiktoken())
+        return cls(pa.array(map(by_rank.__getitem__, range(len(by_rank)))), _unknown_to_tiktoken())
 
     def pieces(self, text: str) -> list[str]:
         """``text`` cut by the split pattern."""
@@ -62,6 +64,11 @@ class Vocabulary:
         found = _PIECE.findall(masked)
         return found if masked is text else _cut(text, offsets_of(list(map(len, found))).tolist())
 
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes of each list's tokens, one after another. Any null gives null."""
+        each = as_lists(self.tokens.take(ids.flatten()), _lengths(ids))
+        return pc.if_else(ids.is_valid(), pc.binary_join(each, b""), None)
+
     def masked(self, text: str) -> str:
         """``text`` with a symbol in place of each character that is too new."""
         if text.isascii():
@@ -74,7 +81,7 @@ class Vocabulary:
 
 
 def encode(
-    rows: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 16_384, overlap: int = 128
+    rows: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHARS, overlap: int = OVERLAP
 ) -> DataFrame:
     """``rows`` with the ``token_ids`` of their whole ``text``, without special tokens.
 
@@ -82,24 +89,8 @@ def encode(
     are not UTF-8 are read as U+FFFD. ``chunk_chars`` and ``overlap`` only change how the work is
     dealt out, never the ids.
     """
-    texts = wrapped(rows, text=F.make_valid_utf8(text_or_empty()))
-    is_long = F.octet_length("text") > chunk_chars
-    long_texts = texts.where(is_long).withColumn("fingerprint", fingerprint())
-    chunked = _cut_in_chunks(long_texts, vocabulary, chunk_chars, overlap)
-    ready = skew_safe_join(long_texts, chunked, ["fingerprint"]).unionByName(
-        texts.where(~is_long), allowMissingColumns=True
-    )
-
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        merged = _MergedPieces(vocabulary)
-        for whole_texts, chunks in batches:
-            for place in portions(byte_lengths(whole_texts), BLOCK_BYTES):
-                block = zip(whole_texts[place].to_pylist(), chunks[place].to_pylist())
-                ids = [merged.ids(_stitched(*text, vocabulary)) for text in block]
-                yield as_lists(np.concatenate(ids), list(map(len, ids)))
-
-    return unwrapped(ready, token_ids=token_ids("text", "chunks"))
+    encoded = _encoded(rows, vocabulary, chunk_chars, overlap, lambda ids: ids, "array<int>")
+    return unwrapped(encoded, token_ids=F.col("result"))
 
 
 def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -107,45 +98,65 @@ def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     Null, or a null among the ids, gives null. An id outside the vocabulary is an error.
     """
-    tokens = pa.array(vocabulary.tokens, pa.binary())
 
     @F.arrow_udf("binary")
-    def concatenated(ids: pa.Array) -> pa.Array:
-        lengths = ids.value_lengths().fill_null(0).to_numpy()
-        parts = [
-            pc.binary_join(as_lists(tokens.take(ids[place].flatten()), lengths[place]), b"")
-            for place in portions(lengths, BLOCK_BYTES // 4)
-        ]
-        return pc.if_else(ids.is_valid(), pa.concat_arrays(parts), None)
+    def concatenated(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in batches:
+            for place in portions(_lengths(ids), BLOCK_BYTES // 4):
+                yield vocabulary.decode(ids[place])
 
     return concatenated(token_ids)
 
 
-def little_endian(token_ids: Column | str) -> Column:
-    """``token_ids`` as unsigned 32-bit integers, the form that training reads. Null has none."""
-
-    @F.arrow_udf("binary")
-    def laid_out(ids: pa.Array) -> pa.Array:
-        offsets = 4 * offsets_of(ids.value_lengths().fill_null(0).to_numpy())
-        data = ids.flatten().to_numpy().astype("<i4", copy=False).view(np.uint8)
-        return byte_strings(data, offsets).cast(pa.binary())
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, keep_ids: bool = True) -> DataFrame:
+    """Encode and decode again: each row's ``doc_id``, ``n_tokens``, two digests and ``token_ids``.
 
-    return laid_out(token_ids)
+    ``ids_sha256`` is the digest of the ids as little-endian 32-bit integers. ``decoded_sha256`` is
+    that of what they decode to, and so equals the text's.
+    """
 
+    def audited(ids: pa.ListArray) -> pa.Array:
+        columns = {
+            "n_tokens": _lengths(ids).astype(np.int64),
+            "ids_sha256": [_sha256(own.values.to_numpy().astype("<u4")) for own in ids],
+            "decoded_sha256": [_sha256(text.as_buffer()) for text in vocabulary.decode(ids)],
+        }
+        return pa.record_batch(columns | ({"token_ids": ids} if keep_ids else {})).to_struct_array()
+
+    returns = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    returns += ", token_ids array<int>" if keep_ids else ""
+    texts = docs.select("doc_id", "text")
+    encoded = _encoded(texts, vocabulary, CHUNK_CHARS, OVERLAP, audited, returns)
+    return encoded.select("row.doc_id", "result.*")
+
+
+def _encoded(
+    rows: DataFrame,
+    vocabulary: Vocabulary,
+    chunk_chars: int,
+    overlap: int,
+    finish: Callable[[pa.ListArray], pa.Array],
+    returns: str,
+) -> DataFrame:
+    """Each ``row`` with the ``result`` that ``finish`` makes of its ids, in the same task."""
 
-def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each row's ``doc_id``, ``n_tokens`` and ``token_ids``, with two SHA-256 digests to audit by.
+    @F.arrow_udf(returns)
+    def result(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        merged = _MergedPieces(vocabulary)
+        for whole_texts, chunks in batches:
+            for place in portions(byte_lengths(whole_texts), BLOCK_BYTES):
+                block = zip(whole_texts[place].to_pylist(), chunks[place].to_pylist())
+                ids = [merged.ids(_stitched(*text, vocabulary)) for text in block]
+                yield finish(as_lists(np.concatenate(ids), list(map(len, ids))))
 
-    ``ids_sha256`` is that of the ids in :func:`little_endian`. ``decoded_sha256`` is that of what
-    they decode to, and so equals the digest of the text.
-    """
-    return encode(docs.select("doc_id", "text"), vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(little_endian("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(decoded("token_ids", vocabulary), 256).alias("decoded_sha256"),
-        "token_ids",
+    texts = wrapped(rows, text=F.make_valid_utf8(text_or_empty()))
+    is_long = F.octet_length("text") > chunk_chars
+    long_texts = texts.where(is_long).withColumn("fingerprint", fingerprint())
+    chunked = _cut_in_chunks(long_texts, vocabulary, chunk_chars, overlap)
+    ready = skew_safe_join(long_texts, chunked, ["fingerprint"]).unionByName(
+        texts.where(~is_long), allowMissingColumns=True
     )
+    return ready.select("row", result("text", "chunks").alias("result"))
 
 
 class _MergedPieces(dict):
@@ -153,7 +164,7 @@ class _MergedPieces(dict):
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
-        self._merges = _encoding(r"(?s).+", vocabulary.tokens)
+        self._merges = _encoding(r"(?s).+", vocabulary.tokens.to_pylist())
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= _REMEMBERED_PIECES:
@@ -214,6 +225,14 @@ def _cut(text: str, bounds: list[int]) -> list[str]:
     return [text[start:end] for start, end in pairwise(bounds)]
 
 
+def _lengths(ids: pa.ListArray) -> np.ndarray:
+    return ids.value_lengths().fill_null(0).to_numpy()
+
+
+def _sha256(data: np.ndarray | pa.Buffer) -> str:
+    return hashlib.sha256(data).hexdigest()
+
+
 def _encoding(pattern: str, tokens: list[bytes]) -> tiktoken.Encoding:
     ranks = {token: rank for rank, token in enumerate(tokens)}
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})

@@ -18,7 +18,7 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def expected_ids(vocabulary):
-    ranks = {token: rank for rank, token in enumerate(vocabulary.tokens)}
+    ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist())}
     options = {"pat_str": bpe.SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
     return tiktoken.Encoding("whole", **options).encode_ordinary
 

@@ -35,7 +35,7 @@ def test_each_stage_removes_what_is_planted_for_it(spark, tmp_path):
         left -= dropped[name]
     assert list(dropped.values()) == [set(range(1, 120, 2)), {206}, {208}, {210}, set()]
 
-    texts[202], tokens = sample_text(202), Vocabulary.read().tokens
+    texts[202], tokens = sample_text(202), Vocabulary.read().tokens.to_pylist()
     for row in docs.collect():
         text = texts[row.doc_id].encode()
         assert b"".join(tokens[n] for n in row.token_ids) == text

@@ -66,7 +66,7 @@ def test_mixed_shards(results):
 
 
 def test_token_round_trip(results):
-    ranks = {token: rank for rank, token in enumerate(bpe.Vocabulary.read().tokens)}
+    ranks = {token: rank for rank, token in enumerate(bpe.Vocabulary.read().tokens.to_pylist())}
     options = {"pat_str": bpe.SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
     encode = tiktoken.Encoding("whole", **options).encode_ordinary
 
