@@ -16,15 +16,17 @@ _TAIL_LIMITS = np.array([_HEADS_PER_SIZE << 8 * size for size in range(8)], np.u
 
 
 def mix(values: np.ndarray) -> np.ndarray:
-    """A one-to-one scramble of unsigned 64-bit integers (the SplitMix64 finaliser)."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    """Scramble unsigned 64-bit ``values`` in place, one to one (the SplitMix64 finaliser)."""
+    values ^= values >> 30
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> 27
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> 31
+    return values
 
 
-def hash_rows(columns: Iterable[np.ndarray]) -> np.ndarray:
-    """A 64-bit hash of each row of some integer ``columns``."""
-    hashes = np.uint64(0)
+def hash_rows(columns: Iterable[np.ndarray], hashes: np.ndarray | int = 0) -> np.ndarray:
+    """A 64-bit hash of each row of integer ``columns``, going on from the ``hashes`` of others."""
     for column in columns:
         hashes = mix((hashes ^ column.astype(np.uint64, copy=False)) + GOLDEN)
     return hashes

@@ -21,6 +21,7 @@ from tallyhouse.llm.arrays import hash_rows, offsets_of
 from tallyhouse.llm.frames import per_text, task_count, unwrapped, wrapped
 from tallyhouse.llm.ngram_counts import (
     ENTRIES_PER_SHARD,
+    Tokens,
     count_ngrams,
     count_vocabulary,
     ngram_table,
@@ -134,21 +135,31 @@ class _Scorer:
         model = self._model
         tokens = read_tokens(texts, self._vocabulary, model.order)
         add_one = (tokens.counts + 1) / (model.train_tokens + model.vocabulary_size + 1)
-        smoothed = self._probabilities(tokens.padded_ids, tokens.places)
-        per_token = [(tokens.counts > 0).astype(np.int64), np.log10(add_one), np.log10(smoothed)]
+        terms = tokens.sequence[tokens.places]
+        known, smoothed = np.sign(tokens.counts), self._probabilities(tokens)[tokens.places]
+        per_token = [known[terms], np.log10(add_one)[terms], np.log10(smoothed)]
         sums = [np.add.reduceat(values, offsets_of(tokens.lengths)[:-1]) for values in per_token]
         return pa.StructArray.from_arrays([tokens.lengths, *sums], list(_SCORES))
 
-    def _probabilities(self, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The probability of the token at each place, built up from the lowest order."""
-        probability = np.full(len(places), 1 / (self._model.vocabulary_size + 1))
-        contexts = np.array([self._model.empty_context])
-        for n, (table, discounts) in enumerate(zip(self._ngrams, self._model.discounts), 1):
-            rows = table.look_up(hash_rows(np.roll(ids, back) for back in reversed(range(n))))
-            counts, totals = rows[places, 0], contexts[:, 0]
-            kept = counts - np.array([0, *discounts])[np.minimum(counts, 3)]
-            handed_down = contexts[:, 1:] @ np.array(discounts)
-            mixed = (kept + handed_down * probability) / np.maximum(totals, 1)
-            probability = np.where(totals > 0, mixed, probability)
-            contexts = rows[places - 1, 1:]
+    def _probabilities(self, tokens: Tokens) -> np.ndarray:
+        """The probability of each token of the sequence, built up from the lowest order."""
+        model, hashes = self._model, hash_rows([tokens.ids])
+        rows, uniform = self._ngrams[0].look_up(hashes), 1 / (model.vocabulary_size + 1)
+        alone = _interpolated(rows[:, 0], np.array([model.empty_context]), model.discounts[0], uniform)
+        per_term = tokens.ids, hashes, rows, alone
+        ids, hashes, rows, probability = (values.take(tokens.sequence, 0) for values in per_term)
+        for table, discounts in zip(self._ngrams[1:], model.discounts[1:]):
+            contexts, hashes = rows[:-1, 1:], hash_rows([ids], np.roll(hashes, 1))
+            rows = table.look_up(hashes)
+            probability[1:] = _interpolated(rows[1:, 0], contexts, discounts, probability[1:])
         return probability
+
+
+def _interpolated(
+    counts: np.ndarray, contexts: np.ndarray, discounts: list[float], lower: np.ndarray | float
+) -> np.ndarray:
+    """Discounted ``counts``, plus what their context's discounts hand to the ``lower`` order."""
+    totals, *having = contexts.T
+    kept = counts - np.array([0, *discounts]).take(counts, mode="clip")
+    handed_down = sum(discount * number for discount, number in zip(discounts, having))
+    return np.where(totals > 0, (kept + handed_down * lower) / np.maximum(totals, 1), lower)

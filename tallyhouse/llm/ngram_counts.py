@@ -1,4 +1,4 @@
-"""Counting the n-grams of a corpus for Kneser-Ney smoothing, with one shuffle per order.
+"""Counting the n-grams of a corpus for Kneser-Ney smoothing, one order after another.
 
 Each block of text adds up its own n-grams of the highest order and deals them out by hash, so a
 frequent n-gram travels once per block and no shard is larger than another. The task of a shard adds
@@ -23,15 +23,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.arrays import (
     hash_order,
-    hash_range,
     hash_rows,
     indices_of,
     offsets_of,
     pack,
     run_bounds,
-    runs,
     unpack,
 )
+from tallyhouse.llm.dealing import Deal, deals_among
 from tallyhouse.llm.frames import checkpointed, task_count
 from tallyhouse.llm.hash_arrays import MappedTable, write_shard
 from tallyhouse.llm.words import BY_WHITE_SPACE, hash_bytes, split_words, text_blocks
@@ -52,13 +51,15 @@ _PARCEL = pa.schema(
 
 
 class Tokens(NamedTuple):
-    """The tokens of some texts, ``lengths`` per text, with their training ``counts``.
+    """The tokens of some texts, ``lengths`` per text.
 
-    ``padded_ids`` has start marks in front of each text, and the tokens themselves at ``places``.
+    ``sequence`` has start marks in front of each text, and the tokens themselves at ``places``. Its
+    values are indices into the ``ids`` and training ``counts`` of the distinct tokens.
     """
 
-    padded_ids: np.ndarray
+    sequence: np.ndarray
     places: np.ndarray
+    ids: np.ndarray
     counts: np.ndarray
     lengths: np.ndarray
 
@@ -69,9 +70,9 @@ def read_tokens(texts: pa.Array, vocabulary: MappedTable, order: int) -> Tokens:
     ids, counts = vocabulary.look_up(hashes).T
     offsets = offsets_of(lengths + order - 1)
     places = indices_of(offsets[:-1] + order - 1, lengths)
-    padded = np.full(offsets[-1], _START)
-    padded[places] = ids[terms]
-    return Tokens(padded, places, counts[terms], lengths)
+    sequence = np.full(offsets[-1], len(ids))
+    sequence[places] = terms
+    return Tokens(sequence, places, np.append(ids, _START), counts, lengths)
 
 
 def count_vocabulary(texts: DataFrame, folder: str, per_shard: int) -> tuple[int, int, int]:
@@ -91,12 +92,18 @@ def count_ngrams(
     texts: DataFrame, vocabulary: MappedTable, folder: str, order: int, shards: int
 ) -> list[list[int]]:
     """Store the n-grams up to ``order``. Returns the tallies of each order, from the lowest."""
-    first = partial(_count_blocks, vocabulary=vocabulary, order=order, shards=shards)
+    deal, *relays = deals_among(shards)
+    first = partial(_count_blocks, vocabulary=vocabulary, order=order, deal=deal)
     parcels = texts.mapInArrow(first, from_arrow_schema(_PARCEL))
+    if relays:
+        # A task that is run again may form other blocks, and so send an n-gram by another relay.
+        parcels = checkpointed(parcels)
     for n in range(order, 0, -1):
-        table = _table_folder(folder, f"{n}-grams")
-        reduce = partial(_reduce_shard, folder=table, n=n, order=order, shards=shards)
-        parcels = parcels.repartitionById(shards, "shard").mapInArrow(reduce, parcels.schema)
+        steps = [partial(_relay, deal=relay) for relay in relays]
+        steps.append(partial(_reduce_shard, folder=_table_folder(folder, f"{n}-grams"), deal=deal))
+        for step in steps:
+            dealt = parcels.repartitionById(shards, "shard")
+            parcels = dealt.mapInArrow(partial(step, n=n, order=order), parcels.schema)
     sums = parcels.agg(*(F.sum(F.col("tallies")[i]) for i in range(order * _TALLIES))).first()
     return np.reshape(sums, (order, _TALLIES)).tolist()
 
@@ -126,11 +133,11 @@ class _Ngrams(NamedTuple):
         sums = [np.add.reduceat(column[order], starts, dtype=np.int64) for column in self.counts]
         return _Ngrams([column[firsts] for column in self.words], sums), hashes[firsts]
 
-    def dealt(self, shards: int) -> pa.RecordBatch:
+    def dealt(self, deal: Deal) -> pa.RecordBatch:
         """The added-up n-grams, as one parcel for each shard that gets any."""
         ngrams, hashes = self.added_up()
         parcels = []
-        for shard, place in runs(hash_range(hashes, shards)):
+        for shard, place in deal.parcels(hashes):
             by_first_word = np.argsort(ngrams.words[0][place])
             first, *rest = (c[place][by_first_word] for c in ngrams.words + ngrams.counts)
             columns = map(pack, [np.diff(first, prepend=0), *rest])
@@ -171,29 +178,37 @@ def _store_vocabulary(
 
 
 def _count_blocks(
-    batches: Iterator[pa.RecordBatch], vocabulary: MappedTable, order: int, shards: int
+    batches: Iterator[pa.RecordBatch], vocabulary: MappedTable, order: int, deal: Deal
 ) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
-        ids, places, _, _ = read_tokens(block["text"], vocabulary, order)
-        words = [ids[places - back] for back in reversed(range(order))]
-        yield _Ngrams(words, [np.ones(len(places), dtype=bool)]).dealt(shards)
+        tokens = read_tokens(block["text"], vocabulary, order)
+        ids = tokens.ids[tokens.sequence]
+        words = [ids[tokens.places - back] for back in reversed(range(order))]
+        yield _Ngrams(words, [np.ones(len(tokens.places), dtype=bool)]).dealt(deal)
+
+
+def _relay(
+    batches: Iterator[pa.RecordBatch], n: int, order: int, deal: Deal
+) -> Iterator[pa.RecordBatch]:
+    received, tallies = _receive(batches, n, order)
+    yield _passed_on(tallies)
+    yield received.dealt(deal)
 
 
 def _reduce_shard(
-    batches: Iterator[pa.RecordBatch], folder: str, n: int, order: int, shards: int
+    batches: Iterator[pa.RecordBatch], folder: str, n: int, order: int, deal: Deal
 ) -> Iterator[pa.RecordBatch]:
     """Add up and store one shard of order ``n``. Passes on its tallies and the lower order."""
     shard = TaskContext.get().partitionId()
     received, tallies = _receive(batches, n, order)
     ngrams, hashes = received.added_up()
-    write_shard(folder, shard, shards, hashes, np.column_stack(ngrams.counts))
+    write_shard(folder, shard, deal.tasks, hashes, np.column_stack(ngrams.counts))
     count = ngrams.counts[0]
     tallies[n - 1] = [*((count == k).sum() for k in (1, 2, 3, 4)), (count > 0).sum(), count.sum()]
-    receipt = {"shard": shard, "columns": [], "tallies": tallies.ravel()}
-    yield pa.RecordBatch.from_pylist([receipt], _PARCEL)
+    yield _passed_on(tallies)
     if n > 1:
         for lower in ngrams.one_order_lower():
-            yield lower.dealt(shards)
+            yield lower.dealt(deal)
 
 
 def _receive(batches: Iterator[pa.RecordBatch], n: int, order: int) -> tuple[_Ngrams, np.ndarray]:
@@ -209,6 +224,11 @@ def _receive(batches: Iterator[pa.RecordBatch], n: int, order: int) -> tuple[_Ng
     return _Ngrams(columns[:n], columns[n:]), tallies.reshape(order, _TALLIES)
 
 
+def _passed_on(tallies: np.ndarray) -> pa.RecordBatch:
+    parcel = {"shard": TaskContext.get().partitionId(), "columns": [], "tallies": tallies.ravel()}
+    return pa.RecordBatch.from_pylist([parcel], _PARCEL)
+
+
 def _width(n: int, order: int) -> int:
     return 1 if n == order else _LOWER_ORDER_COUNTS
 

@@ -43,16 +43,15 @@ def hash_bytes(values: Iterable[bytes]) -> np.ndarray:
 
 def split_words(texts: pa.Array, alphabet: bytes) -> Words:
     """The words of ``texts`` under one of the alphabets above. Null has none."""
-    data, offsets = translated(texts, alphabet)
-    in_word = data != ord(" ")
-    follows_word = np.concatenate([[False], in_word])
-    follows_word[offsets] = False
-    begins = in_word & ~follows_word[:-1]
-    letters = data[in_word]
-    words = byte_strings(letters, np.append(np.flatnonzero(begins[in_word]), len(letters)))
-    encoded = words.dictionary_encode()
-    lengths = np.diff(np.searchsorted(np.flatnonzero(begins), offsets))
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), lengths)
+    each = texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
+    data = np.frombuffer(b" ".join([b"", *each, b""]).translate(alphabet), np.uint8)
+    edges = np.flatnonzero(np.diff(data != ord(" "))) + 1
+    # Words and gaps take turns between the edges. With the gaps marked null, nothing is copied.
+    every_other = pa.py_buffer(b"\x55" * (len(edges) // 8 + 1))
+    buffers = [every_other, pa.py_buffer(np.append(edges, len(data))), pa.py_buffer(data)]
+    encoded = pa.Array.from_buffers(pa.large_binary(), len(edges), buffers).dictionary_encode()
+    lengths = np.diff(np.searchsorted(edges[::2], offsets_of(byte_lengths(texts) + 1)))
+    return Words(encoded.dictionary, encoded.indices.drop_null().to_numpy(), lengths)
 
 
 def translated(texts: pa.Array, table: bytes | None = None) -> tuple[np.ndarray, np.ndarray]:

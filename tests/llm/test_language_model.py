@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tallyhouse.errors import StorageError
+from tallyhouse.llm import dealing
 from tallyhouse.llm.language_model import open_language_model, train_language_model, with_perplexity
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import frame, with_clashing_columns, without_clashing_columns
@@ -57,8 +58,9 @@ def chatter(seed):
     return " ".join(f"W{word}" for word in words)
 
 
-@pytest.mark.parametrize("order, per_shard", [(1, 10**6), (3, 2500), (4, 10**6)])
-def test_scores_are_those_of_the_textbook_formulas(spark, order, per_shard):
+@pytest.mark.parametrize("order, per_shard", [(1, 10**6), (3, 2000), (4, 10**6)])
+def test_scores_are_those_of_the_textbook_formulas(spark, order, per_shard, monkeypatch):
+    monkeypatch.setattr(dealing, "FAN_OUT", 3)
     training = [None, "", "É é\x0bA\x00b\u00a0c", *map(chatter, range(250)), chatter(1)]
     texts = [*training[:8], *map(chatter, range(900, 915)), "never seen", None]
     model = train_language_model(frame(spark, enumerate(training)), order, entries_per_shard=per_shard)
