@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import as_lists, indices_of, offsets_of
-from tallyhouse.llm.frames import DOCUMENT, document, release_finished_work, unwrapped, wrapped
+from tallyhouse.llm.frames import DOCUMENT, checkpointed, document, unwrapped, wrapped
 from tallyhouse.llm.shingles import weighted_shingles, word_blocks
 from tallyhouse.llm.weighted_minhash import Banding
 from tallyhouse.llm.words import translated
@@ -62,7 +62,6 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row of each of the :func:`near_duplicate_groups`: one with its smallest id."""
     followers = _followers(word_blocks(docs), likeness)
-    release_finished_work(docs.sparkSession)
     rows = wrapped(docs, document=document()).select("row", "document.*")
     distinct_texts = top_n(rows, ["fingerprint"], ["unnamed", "doc_id"], 1, "copy")
     return unwrapped(distinct_texts.join(followers, "fingerprint", "left_anti"))
@@ -71,7 +70,6 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 def _followers(blocks: DataFrame, likeness: Likeness) -> DataFrame:
     """The ``fingerprint`` of each text whose group is led by another, and the ``leader_id``."""
     signed = _signed_texts(blocks, likeness)
-    release_finished_work(blocks.sparkSession)
     members = materialize(_pools(signed, likeness.tile_bytes))
     groups = connected_components(_links(_around_centres(members), signed, likeness.threshold))
     crowded = members.where("tiles > 1")
@@ -99,7 +97,7 @@ def _signed_texts(blocks: DataFrame, likeness: Likeness) -> DataFrame:
         ]
         return as_lists(np.concatenate(keys).view(np.int64), [banding.bands] * len(keys))
 
-    return materialize(distinct.withColumn("keys", band_keys("shingles", "weights")))
+    return checkpointed(distinct.withColumn("keys", band_keys("shingles", "weights")))
 
 
 def _pools(signed: DataFrame, tile_bytes: int) -> DataFrame:

@@ -19,18 +19,18 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import (
     as_lists,
     hash_order,
-    hash_range,
     hash_rows,
     indices_of,
     offsets_of,
     owners_of,
     pack,
     run_bounds,
-    runs,
     unpack,
 )
-from tallyhouse.llm.frames import DOCUMENT, document, release_finished_work, task_count
+from tallyhouse.llm.dealing import Deal, deals_among
+from tallyhouse.llm.frames import DOCUMENT, checkpointed, document, task_count
 from tallyhouse.llm.words import BY_PUNCTUATION, byte_strings, split_words, text_blocks
+from tallyhouse.operators.frames import union_all
 from tallyhouse.sources.scratch import materialize
 
 SHINGLES_PER_COUNTER = 2_000_000
@@ -38,6 +38,8 @@ SHINGLES_PER_COUNTER = 2_000_000
 WEIGHT_STEPS = 1024
 
 _BLOCK = f"documents array<{DOCUMENT}>, n_words long, terms binary, ids binary, lengths binary"
+_QUESTION = "asker long, counter long, gaps binary, spread binary"
+_ANSWER = "asker long, counter long, frequencies binary"
 _WEIGHTED = f"document {DOCUMENT}, shingles binary, weights binary, total long, shared long"
 
 
@@ -61,11 +63,12 @@ def weighted_shingles(blocks: DataFrame, width: int, min_shared: float) -> DataF
     """
     spark = blocks.sparkSession
     documents, words = blocks.agg(F.sum(F.size("documents")), F.sum("n_words")).first()
-    frequencies = _frequencies(blocks, width, task_count(spark, words or 0, SHINGLES_PER_COUNTER))
-    release_finished_work(spark)
+    deal, *relays = deals_among(task_count(spark, words or 0, SHINGLES_PER_COUNTER))
+    questions = blocks.mapInArrow(partial(_ask_for_blocks, width=width, deal=deal), _QUESTION)
     answers = F.sort_array(F.collect_list(F.struct("counter", "frequencies"))).alias("answers")
+    per_block = _answered(questions, deal.tasks, relays).groupBy(F.col("asker").alias("block"))
+    answered = blocks.join(per_block.agg(answers).hint("shuffle_hash"), "block")
     weigh = partial(_weigh, width=width, documents=documents, min_shared=min_shared)
-    answered = blocks.join(frequencies.groupBy("block").agg(answers).hint("shuffle_hash"), "block")
     return answered.mapInArrow(weigh, _WEIGHTED)
 
 
@@ -111,47 +114,84 @@ def _packed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _frequencies(blocks: DataFrame, width: int, counters: int) -> DataFrame:
-    """For each ``block`` and ``counter``, the document ``frequencies`` of the shingles it sent."""
-    ask = partial(_questions, width=width, counters=counters)
-    questions = blocks.mapInArrow(ask, "block long, counter long, gaps binary, spread binary")
-    dealt = questions.repartitionById(counters, F.col("counter").cast("int"))
-    return materialize(dealt.mapInArrow(_answers, "block long, counter long, frequencies binary"))
+def _answered(questions: DataFrame, counters: int, relays: list[Deal]) -> DataFrame:
+    """For each question, by ``asker`` and ``counter``, the ``frequencies`` of its shingles.
+
+    While there are ``relays`` left, a counter sees only some of the questions about its shingles. It
+    asks on, and answers once it has been told.
+    """
+
+    def at_counters(rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(counters, F.col("counter").cast("int"))
+
+    if relays:
+        questions = checkpointed(questions)
+        further = at_counters(questions).mapInArrow(partial(_ask_on, deal=relays[0]), _QUESTION)
+        told = _answered(further, counters, relays[1:]).toDF("counter", "teller", "frequencies")
+        questions = union_all([questions, told])
+    return checkpointed(at_counters(questions).mapInArrow(_answer, _ANSWER))
 
 
 def _questions(
-    batches: Iterator[pa.RecordBatch], width: int, counters: int
+    asker: int, hashes: np.ndarray, spread: np.ndarray, deal: Deal
+) -> Iterator[pa.RecordBatch]:
+    questions = [
+        {
+            "asker": asker,
+            "counter": counter,
+            "gaps": pack(np.diff(hashes[place], prepend=np.uint64(0))),
+            "spread": pack(spread[place]),
+        }
+        for counter, place in deal.parcels(hashes)
+    ]
+    if questions:
+        yield pa.RecordBatch.from_pylist(questions)
+
+
+def _ask_for_blocks(
+    batches: Iterator[pa.RecordBatch], width: int, deal: Deal
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in batch.to_struct_array():
             hashes, spread, _, _ = _Shingles.of(block, width)
-            questions = [
-                {
-                    "block": block["block"].as_py(),
-                    "counter": counter,
-                    "gaps": pack(np.diff(hashes[place], prepend=np.uint64(0))),
-                    "spread": pack(spread[place]),
-                }
-                for counter, place in runs(hash_range(hashes, counters))
-            ]
-            if questions:
-                yield pa.RecordBatch.from_pylist(questions)
-
-
-def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    questions = [question for batch in batches for question in batch.to_pylist()]
-    if not questions:
-        return
-    spreads = [unpack(question.pop("spread")) for question in questions]
-    hashes = np.concatenate([np.cumsum(unpack(question.pop("gaps"))) for question in questions])
-    order = hash_order(hashes.view(np.uint64))
-    bounds = run_bounds(hashes[order])
-    frequencies = np.concatenate(spreads)
-    frequencies[order] = np.add.reduceat(frequencies[order], bounds[:-1]).repeat(np.diff(bounds))
-    answers = np.split(frequencies, np.cumsum(list(map(len, spreads))))
-    yield pa.RecordBatch.from_pylist(
-        [{**asker, "frequencies": pack(answer)} for asker, answer in zip(questions, answers)]
-    )
+            yield from _questions(block["block"].as_py(), hashes, spread, deal)
+
+
+class _Tally:
+    """The distinct ``hashes`` in some questions, ascending, and the sum of their ``spread``."""
+
+    def __init__(self, questions: list[dict]):
+        asked = [np.cumsum(unpack(question["gaps"]).view(np.uint64)) for question in questions]
+        spread = np.concatenate([unpack(question["spread"]) for question in questions])
+        hashes, self._ends = np.concatenate(asked), np.cumsum(list(map(len, asked)))
+        self._order = hash_order(hashes)
+        self._bounds = run_bounds(hashes[self._order])
+        self.hashes = hashes[self._order[self._bounds[:-1]]]
+        self.spread = np.add.reduceat(spread[self._order], self._bounds[:-1])
+
+    def as_asked(self, frequencies: np.ndarray) -> list[np.ndarray]:
+        """The ``frequencies`` of the distinct hashes, in the order of each question."""
+        placed = np.empty_like(self._order)
+        placed[self._order] = frequencies.repeat(np.diff(self._bounds))
+        return np.split(placed, self._ends[:-1])
+
+
+def _ask_on(batches: Iterator[pa.RecordBatch], deal: Deal) -> Iterator[pa.RecordBatch]:
+    if questions := [row for batch in batches for row in batch.to_pylist()]:
+        tally = _Tally(questions)
+        yield from _questions(questions[0]["counter"], tally.hashes, tally.spread, deal)
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = [row for batch in batches for row in batch.to_pylist()]
+    questions = [row for row in rows if row["gaps"]]
+    told = sorted((row["teller"], row["frequencies"]) for row in rows if not row["gaps"])
+    if questions:
+        tally = _Tally(questions)
+        frequencies = np.concatenate([unpack(part) for _, part in told]) if told else tally.spread
+        answers = {name: [question[name] for question in questions] for name in ("asker", "counter")}
+        answers["frequencies"] = list(map(pack, tally.as_asked(frequencies)))
+        yield pa.record_batch(answers)
 
 
 def _weigh(

@@ -7,15 +7,14 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tallyhouse.llm import shingles
+from tallyhouse.llm import dealing, shingles
 from tallyhouse.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups
 from tallyhouse.llm.weighted_minhash import Banding
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import frame, prose, with_clashing_columns, without_clashing_columns
 
 
-def all_pairs_groups(rows, threshold=0.8):
-    """The rows of each group, by comparing every pair."""
+def weighted_sets(rows):
     words = [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower()) for _, t in rows]
     counts = [Counter(tuple(w[n : n + 5]) for n in range(max(len(w) - 4, 1)) if w) for w in words]
     spread = Counter(shingle for own in counts for shingle in own)
@@ -24,8 +23,12 @@ def all_pairs_groups(rows, threshold=0.8):
         rarity = 1 + math.log((len(rows) + 1) / spread[shingle], len(rows) + 1)
         return round(shingles.WEIGHT_STEPS * (1 + math.log(repeats)) * rarity)
 
-    sets = [Counter({s: weight(s, n) for s, n in own.items()}) for own in counts]
-    labels = list(range(len(rows)))
+    return [Counter({s: weight(s, n) for s, n in own.items()}) for own in counts]
+
+
+def all_pairs_groups(rows, threshold=0.8):
+    """The rows of each group, by comparing every pair."""
+    sets, labels = weighted_sets(rows), list(range(len(rows)))
     for a, b in combinations(range(len(rows)), 2):
         overlap = (sets[a] & sets[b]).total()
         similarity = overlap / max(sets[a].total() + sets[b].total() - overlap, 1)
@@ -60,8 +63,9 @@ def rows():
     return [*numbered, numbered[5], (5, prose(4, 30)), (None, prose(4, 30)), (None, prose(5, 9))]
 
 
-@pytest.mark.parametrize("tile_bytes", [Likeness().tile_bytes, 12_000])
-def test_groups_are_those_of_comparing_all_pairs(spark, rows, tile_bytes, monkeypatch):
+@pytest.mark.parametrize("tile_bytes, fan_out", [(Likeness().tile_bytes, 256), (12_000, 2)])
+def test_groups_are_those_of_comparing_all_pairs(spark, rows, tile_bytes, fan_out, monkeypatch):
+    monkeypatch.setattr(dealing, "FAN_OUT", fan_out)
     monkeypatch.setattr(shingles, "SHINGLES_PER_COUNTER", 4000)
     found = near_duplicate_groups(frame(spark, rows), Likeness(tile_bytes=tile_bytes))
     groups = all_pairs_groups(rows)
@@ -69,6 +73,16 @@ def test_groups_are_those_of_comparing_all_pairs(spark, rows, tile_bytes, monkey
     assert_same_rows(found.collect(), [(n, smallest_id(g)) for g in groups for n, _ in g])
 
 
+@pytest.mark.parametrize("fan_out", [256, 2])
+def test_frequencies_are_counted_over_all_blocks(spark, rows, fan_out, monkeypatch):
+    monkeypatch.setattr(dealing, "FAN_OUT", fan_out)
+    monkeypatch.setattr(shingles, "SHINGLES_PER_COUNTER", 2000)
+    blocks = shingles.word_blocks(frame(spark, rows).repartition(5))
+    found = shingles.weighted_shingles(blocks, 5, min_shared=0).select("document.doc_id", "total")
+    expected = [(row[0], own.total()) for row, own in zip(rows, weighted_sets(rows)) if own]
+    assert_same_rows(found.collect(), expected)
+
+
 def test_one_row_of_each_group_stays(spark, rows):
     kept = without_clashing_columns(drop_near_duplicates(with_clashing_columns(frame(spark, rows))))
     groups = all_pairs_groups(rows)
