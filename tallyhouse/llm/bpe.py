@@ -2,16 +2,17 @@
 
 A pattern cuts a text into pieces, and each piece is merged into tokens on its own. Cutting takes
 most of the time, so a long text is dealt out in overlapping chunks that are cut in parallel. A
-chunk may begin inside a piece, but once it shares a boundary with the chunk before it, the two agree
-from there on. The chunks are stitched at such boundaries, which gives exactly the pieces of a single
-pass. A text that fits in one chunk has no seams and is not shuffled.
+chunk may begin inside a piece, but once it shares a boundary with the chunk before it, the two
+agree from there on. The chunks are stitched at such boundaries, which gives exactly the pieces of a
+single pass. A text that fits in one chunk has no seams and is not shuffled.
 """
 
 import base64
 import hashlib
 import os
 import sys
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -36,7 +37,7 @@ CHUNK_CHARS, OVERLAP = 16_384, 128
 _PIECE = regex.compile(SPLIT_PATTERN)
 # The pattern looks at most this far past a boundary, so one nearer a chunk's end may be wrong.
 _LOOKAHEAD = 3
-_REMEMBERED_PIECES = 200_000
+_REMEMBERED_PIECES, _REMEMBERED_CHARS = 200_000, 64
 
 
 @dataclass(frozen=True)
@@ -167,13 +168,16 @@ class _MergedPieces(dict):
         self._merges = _encoding(r"(?s).+", vocabulary.tokens.to_pylist())
 
     def __missing__(self, piece: str) -> bytes:
+        ids = array("i", self._merges.encode_ordinary(piece)).tobytes()
         if len(self) >= _REMEMBERED_PIECES:
             self.clear()
-        self[piece] = np.array(self._merges.encode_ordinary(piece), np.int32).tobytes()
-        return self[piece]
+        if len(piece) <= _REMEMBERED_CHARS:
+            self[piece] = ids
+        return ids
 
-    def ids(self, pieces: list[str]) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), np.int32)
+    def ids(self, stretches: Iterable[list[str]]) -> np.ndarray:
+        each = (b"".join(map(self.__getitem__, pieces)) for pieces in stretches)
+        return np.frombuffer(b"".join(each), np.int32)
 
 
 def _cut_in_chunks(texts: DataFrame, vocabulary: Vocabulary, size: int, overlap: int) -> DataFrame:
@@ -198,27 +202,29 @@ def _cut_in_chunks(texts: DataFrame, vocabulary: Vocabulary, size: int, overlap:
         (F.col("number").cast("long") * size).alias("start"),
         per_text(piece_lengths, "binary", F.col("chunk")).alias("lengths"),
     )
-    cut_chunks = chunks.select("fingerprint", chunk.alias("cut"))
-    return cut_chunks.groupBy("fingerprint").agg(F.sort_array(F.collect_list("cut")).alias("chunks"))
+    per_fingerprint = chunks.select("fingerprint", chunk.alias("cut")).groupBy("fingerprint")
+    return per_fingerprint.agg(F.sort_array(F.collect_list("cut")).alias("chunks"))
 
 
-def _stitched(text: str, chunks: list[dict] | None, vocabulary: Vocabulary) -> list[str]:
-    """The pieces of ``text``, put together from those of its chunks.
+def _stitched(text: str, chunks: list[dict] | None, vocabulary: Vocabulary) -> Iterator[list[str]]:
+    """The pieces of ``text``, from one seam between its chunks to the next.
 
     Where a piece outruns the overlap, two chunks share no boundary. The gap is then cut here,
     piece by piece, up to the first boundary that a later chunk has too.
     """
     if chunks is None:
-        return vocabulary.pieces(text)
-    masked, bounds = vocabulary.masked(text), [0]
+        yield vocabulary.pieces(text)
+        return
+    masked, seam = vocabulary.masked(text), 0
     for chunk in chunks:
-        found = chunk["start"] + offsets_of(unpack(chunk["lengths"]))
+        found, bounds = chunk["start"] + offsets_of(unpack(chunk["lengths"])), [seam]
         if found[-1] < len(text):
             found = found[found <= found[-1] - _LOOKAHEAD]
         while bounds[-1] < found.max(initial=0) and bounds[-1] not in found:
             bounds.append(_PIECE.match(masked, bounds[-1]).end())
         bounds += found[found > bounds[-1]].tolist()
-    return _cut(text, bounds)
+        yield _cut(text, bounds)
+        seam = bounds[-1]
 
 
 def _cut(text: str, bounds: list[int]) -> list[str]:

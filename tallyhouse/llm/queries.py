@@ -6,7 +6,6 @@ them, so that two runs or two implementations can be compared row by row.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyhouse.llm import bpe, pii
 from tallyhouse.llm.decontamination import contamination
@@ -26,6 +25,7 @@ from tallyhouse.llm.tables import (
     training_labels,
 )
 from tallyhouse.llm.url_filter import judge_urls, pattern_rules, site_rules
+from tallyhouse.model import BOOLEAN, TEXT, schema
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.sources.scratch import materialize
 
@@ -70,7 +70,7 @@ def mixed_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of what they decode to."""
-    return bpe.round_trip(read_documents(spark, data_dir), bpe.Vocabulary.read()).drop("token_ids")
+    return bpe.round_trip(read_documents(spark, data_dir), bpe.Vocabulary.read(), keep_ids=False)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,12 +101,9 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed: by its site's rule, or else by the words of its host."""
-    sites = small_frame(spark, SITES, StructType.fromDDL("host string, path string, verdict string"))
-    patterns = small_frame(
-        spark,
-        [(f"^{word}^", True, "block") for word in BLOCKED_HOST_WORDS],
-        StructType.fromDDL("pattern string, host_only boolean, verdict string"),
-    )
+    words = [(f"^{word}^", True, "block") for word in BLOCKED_HOST_WORDS]
+    sites = small_frame(spark, SITES, schema(host=TEXT, path=TEXT, verdict=TEXT))
+    patterns = small_frame(spark, words, schema(pattern=TEXT, host_only=BOOLEAN, verdict=TEXT))
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, site_rules(sites).union(pattern_rules(patterns))).drop("url")
 
@@ -126,11 +123,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's score under a trigram model of six sevenths of the documents."""
-    texts = read_documents(spark, data_dir).select("doc_id", "text", in_fold(2, 7).alias("held_out"))
-    model = train_language_model(texts.where(~F.col("held_out")))
+    texts, held_out = read_documents(spark, data_dir).select("doc_id", "text"), in_fold(2, 7)
+    model = train_language_model(texts.where(~held_out))
     return with_perplexity(texts, model).select(
         "doc_id",
-        "held_out",
+        held_out.alias("held_out"),
         "n_tokens",
         "n_known",
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),

@@ -8,7 +8,7 @@ from tallyhouse.llm import bpe
 from tests.llm.corpus import frame, prose, with_clashing_columns, without_clashing_columns
 
 # Made-up fragments that are hard to cut: contractions, runs of space, and wide characters.
-FRAGMENTS = ["'", "'ll", "l", "'re", "s", " ", "  ", "\n", "\r\n", "a", "Zq", "7", "é", "東", "😀", "."]
+FRAGMENTS = [*"'ls \na7é東😀.", "'ll", "'re", "  ", "\r\n", "Zq"]
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +32,7 @@ def test_ids_are_those_of_tiktoken_however_texts_are_chunked(
     texts += ["".join(draw.choices(FRAGMENTS, k=draw.randrange(120))) for _ in range(200)]
     docs = with_clashing_columns(frame(spark, [(None, text) for text in texts]))
     encoded = bpe.encode(docs, vocabulary, chunk_chars, overlap)
-    rows = without_clashing_columns(encoded.withColumn("back", bpe.decoded("token_ids", vocabulary)))
+    rows = without_clashing_columns(encoded.select("*", bpe.decoded("token_ids", vocabulary)))
     assert sorted(row[1] or "" for row in rows) == sorted(text or "" for text in texts)
     for _, text, ids, back in rows:
         assert (ids, back) == (expected_ids(text or ""), (text or "").encode())
