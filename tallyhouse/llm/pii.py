@@ -14,12 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import offsets_of, owners_of, portions
+from tallyhouse.llm.arrays import offsets_of, owners_of
 from tallyhouse.llm.frames import bounded_sample, per_text, text_or_empty
 from tallyhouse.llm.pii_examples import FORMATS, invented_examples
 from tallyhouse.llm.span_crf import Span, SpanModel, fit_span_model
 from tallyhouse.llm.span_features import ANCHORED_LINE, luhn_sum
-from tallyhouse.llm.words import byte_lengths
 
 # The e-mail pattern takes in a run of letters even without a domain, and the IP pattern only starts
 # where digits start. That changes no result, but keeps a long run from being tried at every place.
@@ -35,7 +34,6 @@ _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()}
 )
 _PASSAGE_CHARS = 200
-_MODEL_BYTES_AT_ONCE = 256 << 10
 
 
 def fit_pii_model(
@@ -109,13 +107,11 @@ def _spans(texts: pa.Array, model: SpanModel) -> pa.Array:
     shifts = starts[:-1] - starts[offsets_of(counts)[owners]]
     anchored = pc.indices_nonzero(pc.match_substring_regex(lines, ANCHORED_LINE)).to_numpy()
     rank = {kind: n for n, kind in enumerate(dict.fromkeys([*PATTERNS, *model.kinds]))}
-    found = [[] for _ in range(len(texts))]
-    for place in portions(byte_lengths(lines)[anchored], _MODEL_BYTES_AT_ONCE):
-        part = lines.take(anchored[place]).to_pylist()
-        for number, line, modelled in zip(anchored[place], part, model.find(part)):
-            spans = sorted(_combined(line, modelled), key=lambda s: (s[1], rank[s[0]], s[2]))
-            shift = int(shifts[number])
-            found[owners[number]] += [(k, s + shift, e + shift, by) for k, s, e, by in spans]
+    found, chosen = [[] for _ in range(len(texts))], lines.take(anchored).to_pylist()
+    for number, line, modelled in zip(anchored, chosen, model.find(chosen)):
+        spans = sorted(_combined(line, modelled), key=lambda span: (span[1], rank[span[0]]))
+        shift = int(shifts[number])
+        found[owners[number]] += [(kind, a + shift, b + shift, how) for kind, a, b, how in spans]
     return pa.array(found, pa.list_(_SPAN))
 
 

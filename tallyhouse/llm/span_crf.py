@@ -9,13 +9,14 @@ boundaries and kinds at once.
 import heapq
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyhouse.llm.span_features import MAX_TOKENS, Segments, Tokens
+from tallyhouse.llm.span_features import MAX_TOKENS, Segments, Tokens, token_blocks, token_rows
 
 _OUTSIDE = 0
 _LINES_PER_STEP = 32
@@ -46,11 +47,15 @@ class SpanModel:
 
     def find(self, lines: Sequence[str]) -> list[list[Span]]:
         """The entities in the best cut of each line."""
-        tokens, found = Tokens(lines), [[] for _ in lines]
-        options = [option for part in tokens.candidates() for option in self._options(part)]
+        options, places, found = [], {}, [[] for _ in lines]
+        for offset, tokens in token_blocks(lines):
+            for first, last, label, score in chain(*map(self._options, tokens.candidates())):
+                options.append((offset + first, offset + last, label, score))
+                place = tokens.lines[first], tokens.starts[first], tokens.ends[last]
+                places[offset + first, offset + last] = list(map(int, place))
         for first, last, label in best_cut(options, self.transitions):
-            place = int(tokens.starts[first]), int(tokens.ends[last])
-            found[tokens.lines[first]].append(Span(self.kinds[label - 1], *place))
+            line, start, end = places[first, last]
+            found[line].append(Span(self.kinds[label - 1], start, end))
         return found
 
     def rows_of(self, features: np.ndarray) -> np.ndarray:
@@ -135,7 +140,7 @@ class _Lesson:
     """A few examples, with their candidates placed in a grid of line, last token and length."""
 
     def __init__(self, examples: Sequence[tuple[str, Sequence[Span]]], kinds: tuple[str, ...]):
-        tokens = Tokens([line for line, _ in examples])
+        tokens = Tokens(token_rows([line for line, _ in examples]))
         firsts, lasts, features = map(np.concatenate, zip(*tokens.candidates()))
         encoded = pa.array(features.ravel()).dictionary_encode()
         self.features = encoded.dictionary.to_numpy()

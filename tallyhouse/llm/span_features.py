@@ -7,10 +7,12 @@ holds no candidate.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from tallyhouse.llm.arrays import hash_rows
@@ -27,7 +29,9 @@ ANCHORED_LINE = (
 
 _TOKEN = re.compile(r"[^\W_]+|\S")
 _CONTEXT = 3
-_ENDS_AT_ONCE = 2048
+_MARGIN = MAX_TOKENS + _CONTEXT
+_BLANK = ("", -1, -1, -1)
+_TOKENS_AT_ONCE, _ENDS_AT_ONCE = 65_536, 2048
 # The sorts of token whose presence anywhere in a segment is a feature. Any other is one more sort.
 _SORTS = ("at", "dot", "a", "Aa", "A", "9", "mixed", "@", ".", "-", ":", "(", ")", ",", "+", "/")
 _LUHN_DOUBLED = str.maketrans("0123456789", "0246813579")
@@ -46,18 +50,32 @@ def luhn_sum(digits: str) -> int:
     return sum(map(int, digits[::-2] + digits[-2::-2].translate(_LUHN_DOUBLED)))
 
 
+def token_rows(lines: Sequence[str]) -> Iterator[tuple[str, int, int, int]]:
+    """Each token with its line, start and end, and blank ones between and around the lines."""
+    yield from [_BLANK] * _MARGIN
+    for number, line in enumerate(lines):
+        yield from ((match[0], number, *match.span()) for match in _TOKEN.finditer(line))
+        yield from [_BLANK] * _CONTEXT
+
+
+def token_blocks(lines: Sequence[str]) -> Iterator[tuple[int, "Tokens"]]:
+    """Overlapping blocks of bounded size that share out the candidates, each with its offset."""
+    rows, offset = token_rows(lines), 0
+    overlap = list(islice(rows, _MARGIN + _CONTEXT))
+    while fresh := list(islice(rows, _TOKENS_AT_ONCE)):
+        yield offset, Tokens(overlap + fresh)
+        offset, overlap = offset + len(fresh), (overlap + fresh)[len(fresh) :]
+
+
 class Tokens:
-    """The tokens of ``lines``, one after another, with blanks between and around the lines."""
-
-    def __init__(self, lines: Sequence[str]):
-        numbers: dict[str, int] = {"": 0}
-        rows = [(0, -1, -1, -1)] * MAX_TOKENS
-        for number, line in enumerate(lines):
-            for match in _TOKEN.finditer(line):
-                rows.append((numbers.setdefault(match[0], len(numbers)), number, *match.span()))
-            rows += [(0, -1, -1, -1)] * _CONTEXT
-        tokens, self.lines, self.starts, self.ends = np.array(rows).T
-        self._traits = _Traits(*np.array(list(map(_traits, numbers))).T[:, tokens])
+    """Some consecutive :func:`token_rows`. Those at either edge only serve as context."""
+
+    def __init__(self, rows: Iterable[tuple[str, int, int, int]]):
+        texts, *places = zip(*rows)
+        self.lines, self.starts, self.ends = np.array(places)
+        encoded = pa.array(texts).dictionary_encode()
+        traits = np.array(list(map(_traits, encoded.dictionary.to_pylist())))
+        self._traits = _Traits(*traits.T[:, encoded.indices.to_numpy()])
         self._spaced = self.starts != np.roll(self.ends, 1)
 
     def candidates(self) -> Iterator[Segments]:
@@ -65,8 +83,8 @@ class Tokens:
         traits = self._traits
         cued = np.convolve(traits.is_cue, [0] + [1] * _CONTEXT)[: len(self.lines)]
         anchors = np.cumsum(((traits.is_anchor + cued) > 0) & (self.lines >= 0))
-        near_anchor = anchors > np.concatenate([np.zeros(MAX_TOKENS), anchors[:-MAX_TOKENS]])
-        lasts = np.flatnonzero(near_anchor & (traits.may_end > 0))
+        lasts = np.arange(_MARGIN, len(anchors) - _CONTEXT)
+        lasts = lasts[(anchors[lasts] > anchors[lasts - MAX_TOKENS]) & (traits.may_end[lasts] > 0)]
         for start in range(0, len(lasts), _ENDS_AT_ONCE):
             # Row by row, the columns reach back from a last token over ever longer segments.
             reach = lasts[start : start + _ENDS_AT_ONCE, None] - np.arange(MAX_TOKENS)
