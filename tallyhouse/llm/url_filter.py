@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import unwrapped, wrapped
 from tallyhouse.operators.frames import computed_once
-from tallyhouse.operators.joins import broadcast_if_few, skew_safe_join
+from tallyhouse.operators.joins import among, broadcast_if_few, skew_safe_join
 from tallyhouse.sources.scratch import materialize
 
 _ADDRESS = r"://([^/?#]*)([^?#]*)([^#]*)"
@@ -107,7 +107,8 @@ def _rules(
 def _by_rarest_token(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     """Each distinct rule with the ``token`` of its own that the fewest URLs have."""
     offered = rules.withColumn("token", F.explode("tokens"))
-    counted = skew_safe_join(offered, url_tokens.groupBy("token").count(), ["token"], "left")
+    frequencies = among(offered, "token")(url_tokens).groupBy("token").count()
+    counted = skew_safe_join(offered, frequencies, ["token"], "left")
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     rule = rules.drop("tokens").columns
     return counted.groupBy(*rule).agg(F.min_by("token", rarity).alias("token"))

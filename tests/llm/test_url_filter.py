@@ -3,8 +3,6 @@
 import random
 import re
 
-from pyspark.sql import functions as F
-
 from tallyhouse.llm import url_filter
 from tallyhouse.llm.url_filter import judge_urls, pattern_rules, site_rules
 from tests.comparing import assert_same_rows
@@ -38,8 +36,8 @@ def test_the_index_finds_what_trying_every_rule_finds(spark):
     def some(parts, most, between=""):
         return between.join(draw.choices(parts, k=draw.randint(1, most)))
 
-    labels, steps = ["a", "ab", "b-a", "com", "é"], ["/", "/en", "/EN", "x", ".php", "+(", "\\", "$"]
-    verdicts = ["allow", "block"]
+    labels, verdicts = ["a", "ab", "b-a", "com", "é"], ["allow", "block"]
+    steps = ["/", "/en", "/EN", "x", ".php", "+(", "\\", "$"]
     sites = [(some(labels, 3, "."), "/" + some(steps, 2), draw.choice(verdicts)) for _ in range(60)]
     sites += [("ab.com", "", "block"), ("a.a", "/", "allow"), ("a.a", "/", "block")]
     pieces = [*labels, *steps, "*", "^", "^", ".", "?q="]
@@ -52,9 +50,9 @@ def test_the_index_finds_what_trying_every_rule_finds(spark):
         for _ in range(1200)
     ]
     urls += [None, None, "", "ab.com/", "x://", "x://ab.com", "x://ab.com\n", "?u=x://ab.com?/"]
-    rules = site_rules(frame(spark, [*sites, (None, "/", "block"), ("a", "/", None)], SITE)).union(
-        pattern_rules(frame(spark, [*patterns, (None, None, "block"), ("", True, "block")], PATTERN))
-    )
+    site_list = frame(spark, [*sites, (None, "/", "block"), ("a", "/", None)], SITE)
+    pattern_list = frame(spark, [*patterns, (None, None, "block"), ("", True, "block")], PATTERN)
+    rules = site_rules(site_list).union(pattern_rules(pattern_list))
     pages = with_clashing_columns(frame(spark, [(url,) for url in urls], "url string"))
     expected = [try_every_rule(url, sites, patterns) for url in urls]
     assert len({row[3] for row in expected}) > 8 and len({row[5] for row in expected}) > 15
@@ -62,10 +60,8 @@ def test_the_index_finds_what_trying_every_rule_finds(spark):
 
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
-    patterns = [("/shop/rare/", False, "block"), ("/shop/rare", False, "block"), ("ra*", True, "block")]
-    tokens = frame(spark, [(["", "shop", "rare"],), (["", "shop"],), ([""],)], "own array<string>")
-    index = url_filter._by_rarest_token(
-        pattern_rules(frame(spark, patterns, PATTERN)), tokens.select(F.explode("own").alias("token"))
-    )
+    patterns = [(pattern, False, "block") for pattern in ("/shop/rare/", "/shop/rare", "ra*")]
+    tokens = frame(spark, zip(["", "shop", "rare", "", "shop", ""]), "token string")
+    index = url_filter._by_rarest_token(pattern_rules(frame(spark, patterns, PATTERN)), tokens)
     filed = dict(index.select("name", "token").collect())
     assert filed == {"/shop/rare/": "rare", "/shop/rare": "shop", "ra*": ""}
