@@ -36,7 +36,7 @@ _RARE = 255
 
 
 class _Shard(NamedTuple):
-    """The sorted ``keys`` of each slot, and a code for each: a row of ``common_counts``, or rare."""
+    """The sorted ``keys`` of each slot, each with a code: a row of ``common_counts``, or rare."""
 
     slot_starts: np.ndarray
     keys: np.ndarray
@@ -55,7 +55,8 @@ class _Shard(NamedTuple):
             ahead = places + (1 << bit)
             fits = (ahead < ends) & (self.keys.take(ahead, mode="clip") <= sought)
             places += fits * (1 << bit)
-        return np.where((places < ends) & (self.keys.take(places, mode="clip") == sought), places, -1)
+        present = (places < ends) & (self.keys.take(places, mode="clip") == sought)
+        return np.where(present, places, -1)
 
     def counts_at(self, places: np.ndarray, width: int) -> np.ndarray:
         """The rows of counts at ``places``."""
@@ -77,8 +78,8 @@ def write_shard(
 ) -> None:
     """Store the distinct ``hashes`` of one shard, each with its row of ``counts``.
 
-    Hashes of one slot are told apart by as many low bits as ``key_type`` has. The file appears whole
-    or not at all, so a task that is run again does no harm.
+    Hashes of one slot are told apart by as many low bits as ``key_type`` has. The file appears
+    whole or not at all, so a task that is run again does no harm.
     """
     slot_count = len(hashes) // _HASHES_PER_SLOT + 1
     slots, keys = _slots_of(hashes, shards, slot_count), hashes.astype(key_type)
@@ -125,7 +126,8 @@ class MappedTable:
         for shard, place in runs(hash_range(distinct, self._shards)):
             if len((mapped := self._shard(shard)).keys):
                 places = mapped.places_of(distinct[place], self._shards)
-                found[place] = mapped.counts_at(places.clip(0), self._width) * (places >= 0)[:, None]
+                found[place] = mapped.counts_at(places.clip(0), self._width)
+                found[place][places < 0] = 0
         numbers = np.empty_like(order)
         numbers[order] = owners_of(np.diff(bounds))
         return found.take(numbers, axis=0)

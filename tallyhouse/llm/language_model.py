@@ -145,7 +145,8 @@ class _Scorer:
         """The probability of each token of the sequence, built up from the lowest order."""
         model, hashes = self._model, hash_rows([tokens.ids])
         rows, uniform = self._ngrams[0].look_up(hashes), 1 / (model.vocabulary_size + 1)
-        alone = _interpolated(rows[:, 0], np.array([model.empty_context]), model.discounts[0], uniform)
+        contexts = np.array([model.empty_context])
+        alone = _interpolated(rows[:, 0], contexts, model.discounts[0], uniform)
         per_term = tokens.ids, hashes, rows, alone
         ids, hashes, rows, probability = (values.take(tokens.sequence, 0) for values in per_term)
         for table, discounts in zip(self._ngrams[1:], model.discounts[1:]):

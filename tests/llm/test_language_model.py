@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tallyhouse.errors import StorageError
-from tallyhouse.llm import dealing
+from tallyhouse.llm import dealing, hash_arrays
 from tallyhouse.llm.language_model import open_language_model, train_language_model, with_perplexity
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import frame, with_clashing_columns, without_clashing_columns
@@ -35,9 +35,10 @@ class TextbookModel:
     def probability(self, gram):
         if not gram:
             return 1 / (len(self.unigrams) + 1)
-        seen, lower, off = self.following[gram[:-1]], self.probability(gram[1:]), self.discounts[len(gram)]
+        seen, lower = self.following[gram[:-1]], self.probability(gram[1:])
         if not seen:
             return lower
+        off = self.discounts[len(gram)]
         spare = sum(off[min(count, 3)] for count in seen.values())
         return (seen[gram[-1]] - off[min(seen[gram[-1]], 3)] + spare * lower) / seen.total()
 
@@ -63,7 +64,8 @@ def test_scores_are_those_of_the_textbook_formulas(spark, order, per_shard, monk
     monkeypatch.setattr(dealing, "FAN_OUT", 3)
     training = [None, "", "É é\x0bA\x00b\u00a0c", *map(chatter, range(250)), chatter(1)]
     texts = [*training[:8], *map(chatter, range(900, 915)), "never seen", None]
-    model = train_language_model(frame(spark, enumerate(training)), order, entries_per_shard=per_shard)
+    corpus = frame(spark, enumerate(training))
+    model = train_language_model(corpus, order, entries_per_shard=per_shard)
     textbook = TextbookModel(training, order)
     assert model.train_tokens == textbook.unigrams.total()
     assert max(textbook.unigrams.values()) > 255
@@ -79,7 +81,10 @@ def test_the_textbook_probabilities_add_up_to_one():
         assert sum(model.probability((*context, word)) for word in words) == pytest.approx(1)
 
 
-def test_a_saved_model_prefers_held_out_text_to_its_reverse(spark, tmp_path):
+@pytest.mark.parametrize("mounted", [True, False])
+def test_a_saved_model_prefers_held_out_text_to_its_reverse(spark, tmp_path, monkeypatch, mounted):
+    if not mounted:
+        monkeypatch.setattr(hash_arrays, "_mounted_path", lambda folder: None)
     training, folder = frame(spark, enumerate(map(chatter, range(200)))), f"file://{tmp_path}/model"
     train_language_model(training, folder=folder)
     text = " ".join(map(chatter, range(900, 910)))
