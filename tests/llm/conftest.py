@@ -28,13 +28,14 @@ def odd_corpus(spark, tmp_path_factory):
         (2**62, "x" * 100_000),
         (9, "Short, item"),
     ]
-    urls = [None, "", "example.com/en/", "HTTP://WWW.Example.COM/en/x?a#b", "a://net", "a://É.net/es/"]
-    vectors = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0], [1.0, 2.0]]
+    urls = [None, "", "a.com/en/", "HTTP://WWW.Example.COM/en/?a#b", "a://net", "://É.net/es/"]
+    vectors = [None, [], [0, 0], [1, None], [math.nan, 1], [math.inf, 1], [1], [1, 2]]
+    items = [(10, passage), (10, passage), (9, passage), (3, "short item"), (4, None), (5, ".")]
     return write_corpus(
         tmp_path_factory.mktemp("odd_corpus"),
-        documents=[(*row, None, [None, "web"][n % 2], None) for n, row in enumerate(texts)],
-        labels=[(5, 1, 0), (5, 1, 0), (-7, 1, None), (None, 0, 0), (3, None, 0), (4, 0, 0), (2, 0, 0)],
-        benchmark=[(10, passage), (10, passage), (9, passage), (3, "short item"), (4, None), (5, ".")],
-        pages=[(n // 2 or None, url, None) for n, url in enumerate([*urls, *urls])],
-        embeddings=[(20 * n, vector, None) for n, vector in enumerate(vectors)] + [(None, [1.0], 0)],
+        documents=[(*row, None, [None, "web"][n % 2]) for n, row in enumerate(texts)],
+        labels=[(5, 1), (5, 1), (-7, 1), (None, 0), (3, None), (4, 0), (2, 0)],
+        benchmark=items,
+        pages=[(n // 2 or None, url) for n, url in enumerate([*urls, *urls])],
+        embeddings=[(None, [1]), *((20 * n, vector) for n, vector in enumerate(vectors))],
     )

@@ -55,7 +55,8 @@ def write_corpus(folder, **tables) -> str:
 
 
 def read_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
-    return list(zip(*pq.read_table(f"{data_dir}/{table}.parquet").select(columns).to_pydict().values()))
+    values = pq.read_table(f"{data_dir}/{table}.parquet").select(columns).to_pydict().values()
+    return list(zip(*values))
 
 
 def run_in_duckdb(statement: str, data_dir: str) -> list[tuple]:

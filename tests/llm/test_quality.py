@@ -58,5 +58,6 @@ def test_statistics_of_a_text_ignore_its_neighbours():
 
 
 def test_isotonic_regression_pools_falling_neighbours():
-    scores, shares = isotonic_fit(np.arange(5.0), np.array([2, 1, 0, 3, 1]), np.array([0, 1, 0, 1, 1]))
+    counts, positives = np.array([[2, 1, 0, 3, 1], [0, 1, 0, 1, 1]])
+    scores, shares = isotonic_fit(np.arange(5.0), counts, positives)
     assert (scores.tolist(), shares.tolist()) == ([0, 2.5, 4], [0, 0.5, 1])

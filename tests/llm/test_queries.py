@@ -97,7 +97,7 @@ def test_duplicate_groups(results):
 
 def test_language_model_scores(results):
     for _, docs, rows in results(queries.language_model_scores):
-        tokens = [(n, remainder(n, 7) == 2, [*utf8(text).lower().split(), None]) for n, text in docs]
+        tokens = [(n, remainder(n, 7) == 2, [*utf8(t).lower().split(), None]) for n, t in docs]
         counts = Counter(token for _, held_out, own in tokens if not held_out for token in own)
         total, size = counts.total(), counts.total() + len(counts) + 1
         expected = [
