@@ -3,12 +3,13 @@
     python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 
 The data folder holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Each stage works on
-all that the one before it kept, and every stage but the last returns the columns of its input. The
-command prints the folder of the token ids. Empty input gives empty output. The operators'
-docstrings say what becomes of nulls and repeated rows.
+all that the one before it kept, and every stage but the last returns the columns of its input.
+Empty input gives empty output. The operators say what becomes of nulls and repeated rows.
 """
 
 import argparse
+import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,10 @@ from tallyhouse.llm.near_duplicates import drop_near_duplicates
 from tallyhouse.llm.quality import fit_quality_model, keep_good
 from tallyhouse.llm.tables import read_corpus_table, read_documents, training_labels
 from tallyhouse.session import cluster_session
-from tallyhouse.sources.outputs import Outputs
+from tallyhouse.sources.filesystem import expand_glob, glob_literal
+from tallyhouse.sources.scratch import scratch_folder
+
+log = logging.getLogger(__name__)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,13 +72,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     shared one. A stage that is already complete there is not run again, so a stopped run can be
     resumed.
     """
-    docs, outputs = read_documents(spark, sf_dir), Outputs.at(spark, output)
+    docs, output = read_documents(spark, sf_dir), output or scratch_folder(spark, "corpus")
     for name, stage in STAGES:
-        saved = outputs.table(name)
-        if not saved.version:
-            saved.replace(stage(spark, docs, sf_dir))
+        if complete := expand_glob(spark, f"{glob_literal(output)}/{name}/*/_SUCCESS"):
+            saved = complete[0].removesuffix("/_SUCCESS")
+        else:
+            saved = f"{output}/{name}/attempt-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(saved, compression="zstd")
             release_finished_work(spark)
-        docs = saved.read()
+        log.info("%s is in %s", name, saved)
+        docs = spark.read.parquet(glob_literal(saved))
     return docs
 
 
@@ -82,6 +89,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Clean and tokenise a corpus.")
     parser.add_argument("data", help="the folder with documents, labels and benchmark")
     parser.add_argument("output", help="the folder for the result of each stage")
-    arguments, session = parser.parse_args(), cluster_session()
-    run(session, arguments.data, arguments.output)
-    print(*Outputs(session, arguments.output).table(STAGES[-1][0]).folders())
+    arguments = parser.parse_args()
+    logging.basicConfig(format="%(message)s")
+    log.setLevel(logging.INFO)
+    run(cluster_session(), arguments.data, arguments.output)
