@@ -43,8 +43,11 @@ def test_each_stage_removes_what_is_planted_for_it(spark, tmp_path):
 
 
 @pytest.mark.parametrize("corpus", ["odd_corpus", "empty_corpus"])
-def test_odd_and_empty_tables_go_through(spark, corpus, request):
-    rows = corpus_pipeline.run(spark, request.getfixturevalue(corpus)).collect()
+def test_odd_and_empty_tables_go_through_once(spark, corpus, request, tmp_path):
+    folder = request.getfixturevalue(corpus)
+    first, resumed = (corpus_pipeline.run(spark, folder, str(tmp_path)) for _ in range(2))
+    assert first.inputFiles() == resumed.inputFiles()
+    rows = resumed.collect()
     assert bool(rows) == (corpus == "odd_corpus")
     assert len({row.decoded_sha256 for row in rows}) == len(rows)
     assert all(row.n_tokens == len(row.token_ids) > 0 for row in rows)
