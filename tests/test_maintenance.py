@@ -4,6 +4,7 @@ import csv
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -112,6 +113,13 @@ def test_one_changed_row_writes_one_row(spark, outputs, rules):
     assert rows_on_disk(outputs.path("monthly_totals")) == 50 + 1
 
 
+def test_the_files_of_a_month_are_sorted_by_household(spark, outputs, small_dir):
+    storing.import_ledger(read_table(spark, small_dir, "ledger"), outputs)
+    files = Path(outputs.path("ledger")).rglob("*.parquet")
+    households = [pq.ParquetFile(file).read()["household_id"].to_pylist() for file in files]
+    assert households and all(own == sorted(own) for own in households)
+
+
 def test_changes_need_a_ledger(outputs, statement, rules):
     for job in (merging.merge_statements, merging.restate_periods):
         with pytest.raises(MissingInputError):
