@@ -63,14 +63,21 @@ def runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
         yield int(values[start]), slice(start, stop)
 
 
+def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of the integer ``values`` between each two ``bounds``."""
+    return np.diff(offsets_of(values).take(bounds))
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Consecutive stretches whose ``sizes``, apart from the last one's, add up to under ``limit``."""
+    """Consecutive stretches whose ``sizes``, without their last, add up to under ``limit``."""
     return (place for _, place in runs(offsets_of(sizes)[:-1] // limit))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where stretches of these ``lengths`` start when laid end to end, and where the last ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    offsets[1:] = lengths
+    return np.cumsum(offsets, out=offsets)
 
 
 def owners_of(lengths: np.ndarray) -> np.ndarray:

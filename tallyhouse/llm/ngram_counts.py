@@ -12,6 +12,7 @@ the first column is sorted so that only its gaps are sent.
 import os
 from collections.abc import Iterator
 from functools import partial
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +29,7 @@ from tallyhouse.llm.arrays import (
     offsets_of,
     pack,
     run_bounds,
+    run_sums,
     unpack,
 )
 from tallyhouse.llm.dealing import Deal, deals_among
@@ -46,7 +48,12 @@ _LOWER_ORDER_COUNTS = 5
 # Of each order: how many n-grams have the counts 1 to 4, how many there are, and their sum.
 _TALLIES = 6
 _PARCEL = pa.schema(
-    {"shard": pa.int32(), "columns": pa.list_(pa.binary()), "tallies": pa.list_(pa.int64())}
+    {
+        "shard": pa.int32(),
+        "words": pa.list_(pa.binary()),
+        "counts": pa.map_(pa.int32(), pa.binary()),
+        "tallies": pa.list_(pa.int64()),
+    }
 )
 
 
@@ -119,37 +126,43 @@ def ngram_table(spark: SparkSession, folder: str, n: int, order: int, shards: in
 
 
 class _Ngrams(NamedTuple):
-    """Columns of word ids, and columns of the counts that belong to them."""
+    """Columns of word ids, and by number those columns of counts that are not all zero."""
 
     words: list[np.ndarray]
-    counts: list[np.ndarray]
+    counts: dict[int, np.ndarray]
 
     def added_up(self) -> tuple["_Ngrams", np.ndarray]:
         """Each distinct n-gram once, in the order of their hashes, and those hashes."""
         hashes = hash_rows(self.words)
         order = hash_order(hashes)
-        starts = run_bounds(hashes[order])[:-1]
-        firsts = order[starts]
-        sums = [np.add.reduceat(column[order], starts, dtype=np.int64) for column in self.counts]
-        return _Ngrams([column[firsts] for column in self.words], sums), hashes[firsts]
+        hashes = hashes.take(order)
+        bounds = run_bounds(hashes)
+        firsts = order.take(bounds[:-1])
+        sums = {n: run_sums(column.take(order), bounds) for n, column in self.counts.items()}
+        return _Ngrams([column.take(firsts) for column in self.words], sums), hashes[bounds[:-1]]
 
     def dealt(self, deal: Deal) -> pa.RecordBatch:
         """The added-up n-grams, as one parcel for each shard that gets any."""
-        ngrams, hashes = self.added_up()
+        (words, counts), hashes = self.added_up()
         parcels = []
         for shard, place in deal.parcels(hashes):
-            by_first_word = np.argsort(ngrams.words[0][place])
-            first, *rest = (c[place][by_first_word] for c in ngrams.words + ngrams.counts)
-            columns = map(pack, [np.diff(first, prepend=0), *rest])
-            parcels.append({"shard": shard, "columns": list(columns)})
+            order = np.argsort(words[0][place])
+            first, *rest = (column[place][order] for column in words)
+            first[1:] -= first[:-1]
+            parcels.append(
+                {
+                    "shard": shard,
+                    "words": list(map(pack, [first, *rest])),
+                    "counts": {n: pack(column[place][order]) for n, column in counts.items()},
+                }
+            )
         return pa.RecordBatch.from_pylist(parcels, _PARCEL)
 
     def one_order_lower(self) -> Iterator["_Ngrams"]:
         """What these distinct n-grams add to their suffixes, and what to their contexts."""
         count = self.counts[0]
-        seen, none = count > 0, np.zeros(len(count), dtype=bool)
-        yield _Ngrams(self.words[1:], [seen, none, none, none, none])
-        yield _Ngrams(self.words[:-1], [none, count, count == 1, count == 2, count > 2])
+        yield _Ngrams(self.words[1:], {0: count > 0})
+        yield _Ngrams(self.words[:-1], {1: count, 2: count == 1, 3: count == 2, 4: count > 2})
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -182,9 +195,9 @@ def _count_blocks(
 ) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         tokens = read_tokens(block["text"], vocabulary, order)
-        ids = tokens.ids[tokens.sequence]
+        ids = _narrowed(tokens.ids)[tokens.sequence]
         words = [ids[tokens.places - back] for back in reversed(range(order))]
-        yield _Ngrams(words, [np.ones(len(tokens.places), dtype=bool)]).dealt(deal)
+        yield _Ngrams(words, {0: np.ones(len(tokens.places), dtype=bool)}).dealt(deal)
 
 
 def _relay(
@@ -202,7 +215,7 @@ def _reduce_shard(
     shard = TaskContext.get().partitionId()
     received, tallies = _receive(batches, n, order)
     ngrams, hashes = received.added_up()
-    write_shard(folder, shard, deal.tasks, hashes, np.column_stack(ngrams.counts))
+    write_shard(folder, shard, deal.tasks, hashes, np.column_stack([*ngrams.counts.values()]))
     count = ngrams.counts[0]
     tallies[n - 1] = [*((count == k).sum() for k in (1, 2, 3, 4)), (count > 0).sum(), count.sum()]
     yield _passed_on(tallies)
@@ -212,20 +225,26 @@ def _reduce_shard(
 
 
 def _receive(batches: Iterator[pa.RecordBatch], n: int, order: int) -> tuple[_Ngrams, np.ndarray]:
-    tallies = np.zeros(order * _TALLIES, np.int64)
-    parts = [[np.empty(0, np.uint8)] for _ in range(n + _width(n, order))]
-    for batch in batches:
-        for parcel in batch.to_pylist():
-            tallies += parcel["tallies"] or 0
-            for number, packed in enumerate(parcel["columns"]):
-                values = unpack(packed) if number else np.cumsum(unpack(packed))
-                parts[number].append(values.astype(np.min_scalar_type(values.max())))
-    columns = [np.concatenate(column) for column in parts]
-    return _Ngrams(columns[:n], columns[n:]), tallies.reshape(order, _TALLIES)
+    rows = [row for batch in batches for row in batch.to_pylist()]
+    tallies = sum((row["tallies"] or 0 for row in rows), np.zeros(order * _TALLIES, np.int64))
+    width = _width(n, order)
+    parts = [[np.empty(0, np.uint8)] * (n + width)]
+    for parcel in filter(itemgetter("words"), rows):
+        gaps, *rest = map(unpack, parcel["words"])
+        counts = [np.zeros(len(gaps), np.uint8)] * width
+        for number, packed in parcel["counts"]:
+            counts[number] = _narrowed(unpack(packed))
+        parts.append([*map(_narrowed, [np.cumsum(gaps), *rest]), *counts])
+    columns = list(map(np.concatenate, zip(*parts)))
+    return _Ngrams(columns[:n], dict(enumerate(columns[n:]))), tallies.reshape(order, _TALLIES)
+
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(values.max()))
 
 
 def _passed_on(tallies: np.ndarray) -> pa.RecordBatch:
-    parcel = {"shard": TaskContext.get().partitionId(), "columns": [], "tallies": tallies.ravel()}
+    parcel = {"shard": TaskContext.get().partitionId(), "tallies": tallies.ravel()}
     return pa.RecordBatch.from_pylist([parcel], _PARCEL)
 
 
