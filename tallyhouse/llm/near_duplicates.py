@@ -86,7 +86,6 @@ def _followers(blocks: DataFrame, likeness: Likeness) -> DataFrame:
 def _signed_texts(blocks: DataFrame, likeness: Likeness) -> DataFrame:
     """The distinct texts that could have a near copy, each as its first document, with ``keys``."""
     weighted = weighted_shingles(blocks, likeness.shingle_words, likeness.threshold)
-    distinct = top_n(weighted, ["document.fingerprint"], ["document"], 1, "copy").drop("copy")
     banding = likeness.banding
 
     @F.arrow_udf("array<bigint>")
@@ -97,7 +96,7 @@ def _signed_texts(blocks: DataFrame, likeness: Likeness) -> DataFrame:
         ]
         return as_lists(np.concatenate(keys).view(np.int64), [banding.bands] * len(keys))
 
-    return checkpointed(distinct.withColumn("keys", band_keys("shingles", "weights")))
+    return checkpointed(weighted.withColumn("keys", band_keys("shingles", "weights")))
 
 
 def _pools(signed: DataFrame, tile_bytes: int) -> DataFrame:
@@ -125,8 +124,8 @@ def _pools(signed: DataFrame, tile_bytes: int) -> DataFrame:
 def _around_centres(members: DataFrame) -> DataFrame:
     """The tasks of the first pass: every member in one tile, and the centre in all."""
     tiles = F.when(F.col("document") == F.col("centre"), _up_to(F.col("tiles")))
-    tile = F.explode(tiles.otherwise(F.array(_one_of(F.col("tiles")))))
-    return members.select("centre", "document", F.col("document").alias("group"), tile.alias("task"))
+    task = F.explode(tiles.otherwise(F.array(_one_of(F.col("tiles"))))).alias("task")
+    return members.select("centre", "document", F.col("document").alias("group"), task)
 
 
 def _across_tiles(members: DataFrame, groups: DataFrame, tile_bytes: int) -> DataFrame:

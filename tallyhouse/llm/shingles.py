@@ -1,9 +1,9 @@
 """The TF-IDF weighted word shingles of a corpus, with frequencies counted over all of it.
 
 A corpus has about as many shingles as words, too many to shuffle as rows. Instead each block of
-documents sends its distinct shingle hashes, sorted and packed, to the tasks that count their ranges.
-These answer with bare frequencies in the same order, so no shingle carries a document id, and a
-shingle that every document has travels once per block.
+documents sends its distinct shingle hashes, sorted and packed, to the tasks that count their
+ranges. These answer with bare frequencies in the same order, so no shingle carries a document id,
+and a shingle that every document has travels once per block.
 """
 
 from collections.abc import Iterator
@@ -40,7 +40,10 @@ WEIGHT_STEPS = 1024
 _BLOCK = f"documents array<{DOCUMENT}>, n_words long, terms binary, ids binary, lengths binary"
 _QUESTION = "asker long, counter long, gaps binary, spread binary"
 _ANSWER = "asker long, counter long, frequencies binary"
-_WEIGHTED = f"document {DOCUMENT}, shingles binary, weights binary, total long, shared long"
+_WEIGHTED = (
+    f"document {DOCUMENT}, shingles binary, weights binary, total long,"
+    " lowest_frequency long, above_lowest long"
+)
 
 
 def word_blocks(docs: DataFrame) -> DataFrame:
@@ -51,14 +54,14 @@ def word_blocks(docs: DataFrame) -> DataFrame:
 
 
 def weighted_shingles(blocks: DataFrame, width: int, min_shared: float) -> DataFrame:
-    """Each ``document`` with its ``shingles`` (64 bits each), ``weights`` (16) and their ``total``.
+    """Each distinct text as its first ``document``, with ``shingles``, ``weights`` and ``total``.
 
-    A shingle is ``width`` consecutive words; a text with fewer, but not none, is one shingle. Its
-    weight is (1 + ln tf) * (1 + log((N + 1) / df)), the last logarithm to the base N + 1. That keeps
-    the second factor between 1 and 2, so a large group of near copies does not weigh its own common
-    text down until only the differences count.
+    Shingles take 64 bits each and weights 16. A shingle is ``width`` consecutive words; a text with
+    fewer, but not none, is one shingle. Its weight is (1 + ln tf) * (1 + log((N + 1) / df)), the
+    last logarithm to the base N + 1. That keeps the second factor between 1 and 2, so a large group
+    of near copies does not weigh its own common text down until only the differences count.
 
-    ``shared`` is the weight of the shingles that another document has too. Documents are left out
+    ``shared`` is the weight of the shingles that another text has too. Texts are left out
     if that is under ``min_shared`` of the total, as no other can be so similar to them.
     """
     spark = blocks.sparkSession
@@ -69,7 +72,19 @@ def weighted_shingles(blocks: DataFrame, width: int, min_shared: float) -> DataF
     per_block = _answered(questions, deal.tasks, relays).groupBy(F.col("asker").alias("block"))
     answered = blocks.join(per_block.agg(answers).hint("shuffle_hash"), "block")
     weigh = partial(_weigh, width=width, documents=documents, min_shared=min_shared)
-    return answered.mapInArrow(weigh, _WEIGHTED)
+    # If its rarest shingles occur no more often than a text itself, they are its own.
+    is_own = F.min("lowest_frequency") == F.count("*")
+    return (
+        answered.mapInArrow(weigh, _WEIGHTED)
+        .groupBy("document.fingerprint")
+        .agg(
+            F.min("document").alias("document"),
+            *(F.any_value(name).alias(name) for name in ("shingles", "weights", "total")),
+            F.when(is_own, F.min("above_lowest")).otherwise(F.min("total")).alias("shared"),
+        )
+        .where(F.col("shared") / F.col("total") >= min_shared)
+        .drop("fingerprint")
+    )
 
 
 class _Shingles(NamedTuple):
@@ -117,8 +132,8 @@ def _packed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _answered(questions: DataFrame, counters: int, relays: list[Deal]) -> DataFrame:
     """For each question, by ``asker`` and ``counter``, the ``frequencies`` of its shingles.
 
-    While there are ``relays`` left, a counter sees only some of the questions about its shingles. It
-    asks on, and answers once it has been told.
+    While there are ``relays`` left, a counter sees only some of the questions about its shingles.
+    It asks on, and answers once it has been told.
     """
 
     def at_counters(rows: DataFrame) -> DataFrame:
@@ -189,7 +204,7 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if questions:
         tally = _Tally(questions)
         frequencies = np.concatenate([unpack(part) for _, part in told]) if told else tally.spread
-        answers = {name: [question[name] for question in questions] for name in ("asker", "counter")}
+        answers = {name: [row[name] for row in questions] for name in ("asker", "counter")}
         answers["frequencies"] = list(map(pack, tally.as_asked(frequencies)))
         yield pa.record_batch(answers)
 
@@ -205,8 +220,10 @@ def _weigh(
             rarity = 2 - np.log(frequencies) / np.log(documents + 1)
             weights = np.rint(WEIGHT_STEPS * (1 + np.log(repeats)) * rarity)
             total = np.bincount(owners, weights).astype(np.int64)
-            shared = np.bincount(owners, weights * (frequencies > 1)).astype(np.int64)
-            wanted = (total > 0) & (shared / np.maximum(total, 1) >= min_shared)
+            lowest = np.full(len(total), documents)
+            np.minimum.at(lowest, owners, frequencies)
+            above = np.bincount(owners, weights * (frequencies > lowest[owners])).astype(np.int64)
+            wanted = (total > 0) & ((lowest > 1) | (above / np.maximum(total, 1) >= min_shared))
             kept = np.flatnonzero(wanted[owners])
             kept = kept[np.argsort(owners[kept], kind="stable")]
             offsets = offsets_of(np.bincount(owners)[wanted])
@@ -216,7 +233,8 @@ def _weigh(
                     "shingles": _as_bytes(hashes.repeat(spread)[kept], offsets),
                     "weights": _as_bytes(weights[kept].astype(np.uint16), offsets),
                     "total": total[wanted],
-                    "shared": shared[wanted],
+                    "lowest_frequency": lowest[wanted],
+                    "above_lowest": above[wanted],
                 }
             )
 

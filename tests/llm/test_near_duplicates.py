@@ -55,7 +55,8 @@ def rows():
     for step in range(12):
         chain.append(edited(chain[-1], 1, step))
     crowd = [edited(original, n % 4, n) for n in range(90)]
-    texts = [" ".join(original.split()[:70]), *crowd, *(edited(t, 1, 7) for t in crowd[3::8]), *chain]
+    texts = [" ".join(original.split()[:70]), *crowd, *chain]
+    texts += [edited(text, 1, 7) for text in crowd[3::8]]
     texts += [f"{prose(3, 70)} {prose(10 + n, 20)}" for n in range(15)]
     texts += ["Two, words", "two words!", "two", "ÉTÉ chaud", "été chaud", None, "", "?", "!", "?"]
     texts += ["la " * 50, "la " * 60, "la " * 5]
@@ -78,8 +79,10 @@ def test_frequencies_are_counted_over_all_blocks(spark, rows, fan_out, monkeypat
     monkeypatch.setattr(dealing, "FAN_OUT", fan_out)
     monkeypatch.setattr(shingles, "SHINGLES_PER_COUNTER", 2000)
     blocks = shingles.word_blocks(frame(spark, rows).repartition(5))
-    found = shingles.weighted_shingles(blocks, 5, min_shared=0).select("document.doc_id", "total")
-    expected = [(row[0], own.total()) for row, own in zip(rows, weighted_sets(rows)) if own]
+    found = shingles.weighted_shingles(blocks, 5, min_shared=0).select("total", "shared")
+    sets = {text: own for (_, text), own in zip(rows, weighted_sets(rows)) if own}.values()
+    texts_with = Counter(shingle for own in sets for shingle in own)
+    expected = [(own.total(), sum(own[s] for s in own if texts_with[s] > 1)) for own in sets]
     assert_same_rows(found.collect(), expected)
 
 
@@ -96,7 +99,7 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(size):
     draw = np.random.default_rng(size)
     elements = draw.integers(0, 2**64, size, np.uint64)
     one, other = draw.integers(1000, 6000, (2, size), np.uint16)
-    sampler = Banding(bands=1000, rows=4)
-    agreement = np.mean(sampler.samples(elements, one) == sampler.samples(elements[::-1], other[::-1]))
+    samples = Banding(bands=1000, rows=4).samples
+    agreement = np.mean(samples(elements, one) == samples(elements[::-1], other[::-1]))
     similarity = np.minimum(one, other).sum() / np.maximum(one, other).sum()
     assert agreement == pytest.approx(similarity, abs=0.025)
