@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.functions.money import total
 from tallyhouse.functions.predicates import is_spend
-from tallyhouse.operators.frames import literal, union_all
-from tallyhouse.operators.joins import skew_safe_join
+from tallyhouse.model import HOUSEHOLD
+from tallyhouse.operators.frames import literal
+from tallyhouse.operators.joins import broadcast_if_few, skew_safe_join
 from tallyhouse.sources.outputs import Outputs
 from tallyhouse.sources.scratch import materialize
 
@@ -51,33 +52,31 @@ def _spending_shares(ledger: DataFrame) -> DataFrame:
     parts = parts.agg(total(F.abs("amount")).alias("spend"))
     totals = parts.groupBy("household_id").agg(total("spend").alias("total_spend"))
     share = (cents("spend") / cents("total_spend")).alias("share")
-    spenders = skew_safe_join(parts, totals.where("total_spend > 0"), ["household_id"])
+    spenders = skew_safe_join(parts, totals.where("total_spend > 0"), HOUSEHOLD)
     return spenders.select("household_id", "total_spend", "category", share)
 
 
 def _settle(shares: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
     """Households with their ``segment`` and ``gaps``, and the means, once hardly any would move."""
-    members = shares.select("household_id", F.lit(1.0).alias("gap")).distinct()
+    unplaced = shares.withColumn("segment", F.lit(0))
     means, sizes = shares.limit(0).select(*_as_centre(0)), {}
+    members = _measure(unplaced, means, count)
     for _ in range(_GIVE_UP_AFTER_PASSES):
         for vacant in sorted(set(range(count)) - set(sizes)):
-            founder = _draw_founder(members, vacant)
-            if founder is None:
+            if (founder := _draw_founder(members, vacant)) is None:
                 break
             centre = shares.where(F.col("household_id") == founder).select(*_as_centre(vacant))
-            means = materialize(union_all([means, centre]))
-            members = _measure(shares.withColumn("segment", F.lit(-1)), means, count)
-        if "nearest" not in members.columns:
-            return _measure(shares.withColumn("segment", F.lit(0)), means, count), means
+            means = means.unionByName(centre)
+            members = _measure(unplaced, means, count)
 
         assigned = members.select("household_id", F.col("nearest").alias("segment"))
         sizes = dict(assigned.groupBy("segment").count().collect())
-        placed = skew_safe_join(shares, assigned, ["household_id"])
+        placed = skew_safe_join(shares, broadcast_if_few(assigned, sum(sizes.values())), HOUSEHOLD)
         means = _means(placed, [sizes.get(segment) for segment in range(count)])
         members = _measure(placed, means, count)
         is_misplaced = F.col("gap") < F.col("gaps")[F.col("segment")]
         movers, widest_gap = members.agg(F.count_if(is_misplaced), F.max("gap")).first()
-        is_complete = len(sizes) == count or widest_gap == 0
+        is_complete = len(sizes) == count or not widest_gap
         if is_complete and movers <= sum(sizes.values()) * _SETTLED_SHARE:
             return members, means
     raise TallyhouseError(f"segments were still changing after {_GIVE_UP_AFTER_PASSES} passes")
@@ -129,12 +128,15 @@ def _measure(placed: DataFrame, means: DataFrame, count: int) -> DataFrame:
         correction = F.sum(square(F.col("share") - mean) - square(mean))
         return (correction + F.lit(lengths[segment])).cast("double")
 
-    lengths = dict(means.groupBy("segment").agg(F.sum(square(F.col("mean_share")))).collect())
+    measured = means.groupBy("segment").agg(F.sum(square(F.col("mean_share"))), F.count("*"))
+    lengths, categories = {}, 0
+    for segment, length, own_categories in measured.collect():
+        lengths[segment], categories = length, categories + own_categories
     by_segment = F.map_from_entries(F.collect_list(F.struct("segment", "mean_share")))
     centres = means.groupBy("category").agg(by_segment.alias("means"))
     nearest = F.array_position("gaps", F.array_min("gaps")).cast("int") - 1
     return materialize(
-        skew_safe_join(placed, centres, ["category"], "left")
+        skew_safe_join(placed, broadcast_if_few(centres, categories), ["category"], "left")
         .groupBy("household_id", "total_spend", "segment")
         .agg(F.array(*map(gap, range(count))).alias("gaps"))
         .withColumns({"gap": F.array_min("gaps"), "nearest": nearest})
