@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import hash_rows, indices_of, offsets_of, owners_of
 from tallyhouse.llm.frames import DOCUMENT, document, unwrapped, wrapped
 from tallyhouse.llm.words import byte_lengths, hash_bytes, text_blocks
+from tallyhouse.operators.frames import computed_once
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.sources.scratch import materialize
 
@@ -89,7 +90,8 @@ def remove_repeated_chunks(
     )
     lost = F.aggregate("chunks.lines", F.lit(0).cast("long"), lambda total, lines: total + lines)
     counted = {count_as: F.coalesce(lost, F.lit(0))} if count_as else {}
-    return unwrapped(marked, text=F.coalesce(shortened.cast("string"), "row.text"), **counted)
+    cut = computed_once(marked.withColumn("text", shortened), text=F.col("text").cast("string"))
+    return unwrapped(cut, text=F.coalesce("text", "row.text"), **counted)
 
 
 def _per_document(chunks: DataFrame) -> DataFrame:
