@@ -1,7 +1,7 @@
 """Removing runs of lines that the corpus repeats: menus, footers, licences, quoted paragraphs.
 
-A text is cut into chunks of whole lines. Whether a chunk ends after a line depends on a rolling
-hash of the last few lines and on nothing before them, so a passage is cut at the same places
+A text is cut into chunks of whole lines. Whether a chunk ends after a line depends on rolling
+hashes of the few lines around it and on nothing else, so a passage is cut at the same places
 wherever it stands. Only the hashes of all chunks are counted. The chunks whose hash occurs twice
 are then compared byte for byte, and all but the first of each are removed.
 """
@@ -28,13 +28,13 @@ from tallyhouse.sources.scratch import materialize
 class Chunking:
     """How texts are cut, and which chunks are worth removing.
 
-    A line ends a chunk with a chance of its size over ``target_bytes``, drawn by the hash of the
-    last ``window`` lines. A line of that size or more is a paragraph, and a chunk by itself. Any
-    other chunk is only removed if it has two lines and ``min_bytes``, so that a heading, a closing
-    bracket or a few blank lines stay where they are.
+    A line of ``paragraph_bytes`` or more is a chunk by itself. In a run of shorter lines, a chunk
+    ends where the hash of the last ``window`` lines is lower than one line before and after, which
+    is about every third line. Such a chunk is only removed if it has two lines and ``min_bytes``,
+    so that a heading, a closing bracket or a few blank lines stay where they are.
     """
 
-    target_bytes: int = 256
+    paragraph_bytes: int = 256
     window: int = 2
     min_bytes: int = 32
 
@@ -48,7 +48,7 @@ class Chunking:
             starts = self._starts(hashes, sizes, numbers)
             lengths = np.diff(starts, append=len(lines))
             placed = hash_rows([hashes, indices_of(np.zeros_like(starts), lengths)])
-            least = np.where(lengths > 1, self.min_bytes, self.target_bytes)
+            least = np.where(lengths > 1, self.min_bytes, self.paragraph_bytes)
             columns = {
                 "document": block["document"].take(owners_of(counts)[starts]),
                 "start": numbers[starts],
@@ -59,10 +59,15 @@ class Chunking:
 
     def _starts(self, hashes: np.ndarray, sizes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
         """The lines that begin a chunk. ``numbers`` counts the lines of each text from 0."""
+        is_paragraph = sizes >= self.paragraph_bytes
+        begins = (numbers == 0) | is_paragraph | np.roll(is_paragraph, 1)
+        run_lengths = np.diff(np.flatnonzero(begins), append=len(hashes))
+        taken = indices_of(np.ones_like(run_lengths), run_lengths)
         sums, ends = offsets_of(hashes.view(np.int64)), np.arange(len(hashes)) + 1
-        rolling = hash_rows([sums[ends] - sums[ends - np.minimum(numbers + 1, self.window)]])
-        closes = (rolling % np.uint64(self.target_bytes)).view(np.int64) <= sizes
-        return np.flatnonzero((numbers == 0) | np.roll(closes, 1) | (sizes >= self.target_bytes))
+        rolling = hash_rows([sums[ends] - sums[ends - np.minimum(taken, self.window)], hashes])
+        is_lowest = (rolling < np.roll(rolling, 1)) & (rolling < np.roll(rolling, -1))
+        leaves_two = (taken >= 2) & (run_lengths.repeat(run_lengths) - taken >= 2)
+        return np.flatnonzero(begins | np.roll(is_lowest & leaves_two, 1))
 
 
 def remove_repeated_chunks(

@@ -38,11 +38,11 @@ def rows():
     draw = random.Random(0)
     shared = [lines_of(1, 30), lines_of(2, 12), prose(3, 70) + " é😀", "}", "", "Menu\r"]
     texts = [
-        "\n".join(draw.choice([*shared, lines_of(draw.randrange(10, 999), 3)]) for _ in range(n % 7))
+        "\n".join(draw.choice([*shared, lines_of(draw.randint(10, 998), 3)]) for _ in range(n % 7))
         for n in range(80)
     ]
-    odd = [(None, shared[0]), (90, None), (91, "\n\n\n"), (92, "\n\n\n"), (93, lines_of(4, 9) * 400)]
-    return [*enumerate(texts), (6, texts[6]), (6, "another text"), *odd]
+    odd = [(None, shared[0]), (90, None), (91, "\n\n\n"), (92, "\n\n\n"), (6, "another text")]
+    return [*enumerate(texts), (6, texts[6]), (93, lines_of(4, 9) * 400), *odd]
 
 
 def test_all_but_the_first_of_each_chunk_go(spark, rows):
@@ -67,6 +67,13 @@ def test_a_passage_is_cut_alike_wherever_it_stands():
         assert len(alone - {lines for _, lines in chunks_of(text)}) <= 3 < len(alone) / 2
 
 
+def test_a_footer_after_a_paragraph_goes_whole(spark):
+    bodies, footer = [prose(n, 70) for n in range(9)], lines_of(1, 7)
+    found = remove_repeated_chunks(frame(spark, enumerate(f"{body}\n{footer}" for body in bodies)))
+    expected = [(n, body, 7) if n else (n, f"{body}\n{footer}", 0) for n, body in enumerate(bodies)]
+    assert_same_rows(found.collect(), expected)
+
+
 def test_short_single_lines_stay(spark):
     texts = [f"Summary\n{prose(n, 70)}\n\n\n{prose(10 + n, 70)}\n}}" for n in range(3)]
     found = remove_repeated_chunks(frame(spark, enumerate(texts)), count_as=None)
