@@ -168,10 +168,10 @@ class _Ngrams(NamedTuple):
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of the distinct tokens, each token as an index into them, and tokens per text."""
     words = split_words(texts, BY_WHITE_SPACE)
+    hashes, ids = words.hashed_terms()
+    terms = np.insert(ids, np.cumsum(words.lengths), len(hashes))
     # No word is empty, so the empty one can stand for the end of a text.
-    hashes = np.append(words.term_hashes(), hash_bytes([b""]))
-    terms = np.insert(words.ids, np.cumsum(words.lengths), len(words.terms))
-    return hashes, terms, words.lengths + 1
+    return np.append(hashes, hash_bytes([b""])), terms, words.lengths + 1
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -86,9 +86,9 @@ def find_matches(
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         words = split_words(block["text"], BY_PUNCTUATION)
-        size = len(words.ids)
-        postings = np.sort(words.ids.astype(np.int64) * size + np.arange(size))
-        term_bytes, term_offsets = translated(words.terms)
+        terms, ids = words.terms()
+        postings = np.sort(ids.astype(np.int64) * len(ids) + np.arange(len(ids)))
+        term_bytes, term_offsets = translated(terms)
         yield pa.record_batch(
             {
                 "documents": as_lists(block["document"], [len(block)]),
@@ -128,7 +128,8 @@ class _Segment:
     def search(self, texts: pa.Array, window: int, slack: int | None) -> _Matches:
         """The merged occurrences of the windows of ``texts``."""
         words = split_words(texts, BY_PUNCTUATION)
-        terms = pc.index_in(words.terms, self.terms).fill_null(-1).to_numpy()[words.ids]
+        asked, ids = words.terms()
+        terms = pc.index_in(asked, self.terms).fill_null(-1).to_numpy()[ids]
         widths = np.minimum(words.lengths, window)
         counts = np.where(widths > 0, words.lengths - widths + 1, 0)
         items, firsts = owners_of(counts), indices_of(offsets_of(words.lengths)[:-1], counts)

@@ -118,12 +118,13 @@ class _Shingles(NamedTuple):
 def _packed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         words = split_words(pc.utf8_lower(block["text"]), BY_PUNCTUATION)
+        terms, ids = words.hashed_terms()
         yield pa.record_batch(
             {
                 "documents": as_lists(block["document"], [len(block)]),
-                "n_words": [len(words.ids)],
-                "terms": [pack(words.term_hashes())],
-                "ids": [pack(words.ids)],
+                "n_words": [len(ids)],
+                "terms": [pack(terms)],
+                "ids": [pack(ids)],
                 "lengths": [pack(words.lengths)],
             }
         )

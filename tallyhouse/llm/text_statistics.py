@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from tallyhouse.llm.arrays import hash_rows, owners_of, run_bounds
-from tallyhouse.llm.words import BY_WHITE_SPACE, byte_lengths, split_words, translated
+from tallyhouse.llm.words import BY_WHITE_SPACE, split_words, translated
 
 _BYTE_CLASSES = {
     "letter": rb"[a-z\x80-\xFF]",
@@ -52,8 +52,9 @@ def _byte_shares(texts: pa.Array) -> np.ndarray:
 
 
 def _word_statistics(texts: pa.Array) -> list[np.ndarray]:
-    terms, ids, lengths = split_words(texts, BY_WHITE_SPACE)
-    owners, sizes = owners_of(lengths), byte_lengths(terms)[ids]
+    words = split_words(texts, BY_WHITE_SPACE)
+    _, ids = words.hashed_terms()
+    lengths, owners, sizes = words.lengths, owners_of(words.lengths), words.sizes()
 
     def per_word(counted: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(counted, weights, len(texts)) / np.maximum(lengths, 1)

@@ -5,11 +5,12 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tallyhouse.llm.arrays import offsets_of, portions
+from tallyhouse.llm.arrays import hash_rows, offsets_of, portions
 
 # So much text is worked on at a time, or one text if it is longer. That bounds a task's memory.
 BLOCK_BYTES = 4 << 20
@@ -25,15 +26,39 @@ BY_PUNCTUATION = _alphabet(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]")
 
 
 class Words(NamedTuple):
-    """The words of some texts: ``lengths`` of them per text, as ``ids`` into distinct ``terms``."""
+    """The words of some texts, ``lengths`` per text. ``edges`` are starts and ends, in turn."""
 
-    terms: pa.Array
-    ids: np.ndarray
+    data: bytes
+    edges: np.ndarray
     lengths: np.ndarray
 
-    def term_hashes(self) -> np.ndarray:
-        """A 64-bit hash of each term, the same in every task."""
-        return hash_bytes(self.terms.to_numpy(zero_copy_only=False))
+    def sizes(self) -> np.ndarray:
+        """The bytes in each word."""
+        return self.edges[1::2] - self.edges[::2]
+
+    def terms(self) -> tuple[pa.Array, np.ndarray]:
+        """The distinct words, and each word as an index into them."""
+        # With the gaps between the words marked null, nothing has to be copied.
+        every_other = b"\x55" * (len(self.edges) // 8 + 1)
+        buffers = map(pa.py_buffer, [every_other, np.append(self.edges, len(self.data)), self.data])
+        words = pa.Array.from_buffers(pa.large_binary(), len(self.edges), list(buffers))
+        encoded = words.dictionary_encode()
+        return encoded.dictionary, encoded.indices.drop_null().to_numpy()
+
+    def hashed_terms(self) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`terms` but twice as fast, with 64-bit hashes that are equal in all tasks.
+
+        A word of up to 16 bytes is hashed by its size and its first and last eight bytes.
+        """
+        starts, ends, sizes = self.edges[::2], self.edges[1::2], self.sizes()
+        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
+        spare_bits = (8 * np.maximum(8 - sizes, 0)).view(np.uint64)
+        parts = [eights[at] << spare_bits for at in (starts, np.maximum(ends - 8, starts))]
+        hashes, longer = hash_rows([sizes, *parts]), np.flatnonzero(sizes > 16)
+        places = map(slice, starts[longer].tolist(), ends[longer].tolist())
+        hashes[longer] = hash_bytes(map(self.data.__getitem__, places))
+        ids, distinct = pd.factorize(hashes)
+        return distinct, ids
 
 
 def hash_bytes(values: Iterable[bytes]) -> np.ndarray:
@@ -44,14 +69,10 @@ def hash_bytes(values: Iterable[bytes]) -> np.ndarray:
 def split_words(texts: pa.Array, alphabet: bytes) -> Words:
     """The words of ``texts`` under one of the alphabets above. Null has none."""
     each = texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
-    data = np.frombuffer(b" ".join([b"", *each, b""]).translate(alphabet), np.uint8)
-    edges = np.flatnonzero(np.diff(data != ord(" "))) + 1
-    # Words and gaps take turns between the edges. With the gaps marked null, nothing is copied.
-    every_other = pa.py_buffer(b"\x55" * (len(edges) // 8 + 1))
-    buffers = [every_other, pa.py_buffer(np.append(edges, len(data))), pa.py_buffer(data)]
-    encoded = pa.Array.from_buffers(pa.large_binary(), len(edges), buffers).dictionary_encode()
+    data = b" ".join([b"", *each, b" " * 8]).translate(alphabet)
+    edges = np.flatnonzero(np.diff(np.frombuffer(data, np.uint8) != ord(" "))) + 1
     lengths = np.diff(np.searchsorted(edges[::2], offsets_of(byte_lengths(texts) + 1)))
-    return Words(encoded.dictionary, encoded.indices.drop_null().to_numpy(), lengths)
+    return Words(data, edges, lengths)
 
 
 def translated(texts: pa.Array, table: bytes | None = None) -> tuple[np.ndarray, np.ndarray]:

@@ -43,10 +43,19 @@ def test_words_are_those_of_a_regular_expression(texts):
     ]:
         expected = [re.findall(word, (text or "").encode().lower()) for text in texts]
         words = split_words(pa.array(["skipped", *texts], pa.string())[1:], alphabet)
-        assert words.terms.take(words.ids).to_pylist() == sum(expected, [])
+        terms, ids = words.terms()
+        assert terms.take(ids).to_pylist() == sum(expected, [])
+        assert words.hashed_terms()[1].tolist() == ids.tolist()
         assert words.lengths.tolist() == list(map(len, expected))
 
 
+def test_every_byte_of_a_word_and_no_other_goes_into_its_hash():
+    words = ["a" * n + odd + "a" * m for n in range(20) for m in range(20) for odd in "b\x00"]
+    apart, _ = split_words(pa.array(words), BY_WHITE_SPACE).hashed_terms()
+    reordered, _ = split_words(pa.array(["\n".join(words[::-1])]), BY_WHITE_SPACE).hashed_terms()
+    assert len(apart) == len(words) and apart.tolist() == reordered[::-1].tolist()
+
+
 @pytest.mark.parametrize("key_type", [np.uint32, np.uint64])
 @pytest.mark.parametrize("size", [2, 20_000])
 def test_a_mapped_table_returns_what_was_stored_and_zeros_otherwise(tmp_path, key_type, size):
