@@ -4,7 +4,7 @@ Numbers are recognised by their form. Towns are learned from where they occur: t
 descriptions of merchants of many kinds, whereas a trade such as ``BAKERY`` stays in one category.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import summed_count_and_total
@@ -12,7 +12,7 @@ from tallyhouse.functions.predicates import is_spend, is_uncategorized
 from tallyhouse.functions.statistics import commonest
 from tallyhouse.functions.text import stripped
 from tallyhouse.operators.grouping import per_description
-from tallyhouse.operators.joins import skew_safe_join
+from tallyhouse.operators.joins import among, skew_safe_join
 from tallyhouse.operators.substrings import text_key
 from tallyhouse.sources.scratch import materialize
 
@@ -56,8 +56,7 @@ def split_descriptions(ledger: DataFrame) -> DataFrame:
     texts = materialize(texts.drop("stem"))
     by_stem = texts.groupBy("stem_key", "words", "category")
     stems = materialize(by_stem.agg(F.sum("transaction_count").alias("rows")))
-    endings, towns, longest = _learn_towns(stems)
-    places = _locate(stems, _spellings(endings, towns), longest)
+    places = _locate(stems, _spellings(*_learn_towns(stems)))
     located = skew_safe_join(texts, places, ["stem_key"], "left")
 
     start = F.coalesce("place.start", F.array_size("words"))
@@ -93,22 +92,18 @@ def _phrase(start: Column, size: Column) -> Column:
     return F.array_join(F.slice("words", start + 1, size), " ")
 
 
-def _with_sizes(stems: DataFrame, reach: int) -> DataFrame:
-    return stems.withColumn("size", F.explode(F.sequence(F.lit(1), F.lit(reach))))
-
-
-def _learn_towns(stems: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """The endings of ``stems``, the towns among them, and the words of the longest town."""
+def _learn_towns(stems: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The endings of ``stems``, and the towns among them."""
     later_words = F.array_distinct(F.slice("words", 2, F.size("words")))
     mentioned = stems.select(F.explode(later_words).alias("head"))
     mentions = materialize(mentioned.groupBy("head").count())
     reach = _FIRST_REACH
     while True:
         endings = materialize(_endings(stems, reach))
-        towns = materialize(_towns(endings, mentions))
-        longest = towns.agg(F.max("size")).first()[0] or 1
-        if longest < reach:
-            return endings, towns, longest
+        candidates = materialize(_towns(endings, mentions))
+        towns = materialize(candidates.join(_memos(stems, candidates), "ending", "anti"))
+        if towns.where(F.col("size") == reach).isEmpty():
+            return endings, towns
         reach *= 2
 
 
@@ -120,7 +115,7 @@ def _endings(stems: DataFrame, reach: int) -> DataFrame:
         F.max(categorized_uses) <= F.sum(categorized_uses) * _MAX_CATEGORY_SHARE
     )
     return (
-        _with_sizes(stems, reach)
+        stems.withColumn("size", F.explode(F.sequence(F.lit(1), F.least(F.lit(reach), word_count))))
         .where(size < word_count)
         .groupBy(_phrase(word_count - size, size).alias("ending"), "size", "category")
         .agg(F.count("*").alias("uses"), F.sum("rows").alias("rows"))
@@ -154,6 +149,32 @@ def _towns(endings: DataFrame, mentions: DataFrame) -> DataFrame:
     return judged.join(spoilt, "ending", "anti")
 
 
+def _memos(stems: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The would-be towns that mostly come after another one: a memo that many payments share."""
+    found = _occurrences(stems, candidates.select(F.col("ending").alias("spelling")))
+    first_end = F.min(F.col("start") + F.col("size")).over(Window.partitionBy("stem_key"))
+    return (
+        found.withColumn("follows", first_end <= F.col("start"))
+        .where(~F.col("inner"))
+        .groupBy(F.col("spelling").alias("ending"))
+        .agg((F.count_if("follows") * 2 >= F.count("*")).alias("is_memo"))
+        .where("is_memo")
+    )
+
+
+def _occurrences(stems: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Each ``spelling`` in a stem, with its ``start`` and ``size`` and whether it is ``inner``."""
+    start, size, own_words = F.col("start"), F.col("size"), F.split("spelling", " ")
+    beginnings = phrases.select(own_words[0].alias("word"), F.size(own_words).alias("size"))
+    words = stems.select("stem_key", "words", F.posexplode("words").alias("start", "word"))
+    tried = (
+        skew_safe_join(among(beginnings, "word")(words), beginnings.distinct(), ["word"])
+        .where((start > 0) & (start + size <= F.size("words")))
+        .withColumns({"spelling": _phrase(start, size), "inner": start + size < F.size("words")})
+    )
+    return skew_safe_join(tried, phrases, ["spelling"])
+
+
 def _spellings(endings: DataFrame, towns: DataFrame) -> DataFrame:
     """The ``town`` that each ``spelling`` stands for: itself, or one that it is a fragment of.
 
@@ -168,7 +189,7 @@ def _spellings(endings: DataFrame, towns: DataFrame) -> DataFrame:
         .select(F.left(ending, length), F.when(whole, own_weight).otherwise(F.col("rows")), ending)
     )
     claims = by_towns.union(endings.select(ending, own_weight, F.lit(None)))
-    return (
+    return materialize(
         claims.toDF("spelling", "weight", "town")
         .groupBy("spelling")
         .agg(F.max(F.struct("weight", "town"))["town"].alias("town"))
@@ -176,18 +197,11 @@ def _spellings(endings: DataFrame, towns: DataFrame) -> DataFrame:
     )
 
 
-def _locate(stems: DataFrame, spellings: DataFrame, longest: int) -> DataFrame:
+def _locate(stems: DataFrame, spellings: DataFrame) -> DataFrame:
     """The ``place`` of the town in each stem: at the end if possible, and as long as possible."""
-    start, size = F.col("start"), F.col("size")
-    words_after = F.size("words") - start - size
-    phrases = (
-        _with_sizes(stems.select("*", F.posexplode("words").alias("start", "word")), longest)
-        .where((start > 0) & (words_after >= 0))
-        .withColumns({"spelling": _phrase(start, size), "inner": words_after > 0})
-    )
     return (
-        skew_safe_join(phrases, spellings, ["spelling"])
+        _occurrences(stems, spellings)
         .where(~F.col("inner") | (F.col("spelling") == F.col("town")))
         .groupBy("stem_key")
-        .agg(F.min(F.struct("inner", "start", -size, "size", "town")).alias("place"))
+        .agg(F.min(F.struct("inner", "start", -F.col("size"), "size", "town")).alias("place"))
     )

@@ -225,6 +225,17 @@ def test_long_towns_are_learned_from_long_descriptions_but_memos_are_not(spark):
     assert sorted(values(parts, "merchant", "town")) == [(name, town) for name in names]
 
 
+def test_a_memo_that_many_payments_share_is_not_a_town(spark, branches):
+    towns = ["ASHBY", "ELM VALE", "UPPER NORTON"]
+    noted = [
+        entry("2025-01-01", -1, f"FIR & CO {town} WITH BEST WISHES", category)
+        for town, category in zip(towns, ["Gifts", "Pets", "Sport"])
+    ]
+    parts = merchant_names.split_descriptions(branches.union(ledger_of(spark, *noted)))
+    found = values(parts.where(F.col("description").endswith("WISHES")), "town", "reference")
+    assert sorted(found) == [(town, "WITH BEST WISHES") for town in towns]
+
+
 def test_branches_of_a_chain_count_as_one_merchant(branches):
     chains = {row[0]: row[1:] for row in merchant_names.chain_spend(branches).collect()}
     assert len(chains) == 8
