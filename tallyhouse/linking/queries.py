@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.linking import households, payments, spellings
+from tallyhouse.linking import cancelling, households, payments, spellings
+from tallyhouse.sources.outputs import Outputs
 from tallyhouse.sources.tables import read_table, read_tables
 
 
@@ -16,9 +17,17 @@ def refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.refund_matches(read_table(spark, data_dir, "ledger"))
 
 
+def cancel_refunds_and_transfers(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The pairs of rows that undo each other, saved in ``output`` with the corrected cash flow."""
+    ledger = read_table(spark, data_dir, "ledger")
+    return cancelling.cancel_circular_payments(ledger, Outputs.at(spark, output))
+
+
 def corrected_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's monthly income and expenses without paired transfers and refunds."""
-    return payments.corrected_cash_flow(read_table(spark, data_dir, "ledger"))
+    return cancelling.corrected_cash_flow(read_table(spark, data_dir, "ledger"))
 
 
 def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:

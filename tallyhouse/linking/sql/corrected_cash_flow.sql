@@ -1,17 +1,6 @@
--- uses: refund_matches, monthly_cash_flow
-WITH refunded AS (
-    SELECT unnest([purchase_id, min(refund_id)]) AS id FROM refund_matches GROUP BY purchase_id
-), remaining AS (
-    FROM ledger ANTI JOIN refunded USING (id)
-), transfers AS (
-    SELECT sent.id AS out_id, received.id AS in_id, received.date - sent.date AS days_apart
-    FROM remaining AS sent JOIN remaining AS received USING (household_id)
-    WHERE sent.amount < 0 AND received.amount = -sent.amount AND received.source <> sent.source
-      AND days_apart BETWEEN 0 AND 3
-    QUALIFY row_number() OVER (PARTITION BY out_id ORDER BY days_apart, in_id) = 1
-        AND row_number() OVER (PARTITION BY in_id ORDER BY days_apart, out_id) = 1
-), circular AS (
-    FROM refunded UNION ALL SELECT unnest([out_id, in_id]) FROM transfers
+-- uses: cancel_refunds_and_transfers, monthly_cash_flow
+WITH circular AS (
+    SELECT unnest([out_id, in_id]) AS id FROM cancel_refunds_and_transfers
 ), taken_out AS (
     SELECT household_id, strftime(date, '%Y-%m') AS month,
            sum(amount) FILTER (transaction_type = 'income') AS earned,
@@ -24,6 +13,10 @@ WITH refunded AS (
            income - coalesce(earned, 0) AS income, expenses - coalesce(spent, 0) AS expenses
     FROM monthly_cash_flow LEFT JOIN taken_out USING (household_id, month)
 )
-SELECT *, CASE WHEN income > 0 THEN round(100000 * (income - expenses) / (100 * income)) / 10 END
-    AS savings_rate_pct
+SELECT *,
+       CASE WHEN income > 0 THEN round(100000 * (income - expenses) / (100 * income)) / 10
+       END AS savings_rate_pct,
+       CASE WHEN reported_income > 0 THEN
+           round(100000 * (reported_income - reported_expenses) / (100 * reported_income)) / 10
+       END AS reported_savings_rate_pct
 FROM corrected

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import literal
+from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.sources.scratch import materialize
 
 
@@ -17,6 +18,16 @@ def number_rows(
     return number_and_sum(rows, order, {}, name, start)[0]
 
 
+def number_within(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """As :func:`number_rows`, but from 1 in each group of ``keys``, which may span many tasks."""
+    numbered = number_rows(rows, [*keys, *order], name)
+    offsets = numbered.groupBy(*keys).agg((F.min(name) - 1).alias("_offset"))
+    shifted = skew_safe_join(numbered, offsets, keys)
+    return shifted.withColumn(name, F.col(name) - F.col("_offset")).drop("_offset")
+
+
 def number_and_sum(
     rows: DataFrame,
     order: Sequence[Column | str],

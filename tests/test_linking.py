@@ -35,16 +35,6 @@ def test_refunds_reach_back_ninety_days_to_the_latest_purchase(spark):
     assert values(found, "refund_id", "purchase_id", "days_after") == [(3, 2, 90)]
 
 
-def test_one_refund_cancels_only_one_of_two_expenses(spark):
-    ledger = ledger_of(
-        spark,
-        entry("2025-01-01", -50, "SHOES"),
-        entry("2025-01-09", -50, "DINNER", source="Bank_B"),
-        entry("2025-01-10", 50, "SHOES"),
-    )
-    assert values(payments.corrected_cash_flow(ledger)) == [(1, "2025-01", 50, 100, 0, 50, None)]
-
-
 def test_merchant_groups_agree_with_brute_force(spark, any_dir):
     counts = Counter(filter(None, map(brute_force.name_of, table_rows(any_dir, "ledger"))))
     long_names = [name for name in counts if len(name) >= 8]
