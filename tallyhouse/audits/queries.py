@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.audits import files, ledger, lines
+from tallyhouse.audits import balances, files, ledger, lines
 from tallyhouse.model import LINE_KEY
-from tallyhouse.operators.cleaning import clean_transactions, read_parsed_lines, rejected_lines
+from tallyhouse.operators.cleaning import (
+    clean_transactions,
+    parse_lines,
+    read_parsed_lines,
+    rejected_lines,
+)
 from tallyhouse.operators.frames import union_all
-from tallyhouse.sources.feeds import FEEDS
+from tallyhouse.sources.feeds import DEBIT_CREDIT_FEED, FEEDS
 from tallyhouse.sources.outputs import Outputs
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.sources.uploads import check_uploads
@@ -46,6 +51,12 @@ def balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.balance_breaks(read_table(spark, data_dir, "debit_credit_feed"))
 
 
+def reconcile_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's monthly transactions against the change in its printed balance."""
+    account_lines = read_table(spark, data_dir, DEBIT_CREDIT_FEED.name)
+    return balances.reconcile_balances(parse_lines(account_lines, DEBIT_CREDIT_FEED))
+
+
 def file_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines delivered from each statement file."""
     delivered = union_all(
