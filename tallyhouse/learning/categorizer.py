@@ -13,11 +13,13 @@ from tallyhouse.model import UNCATEGORIZED
 from tallyhouse.operators.frames import computed_once
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.operators.substrings import text_key
-from tallyhouse.rules.reviews import review_labels
+from tallyhouse.rules.reviews import review_labels, reviews_before
 from tallyhouse.sources.outputs import Outputs
 
 log = logging.getLogger(__name__)
 
+MODEL = "categorizer/model"
+
 # A person's verdict adds this much weight to that of the row itself.
 _REVIEW_WEIGHT = 3
 
@@ -30,8 +32,7 @@ def suggest_categories(
     Saves ``categorizer/model``, ``categorizer/predictions`` and ``categorizer/accuracy``, and
     returns the predictions.
     """
-    earlier = reviews.where(F.col("reviewed_at").cast("date") < F.lit(cutoff))
-    model = outputs.save("categorizer/model", train(ledger, earlier))
+    model = outputs.save(MODEL, train(ledger, reviews_before(reviews, cutoff)))
     predictions = outputs.save(
         "categorizer/predictions", predict(ledger.where(is_uncategorized()), model)
     )
@@ -60,20 +61,24 @@ def train(ledger: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def predict(transactions: DataFrame, model: DataFrame) -> DataFrame:
     """Each transaction's ``predicted_category``, and its share of the votes as ``confidence``."""
+    decided = with_predictions(transactions, model)
+    return decided.select("id", "household_id", "predicted_category", "confidence")
+
+
+def with_predictions(transactions: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the two columns of :func:`predict` to ``transactions``, which need no ids."""
     case = ["text_key", "transaction_type"]
     rows = transactions.withColumn("text", F.upper("description"))
     rows = rows.withColumn("text_key", text_key(F.col("text")))
     cases = computed_once(rows.select("text", *case).distinct(), features=_features())
     names = {"label": "predicted_category", "share": "confidence"}
     verdicts = voting.elect(cases, model, case).withColumnsRenamed(names)
-    decided = skew_safe_join(rows, verdicts, case, "left")
-    return decided.select("id", "household_id", "predicted_category", "confidence")
+    return skew_safe_join(rows, verdicts, case, "left").drop("text", "text_key")
 
 
 def held_out_accuracy(predictions: DataFrame, reviews: DataFrame, cutoff: date) -> DataFrame:
     """Accuracy on the rows first reviewed from ``cutoff`` on, beside that of one constant guess."""
-    earlier = reviews.where(F.col("reviewed_at").cast("date") < F.lit(cutoff))
-    seen = earlier.select(F.col("transaction_id").alias("id")).distinct()
+    seen = reviews_before(reviews, cutoff).select(F.col("transaction_id").alias("id")).distinct()
     right = F.count_if(F.col("predicted_category") == F.col("label"))
     return (
         predictions.join(review_labels(reviews).join(seen, "id", "anti"), "id")

@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.predicates import is_spend
 from tallyhouse.operators.joins import skew_safe_join
 
+BASELINES = "baselines"
 MIN_BASELINE_ROWS = 10
 
+# A purchase is unusual if it lies more than this many deviations above its baseline.
+MIN_SCORE = 3
+
 
 def learn_baselines(ledger: DataFrame) -> DataFrame:
     """The ``mean`` and ``deviation`` of purchase sizes per household and category.
@@ -21,7 +25,8 @@ def learn_baselines(ledger: DataFrame) -> DataFrame:
     """
     varied = F.min(F.abs("amount")) < F.max(F.abs("amount"))
     return (
-        _purchases(ledger)
+        ledger.where(_is_purchase())
+        .withColumn("size", _size())
         .groupingSets([["household_id", "category"], ["category"]], "household_id", "category")
         .agg(
             F.avg("size").alias("mean"),
@@ -33,10 +38,21 @@ def learn_baselines(ledger: DataFrame) -> DataFrame:
     )
 
 
-def unusual_purchases(ledger: DataFrame, baselines: DataFrame, min_score: float = 3) -> DataFrame:
-    """The purchases more than ``min_score`` deviations above their ``baseline``.
+def unusual_purchases(
+    ledger: DataFrame, baselines: DataFrame, min_score: float = MIN_SCORE
+) -> DataFrame:
+    """The purchases more than ``min_score`` deviations above their baseline."""
+    scored = with_scores(ledger.where(_is_purchase()), baselines)
+    return scored.where(F.col("score") > min_score).select(
+        "id", "household_id", "category", "amount", "baseline", "typical_amount", "score"
+    )
+
+
+def with_scores(transactions: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Add a purchase's ``baseline``, its ``typical_amount`` and the deviations above, ``score``.
 
-    That is the ``household`` one if it exists, and otherwise the ``shared`` one.
+    The baseline is the ``household`` one if that exists, and otherwise the ``shared`` one. The
+    score is null without either, and for rows that are no purchases.
     """
 
     def figures(name: str) -> Column:
@@ -45,21 +61,21 @@ def unusual_purchases(ledger: DataFrame, baselines: DataFrame, min_score: float
     is_shared = F.isnull("household_id")
     own = baselines.where(~is_shared).select("household_id", "category", figures("household"))
     shared = baselines.where(is_shared).select("category", figures("shared"))
-    purchases = skew_safe_join(_purchases(ledger), own, ["household_id", "category"], "left")
-    purchases = skew_safe_join(purchases, shared, ["category"], "left")
+    rows = skew_safe_join(transactions, own, ["household_id", "category"], "left")
+    rows = skew_safe_join(rows, shared, ["category"], "left")
 
     usual = F.coalesce("household", "shared")
-    return purchases.select(
-        "id",
-        "household_id",
-        "category",
-        "amount",
+    return rows.select(
+        *transactions.columns,
         usual["name"].alias("baseline"),
         F.exp(usual["mean"]).alias("typical_amount"),
-        F.try_divide(F.col("size") - usual["mean"], usual["deviation"]).alias("score"),
-    ).where(F.col("score") > min_score)
+        F.try_divide(_size() - usual["mean"], usual["deviation"]).alias("score"),
+    )
+
+
+def _is_purchase() -> Column:
+    return is_spend() & (F.col("amount") != 0)
 
 
-def _purchases(ledger: DataFrame) -> DataFrame:
-    purchases = ledger.where(is_spend() & (F.col("amount") != 0))
-    return purchases.withColumn("size", F.ln(F.abs("amount")))
+def _size() -> Column:
+    return F.when(_is_purchase(), F.ln(F.abs("amount")))

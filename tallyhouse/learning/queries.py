@@ -9,15 +9,29 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.learning import categorizer, forecast, layouts, merchant_names, outliers, segments
+from tallyhouse.learning import (
+    categorizer,
+    forecast,
+    layouts,
+    merchant_names,
+    outliers,
+    screening,
+    segments,
+)
+from tallyhouse.operators.cleaning import read_parsed_lines
+from tallyhouse.rules.reviews import reviews_before
 from tallyhouse.sources.outputs import Outputs
 from tallyhouse.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
 
+# By default, only the reviews and the purchases before these days are learned from.
+REVIEW_CUTOFF = date(2025, 7, 1)
+BASELINE_CUTOFF = date(2025, 1, 1)
+
 
 def learned_categorizer(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 7, 1), output: str | None = None
+    spark: SparkSession, data_dir: str, cutoff: date = REVIEW_CUTOFF, output: str | None = None
 ) -> DataFrame:
     """A category for every uncategorised transaction; reviews from ``cutoff`` on are held out."""
     ledger, reviews = read_tables(spark, data_dir, "ledger", "category_reviews")
@@ -41,16 +55,33 @@ def expense_forecast(
 
 
 def unusual_transactions(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 1, 1), output: str | None = None
+    spark: SparkSession, data_dir: str, cutoff: date = BASELINE_CUTOFF, output: str | None = None
 ) -> DataFrame:
     """The purchases from ``cutoff`` on that are far larger than was usual before it."""
     ledger = read_table(spark, data_dir, "ledger")
     is_history = F.col("date") < F.lit(cutoff)
     baselines = outliers.learn_baselines(ledger.where(is_history))
-    saved = Outputs.at(spark, output).save("baselines", baselines)
+    saved = Outputs.at(spark, output).save(outliers.BASELINES, baselines)
     return outliers.unusual_purchases(ledger.where(~is_history), saved)
 
 
+def screen_new_statements(
+    spark: SparkSession,
+    data_dir: str,
+    review_cutoff: date = REVIEW_CUTOFF,
+    baseline_cutoff: date = BASELINE_CUTOFF,
+    output: str | None = None,
+) -> DataFrame:
+    """Save what the ledger teaches, then queue the feeds' uncategorised and unusual rows."""
+    outputs = Outputs.at(spark, output)
+    ledger, reviews = read_tables(spark, data_dir, "ledger", "category_reviews")
+    usual = ledger.where(F.col("date") < F.lit(baseline_cutoff))
+    screening.save_models(ledger, reviews_before(reviews, review_cutoff), usual, outputs)
+    parsed = read_parsed_lines(spark, data_dir)
+    rules = read_table(spark, data_dir, "category_rules")
+    return screening.screen_statements(parsed, rules, models=outputs, outputs=outputs)
+
+
 def merchant_name_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every description, split into merchant, town and payment reference."""
     return merchant_names.split_descriptions(read_table(spark, data_dir, "ledger"))

@@ -1,9 +1,16 @@
 """Categories that people gave to transactions by hand."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def reviews_before(reviews: DataFrame, day: date) -> DataFrame:
+    """The reviews that were made before ``day``."""
+    return reviews.where(F.col("reviewed_at").cast("date") < F.lit(day))
+
+
 def review_labels(reviews: DataFrame) -> DataFrame:
     """The ``id``, ``review_id`` and ``label`` of every transaction with a review in force.
 
