@@ -6,7 +6,6 @@ and a change of rules does not load the statements again. Both store the same le
 """
 
 import logging
-from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,21 +16,33 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import InvalidDataError, StepFailedError
 from tallyhouse.functions.money import count_and_total, total
-from tallyhouse.model import DEFAULT_WINDOW, DateWindow
-from tallyhouse.operators.cleaning import clean_lines, deduplicate, is_readable, parse_lines
+from tallyhouse.functions.predicates import is_uncategorized
+from tallyhouse.model import DEFAULT_WINDOW, TRANSACTIONS, DateWindow
+from tallyhouse.operators.cleaning import deduplicate, is_readable, parse_lines
 from tallyhouse.operators.frames import union_all
 from tallyhouse.plans import loading
-from tallyhouse.plans.storing import StoreReport, number_transactions, replace_ledger, store_ledger
+from tallyhouse.plans.reconciling import ControlTotals
+from tallyhouse.plans.run_report import StepReport, cleaning_steps, save_run_report
+from tallyhouse.plans.storing import (
+    LEDGER_SUMMARY,
+    StoreReport,
+    number_transactions,
+    replace_ledger,
+    store_ledger,
+)
 from tallyhouse.rules.categorizing import categorize
 from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.feeds import SOURCES, Feed
 from tallyhouse.sources.outputs import Outputs, data_set_folder
 from tallyhouse.sources.rule_files import read_rules
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.statements import read_statements
 from tallyhouse.sources.stored import CommitLog, StoredTable
 
 log = logging.getLogger(__name__)
 
+Reader = Callable[[], DataFrame]
+
 
 @dataclass(frozen=True)
 class BuildSettings:
@@ -68,7 +79,7 @@ class BuildSettings:
 class BuildReport:
     """What became of the lines of a build; ``loaded`` is the sum of the other counts and the rows.
 
-    ``duplicates`` repeat a line of their own feed inside the window.
+    ``duplicates`` repeat a line of their own feed, whatever its date.
     """
 
     loaded: int
@@ -80,47 +91,112 @@ class BuildReport:
 
 
 def build_ledger(spark: SparkSession, settings: BuildSettings) -> BuildReport:
+    """Build the ledger from statement files and a rule file; see :func:`build_from_lines`."""
+    readers = {
+        feed: partial(read_statements, spark, feed, path, consolidated=settings.consolidated)
+        for feed, path in settings.statements.items()
+    }
+    rules, outputs = partial(read_rules, spark, settings.rule_file), Outputs(spark, settings.folder)
+    return build_from_lines(readers, rules, outputs, settings.window, strict=settings.strict)
+
+
+def build_from_lines(
+    line_readers: Mapping[Feed, Reader],
+    rule_reader: Reader,
+    outputs: Outputs,
+    window: DateWindow = DEFAULT_WINDOW,
+    *,
+    strict: bool = False,
+) -> BuildReport:
     """Load, combine, categorise and store. The first step that fails ends the build.
 
-    Categorising only extends the plan, so its rows are computed while storing.
+    Each input is opened by the step that needs it. Whether the build succeeds or not, the counts of
+    its finished steps are saved as ``run_report``.
     """
-    outputs, window = Outputs(spark, settings.folder), settings.window
-    counting = {"outside_window": is_readable() & ~window.holds(F.col("date"))}
-    feeds, counts = [], Counter()
-    for feed, path in settings.statements.items():
-        with _step(f"load_{feed.name}"):
-            lines = read_statements(spark, feed, path, consolidated=settings.consolidated)
-            parsed = loading.parsed_once(parse_lines(lines, feed))
-            counts.update(
-                loading.quarantine(parsed, feed.name, outputs, strict=settings.strict, **counting)
-            )
-            feeds.append(clean_lines(parsed, window))
-    if counts["outside_window"]:
-        log.warning("%d lines are dated outside %s", counts["outside_window"], window)
-    with _step("combine_feeds"):
-        usable = counts["loaded"] - counts["rejected"] - counts["outside_window"]
-        if not usable:
-            raise InvalidDataError(f"no feed holds any transaction in {window}")
-        sources = [feed.source for feed in settings.statements]
-        banks = sum(F.bool_or(F.col("source") == source).cast("int") for source in sources)
-        combined = deduplicate(union_all(feeds), sources, banks.alias("banks")).drop("copies")
-        numbered, expected, sums = number_transactions(combined, listings=F.sum("banks"))
-    with _step("categorize_transactions"):
-        rules = read_rules(spark, settings.rule_file)
-        loading.report_unusable_rules(rules, outputs)
-        categorized = categorize(numbered, rules)
-    with _step("store_ledger"):
-        stored = replace_ledger(categorized, expected, outputs)
+    steps: list[StepReport] = []
+    try:
+        transactions, combined = _load_feeds(line_readers, outputs, window, strict, steps)
+        with _step("combine_feeds"):
+            if not combined.rows_out:
+                raise InvalidDataError(f"no feed holds any transaction in {window}")
+            numbered, expected = number_transactions(transactions)
+        steps.append(combined)
+        stored = _categorize_and_store(numbered, expected, rule_reader, outputs, steps)
+    finally:
+        save_run_report(steps, outputs)
+    loads = steps[: len(line_readers)]
     report = BuildReport(
-        **counts,
-        duplicates=usable - sums["listings"],
-        cross_feed_duplicates=sums["listings"] - stored.rows,
+        loaded=sum(load.rows_in for load in loads),
+        rejected=sum(load.rejected for load in loads),
+        outside_window=sum(load.outside_window for load in loads),
+        duplicates=sum(load.duplicates for load in loads),
+        cross_feed_duplicates=combined.duplicates,
         stored=stored,
     )
     log.info("%s", report)
     return report
 
 
+def _load_feeds(
+    readers: Mapping[Feed, Reader],
+    outputs: Outputs,
+    window: DateWindow,
+    strict: bool,
+    steps: list[StepReport],
+) -> tuple[DataFrame, StepReport]:
+    """The combined transactions and their report. The loads that finish are added to ``steps``."""
+    outside = is_readable() & ~window.holds(F.col("date"))
+    quarantine = partial(loading.quarantine, outputs=outputs, strict=strict, outside=outside)
+    lines, counts, failure = [], {}, None
+    try:
+        for feed, read in readers.items():
+            with _step(f"load_{feed.name}"):
+                parsed = loading.parsed_once(parse_lines(read(), feed))
+                counts[feed] = quarantine(parsed, feed.name)
+                lines.append(parsed.where(is_readable()))
+    except StepFailedError as error:
+        if not lines:
+            raise
+        failure = error
+    if dropped := sum(counted["outside"] for counted in counts.values()):
+        log.warning("%d lines are dated outside %s", dropped, window)
+    with _step("combine_feeds"):
+        listed = [F.bool_or(F.col("source") == feed.source).alias(feed.name) for feed in counts]
+        sources = [feed.source for feed in counts]
+        distinct = materialize(deduplicate(union_all(lines), sources, *listed))
+        *loads, combined = cleaning_steps(distinct, counts, window)
+    steps.extend(loads)
+    if failure:
+        raise failure
+    return distinct.where(window.holds(F.col("date"))).select(*TRANSACTIONS.names), combined
+
+
+def _categorize_and_store(
+    numbered: DataFrame,
+    expected: ControlTotals,
+    rule_reader: Reader,
+    outputs: Outputs,
+    steps: list[StepReport],
+) -> StoreReport:
+    """The last two steps. They share one pass, unless that fails and must be told apart."""
+    with _step("categorize_transactions"):
+        rules = rule_reader()
+        loading.report_unusable_rules(rules, outputs)
+        categorized = categorize(numbered, rules)
+    try:
+        with _step("store_ledger"):
+            stored = replace_ledger(categorized, expected, outputs)
+    except StepFailedError:
+        with _step("categorize_transactions"):
+            uncategorized = categorized.where(is_uncategorized()).count()
+        steps.append(steps[-1].followed_by("categorize_transactions", uncategorized))
+        raise
+    left_over = outputs.table(LEDGER_SUMMARY).read().where(is_uncategorized()).first()
+    for step in ("categorize_transactions", "store_ledger"):
+        steps.append(steps[-1].followed_by(step, left_over.row_count if left_over else 0))
+    return stored
+
+
 def build_summary(ledger: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
     """What a ledger holds per household and category, with the rows that each bank gave."""
     return ledger.groupBy("household_id", "category").agg(

@@ -1,12 +1,11 @@
 """Putting a whole ledger into storage, and exporting it again."""
 
 import logging
-from collections import Counter
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import InvalidDataError
@@ -49,26 +48,24 @@ def store_ledger(
     plan that categorises, because the sort would compute that twice.
     """
     columns = CATEGORIZED if rules is None else TRANSACTIONS
-    numbered, expected, _ = number_transactions(transactions.select(*columns.names))
+    numbered, expected = number_transactions(transactions.select(*columns.names))
     categorized = numbered if rules is None else categorize(numbered, rules)
     return replace_ledger(categorized, expected, outputs)
 
 
-def number_transactions(
-    transactions: DataFrame, **sums: Column
-) -> tuple[DataFrame, ControlTotals, Counter]:
-    """``transactions`` with their ids, their control totals, and any further ``sums``.
+def number_transactions(transactions: DataFrame) -> tuple[DataFrame, ControlTotals]:
+    """``transactions`` with their ids, and their control totals.
 
     It is an error if there are none, or if a required column holds a null.
     """
     nulls = {f"null {name}": F.count_if(F.isnull(name)) for name in REQUIRED_COLUMNS}
     controls = {"rows": F.count("*"), "amount": total()}
-    numbered, totals = number_and_sum(transactions, ID_ORDER, controls | nulls | sums)
+    numbered, totals = number_and_sum(transactions, ID_ORDER, controls | nulls)
     if not totals["rows"]:
         raise InvalidDataError("there are no transactions to store")
     if incomplete := {name: n for name in REQUIRED_COLUMNS if (n := totals[f"null {name}"])}:
         raise InvalidDataError(f"required columns hold nulls: {incomplete}")
-    return numbered, ControlTotals(totals["rows"], totals["amount"]), totals
+    return numbered, ControlTotals(totals["rows"], totals["amount"])
 
 
 def replace_ledger(numbered: DataFrame, expected: ControlTotals, outputs: Outputs) -> StoreReport:

@@ -19,6 +19,7 @@ from tallyhouse.errors import (
 from tallyhouse.model import DateWindow
 from tallyhouse.plans import building, loading, storing
 from tallyhouse.plans.reconciling import ControlTotals, reconcile
+from tallyhouse.plans.run_report import run_report
 from tallyhouse.sources.feeds import DEBIT_CREDIT_FEED, SIGNED_FEED
 from tallyhouse.sources.outputs import Outputs
 from tallyhouse.sources.stored import CommitLog, StoredTable
@@ -137,6 +138,35 @@ def test_a_build_is_repeatable_and_keeps_data_sets_apart(spark, settings, output
     assert values(summary, "bank_a_count", "bank_b_count") == [(1, 0), (0, 1), (1, 0)]
 
 
+def test_a_build_reports_every_step_that_it_finished(spark, settings, outputs, monkeypatch):
+    first, second, last = date(2025, 1, 2), date(2025, 1, 3), date(2025, 2, 1)
+    steps = [
+        (1, "load_signed_feed", 5, 1, 1, 1, 0, 2, 0, Decimal("-1204.50"), second, last),
+        (2, "load_debit_credit_feed", 3, 1, 0, 0, 0, 2, 0, Decimal("1995.50"), first, second),
+        (3, "combine_feeds", 4, 0, 1, 0, 0, 3, 0, Decimal("795.50"), first, last),
+        (4, "categorize_transactions", 3, 0, 0, 0, 0, 3, 1, Decimal("795.50"), first, last),
+        (5, "store_ledger", 3, 0, 0, 0, 0, 3, 1, Decimal("795.50"), first, last),
+    ]
+    building.build_ledger(spark, settings)
+    assert sorted(values(run_report(outputs).read())) == steps
+
+    def refuse(*_):
+        raise ReconciliationError("does not add up")
+
+    monkeypatch.setattr(storing, "reconcile", refuse)
+    missing = f"{settings.rule_file}.old"
+    failing = {
+        0: replace(settings, statements={**settings.statements, SIGNED_FEED: missing}),
+        1: replace(settings, statements={**settings.statements, DEBIT_CREDIT_FEED: missing}),
+        3: replace(settings, rule_file=missing),
+        4: settings,
+    }
+    for finished, broken in failing.items():
+        with pytest.raises(StepFailedError, match=steps[finished][1]):
+            building.build_ledger(spark, broken)
+        assert sorted(values(run_report(outputs).read())) == steps[:finished]
+
+
 def test_a_build_stops_at_the_step_that_fails(spark, settings, outputs):
     with pytest.raises(StepFailedError) as failure:
         building.build_ledger(spark, replace(settings, rule_file=f"{settings.rule_file}.old"))
