@@ -15,10 +15,13 @@ from tallyhouse.model import UNFINISHED_MONTHS
 from tallyhouse.operators.frames import union_all
 from tallyhouse.reports import cash_flow, merchants, spending, summaries
 from tallyhouse.reports.analysis import analysis_report
+from tallyhouse.reports.own_charts import chart_cells
 from tallyhouse.sources.outputs import Outputs
 from tallyhouse.sources.stored import CommitLog
 from tallyhouse.sources.tables import read_as
 
+OWN_CHARTS = "own_category_charts"
+
 # The column whose sum stands for each panel. For the pivot it is all of its cells.
 _CONTROL_COLUMNS = {
     "overview_kpis": "month_count",
@@ -27,6 +30,7 @@ _CONTROL_COLUMNS = {
     "monthly_category_spend": "category_total",
     "top_merchants": "total_amount",
     "category_stats": "total_amount",
+    OWN_CHARTS: "amount",
 }
 
 
@@ -41,10 +45,12 @@ def refresh_dashboard(
     outputs: Outputs,
     unfinished_months: Collection[str] = UNFINISHED_MONTHS,
     categories: Sequence[str] | None = None,
+    own_charts: bool = False,
 ) -> None:
     """Publish all seven panels from the state that the ledger has when the job starts.
 
-    The pivot has a column for each of ``categories``, by default the ledger's leading ones.
+    The pivot has a column for each of ``categories``, by default the ledger's leading ones. With
+    ``own_charts``, an eighth panel holds the cells of every household's table over its own labels.
 
     Five panels derive from two monthly aggregates. While those are persisted, Spark reads them in
     place of the ledger wherever they occur in a plan.
@@ -61,6 +67,8 @@ def refresh_dashboard(
         "top_merchants": merchants.top_merchants(ledger),
         "category_stats": summaries.category_stats(ledger),
     }
+    if own_charts:
+        panels[OWN_CHARTS] = chart_cells(ledger)
     with ExitStack() as persisted:
         for shared in (cash_flow.monthly_cash_flow(ledger), spending.category_totals(ledger)):
             persisted.callback(shared.persist().unpersist)
@@ -96,6 +104,14 @@ def read_dashboard(outputs: Outputs) -> dict[str, DataFrame]:
     return {name: outputs.table(f"{release}/{name}").read() for name in current["panels"]}
 
 
+def read_own_charts(outputs: Outputs) -> DataFrame:
+    """The cells of the households' own tables in the current release."""
+    panels = read_dashboard(outputs)
+    if OWN_CHARTS not in panels:
+        raise MissingInputError(f"the dashboard in {outputs.folder} has no own charts")
+    return panels[OWN_CHARTS]
+
+
 def dashboard_digest(panels: Mapping[str, DataFrame]) -> DataFrame:
     """The row count and one control total of each household in each panel."""
 
