@@ -2,20 +2,32 @@
 
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, FileType, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import QUERIES, arguments_for
 from tallyhouse.errors import TallyhouseError
+from tallyhouse.learning import screening
 from tallyhouse.model import DEFAULT_WINDOW, UNFINISHED_MONTHS, DateWindow
 from tallyhouse.operators.cleaning import parse_feeds
 from tallyhouse.operators.frames import union_all
-from tallyhouse.plans import building, correcting, loading, merging, publishing, storing
+from tallyhouse.plans import (
+    building,
+    correcting,
+    deduplicating,
+    loading,
+    merging,
+    publishing,
+    sharing,
+    storing,
+)
+from tallyhouse.plans.history import CategoryHistory
 from tallyhouse.reports.explorer import run_sql
+from tallyhouse.reports.own_charts import household_chart
 from tallyhouse.session import cluster_session, local_session
 from tallyhouse.sources.feeds import FEEDS, Feed
 from tallyhouse.sources.outputs import Outputs, data_set_folder
@@ -48,6 +60,11 @@ _OPTIONS = {
     "--ledger": {"required": True, "metavar": "PATH", "help": "stored or plain Parquet ledger"},
     "--unfinished": {"nargs": "*", "default": UNFINISHED_MONTHS, "help": "months not to chart"},
     "--categories": {"nargs": "+", "help": "categories to chart, by default the 20 largest"},
+    "--own-charts": {"action": "store_true", "help": "also chart each household's own labels"},
+    "--accounts": {"required": True, "metavar": "PATH", "help": "Parquet table of accounts"},
+    "--secret-file": {"required": True, "type": FileType(), "help": "holds the aliases' secret"},
+    "--models": {"required": True, "metavar": "FOLDER", "help": "folder of what was learned"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "use the categories of this UTC time"},
     "--data": {"required": True, "metavar": "FOLDER", "help": "input tables, or a data set"},
     "--rows": {"type": int, "default": 20, "help": "number of rows to print"},
     "--save": {"metavar": "FOLDER", "help": "write all rows to this new folder, as Parquet"},
@@ -63,6 +80,7 @@ _OPTIONS = {
     "--interval": {"help": "keep running, with a batch every so often, such as '5 minutes'"},
     "statement": {"help": "Spark SQL over the table transactions, with :NAME parameters"},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "household": {"type": int, "help": "a household's id"},
     "table": {"help": "folder of a stored table"},
     "job": {"choices": list(jobs.INPUTS)},
 }
@@ -211,6 +229,39 @@ def _recategorize(spark: SparkSession, args: Namespace) -> None:
     correcting.recategorize(read_rules(spark, args.rules), reviews, _outputs(spark, args)).show()
 
 
+@_command("history", "--reviews", *_OUTPUT)
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Add new transactions and reviews to the history of categories; run before apply-reviews."""
+    outputs = _outputs(spark, args)
+    history = CategoryHistory(outputs)
+    history.add_transactions(outputs.ledger().read())
+    history.add_reviews(read_as(spark, args.reviews, "category_reviews"))
+
+
+@_command("remove-duplicates", "--reviews", *_OUTPUT)
+def _remove_duplicates(spark: SparkSession, args: Namespace) -> None:
+    """Remove the copies of stored transactions, and pass their reviews to the originals."""
+    outputs = _outputs(spark, args)
+    deduplicating.keep_reviews(read_as(spark, args.reviews, "category_reviews"), outputs)
+    deduplicating.remove_duplicates(outputs)
+
+
+@_command("learn", "--reviews", "--models", *_OUTPUT)
+def _learn(spark: SparkSession, args: Namespace) -> None:
+    """Learn categories and usual purchase sizes from the whole ledger, for screening."""
+    ledger = _outputs(spark, args).ledger().read()
+    reviews = read_as(spark, args.reviews, "category_reviews")
+    screening.save_models(ledger, reviews, ledger, Outputs(spark, args.models))
+
+
+@_command("screen", *_STATEMENTS, "--rules", "--models", *_OUTPUT, "--rows")
+def _screen(spark: SparkSession, args: Namespace) -> None:
+    """Queue the uncategorised and unusually large transactions of new statements for review."""
+    parsed, rules = parse_feeds(_statement_lines(spark, args)), read_rules(spark, args.rules)
+    models, outputs = Outputs(spark, args.models), _outputs(spark, args)
+    screening.screen_statements(parsed, rules, models, outputs, _window(args)).show(args.rows)
+
+
 @_command("analyze", *_OUTPUT, "--rows")
 def _analyze(spark: SparkSession, args: Namespace) -> None:
     """Save the analysis report of the ledger, and print its beginning."""
@@ -219,11 +270,29 @@ def _analyze(spark: SparkSession, args: Namespace) -> None:
     report.orderBy("household_id", "section", "position").show(args.rows, truncate=40)
 
 
-@_command("dashboard", *_OUTPUT, "--unfinished", "--categories")
+@_command("dashboard", *_OUTPUT, "--unfinished", "--categories", "--own-charts")
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Publish the tables behind the dashboard."""
     outputs = _outputs(spark, args)
-    publishing.refresh_dashboard(outputs.ledger().path, outputs, args.unfinished, args.categories)
+    publishing.refresh_dashboard(
+        outputs.ledger().path, outputs, args.unfinished, args.categories, args.own_charts
+    )
+
+
+@_command("chart", "household", *_OUTPUT, "--rows")
+def _chart(spark: SparkSession, args: Namespace) -> None:
+    """Print a household's published spending table, with a column for each of its labels."""
+    cells = publishing.read_own_charts(_outputs(spark, args))
+    household_chart(cells, args.household).show(args.rows, truncate=False)
+
+
+@_command("share", "--accounts", "--secret-file", *_OUTPUT)
+def _share(spark: SparkSession, args: Namespace) -> None:
+    """Publish a copy of the ledger under aliases and with masked numbers; print its folder."""
+    outputs, accounts = _outputs(spark, args), read_as(spark, args.accounts, "accounts")
+    with args.secret_file as file:
+        sharing.share_ledger(outputs.ledger().path, accounts, file.read().strip(), outputs)
+    print(*outputs.table(sharing.SHARED_LEDGER).folders())
 
 
 @_command("export", *_OUTPUT)
@@ -233,10 +302,14 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     print(*storing.export_ledger(outputs.ledger().read(), outputs.path("export")).folders())
 
 
-@_command("sql", "statement", "--set", *_OUTPUT, "--rows", "--save")
+@_command("sql", "statement", "--set", "--as-of", *_OUTPUT, "--rows", "--save")
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a read-only SQL statement on the ledger."""
-    _deliver(run_sql(_outputs(spark, args).ledger().read(), args.statement, dict(args.set)), args)
+    outputs = _outputs(spark, args)
+    ledger = outputs.ledger().read()
+    if args.as_of:
+        ledger = CategoryHistory(outputs).ledger_as_of(ledger, args.as_of)
+    _deliver(run_sql(ledger, args.statement, dict(args.set)), args)
 
 
 @_command("query", "name", "--data", "--set", "--rows", "--save")

@@ -1,16 +1,31 @@
 """The batch jobs, rehearsed on the tables of a data folder.
 
-Each function runs its job into a new folder in the cluster's shared working space and returns what
-the job stored there. The data folder is only read, so this shows what a job would do to it.
+Each function runs its job into a new folder in the cluster's shared working space, or into
+``output`` if it takes one, and returns what the job stored there. The data folder is only read, so
+this shows what a job would do to it.
 """
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.model import LEDGER
 from tallyhouse.operators.cleaning import clean_transactions, parse_lines, read_parsed_lines
-from tallyhouse.plans import correcting, loading, merging, publishing, storing
+from tallyhouse.plans import (
+    building,
+    correcting,
+    deduplicating,
+    loading,
+    merging,
+    publishing,
+    sharing,
+    storing,
+)
+from tallyhouse.plans.history import CategoryHistory
 from tallyhouse.plans.monthly_totals import MonthlyTotals, with_changes_since
+from tallyhouse.plans.run_report import run_report
 from tallyhouse.reports.spending import CHART_CATEGORIES
 from tallyhouse.rules.categorizing import categorize
 from tallyhouse.rules.reviews import review_outcomes
@@ -70,6 +85,15 @@ def store_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.ledger().read().select(*LEDGER.names)
 
 
+def build_run_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Build a ledger from the feeds, and tell what each step took in, dropped and passed on."""
+    outputs = Outputs.at(spark, output)
+    readers = {feed: partial(_distinct_lines, spark, data_dir, feed.name) for feed in FEEDS}
+    rules = partial(read_table, spark, data_dir, "category_rules")
+    building.build_from_lines(readers, rules, outputs)
+    return run_report(outputs).read()
+
+
 def export_ledger_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the ledger as CSV, and digest what the files read back as."""
     path = Outputs.scratch(spark).path("export")
@@ -108,6 +132,27 @@ def recategorize_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return correcting.recategorize(rules, reviews, _with_ledger_copy(spark, data_dir)).drop("date")
 
 
+def category_history(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 7, 1), output: str | None = None
+) -> DataFrame:
+    """Every transaction's categories over time. The reviews before ``cutoff`` are added last."""
+    ledger, reviews = read_tables(spark, data_dir, "ledger", "category_reviews")
+    history = CategoryHistory(Outputs.at(spark, output))
+    history.add_transactions(ledger)
+    is_recent = F.col("reviewed_at") >= F.lit(cutoff)
+    for batch in (is_recent, ~is_recent):
+        history.add_reviews(reviews.where(batch))
+    return history.read()
+
+
+def remove_stored_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger without its copies, and what each original took over from them."""
+    outputs = _with_ledger_copy(spark, data_dir)
+    deduplicating.keep_reviews(read_table(spark, data_dir, "category_reviews"), outputs)
+    deduplicating.remove_duplicates(outputs)
+    return deduplicating.removal_summary(outputs)
+
+
 def refresh_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger's monthly totals after one batch of new transactions and one of corrections."""
     ledger, rules, reviews = read_tables(
@@ -135,6 +180,26 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.dashboard_digest(publishing.read_dashboard(outputs))
 
 
+def publish_own_category_charts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Publish the dashboard with every household's table over its own labels; return the cells."""
+    outputs, ledger_path = Outputs.at(spark, output), table_path(spark, data_dir, "ledger")
+    publishing.refresh_dashboard(ledger_path, outputs, own_charts=True)
+    return publishing.read_own_charts(outputs)
+
+
+def pseudonymize_ledger(spark: SparkSession, data_dir: str, secret: str = "rehearsal") -> DataFrame:
+    """The ledger as it would be shared. The default ``secret`` is public and protects nothing."""
+    ledger_path = table_path(spark, data_dir, "ledger")
+    accounts = read_table(spark, data_dir, "accounts")
+    return sharing.share_ledger(ledger_path, accounts, secret, Outputs.scratch(spark))
+
+
+def _distinct_lines(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    return read_table(spark, data_dir, feed).distinct()
+
+
 def _with_ledger_copy(spark: SparkSession, data_dir: str) -> Outputs:
     outputs = Outputs.scratch(spark)
     storing.import_ledger(read_table(spark, data_dir, "ledger"), outputs)

@@ -123,3 +123,41 @@ def test_bad_arguments_are_refused(run, arguments):
     with pytest.raises(SystemExit) as refusal:
         run(*arguments)
     assert refusal.value.code == 2
+
+
+def test_history_sharing_charts_and_screening(run, inputs, outputs, tmp_path, capsys):
+    tea = [entry(f"2024-03-{n}", -1 - n % 2 / 4, "TEA 77", "Eating Out") for n in range(10, 22)]
+    review = {"review_id": 1, "transaction_id": 1, "reviewed_at": datetime(2025, 3, 1)}
+    write_tables(
+        tmp_path,
+        ledger=[{**row, "id": n, "household_id": 0} for n, row in enumerate([*tea, tea[0]])],
+        category_reviews=[{**review, "category": "Treats"}],
+        accounts=[{"account_number": "77"}],
+    )
+    ledger, reviews, accounts = (
+        str(tmp_path / f"{name}.parquet") for name in ("ledger", "category_reviews", "accounts")
+    )
+    # The secret is made up for the test.
+    secret = write_files(tmp_path, {"secret": "pepper\n"}) + "/secret"
+    models = ["--models", str(tmp_path / "models")]
+    screen = ["screen", "--signed-feed", f"{inputs}/cards", "--rules", f"{inputs}/rules.csv"]
+    assert [run(*screen, *models), run("chart", "0")] == [1, 1]
+    steps = [
+        ["import", "--ledger", ledger],
+        ["remove-duplicates", "--reviews", reviews],
+        ["history", "--reviews", reviews],
+        ["sql", "SELECT category FROM transactions WHERE id = 1", "--as-of", "2025-04-01"],
+        ["share", "--accounts", accounts, "--secret-file", secret],
+        ["dashboard", "--own-charts"],
+        ["chart", "0"],
+        ["learn", "--reviews", reviews, *models],
+        [*screen, *models],
+    ]
+    assert [run(*step) for step in steps] == [0] * len(steps)
+    assert re.search(r"Treats.*\|2024-03\|13.50", capsys.readouterr().out, re.DOTALL)
+    assert values(outputs.table("shared_ledger").read(), "description") == ["TEA XX"] * 12
+    queue = outputs.table("review_queue").read().orderBy("date")
+    assert values(queue, "description", "baseline", "suggested_category") == [
+        ("TEA ROOM", "household", None),
+        ("SOFA, RED", None, "Eating Out"),
+    ]
