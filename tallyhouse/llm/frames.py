@@ -90,11 +90,18 @@ def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
     return max(1, math.ceil(amount / per_task), worthwhile)
 
 
-def against_query_blocks(segments: DataFrame, queries: DataFrame, blocks: int) -> DataFrame:
+def against_query_blocks(
+    segments: DataFrame,
+    queries: DataFrame,
+    blocks: int,
+    lanes: int | None = None,
+    number: Column | None = None,
+) -> DataFrame:
     """Every segment of an index once for each block of ``queries``, which it has as an array.
 
     The caller asks for so many ``blocks`` that each is of bounded size. A single one is broadcast.
-    More are met in a grid, so that neither side has to fit in one place.
+    More are met in a grid, so that neither side has to fit in one place. The segments are dealt to
+    its ``lanes``, by default as many as they have partitions, by their ``number`` or else by hash.
     """
     block = F.pmod(F.hash(*queries.columns), F.lit(blocks))
     packed = queries.groupBy(block.alias("block")).agg(
@@ -103,10 +110,11 @@ def against_query_blocks(segments: DataFrame, queries: DataFrame, blocks: int) -
     repeated = segments.withColumn("block", _each_of(blocks))
     if blocks == 1:
         return repeated.join(F.broadcast(packed), "block").drop("block")
-    lanes = max(1, segments.rdd.getNumPartitions())
+    lanes = lanes or max(1, segments.rdd.getNumPartitions())
+    lane = F.pmod(F.hash(*segments.columns) if number is None else number, F.lit(lanes))
     cell = ["block", "lane"]
     return (
-        repeated.withColumn("lane", F.pmod(F.hash(*segments.columns), F.lit(lanes)))
+        repeated.withColumn("lane", lane)
         .repartition(blocks * lanes, *cell)
         .join(packed.withColumn("lane", _each_of(lanes)).hint("shuffle_hash"), cell)
         .drop(*cell)

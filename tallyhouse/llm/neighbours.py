@@ -9,7 +9,10 @@ The radius is not a setting. A query widens it until any vector that could still
 would, with the wanted certainty, have been within it. Tight clusters end the search at a few bits.
 
 The index is a table of segments of bounded size that hold random shares of the vectors, so equal
-vectors make no large bucket. Queries visit every segment, in blocks.
+vectors make no large bucket. Queries visit every segment, in blocks: first one segment, and then in
+each pass many times more. They bring their k-th best score so far, so later segments are probed
+less widely and return only what reaches it. The candidates that are shuffled for a query thus grow
+with the logarithm of the index.
 """
 
 import math
@@ -25,20 +28,24 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import as_lists, as_matrix, indices_of, offsets_of, owners_of
 from tallyhouse.llm.frames import against_query_blocks, bounded_sample, task_count
-from tallyhouse.llm.words import hash_bytes
 from tallyhouse.operators.grouping import top_n
 from tallyhouse.sources.scratch import materialize
 
 BITS, SUBSTRINGS, SUBSTRING_BITS = 64, 4, 16
 
 _ROTATION_STEPS = 20
+# After each pass, so many times more segments have been searched than before it.
+_PASS_GROWTH = 16
+_QUERY = ["query_id", "query"]
+_FOUND = "query_id long, query long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The stored ``segments``, and the ``rotation`` that turns a vector into its code."""
+    """The stored and numbered ``segments``, and the ``rotation`` that gives a vector its code."""
 
     segments: DataFrame
+    segment_count: int
     rotation: np.ndarray
 
 
@@ -64,7 +71,8 @@ def build_vector_index(
     returns = f"ids array<bigint>, vectors array<{floats}>, codes array<bigint>, tables array<int>"
     dealt = usable.repartitionById(segments, F.hash("vec_id", "embedding"))
     packed = dealt.mapInArrow(partial(_packed_segment, rotation=rotation), returns)
-    return VectorIndex(materialize(packed), rotation)
+    numbered = packed.withColumn("number", F.spark_partition_id())
+    return VectorIndex(materialize(numbered), segments, rotation)
 
 
 def nearest_neighbours(
@@ -85,14 +93,27 @@ def nearest_neighbours(
     A repeated query counts once, and one id with two vectors gets two rankings. A repeated row of
     the index is a candidate each time.
     """
-    asked = _usable(queries).distinct()
+    names = {"query_id": F.col("vec_id"), "query": F.xxhash64("embedding")}
+    asked = materialize(_usable(queries).distinct().withColumns(names).drop("vec_id"))
     values = asked.count() * max(len(index.rotation), BITS)
     blocks = task_count(queries.sparkSession, values, block_values)
-    pairs = against_query_blocks(index.segments, asked, blocks)
     search = partial(_search, rotation=index.rotation, k=k, reach=_cosines_reached(certainty))
-    found = pairs.mapInArrow(search, "query_id long, query long, vec_id long, score double")
-    ranked = top_n(found, ["query_id", "query"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+
+    def found_in(start: int, stop: int, asking: DataFrame) -> DataFrame:
+        segments = index.segments.where(F.col("number").between(start, stop - 1))
+        pairs = against_query_blocks(segments, asking, blocks, stop - start, F.col("number"))
+        return pairs.mapInArrow(search, _FOUND)
+
+    def best_of(found: DataFrame) -> DataFrame:
+        return top_n(found, _QUERY, [F.desc("score"), "vec_id"], k, "rank")
+
+    best, searched = best_of(found_in(0, 1, asked.withColumn("floor", F.lit(-math.inf)))), 1
+    while searched < index.segment_count:
+        best, stop = materialize(best), min(searched * _PASS_GROWTH, index.segment_count)
+        floors = best.where(F.col("rank") == k).select(*_QUERY, F.col("score").alias("floor"))
+        found = found_in(searched, stop, asked.join(floors, _QUERY, "left"))
+        best, searched = best_of(best.drop("rank").union(found)), stop
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def learn_rotation(sample: np.ndarray, seed: int) -> np.ndarray:
@@ -148,13 +169,26 @@ class _Segment:
         self._tables = CodeTables(codes, row["tables"].values.to_numpy())
 
     def nearest(
-        self, own_id: int, query: np.ndarray, code: np.ndarray, k: int, reach: np.ndarray
+        self,
+        own_id: int,
+        query: np.ndarray,
+        code: np.ndarray,
+        floor: float,
+        k: int,
+        reach: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k`` found. ``reach`` has a cosine for each radius."""
+        """The ids and scores of the best ``k`` found that score at least ``floor``.
+
+        ``reach`` has a cosine for each radius.
+        """
+
+        def radius_for(score: float) -> int:
+            return np.sum(reach * highest > score) if score > 0 else BITS
+
+        highest = np.linalg.norm(query) * self._longest
         distances = np.full(len(self._ids), BITS + 1, np.int8)
-        ids, scores = np.empty(0, np.int64), np.empty(0)
-        probed, needed = -1, BITS
-        while probed < needed:
+        ids, scores, probed = np.empty(0, np.int64), np.empty(0), -1
+        while probed < (needed := radius_for(floor)):
             radius = min(probed + 2 * SUBSTRINGS, needed)
             met = self._tables.probe(code, probed, radius)
             distances[met] = np.bitwise_count(self._tables.codes[met] ^ code)
@@ -164,10 +198,8 @@ class _Segment:
             # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
             scores = np.append(scores, np.einsum("ij,j->i", self._vectors.take(fresh, 0), query))
             if len(scores) >= k:
-                to_beat = np.partition(scores, -k)[-k]
-                ids, scores = ids[scores >= to_beat], scores[scores >= to_beat]
-                if to_beat > 0:
-                    needed = np.sum(reach > to_beat / (np.linalg.norm(query) * self._longest))
+                floor = max(floor, np.partition(scores, -k)[-k])
+            ids, scores = ids[scores >= floor], scores[scores >= floor]
         best = np.lexsort([ids, -scores])[:k]
         return ids[best], scores[best]
 
@@ -216,15 +248,18 @@ def _search(
     for batch in batches:
         for row in batch.to_struct_array():
             segment = _Segment(row, len(rotation))
-            own_ids, embeddings = row["queries"].values.flatten()
+            embeddings, own_ids, keys, floors = (
+                row["queries"].values.field(name) for name in ("embedding", *_QUERY, "floor")
+            )
             queries = as_matrix(pc.list_slice(embeddings, 0, len(rotation)), len(rotation))
-            asked = zip(own_ids.to_pylist(), queries, binary_codes(queries, rotation)[:, None])
+            codes = binary_codes(queries, rotation)[:, None]
+            asked = zip(own_ids.to_numpy(), queries, codes, floors.fill_null(-math.inf).to_numpy())
             ids, scores = zip(*(segment.nearest(*query, k, reach) for query in asked))
             askers = owners_of(list(map(len, ids)))
             yield pa.record_batch(
                 {
                     "query_id": own_ids.take(askers),
-                    "query": hash_bytes(queries).view(np.int64)[askers],
+                    "query": keys.take(askers),
                     "vec_id": np.concatenate(ids),
                     "score": np.concatenate(scores),
                 }

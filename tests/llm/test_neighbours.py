@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from tallyhouse.llm import neighbours
 from tallyhouse.llm.neighbours import (
     BITS,
     CodeTables,
@@ -57,6 +58,33 @@ def test_recall_against_brute_force(spark, shape):
     assert all(math.isclose(r.score, products[r.query_id // 50, r.vec_id]) for r in found)
 
 
+def test_later_segments_return_only_what_reaches_the_best_so_far(spark, monkeypatch):
+    vectors = np.random.default_rng(4).normal(size=(6000, 32))
+    table = frame(spark, enumerate(vectors.tolist()), VECTORS)
+    index, ranked, top_n = build_vector_index(table, segment_values=6000), [], neighbours.top_n
+
+    def counting(found, *arguments):
+        ranked.append(found.count())
+        return top_n(found, *arguments)
+
+    monkeypatch.setattr(neighbours, "top_n", counting)
+    found = nearest_neighbours(index, table.where("vec_id % 300 = 0"), 10).collect()
+    products = vectors[::300] @ vectors.T
+    products[np.arange(20), np.arange(0, 6000, 300)] = -math.inf
+    truth = {(300 * q, n) for q, best in enumerate(np.argsort(-products)[:, :10]) for n in best}
+    assert (index.segment_count, len(ranked), len(found)) == (64, 3, 200)
+    assert len(truth & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * 200
+    assert sum(ranked) < 64 * 200 / 3
+
+
+def test_segments_smaller_than_the_answer_lose_nothing(spark):
+    table = frame(spark, [(n, [n - 5.5, 1.0]) for n in range(12)], VECTORS)
+    index = build_vector_index(table, segment_values=128)
+    found = nearest_neighbours(index, table.where("vec_id < 2"), 20, block_values=64)
+    ranked = [row.vec_id for row in found.orderBy("query_id", "rank").collect()]
+    assert ranked == [*range(1, 12), 0, *range(2, 12)]
+
+
 def test_ties_repeats_and_unusable_vectors(spark):
     usable = [(0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0]), (2, [2.0]), (1, [-1.0, 1.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
