@@ -112,13 +112,14 @@ def against_query_blocks(
         return repeated.join(F.broadcast(packed), "block").drop("block")
     lanes = lanes or max(1, segments.rdd.getNumPartitions())
     lane = F.pmod(F.hash(*segments.columns) if number is None else number, F.lit(lanes))
-    cell = ["block", "lane"]
-    return (
-        repeated.withColumn("lane", lane)
-        .repartition(blocks * lanes, *cell)
-        .join(packed.withColumn("lane", _each_of(lanes)).hint("shuffle_hash"), cell)
-        .drop(*cell)
-    )
+
+    def in_cells(rows: DataFrame) -> DataFrame:
+        # Hashing would give some tasks several cells and leave a third of them idle.
+        numbered = rows.withColumn("cell", (F.col("block") * lanes + F.col("lane")).cast("int"))
+        return numbered.drop("block", "lane").repartitionById(blocks * lanes, "cell")
+
+    asking = in_cells(packed.withColumn("lane", _each_of(lanes))).hint("shuffle_hash")
+    return in_cells(repeated.withColumn("lane", lane)).join(asking, "cell").drop("cell")
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -2,8 +2,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import neighbours
+from tallyhouse.llm.frames import against_query_blocks
 from tallyhouse.llm.neighbours import (
     BITS,
     CodeTables,
@@ -85,6 +87,13 @@ def test_segments_smaller_than_the_answer_lose_nothing(spark):
     assert ranked == [*range(1, 12), 0, *range(2, 12)]
 
 
+def test_each_segment_meets_each_block_of_queries_in_a_task_of_its_own(spark):
+    pairs = against_query_blocks(spark.range(5, 8), spark.range(200), 4, 3, F.col("id"))
+    tasks = pairs.select(F.spark_partition_id(), "id", F.size("queries")).collect()
+    assert sorted(task for task, *_ in tasks) == list(range(12))
+    assert sum(size for _, segment, size in tasks if segment == 6) == 200
+
+
 def test_ties_repeats_and_unusable_vectors(spark):
     usable = [(0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0]), (2, [2.0]), (1, [-1.0, 1.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
