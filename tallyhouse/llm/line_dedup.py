@@ -13,10 +13,10 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import hash_rows, indices_of, offsets_of, owners_of
+from tallyhouse.llm.arrays import hash_rows, indices_of, offsets_of, owners_of, run_sums
 from tallyhouse.llm.frames import DOCUMENT, document, unwrapped, wrapped
 from tallyhouse.llm.words import byte_lengths, hash_bytes, text_blocks
 from tallyhouse.operators.frames import computed_once
@@ -31,7 +31,9 @@ class Chunking:
     A line of ``paragraph_bytes`` or more is a chunk by itself. In a run of shorter lines, a chunk
     ends where the hash of the last ``window`` lines is lower than one line before and after, which
     is about every third line. Such a chunk is only removed if it has two lines and ``min_bytes``,
-    so that a heading, a closing bracket or a few blank lines stay where they are.
+    so that a heading, a closing bracket or a few blank lines do not go on their own. A smaller one
+    is counted together with its neighbours, once on either side, and goes if they repeat together.
+    Line feeds are not counted, unless they alone make up ``min_bytes``.
     """
 
     paragraph_bytes: int = 256
@@ -45,17 +47,41 @@ class Chunking:
             lines, counts = lists.flatten(), lists.value_lengths().to_numpy()
             numbers = indices_of(np.zeros_like(counts), counts)
             hashes, sizes = hash_bytes(lines.to_numpy(zero_copy_only=False)), byte_lengths(lines)
-            starts = self._starts(hashes, sizes, numbers)
-            lengths = np.diff(starts, append=len(lines))
-            placed = hash_rows([hashes, indices_of(np.zeros_like(starts), lengths)])
-            least = np.where(lengths > 1, self.min_bytes, self.paragraph_bytes)
+            owners = owners_of(counts)
+            starts, lengths = self._spans(self._starts(hashes, sizes, numbers), sizes, owners)
+            places = indices_of(starts, lengths)
+            placed = hash_rows([hashes[places], places - starts.repeat(lengths)])
             columns = {
-                "document": block["document"].take(owners_of(counts)[starts]),
+                "document": block["document"].take(owners[starts]),
                 "start": numbers[starts],
                 "lines": lengths,
-                "hash": np.add.reduceat(placed, starts).view(np.int64),
+                "hash": run_sums(placed.view(np.int64), offsets_of(lengths)),
             }
-            yield pa.record_batch(columns).filter(np.add.reduceat(sizes, starts) >= least)
+            yield pa.record_batch(columns)
+
+    def _spans(
+        self, cuts: np.ndarray, sizes: np.ndarray, owners: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Start and length of the shortest removable chunk after, and before, each of ``cuts``."""
+        bounds = np.append(cuts, len(sizes))
+        offsets, each = offsets_of(sizes)[bounds], np.arange(len(cuts))
+        ahead = self._reach(bounds, offsets)
+        behind = len(cuts) - self._reach(-bounds[::-1], -offsets[::-1])[::-1]
+        is_new = (behind >= 0) & (ahead.take(behind, mode="clip") != each + 1)
+        fits = ahead <= len(cuts)
+        starts = bounds[np.concatenate([each[fits], behind[is_new]])]
+        stops = bounds[np.concatenate([ahead[fits], each[is_new] + 1])]
+        in_one_text = owners[starts] == owners[stops - 1]
+        return starts[in_one_text], (stops - starts)[in_one_text]
+
+    def _reach(self, bounds: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each of ``bounds`` but the last, the first one that ends a removable chunk."""
+        two_lines = np.searchsorted(bounds, bounds[:-1] + 2)
+        by_bytes = np.searchsorted(offsets, offsets[:-1] + self.min_bytes)
+        by_line_feeds = np.searchsorted(bounds, bounds[:-1] + self.min_bytes + 1)
+        several = np.maximum(two_lines, np.minimum(by_bytes, by_line_feeds))
+        is_enough = np.diff(offsets) >= self.paragraph_bytes
+        return np.where(is_enough, np.arange(1, len(bounds)), several)
 
     def _starts(self, hashes: np.ndarray, sizes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
         """The lines that begin a chunk. ``numbers`` counts the lines of each text from 0."""
@@ -93,8 +119,7 @@ def remove_repeated_chunks(
     shortened = F.arrow_udf(_without, "binary")(
         F.when(touched, F.col("row.text").cast("binary")), "chunks"
     )
-    lost = F.aggregate("chunks.lines", F.lit(0).cast("long"), lambda total, lines: total + lines)
-    counted = {count_as: F.coalesce(lost, F.lit(0))} if count_as else {}
+    counted = {count_as: F.coalesce(_line_count("chunks"), F.lit(0))} if count_as else {}
     cut = computed_once(marked.withColumn("text", shortened), text=F.col("text").cast("string"))
     return unwrapped(cut, text=F.coalesce("text", "row.text"), **counted)
 
@@ -103,6 +128,18 @@ def _per_document(chunks: DataFrame) -> DataFrame:
     return chunks.groupBy("document").agg(F.sort_array(F.collect_set("chunk")).alias("chunks"))
 
 
+def _line_count(chunks: str) -> Column:
+    """How many lines the sorted ``chunks`` cover. A line in several of them counts once."""
+
+    def add(so_far: Column, chunk: Column) -> Column:
+        stop = F.greatest(so_far["stop"], chunk["start"] + chunk["lines"])
+        total = so_far["total"] + stop - F.greatest(so_far["stop"], chunk["start"])
+        return F.struct(total.alias("total"), stop.alias("stop"))
+
+    zero = F.lit(0).cast("long")
+    return F.aggregate(chunks, F.struct(zero.alias("total"), zero.alias("stop")), add)["total"]
+
+
 def _first_occurrences(rows: DataFrame, suspects: DataFrame) -> DataFrame:
     """Of the ``suspects`` that have the same bytes, the first ``document`` and ``chunk``."""
     texts = skew_safe_join(rows, _per_document(suspects), ["document"])

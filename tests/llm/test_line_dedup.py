@@ -78,3 +78,23 @@ def test_short_single_lines_stay(spark):
     texts = [f"Summary\n{prose(n, 70)}\n\n\n{prose(10 + n, 70)}\n}}" for n in range(3)]
     found = remove_repeated_chunks(frame(spark, enumerate(texts)), count_as=None)
     assert_same_rows(found.collect(), enumerate(texts))
+
+
+def test_a_copy_with_long_and_short_lines_in_turn_becomes_empty(spark):
+    text = "\n".join(["Title", prose(1, 70), prose(2, 9), prose(3, 70), "", "", prose(4, 70), "}"])
+    found = remove_repeated_chunks(frame(spark, enumerate([text, text])))
+    assert_same_rows(found.collect(), [(0, text, 0), (1, "", 8)])
+
+
+def test_a_short_line_goes_only_with_the_paragraph_that_it_stood_beside(spark):
+    above, short, below, new = prose(1, 70), prose(2, 9), prose(3, 70), prose(4, 70)
+    texts = [[above, short, below], [above, short, new], [short, below], [below, short]]
+    found = remove_repeated_chunks(frame(spark, enumerate(map("\n".join, texts))))
+    expected = [(0, "\n".join(texts[0]), 0), (1, new, 2), (2, "", 2), (3, short, 1)]
+    assert_same_rows(found.collect(), expected)
+
+
+def test_a_copy_with_many_tiny_or_blank_lines_becomes_empty(spark):
+    text = "\n".join([*map(str, range(200)), "", "", "", prose(1, 70), ""])
+    found = remove_repeated_chunks(frame(spark, enumerate([text, text])))
+    assert_same_rows(found.collect(), [(0, text, 0), (1, "", 205)])

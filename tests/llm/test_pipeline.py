@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from tallyhouse.llm.bpe import Vocabulary
 from tallyhouse.llm.tables import read_documents
-from tests.llm.corpus import prose, with_clashing_columns, write_corpus
+from tests.llm.corpus import frame, prose, with_clashing_columns, write_corpus
 from tests.llm.test_quality import sample_text
 
 
@@ -42,6 +42,13 @@ def test_each_stage_removes_what_is_planted_for_it(spark, tmp_path):
         assert row.decoded_sha256 == hashlib.sha256(text).hexdigest()
 
 
+def test_a_copy_with_long_and_short_lines_in_turn_leaves_at_the_line_stage(spark, empty_corpus):
+    text = "\n".join(prose(n, 70 if n % 2 else 9) for n in range(5))
+    docs = frame(spark, enumerate([text, text]))
+    kept = corpus_pipeline.deduplicate_lines(spark, docs, empty_corpus)
+    assert [(row.doc_id, row.text) for row in kept.collect()] == [(0, text)]
+
+
 @pytest.mark.parametrize("corpus", ["odd_corpus", "empty_corpus"])
 def test_odd_and_empty_tables_go_through_once(spark, corpus, request, tmp_path):
     folder = request.getfixturevalue(corpus)
