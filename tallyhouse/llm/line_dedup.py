@@ -1,9 +1,9 @@
 """Removing runs of lines that the corpus repeats: menus, footers, licences, quoted paragraphs.
 
-A text is cut into chunks of whole lines. Whether a chunk ends after a line depends on rolling
-hashes of the few lines around it and on nothing else, so a passage is cut at the same places
-wherever it stands. Only the hashes of all chunks are counted. The chunks whose hash occurs twice
-are then compared byte for byte, and all but the first of each are removed.
+A window rolls over the lines of a text and gives overlapping chunks. How far a chunk reaches
+depends on its own lines and on nothing else, so a passage is covered by the same chunks wherever
+it stands. Only the hashes of all chunks are counted. The chunks whose hash occurs twice are then
+compared byte for byte, and all but the first of each are removed.
 """
 
 from collections.abc import Iterator
@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import hash_rows, indices_of, offsets_of, owners_of, run_sums
-from tallyhouse.llm.frames import DOCUMENT, document, unwrapped, wrapped
+from tallyhouse.llm.arrays import hash_rows, indices_of, offsets_of, owners_of
+from tallyhouse.llm.frames import DOCUMENT, checkpointed, document, unwrapped, wrapped
 from tallyhouse.llm.words import byte_lengths, hash_bytes, text_blocks
 from tallyhouse.operators.frames import computed_once
 from tallyhouse.operators.joins import skew_safe_join
@@ -28,12 +28,12 @@ from tallyhouse.sources.scratch import materialize
 class Chunking:
     """How texts are cut, and which chunks are worth removing.
 
-    A line of ``paragraph_bytes`` or more is a chunk by itself. In a run of shorter lines, a chunk
-    ends where the hash of the last ``window`` lines is lower than one line before and after, which
-    is about every third line. Such a chunk is only removed if it has two lines and ``min_bytes``,
-    so that a heading, a closing bracket or a few blank lines do not go on their own. A smaller one
-    is counted together with its neighbours, once on either side, and goes if they repeat together.
+    A passage is worth removing if it is one line of ``paragraph_bytes``, or has ``window`` lines
+    and ``min_bytes``, so a heading, a closing bracket or a few blank lines do not go on their own.
     Line feeds are not counted, unless they alone make up ``min_bytes``.
+
+    The chunks are the shortest such passages that begin at each line, and that end at each line.
+    Every longer one is covered by the chunks inside it, so it goes whole when it is repeated.
     """
 
     paragraph_bytes: int = 256
@@ -48,52 +48,33 @@ class Chunking:
             numbers = indices_of(np.zeros_like(counts), counts)
             hashes, sizes = hash_bytes(lines.to_numpy(zero_copy_only=False)), byte_lengths(lines)
             owners = owners_of(counts)
-            starts, lengths = self._spans(self._starts(hashes, sizes, numbers), sizes, owners)
-            places = indices_of(starts, lengths)
-            placed = hash_rows([hashes[places], places - starts.repeat(lengths)])
+            starts, lengths = self._spans(sizes, owners)
             columns = {
                 "document": block["document"].take(owners[starts]),
                 "start": numbers[starts],
                 "lines": lengths,
-                "hash": run_sums(placed.view(np.int64), offsets_of(lengths)),
+                "hash": _span_hashes(hashes, starts, lengths).view(np.int64),
             }
             yield pa.record_batch(columns)
 
-    def _spans(
-        self, cuts: np.ndarray, sizes: np.ndarray, owners: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Start and length of the shortest removable chunk after, and before, each of ``cuts``."""
-        bounds = np.append(cuts, len(sizes))
-        offsets, each = offsets_of(sizes)[bounds], np.arange(len(cuts))
-        ahead = self._reach(bounds, offsets)
-        behind = len(cuts) - self._reach(-bounds[::-1], -offsets[::-1])[::-1]
-        is_new = (behind >= 0) & (ahead.take(behind, mode="clip") != each + 1)
-        fits = ahead <= len(cuts)
-        starts = bounds[np.concatenate([each[fits], behind[is_new]])]
-        stops = bounds[np.concatenate([ahead[fits], each[is_new] + 1])]
-        in_one_text = owners[starts] == owners[stops - 1]
-        return starts[in_one_text], (stops - starts)[in_one_text]
-
-    def _reach(self, bounds: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each of ``bounds`` but the last, the first one that ends a removable chunk."""
-        two_lines = np.searchsorted(bounds, bounds[:-1] + 2)
-        by_bytes = np.searchsorted(offsets, offsets[:-1] + self.min_bytes)
-        by_line_feeds = np.searchsorted(bounds, bounds[:-1] + self.min_bytes + 1)
-        several = np.maximum(two_lines, np.minimum(by_bytes, by_line_feeds))
-        is_enough = np.diff(offsets) >= self.paragraph_bytes
-        return np.where(is_enough, np.arange(1, len(bounds)), several)
-
-    def _starts(self, hashes: np.ndarray, sizes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-        """The lines that begin a chunk. ``numbers`` counts the lines of each text from 0."""
-        is_paragraph = sizes >= self.paragraph_bytes
-        begins = (numbers == 0) | is_paragraph | np.roll(is_paragraph, 1)
-        run_lengths = np.diff(np.flatnonzero(begins), append=len(hashes))
-        taken = indices_of(np.ones_like(run_lengths), run_lengths)
-        sums, ends = offsets_of(hashes.view(np.int64)), np.arange(len(hashes)) + 1
-        rolling = hash_rows([sums[ends] - sums[ends - np.minimum(taken, self.window)], hashes])
-        is_lowest = (rolling < np.roll(rolling, 1)) & (rolling < np.roll(rolling, -1))
-        leaves_two = (taken >= 2) & (run_lengths.repeat(run_lengths) - taken >= 2)
-        return np.flatnonzero(begins | np.roll(is_lowest & leaves_two, 1))
+    def _spans(self, sizes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first line and the length of each chunk. ``owners`` has the text of each line."""
+        each = np.arange(len(sizes))
+        ahead, behind = self._lengths(sizes), self._lengths(sizes[::-1])[::-1]
+        firsts = each + 1 - behind
+        fits = each + ahead <= len(sizes)
+        is_new = (firsts >= 0) & (ahead.take(firsts, mode="clip") != behind)
+        starts = np.concatenate([each[fits], firsts[is_new]])
+        lengths = np.concatenate([ahead[fits], behind[is_new]])
+        in_one_text = owners[starts] == owners[starts + lengths - 1]
+        return starts[in_one_text], lengths[in_one_text]
+
+    def _lengths(self, sizes: np.ndarray) -> np.ndarray:
+        """How many lines it takes, from each line on, to make a passage worth removing."""
+        offsets = offsets_of(sizes)
+        by_bytes = np.searchsorted(offsets, offsets[:-1] + self.min_bytes) - np.arange(len(sizes))
+        several = np.maximum(self.window, np.minimum(by_bytes, self.min_bytes + 1))
+        return np.where(sizes >= self.paragraph_bytes, 1, several)
 
 
 def remove_repeated_chunks(
@@ -104,6 +85,9 @@ def remove_repeated_chunks(
     A chunk stays at its first place in the document with the smallest id, nulls last. Every row is
     returned: a null text stays null, and a text that only repeats others becomes empty. Rows that
     agree in id and text are one document, and all get its result. Lines end at a line feed.
+
+    Chunks overlap, and a line goes if any chunk that holds it occurred before. So a line that is
+    repeated many times in a row is left once, and the first occurrence of a line never goes.
     """
     rows = wrapped(docs, document=document())
     texts = rows.select("document", F.col("row.text").alias("text"))
@@ -114,7 +98,8 @@ def remove_repeated_chunks(
         "document", F.struct("start", "lines").alias("chunk")
     )
     later = suspects.join(_first_occurrences(rows, suspects), ["document", "chunk"], "left_anti")
-    marked = skew_safe_join(rows, _per_document(later), ["document"], "left")
+    # The texts are shuffled twice. The checkpoint frees the first copy before the second is made.
+    marked = skew_safe_join(rows, checkpointed(_per_document(later)), ["document"], "left")
     touched = F.col("chunks").isNotNull()
     shortened = F.arrow_udf(_without, "binary")(
         F.when(touched, F.col("row.text").cast("binary")), "chunks"
@@ -124,6 +109,15 @@ def remove_repeated_chunks(
     return unwrapped(cut, text=F.coalesce("text", "row.text"), **counted)
 
 
+def _span_hashes(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """One hash for each stretch of line ``hashes`` with these ``starts`` and ``lengths``."""
+    folded = np.zeros(len(starts), np.uint64)
+    for n in range(lengths.max(initial=0)):
+        longer = np.flatnonzero(lengths > n)
+        folded[longer] = hash_rows([folded[longer], hashes[starts[longer] + n]])
+    return folded
+
+
 def _per_document(chunks: DataFrame) -> DataFrame:
     return chunks.groupBy("document").agg(F.sort_array(F.collect_set("chunk")).alias("chunks"))
 

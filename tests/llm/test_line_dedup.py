@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
@@ -98,3 +99,33 @@ def test_a_copy_with_many_tiny_or_blank_lines_becomes_empty(spark):
     text = "\n".join([*map(str, range(200)), "", "", "", prose(1, 70), ""])
     found = remove_repeated_chunks(frame(spark, enumerate([text, text])))
     assert_same_rows(found.collect(), [(0, text, 0), (1, "", 205)])
+
+
+def test_a_few_short_lines_go_whatever_stands_around_them(spark):
+    rows, expected = [], []
+    for n in range(24):
+        count, above, below = 2 + n % 4, lines_of(10 + n, 1 + n % 3), lines_of(50 + n, 1)
+        text = "\n".join([above, lines_of(count, count), below])
+        rows.append((n, text))
+        expected.append((n, text, 0) if n < 4 else (n, f"{above}\n{below}", count))
+    assert_same_rows(remove_repeated_chunks(frame(spark, rows)).collect(), expected)
+
+
+def test_exactly_the_lines_of_repeated_passages_go(spark):
+    draw = random.Random(1)
+    stock = [letter * size for letter in "abc" for size in (0, 1, 7, 15, 16, 31, 32, 255, 256)]
+    docs = [draw.choices(stock, k=draw.randint(1, 12)) for _ in range(150)]
+    docs += [[""] * 32, [""] * 32, [""] * 40, ["z" * 20] * 9, *docs[:10]]
+    seen, expected = set(), []
+    for doc_id, lines in enumerate(docs):
+        lost = set()
+        for start, stop in combinations(range(len(lines) + 1), 2):
+            passage = tuple(lines[start:stop])
+            least = 256 if len(passage) == 1 else 32
+            if passage in seen and max(sum(map(len, passage)), len(passage) - 1) >= least:
+                lost.update(range(start, stop))
+            seen.add(passage)
+        kept = "\n".join(line for n, line in enumerate(lines) if n not in lost)
+        expected.append((doc_id, kept, len(lost)))
+    found = remove_repeated_chunks(frame(spark, enumerate(map("\n".join, docs))))
+    assert_same_rows(found.collect(), expected)
