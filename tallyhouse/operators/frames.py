@@ -1,6 +1,7 @@
 """Small, general steps on DataFrames."""
 
 import json
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
+ROWS_PER_TASK = 500_000
+
 
 def literal(value: list | dict, data_type: str) -> Column:
     """A nested constant. Unlike ``lit``, it is one expression however many elements it has."""
@@ -47,6 +50,28 @@ def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if 0 < len(rows.inputFiles()) < cores else rows
 
 
+def task_count(rows: DataFrame) -> int:
+    """Enough tasks, in full waves, to give each at most ``ROWS_PER_TASK`` of the stored ``rows``.
+
+    Spark aggregates inside the scan first. Where nearly every row is a group of its own, that saves
+    nothing and holds a whole split in memory, so such rows are dealt over this many tasks first.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(rows.count() / ROWS_PER_TASK / cores))
+
+
+def in_ranges(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Stored ``rows``, dealt by ranges of ``keys`` over ``tasks``, by default :func:`task_count`.
+
+    A grouping that includes the keys and a sort that begins with them both use this one shuffle.
+    Rows that fit one wave are left to adaptive execution, which merges small ranges.
+    """
+    tasks = tasks or task_count(rows)
+    if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartitionByRange(*keys)
+    return rows.repartitionByRange(tasks, *keys)
+
+
 def collect_if_few(rows: DataFrame, limit: int) -> list[Row] | None:
     """All of ``rows`` if there are at most ``limit``, else ``None``."""
     found = rows.limit(limit + 1).collect()

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import InvalidDataError, StepFailedError
 from tallyhouse.functions.money import count_and_total, total
 from tallyhouse.functions.predicates import is_uncategorized
-from tallyhouse.model import DEFAULT_WINDOW, TRANSACTIONS, DateWindow
+from tallyhouse.model import DEFAULT_WINDOW, TRANSACTION_KEY, TRANSACTIONS, DateWindow
 from tallyhouse.operators.cleaning import deduplicate, is_readable, parse_lines
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import in_ranges, union_all
 from tallyhouse.plans import loading
 from tallyhouse.plans.reconciling import ControlTotals
 from tallyhouse.plans.run_report import StepReport, cleaning_steps, save_run_report
@@ -163,7 +163,8 @@ def _load_feeds(
     with _step("combine_feeds"):
         listed = [F.bool_or(F.col("source") == feed.source).alias(feed.name) for feed in counts]
         sources = [feed.source for feed in counts]
-        distinct = materialize(deduplicate(union_all(lines), sources, *listed))
+        listings = in_ranges(union_all(lines), TRANSACTION_KEY)
+        distinct = materialize(deduplicate(listings, sources, *listed))
         *loads, combined = cleaning_steps(distinct, counts, window)
     steps.extend(loads)
     if failure:
@@ -222,10 +223,11 @@ class StagedBuild:
 
     A stage is up to date while its inputs and its output are those that were recorded. Every write
     has folders of its own, so a stage that runs again outdates all stages that read its output.
+    The stages hold every transaction several times over, so their CSV files are gzipped.
     """
 
     def __init__(self, spark: SparkSession, settings: BuildSettings):
-        self.outputs = Outputs(spark, settings.folder)
+        self.outputs = Outputs(spark, settings.folder, gzipped=True)
         self.stages = _stages(self.outputs, settings)
 
     def run(self) -> None:
@@ -277,7 +279,7 @@ def _stages(outputs: Outputs, settings: BuildSettings) -> list[Stage]:
             f"load_{feed.name}",
             inputs=lambda: (CsvFiles(spark, path).fingerprint(), feed, settings.window, options),
             run=lambda: loading.load_statements(
-                spark, feed, path, outputs.folder, settings.window, **options
+                spark, feed, path, outputs.folder, settings.window, gzipped=True, **options
             ),
             output=partial(outputs.clean, feed.name),
         )

@@ -21,13 +21,13 @@ from tallyhouse.operators.cleaning import (
     rejected_lines,
     without_readable_text,
 )
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import in_ranges, union_all
 from tallyhouse.rules.categorizing import categorize
 from tallyhouse.rules.matching import is_usable
 from tallyhouse.sources.feeds import FEEDS, Feed
 from tallyhouse.sources.outputs import Outputs
 from tallyhouse.sources.rule_files import read_rules
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import spool
 from tallyhouse.sources.statements import read_statements
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.sources.uploads import RECORD_TRAIL, export_records, parse_uploads, with_layouts
@@ -74,10 +74,12 @@ def load_statements(
     *,
     strict: bool = False,
     consolidated: bool = False,
+    gzipped: bool = False,
 ) -> LoadReport:
     """Load the statement files of one feed; see :func:`read_statements` and :func:`load_feed`."""
     lines = read_statements(spark, feed, input_folder, consolidated=consolidated)
-    return load_feed(lines, feed, Outputs(spark, output_folder), window, strict=strict)
+    outputs = Outputs(spark, output_folder, gzipped=gzipped)
+    return load_feed(lines, feed, outputs, window, strict=strict)
 
 
 def load_feed(
@@ -126,7 +128,7 @@ def land_statements(uploads: DataFrame, outputs: Outputs) -> None:
 
 def parsed_once(parsed: DataFrame) -> DataFrame:
     """Parsed lines in the shared folder, where quarantine and deduplication can both read them."""
-    return materialize(without_readable_text(parsed))
+    return spool(without_readable_text(parsed))
 
 
 def quarantine(
@@ -165,6 +167,7 @@ def combine_feeds(outputs: Outputs, feeds: Sequence[Feed] = FEEDS) -> CombineRep
     if listings.isEmpty():
         raise InvalidDataError("no feed holds any transaction")
 
+    listings = in_ranges(listings, TRANSACTION_KEY)
     counts = Observation()
     outputs.combined().replace(
         deduplicate(listings, [feed.source for feed in feeds], other_banks=uploads.version > 0)
@@ -219,7 +222,8 @@ def _load(
     line_counts = quarantine(parsed, name, outputs, strict=strict)
     in_window = window.holds(F.col("date"))
     counts = Observation()
-    distinct = deduplicate(parsed.where(is_readable()), sources, other_banks=not sources).observe(
+    lines = in_ranges(parsed.where(is_readable()), TRANSACTION_KEY)
+    distinct = deduplicate(lines, sources, other_banks=not sources).observe(
         counts,
         F.zeroifnull(F.sum(F.col("copies") - 1)).alias("duplicates"),
         F.count_if(~in_window).alias("outside_window"),

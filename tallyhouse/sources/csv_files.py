@@ -9,19 +9,24 @@ from tallyhouse.sources.filesystem import Folder, expand_glob, glob_literal
 
 SOLE_HOUSEHOLD = 0
 
+_NAMES = "*.{[cC][sS][vV],[cC][sS][vV].gz}"
+
 
 class CsvFiles:
-    """The CSV files in a file, a glob, or a folder at any depth. Finding none is an error."""
+    """The plain or gzipped CSV files in a file, a glob, or a folder at any depth.
+
+    Finding none is an error.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._roots = expand_glob(spark, path)
-        if not any(Folder(spark, root).holds_file(".csv") for root in self._roots):
+        if not any(Folder(spark, root).holds_file((".csv", ".csv.gz")) for root in self._roots):
             raise MissingInputError(f"there is no CSV file at {path}")
 
     def read(self, file_format: str, columns: StructType | None = None, **options) -> DataFrame:
         """The files as one of Spark's readers sees them, with the path of each row's ``file``."""
-        reader = self._spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
+        reader = self._spark.read.options(recursiveFileLookup=True, pathGlobFilter=_NAMES)
         rows = reader.load(list(map(glob_literal, self._roots)), file_format, columns, **options)
         return rows.withColumn("file", F.col("_metadata.file_path"))
 

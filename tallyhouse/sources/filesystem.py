@@ -20,7 +20,7 @@ class Folder:
         """Whether anything, folder or file, lies at this path."""
         return self._files.exists(self._hadoop_path(self.path))
 
-    def holds_file(self, suffix: str) -> bool:
+    def holds_file(self, suffix: str | tuple[str, ...]) -> bool:
         """Whether a file that ends in ``suffix``, in any case, lies at this path or below it."""
         below = self._files.listFiles(self._hadoop_path(self.path), True)
         while below.hasNext():

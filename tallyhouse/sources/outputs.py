@@ -25,9 +25,10 @@ def data_set_folder(output_folder: str, data_set: str) -> str:
 class Outputs:
     """The output folder of one data set. Each method opens a table in its current state."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, *, gzipped: bool = False):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._gzipped = gzipped
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Outputs":
@@ -74,4 +75,5 @@ class Outputs:
         return self.table("ledger", schema(LEDGER, month=TEXT), monthly_by="date")
 
     def _csv(self, name: str, columns: StructType) -> StoredTable:
-        return StoredTable(self.spark, self.path(name), columns, file_format="csv")
+        path = self.path(name)
+        return StoredTable(self.spark, path, columns, file_format="csv", gzipped=self._gzipped)

@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import StorageError
+from tallyhouse.sources.filesystem import glob_literal
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -19,6 +20,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spool(rows: DataFrame) -> DataFrame:
+    """As :func:`materialize`, but as Parquet, which is smaller and can be read by column.
+
+    The rows do not keep their partitions, and Spark's cleaner does not remove the files.
+    """
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.save(folder, "parquet", compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(glob_literal(folder))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new, unused folder inside the shared folder."""
     return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

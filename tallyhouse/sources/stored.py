@@ -52,6 +52,7 @@ CSV_READ_OPTIONS = {
     # A bare empty field stays null. Under the default marker a quoted "" would become null too.
     "nullValue": "\x00null\x00",
 }
+GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 Check = Callable[[DataFrame], None]
 
@@ -80,7 +81,8 @@ class StoredTable:
 
     ``columns`` is the declared schema; without it, the table takes the schema of its rows.
     ``monthly_by`` names a date column, or the label column ``month``, by which the files are
-    partitioned, so that jobs can read and rewrite only the months that they touch.
+    partitioned, so that jobs can read and rewrite only the months that they touch. CSV files are
+    written ``gzipped`` on request, and read either way.
     """
 
     def __init__(
@@ -91,11 +93,13 @@ class StoredTable:
         *,
         monthly_by: str | None = None,
         file_format: str = "parquet",
+        gzipped: bool = False,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._columns = columns and columns.toNullable()
         self._format = file_format
+        self._csv_options = CSV_WRITE_OPTIONS | (GZIP_OPTIONS if gzipped else {})
         self._log = CommitLog(spark, self.path)
         self.monthly_by = monthly_by or self._log.record.get("monthly by")
 
@@ -207,7 +211,7 @@ class StoredTable:
         self, rows: DataFrame, columns: StructType, in_date_order: bool, name: str
     ) -> list[str]:
         target = f"{self.path}/data/{name}"
-        options = CSV_WRITE_OPTIONS if self._format == "csv" else {}
+        options = self._csv_options if self._format == "csv" else {"compression": "zstd"}
         if self.monthly_by not in (None, "month"):
             # A change that removes a row has no date, and names its month instead.
             named = {"month"} & set(rows.columns)
