@@ -2,14 +2,55 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import collect_if_few
+from tallyhouse.operators.frames import collect_if_few, union_all
 from tallyhouse.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_LISTED_VALUES = 200
+SIEVE_WORDS = 2**20
+
+
+class Sieve:
+    """A Bloom filter of the ``keys`` of some ``rows``, to divide a table without shuffling it.
+
+    It is broadcast as at most ``SIEVE_WORDS`` words of 64 bits, however many keys there are; more
+    keys only let more strangers pass. Null keys are equal. A ``reused`` one is computed only once.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[Column | str], reused: bool = False):
+        keys = [F.col(key) if isinstance(key, str) else key for key in keys]
+        typed = [key.try_cast(field.dataType) for key, field in zip(keys, rows.select(keys).schema)]
+        digest = F.xxhash64(*typed)
+        # A shift takes only the lowest six bits of its distance.
+        places = [F.shiftright(digest, at).cast("int") for at in (40, 46, 52)]
+        one = F.lit(1).cast("long")
+        first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+        word, bits = F.pmod(digest, SIEVE_WORDS), first.bitwiseOR(second).bitwiseOR(third)
+        words = rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        self._words = F.broadcast(materialize(words) if reused else words)
+        self._holds = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+
+    def passed(self, table: DataFrame) -> DataFrame:
+        """All rows of ``table`` that have one of the keys, and some others."""
+        return table.join(self._words, self._holds, "semi")
+
+    def stopped(self, table: DataFrame) -> DataFrame:
+        """The rest of ``table``."""
+        return table.join(self._words, self._holds, "anti")
+
+
+def around(rows: DataFrame, column: str, *finer: Column) -> Callable[[DataFrame], DataFrame]:
+    """As :func:`among`, but the step never shuffles, and may keep the rows of some other values.
+
+    It always keeps the same ones. It may drop rows that ``rows`` do not match in ``finer`` too.
+    """
+    few = collect_if_few(rows.select(column).distinct(), MAX_LISTED_VALUES)
+    if few is None:
+        return Sieve(rows, [column, *finer], reused=True).passed
+    return _listed(few, column)
 
 
 def among(rows: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
@@ -23,8 +64,7 @@ def among(rows: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
         values = materialize(values)
         lookup = broadcast_if_few(values, values.count())
         return lambda table: skew_safe_join(table, lookup, [column], "semi")
-    listed = F.col(column).isin([value for (value,) in few if value is not None])
-    return lambda table: table.where(listed | F.isnull(column) if (None,) in few else listed)
+    return _listed(few, column)
 
 
 def broadcast_if_few(lookup: DataFrame, row_count: int) -> DataFrame:
@@ -49,3 +89,21 @@ def skew_safe_join(
     twins = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return rows.join(lookup.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
+
+
+def sparse_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti :func:`skew_safe_join` in which few ``rows`` have a partner.
+
+    Only rows that pass a :class:`Sieve` are shuffled. Both sides are evaluated more than once, so
+    they should be stored or checkpointed.
+    """
+    sieve = Sieve(lookup, keys)
+    joined = skew_safe_join(sieve.passed(rows), lookup, keys, how)
+    return union_all([joined, sieve.stopped(rows)]) if how in ("left", "anti") else joined
+
+
+def _listed(few: list[Row], column: str) -> Callable[[DataFrame], DataFrame]:
+    listed = F.col(column).isin([value for (value,) in few if value is not None])
+    return lambda table: table.where(listed | F.isnull(column) if (None,) in few else listed)

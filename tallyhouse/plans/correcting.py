@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.grouping import months_in
-from tallyhouse.operators.joins import among, skew_safe_join
+from tallyhouse.operators.joins import among, around, skew_safe_join, sparse_join
 from tallyhouse.plans.reconciling import ControlTotals, adds_up_to
 from tallyhouse.rules.categorizing import category_from
 from tallyhouse.rules.matching import with_winner
@@ -39,8 +39,7 @@ def apply_reviews(reviews: DataFrame, outputs: Outputs) -> DataFrame:
 def recategorize(rules: DataFrame, reviews: DataFrame, outputs: Outputs) -> DataFrame:
     """Apply ``rules`` to every transaction without a review in force, and return the log."""
     ledger = outputs.ledger()
-    unreviewed = ledger.read().join(review_labels(reviews), "id", "anti")
-    decided = with_winner(unreviewed, rules).select(
+    decided = with_winner(ledger.read(), rules).select(
         "id",
         "household_id",
         "date",
@@ -50,7 +49,10 @@ def recategorize(rules: DataFrame, reviews: DataFrame, outputs: Outputs) -> Data
         "winner.rule_no",
     )
     differs = ~F.col("new_category").eqNullSafe(F.col("old_category"))
-    changes = _write_log(decided.where(differs), ledger, outputs)
+    # Spark would move an anti join ahead of the matching, and shuffle the whole ledger for it.
+    labelled = decided.where(differs).join(review_labels(reviews), "id", "left")
+    unreviewed = labelled.where(F.isnull("label")).select(*decided.columns)
+    changes = _write_log(unreviewed, ledger, outputs)
     _set_categories(ledger, changes)
     return changes
 
@@ -61,8 +63,9 @@ def _write_log(changes: DataFrame, ledger: StoredTable, outputs: Outputs) -> Dat
 
 
 def _set_categories(ledger: StoredTable, changes: DataFrame) -> None:
-    months, of_households = months_in(changes), among(changes, "household_id")
+    months, of_households = months_in(changes), around(changes, "household_id")
     before = of_households(ledger.read(months))
     corrections = changes.select("id", F.col("new_category").alias("category"))
     unchanged = adds_up_to(ControlTotals.of(before), months, of_households)
-    upsert(ledger, before.drop("category").join(corrections, "id"), ["id"], check=unchanged)
+    corrected = sparse_join(before.drop("category"), corrections, ["id"])
+    upsert(ledger, corrected, ["id"], check=unchanged)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.grouping import top_n
-from tallyhouse.operators.joins import skew_safe_join
+from tallyhouse.operators.joins import sparse_join
 
 
 @dataclass(frozen=True)
@@ -33,5 +33,5 @@ class Folding:
             stays = reduce(operator.or_, (F.col(name) != 0 for name in values))
             return totals.where(stays).select(*rows.columns)
         latest = top_n(changes, key, [F.desc("write")], 1, "age").dropna("all", subset=values)
-        unchanged = skew_safe_join(rows, changes.select(*key), key, "anti")
+        unchanged = sparse_join(rows, changes.select(*key), key, "anti")
         return unchanged.unionByName(latest.select(*rows.columns))

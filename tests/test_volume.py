@@ -4,9 +4,25 @@ import gzip
 import re
 from pathlib import Path
 
-from tallyhouse.plans import building
+import pytest
+from pyspark.sql import functions as F
+
+from tallyhouse.operators import joins
+from tallyhouse.plans import building, correcting, storing
 from tallyhouse.sources.feeds import SIGNED_FEED
-from tests.inputs import STATEMENT_FILES, values, write_files
+from tests.comparing import assert_same_rows
+from tests.inputs import (
+    ARRIVAL,
+    STATEMENT_FILES,
+    entry,
+    frame,
+    ledger_of,
+    rules_of,
+    values,
+    write_files,
+)
+
+ROWS = 2000
 
 
 def shuffles(plan: str) -> list[str]:
@@ -24,3 +40,54 @@ def test_a_staged_build_gzips_its_stages_and_combines_in_one_shuffle(spark, tmp_
     assert {file.suffix for file in Path(settings.folder).rglob("part-*.csv*")} == {".gz"}
     (combining,) = (plan for plan in job_plans if "cross_feed_duplicates" in plan)
     assert shuffles(combining) == ["range"]
+
+
+def shuffled_rows(spark) -> int:
+    """The rows that all shuffles of the session have written since ``counting`` was set up."""
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(context.getLocalProperty("spark.jobGroup.id"))
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    known = filter(tracker.getStageInfo, stages)
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+
+
+@pytest.fixture
+def books(spark, outputs):
+    entries = (entry("2025-01-10", -1, "VET", "Pets", household_id=n) for n in range(ROWS))
+    ledger = ledger_of(spark, *entries, entry("2025-01-10", -1, "VET", "Gifts"))
+    storing.import_ledger(ledger, outputs)
+    return outputs
+
+
+@pytest.fixture
+def counting(spark, books, configure):
+    """Count shuffled rows from here on, with joins planned as for tables too large to broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", books.folder)
+    yield
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+@pytest.fixture
+def reviews(spark):
+    review = {"review_id": 1, "transaction_id": 7, "reviewed_at": ARRIVAL, "category": "Home"}
+    return frame(spark, "category_reviews", [review])
+
+
+@pytest.mark.parametrize("words", [1, 2**20])
+@pytest.mark.parametrize("how", ["inner", "left", "anti"])
+def test_a_sparse_join_is_exact_however_full_its_sieve(spark, monkeypatch, how, words):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    rows = spark.range(-200, 200).select("id", F.nullif(F.col("id") % 150, F.lit(5)).alias("key"))
+    lookup = rows.where("id % 15 = 5").select(F.col("key").cast("int"), F.col("id").alias("value"))
+    expected = joins.skew_safe_join(rows, lookup, ["key"], how).collect()
+    assert_same_rows(joins.sparse_join(rows, lookup, ["key"], how).collect(), expected)
+
+
+def test_new_rules_shuffle_only_the_rows_that_change(spark, books, reviews, counting):
+    changes = correcting.recategorize(rules_of(spark, ("VET", "Pets")), reviews, books)
+    assert values(changes, "id") == [ROWS + 1]
+    assert values(books.ledger().read(), "category") == ["Pets"] * (ROWS + 1)
+    assert 0 < shuffled_rows(spark) < ROWS / 10
