@@ -6,6 +6,7 @@ simply be run again and ends in the same state.
 """
 
 import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +14,16 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import count_and_total, total
 from tallyhouse.functions.months import month_of, month_starts
 from tallyhouse.model import CATEGORIZED, DEFAULT_WINDOW, ID_ORDER, TRANSACTION_KEY, DateWindow
-from tallyhouse.operators.cleaning import clean_transactions
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.cleaning import clean_lines, deduplicate
+from tallyhouse.operators.frames import in_ranges, task_count, union_all
 from tallyhouse.operators.grouping import months_in, per_month
-from tallyhouse.operators.joins import among, broadcast_if_few, skew_safe_join
+from tallyhouse.operators.joins import among, around, broadcast_if_few, skew_safe_join
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.plans.loading import parsed_once, quarantine
 from tallyhouse.plans.reconciling import ControlTotals, adds_up_to
 from tallyhouse.plans.storing import LAST_ID
 from tallyhouse.rules.categorizing import categorize
+from tallyhouse.sources.feeds import SOURCES
 from tallyhouse.sources.outputs import Outputs
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.updates import upsert
@@ -29,15 +31,28 @@ from tallyhouse.sources.updates import upsert
 log = logging.getLogger(__name__)
 
 _BANK = ("household_id", "source")
+# Ranges of these hold all copies of a transaction, and are in the order of the ids.
+_DAY = ID_ORDER[:2]
 # The ledger's note of the version that the last restatement made, and of the rows that it brought.
 _LAST_RESTATEMENT = "last restatement"
 
 
-def unseen(transactions: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The ``transactions`` that ``ledger`` does not hold."""
-    # A ledger may hold any number of copies, and the right side of an anti join cannot be split.
-    stored = ledger.select(*TRANSACTION_KEY).distinct()
-    return skew_safe_join(transactions, stored, TRANSACTION_KEY, "anti")
+def within_reach(lines: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps at least those months of each household in which it has ``lines``."""
+    return around(lines, "household_id", F.trunc("date", "month"))
+
+
+def unseen(lines: DataFrame, ledger: DataFrame, by: Sequence[str] = TRANSACTION_KEY) -> DataFrame:
+    """The distinct transactions of clean ``lines`` that ``ledger`` lacks, in ranges of ``by``.
+
+    One shuffle serves to drop both repeated and stored transactions. ``lines`` are evaluated more
+    than once, so they should be stored.
+    """
+    stored = ledger.select(*TRANSACTION_KEY, F.lit(True).alias("stored"))
+    listings = union_all([lines.select(*TRANSACTION_KEY, "source"), stored])
+    listings = in_ranges(listings, by, task_count(lines))
+    compared = deduplicate(listings, SOURCES, F.count("stored").alias("stored"))
+    return compared.where(F.col("stored") == 0).drop("copies", "stored")
 
 
 def merge_statements(
@@ -48,19 +63,19 @@ def merge_statements(
     Stored rows, and the files that hold them, stay as they are.
     """
     ledger = outputs.ledger().require()
-    incoming = materialize(_readable_transactions(parsed, outputs, window))
-    months, of_households = months_in(incoming), among(incoming, "household_id")
-    stored = of_households(ledger.read(months))
+    incoming = _readable_lines(parsed, outputs, window)
+    months, touched = months_in(incoming), within_reach(incoming)
+    stored = touched(ledger.read(months))
 
     first_id = ledger.notes[LAST_ID] + 1
-    added = number_rows(unseen(incoming, stored), ID_ORDER, start=first_id)
+    added = number_rows(unseen(incoming, stored, _DAY), ID_ORDER, start=first_id)
     merged = union_all([stored, added])
     rows, amount, new = merged.agg(*count_and_total(), F.count_if(F.col("id") >= first_id)).first()
     ids = range(first_id, first_id + new)
     ledger.append(
         categorize(added, rules),
         notes={LAST_ID: ids.stop - 1},
-        check=adds_up_to(ControlTotals(rows, amount), months, of_households),
+        check=adds_up_to(ControlTotals(rows, amount), months, touched),
         in_date_order=True,
     )
     log.info("merged %d new transactions", len(ids))
@@ -80,7 +95,7 @@ def restate_periods(
     """
     ledger = outputs.ledger().require()
     last_id = ledger.notes[LAST_ID]
-    incoming = _readable_transactions(parsed, outputs, window)
+    incoming = deduplicate(_readable_lines(parsed, outputs, window)).drop("copies")
     added = materialize(categorize(number_rows(incoming, ID_ORDER, start=last_id + 1), rules))
     fingerprint = list(added.agg(F.count("*"), F.bit_xor(F.xxhash64(*CATEGORIZED.names))).first())
     if ledger.notes.get(_LAST_RESTATEMENT) == [ledger.version, fingerprint]:
@@ -110,10 +125,10 @@ def restate_periods(
     return summary
 
 
-def _readable_transactions(parsed: DataFrame, outputs: Outputs, window: DateWindow) -> DataFrame:
+def _readable_lines(parsed: DataFrame, outputs: Outputs, window: DateWindow) -> DataFrame:
     parsed = parsed_once(parsed)
     quarantine(parsed, "new_statements", outputs)
-    return clean_transactions(parsed, window)
+    return clean_lines(parsed, window)
 
 
 def _periods_by_month(transactions: DataFrame) -> DataFrame:

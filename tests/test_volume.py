@@ -7,13 +7,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import joins
-from tallyhouse.plans import building, correcting, storing
+from tallyhouse.operators import frames, joins
+from tallyhouse.operators.cleaning import parse_lines
+from tallyhouse.plans import building, correcting, merging, storing
 from tallyhouse.sources.feeds import SIGNED_FEED
 from tests.comparing import assert_same_rows
 from tests.inputs import (
     ARRIVAL,
     STATEMENT_FILES,
+    card_lines,
     entry,
     frame,
     ledger_of,
@@ -91,3 +93,17 @@ def test_new_rules_shuffle_only_the_rows_that_change(spark, books, reviews, coun
     assert values(changes, "id") == [ROWS + 1]
     assert values(books.ledger().read(), "category") == ["Pets"] * (ROWS + 1)
     assert 0 < shuffled_rows(spark) < ROWS / 10
+
+
+@pytest.fixture
+def statement(spark):
+    lines = card_lines(*(("10/1/2025", f"-{n}", "VET") for n in range(1, ROWS + 1)))
+    return parse_lines(frame(spark, "signed_feed", lines), SIGNED_FEED)
+
+
+def test_a_merge_shuffles_each_line_once(spark, books, statement, counting, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", ROWS // 8)
+    ids = merging.merge_statements(statement, rules_of(spark), books)
+    assert ROWS <= shuffled_rows(spark) < 1.1 * ROWS
+    added = books.ledger().read().where(F.col("id") >= ids.start).orderBy("id")
+    assert values(added, "id", "amount") == list(zip(ids, range(-ROWS, -1), strict=True))
