@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.grouping import months_in
-from tallyhouse.operators.joins import among, around, skew_safe_join, sparse_join
+from tallyhouse.operators.joins import around, skew_safe_join, sparse_join
 from tallyhouse.plans.reconciling import ControlTotals, adds_up_to
 from tallyhouse.rules.categorizing import category_from
 from tallyhouse.rules.matching import with_winner
@@ -25,7 +25,7 @@ def apply_reviews(reviews: DataFrame, outputs: Outputs) -> DataFrame:
     Reviews of transactions that the ledger lacks are set aside in ``quarantine/reviews``.
     """
     ledger = outputs.ledger()
-    reviewed = among(reviews.select(F.col("transaction_id").alias("id")), "id")
+    reviewed = around(reviews.select(F.col("transaction_id").alias("id")), "id")
     stored = materialize(reviewed(ledger.read()))
     known = stored.select(F.col("id").alias("transaction_id"))
     strays = skew_safe_join(reviews, known, ["transaction_id"], "anti").distinct()

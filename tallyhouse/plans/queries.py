@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model import LEDGER
 from tallyhouse.operators.cleaning import clean_transactions, parse_lines, read_parsed_lines
+from tallyhouse.operators.joins import sparse_join
 from tallyhouse.plans import (
     building,
     correcting,
@@ -122,7 +123,7 @@ def apply_category_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = _with_ledger_copy(spark, data_dir)
     outcomes = correcting.apply_reviews(read_table(spark, data_dir, "category_reviews"), outputs)
     updated = outputs.ledger().read().select("id", "household_id", "category")
-    explained = updated.join(outcomes.select("id", "review_id", "changed"), "id", "left")
+    explained = sparse_join(updated, outcomes.select("id", "review_id", "changed"), ["id"], "left")
     return explained.fillna({"changed": False})
 
 

@@ -107,3 +107,11 @@ def test_a_merge_shuffles_each_line_once(spark, books, statement, counting, monk
     assert ROWS <= shuffled_rows(spark) < 1.1 * ROWS
     added = books.ledger().read().where(F.col("id") >= ids.start).orderBy("id")
     assert values(added, "id", "amount") == list(zip(ids, range(-ROWS, -1), strict=True))
+
+
+def test_many_reviews_shuffle_only_their_own_rows(spark, books, reviews, counting, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_LISTED_VALUES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert values(correcting.apply_reviews(reviews, books), "id", "changed") == [(7, True)]
+    assert values(books.ledger().read().where("category = 'Home'"), "id") == [7]
+    assert 0 < shuffled_rows(spark) < ROWS / 10
