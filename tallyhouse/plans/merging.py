@@ -17,7 +17,7 @@ from tallyhouse.model import CATEGORIZED, DEFAULT_WINDOW, ID_ORDER, TRANSACTION_
 from tallyhouse.operators.cleaning import clean_lines, deduplicate
 from tallyhouse.operators.frames import in_ranges, task_count, union_all
 from tallyhouse.operators.grouping import months_in, per_month
-from tallyhouse.operators.joins import among, around, broadcast_if_few, skew_safe_join
+from tallyhouse.operators.joins import around, broadcast_if_few, skew_safe_join
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.plans.loading import parsed_once, quarantine
 from tallyhouse.plans.reconciling import ControlTotals, adds_up_to
@@ -95,21 +95,22 @@ def restate_periods(
     """
     ledger = outputs.ledger().require()
     last_id = ledger.notes[LAST_ID]
-    incoming = deduplicate(_readable_lines(parsed, outputs, window)).drop("copies")
-    added = materialize(categorize(number_rows(incoming, ID_ORDER, start=last_id + 1), rules))
+    incoming = deduplicate(in_ranges(_readable_lines(parsed, outputs, window), _DAY))
+    numbered = number_rows(incoming.drop("copies"), ID_ORDER, start=last_id + 1)
+    added = categorize(numbered, rules)
     fingerprint = list(added.agg(F.count("*"), F.bit_xor(F.xxhash64(*CATEGORIZED.names))).first())
     if ledger.notes.get(_LAST_RESTATEMENT) == [ledger.version, fingerprint]:
         return outputs.table(f"restatements/version-{ledger.version}").read()
 
-    periods = _periods_by_month(added)
-    months, of_households = months_in(periods, "month"), among(periods, "household_id")
+    periods = _periods_by_month(numbered)
+    months, of_households = months_in(periods, "month"), around(periods, "household_id")
     periods = broadcast_if_few(periods, periods.count())
 
     in_period = F.col("date").between(F.col("first_date"), F.col("last_date"))
     stored = skew_safe_join(of_households(ledger.read(months)), periods, [*_BANK, "month"], "left")
     stored = stored.withColumn("fate", F.when(in_period, "removed").otherwise("kept"))
-    added = added.withColumn("fate", F.lit("added"))
-    changes = materialize(_count_fates(union_all([stored, added])))
+    fates = union_all([stored, numbered.withColumn("fate", F.lit("added"))])
+    changes = materialize(_count_fates(fates))
     kept_count, added_count, amount = changes.agg(
         F.zeroifnull(F.sum("kept_count")), F.zeroifnull(F.sum("added_count")), total("total_after")
     ).first()
@@ -117,8 +118,9 @@ def restate_periods(
     summary = outputs.save(f"restatements/version-{version}", changes.where(changed))
     upsert(
         ledger,
-        union_all([stored.where(F.col("fate") == "removed").select("id", "month"), added]),
+        stored.where(F.col("fate") == "removed").select("id", "month").to(ledger.read().schema),
         ["id"],
+        new_rows=added,
         notes={LAST_ID: last_id + added_count, _LAST_RESTATEMENT: [version, fingerprint]},
         check=adds_up_to(ControlTotals(kept_count + added_count, amount), months, of_households),
     )

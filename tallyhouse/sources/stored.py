@@ -56,6 +56,7 @@ GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 Check = Callable[[DataFrame], None]
 
+_PLAIN = "write=w"
 _CHANGES = "write=changes"
 # A month's files are sorted by these, where a table has them, so that a scan can skip most of it.
 _OWNERS = ("household_id", "file_id")
@@ -162,18 +163,22 @@ class StoredTable:
         check: Check | None = None,
         in_date_order: bool = False,
         folding: Folding | None = None,
+        new_rows: DataFrame | None = None,
     ) -> None:
         """Drop the whole table, or only the given ``months`` of it, and add ``rows``.
 
         ``notes`` are committed together with the rows. ``check`` sees a fresh read of the table
         as it would become, and prevents the commit by raising. Rows that are ``in_date_order``
         are written as they lie; others are first shuffled by month. With a ``folding``, which must
-        always be the same, the rows are changes to those stored.
+        always be the same, the rows are changes to those stored. ``new_rows`` join the same commit
+        without being folded; they are in date order, with keys that the table never held.
         """
         columns = self._columns or rows.schema.toNullable()
         kept = [] if months is None else [f for f in self._folders if _month_in(f) not in months]
-        kind = f"{_CHANGES}{self.version:010d}-" if folding else "write=w"
+        kind = f"{_CHANGES}{self.version:010d}-" if folding else _PLAIN
         folders = kept + self._write(rows, columns, in_date_order, kind + uuid.uuid4().hex)
+        if new_rows is not None:
+            folders += self._write(new_rows, columns, True, _PLAIN + uuid.uuid4().hex)
         folding = folding or self._folding
         if check:
             check(self._current(folders, columns, folding))

@@ -115,3 +115,10 @@ def test_many_reviews_shuffle_only_their_own_rows(spark, books, reviews, countin
     assert values(correcting.apply_reviews(reviews, books), "id", "changed") == [(7, True)]
     assert values(books.ledger().read().where("category = 'Home'"), "id") == [7]
     assert 0 < shuffled_rows(spark) < ROWS / 10
+
+
+def test_restating_shuffles_each_line_once_and_readers_none(spark, books, statement, counting):
+    summary = merging.restate_periods(statement, rules_of(spark), books)
+    assert values(summary, "removed_count", "added_count") == [(2, ROWS)]
+    assert books.ledger().read().count() == 2 * ROWS - 1
+    assert ROWS <= shuffled_rows(spark) < 1.1 * ROWS
