@@ -7,11 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.linking.payments import recurring_payments
 from tallyhouse.operators import frames, joins
 from tallyhouse.operators.cleaning import parse_lines
 from tallyhouse.plans import building, correcting, merging, storing
 from tallyhouse.sources.feeds import SIGNED_FEED
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 from tests.inputs import (
     ARRIVAL,
     STATEMENT_FILES,
@@ -122,3 +123,19 @@ def test_restating_shuffles_each_line_once_and_readers_none(spark, books, statem
     assert values(summary, "removed_count", "added_count") == [(2, ROWS)]
     assert books.ledger().read().count() == 2 * ROWS - 1
     assert ROWS <= shuffled_rows(spark) < 1.1 * ROWS
+
+
+@pytest.fixture
+def dealt_first(books, monkeypatch):
+    """Whether a report deals the ledger over enough tasks before it groups any of it."""
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", ROWS // 10)
+
+    def check(report) -> bool:
+        above, _, scan = physical_plan(report(books.ledger().read())).rpartition("Exchange")
+        return "Aggregate" in above and "Aggregate" not in scan and ", 12), REPARTITION" in scan
+
+    return check
+
+
+def test_recurring_payments_are_grouped_in_tasks_of_bounded_size(dealt_first):
+    assert dealt_first(recurring_payments)
