@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.audits.ledger import stored_duplicates
 from tallyhouse.functions.money import as_total, total
 from tallyhouse.model import LEDGER, LONG, TRANSACTION_KEY, schema
-from tallyhouse.operators.joins import skew_safe_join
+from tallyhouse.operators.joins import skew_safe_join, sparse_join
 from tallyhouse.plans.reconciling import ControlTotals, adds_up_to
 from tallyhouse.sources.outputs import Outputs
 from tallyhouse.sources.scratch import materialize
@@ -48,8 +48,8 @@ def remove_duplicates(outputs: Outputs) -> ControlTotals:
     originals = stored_duplicates(stored).select(
         *TRANSACTION_KEY, F.col("first_id").alias("original_id")
     )
-    copies = skew_safe_join(stored, originals, TRANSACTION_KEY).where("id != original_id")
-    copies = materialize(copies)
+    copies = sparse_join(stored, materialize(originals), TRANSACTION_KEY)
+    copies = materialize(copies.where("id != original_id"))
     insert_missing(archive, copies, ["id"])
     _pass_reviews_on(stored_reviews(outputs), archive.read())
 
@@ -68,16 +68,12 @@ def removal_summary(outputs: Outputs) -> DataFrame:
     copies = copies.agg(F.count("*").alias("copies"), total().alias("copied"))
     reviews = stored_reviews(outputs).read_or_empty().groupBy(F.col("transaction_id").alias("id"))
     reviews = reviews.agg(F.count_distinct("review_id").alias("reviews"))
-    return (
-        outputs.ledger()
-        .read()
-        .join(copies.join(reviews, "id", "full"), "id", "left")
-        .select(
-            *LEDGER.names,
-            F.zeroifnull("copies").alias("removed_count"),
-            as_total("copied").alias("removed_amount"),
-            F.zeroifnull("reviews").alias("review_count"),
-        )
+    taken_over = materialize(copies.join(reviews, "id", "full").dropna(subset="id"))
+    return sparse_join(outputs.ledger().read(), taken_over, ["id"], "left").select(
+        *LEDGER.names,
+        F.zeroifnull("copies").alias("removed_count"),
+        as_total("copied").alias("removed_amount"),
+        F.zeroifnull("reviews").alias("review_count"),
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.linking.payments import recurring_payments
 from tallyhouse.operators import frames, joins
 from tallyhouse.operators.cleaning import parse_lines
-from tallyhouse.plans import building, correcting, merging, storing
+from tallyhouse.plans import building, correcting, deduplicating, merging, storing
 from tallyhouse.sources.feeds import SIGNED_FEED
 from tests.comparing import assert_same_rows, physical_plan
 from tests.inputs import (
@@ -139,3 +139,9 @@ def dealt_first(books, monkeypatch):
 
 def test_recurring_payments_are_grouped_in_tasks_of_bounded_size(dealt_first):
     assert dealt_first(recurring_payments)
+
+
+def test_removing_copies_shuffles_the_ledger_once(spark, books, counting):
+    assert deduplicating.remove_duplicates(books).rows == 1
+    assert sum(values(deduplicating.removal_summary(books), "removed_count")) == 1
+    assert ROWS <= shuffled_rows(spark) < 1.1 * ROWS
