@@ -11,8 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.model import LEDGER
-from tallyhouse.operators.cleaning import clean_transactions, parse_lines, read_parsed_lines
+from tallyhouse.model import LEDGER, TRANSACTION_KEY
+from tallyhouse.operators.cleaning import (
+    clean_lines,
+    clean_transactions,
+    parse_lines,
+    read_parsed_lines,
+)
 from tallyhouse.operators.joins import sparse_join
 from tallyhouse.plans import (
     building,
@@ -33,6 +38,7 @@ from tallyhouse.rules.reviews import review_outcomes
 from tallyhouse.sources.feeds import DEBIT_CREDIT_FEED, FEEDS, SIGNED_FEED
 from tallyhouse.sources.outputs import Outputs
 from tallyhouse.sources.rule_files import write_rules
+from tallyhouse.sources.scratch import spool
 from tallyhouse.sources.tables import read_table, read_tables, table_path
 
 
@@ -162,8 +168,10 @@ def refresh_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = MonthlyTotals(Outputs.scratch(spark))
     totals.recount(ledger)
     start = totals.read()
-    incoming = clean_transactions(read_parsed_lines(spark, data_dir))
-    totals.add_transactions(categorize(merging.unseen(incoming, ledger), rules), batch_number=1)
+    lines = clean_lines(read_parsed_lines(spark, data_dir))
+    lines = spool(lines.select(*TRANSACTION_KEY, "source"))
+    added = merging.unseen(lines, merging.within_reach(lines)(ledger))
+    totals.add_transactions(categorize(added, rules), batch_number=1)
     totals.move_categories(review_outcomes(ledger, reviews).where("changed"), batch_number=1)
     return with_changes_since(totals.read(), start)
 

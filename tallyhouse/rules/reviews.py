@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import Sieve
+
 
 def reviews_before(reviews: DataFrame, day: date) -> DataFrame:
     """The reviews that were made before ``day``."""
@@ -26,7 +28,8 @@ def review_labels(reviews: DataFrame) -> DataFrame:
 
 def review_outcomes(ledger: DataFrame, reviews: DataFrame) -> DataFrame:
     """What the review in force does to each reviewed ledger row."""
-    return ledger.join(review_labels(reviews), "id").select(
+    reviewed = Sieve(reviews.select(F.col("transaction_id").alias("id")), ["id"]).passed(ledger)
+    return reviewed.join(review_labels(reviews), "id").select(
         "id",
         "household_id",
         "date",

@@ -11,6 +11,7 @@ from tallyhouse.linking.payments import recurring_payments
 from tallyhouse.operators import frames, joins
 from tallyhouse.operators.cleaning import parse_lines
 from tallyhouse.plans import building, correcting, deduplicating, merging, storing
+from tallyhouse.rules.reviews import review_outcomes
 from tallyhouse.sources.feeds import SIGNED_FEED
 from tests.comparing import assert_same_rows, physical_plan
 from tests.inputs import (
@@ -145,3 +146,11 @@ def test_removing_copies_shuffles_the_ledger_once(spark, books, counting):
     assert deduplicating.remove_duplicates(books).rows == 1
     assert sum(values(deduplicating.removal_summary(books), "removed_count")) == 1
     assert ROWS <= shuffled_rows(spark) < 1.1 * ROWS
+
+
+def test_batches_of_totals_do_not_shuffle_the_ledger(spark, books, statement, reviews, counting):
+    ledger = books.ledger().read()
+    assert values(review_outcomes(ledger, reviews), "id", "new_category") == [(7, "Home")]
+    added = merging.unseen(statement, merging.within_reach(statement)(ledger))
+    assert sorted(values(added, "amount")) == list(range(-ROWS, -1))
+    assert ROWS <= shuffled_rows(spark) < 1.1 * ROWS
