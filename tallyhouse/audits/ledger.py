@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import as_total, total
 from tallyhouse.functions.months import month_of
 from tallyhouse.model import HOUSEHOLD, TOLERANCE, TRANSACTION_KEY
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import task_count, union_all
 from tallyhouse.operators.grouping import per_month, top_n
 from tallyhouse.operators.joins import skew_safe_join
 
@@ -39,7 +39,8 @@ def reconcile_by_month(transactions: DataFrame, ledger: DataFrame) -> DataFrame:
 def stored_duplicates(ledger: DataFrame) -> DataFrame:
     """The transactions that the ledger holds more than once, and what the copies add to totals."""
     return (
-        ledger.groupBy(*TRANSACTION_KEY)
+        ledger.repartition(task_count(ledger), *TRANSACTION_KEY)
+        .groupBy(*TRANSACTION_KEY)
         .agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
         .where(F.col("copies") > 1)
         .withColumn("surplus_amount", as_total(F.col("amount") * (F.col("copies") - 1)))

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.audits.ledger import stored_duplicates
 from tallyhouse.linking.payments import recurring_payments
 from tallyhouse.operators import frames, joins
 from tallyhouse.operators.cleaning import parse_lines
@@ -154,3 +155,7 @@ def test_batches_of_totals_do_not_shuffle_the_ledger(spark, books, statement, re
     added = merging.unseen(statement, merging.within_reach(statement)(ledger))
     assert sorted(values(added, "amount")) == list(range(-ROWS, -1))
     assert ROWS <= shuffled_rows(spark) < 1.1 * ROWS
+
+
+def test_stored_duplicates_are_grouped_in_tasks_of_bounded_size(dealt_first):
+    assert dealt_first(stored_duplicates)
