@@ -19,6 +19,7 @@ from tallyhouse.functions.money import (
 from tallyhouse.functions.months import first_day
 from tallyhouse.functions.predicates import is_spend
 from tallyhouse.model import HOUSEHOLD, UNCATEGORIZED
+from tallyhouse.operators.frames import task_count
 from tallyhouse.operators.grouping import in_reading_order, latest_months, per_month, together
 
 # The categories that have a band of their own in the stacked chart.
@@ -198,13 +199,26 @@ def spend_cube(ledger: DataFrame) -> DataFrame:
     """Spending of all households by every subset of month, category and bank.
 
     A column that is not part of a row's subset is null. The eightfold expansion is applied to
-    household totals, not to transactions.
+    household totals, not to transactions. Unlike ``cube``, exploding them keeps a household in one
+    task, which can then count it once in each of its cells without another shuffle.
     """
-    keys = ["household_id", "category", "source"]
-    households = per_month(ledger.where(is_spend()), keys, *count_and_total())
+    keys, sides = ["household_id", "category", "source"], ["month", "category", "source"]
+    tasks = task_count(ledger)
+    spend = ledger.where(is_spend()).repartition(tasks, *keys, F.trunc("date", "month"))
+    households = per_month(spend, keys, *count_and_total()).repartition(tasks, "household_id")
+    cell = {
+        side: F.when(F.getbit("subset", F.lit(bit)) == 1, F.col(side))
+        for bit, side in enumerate(sides)
+    }
     count, amount = summed_count_and_total()
-    return households.cube("month", "category", "source").agg(
-        count, F.count_distinct("household_id").alias("household_count"), amount
+    return (
+        households.withColumn("subset", F.explode(F.lit(list(range(2 ** len(sides))))))
+        .withColumns(cell)
+        .groupBy("household_id", "subset", *sides)
+        .agg(count, amount)
+        .groupBy("subset", *sides)
+        .agg(count, F.count("household_id").alias("household_count"), amount)
+        .drop("subset")
     )
 
 

@@ -12,6 +12,7 @@ from tallyhouse.linking.payments import recurring_payments
 from tallyhouse.operators import frames, joins
 from tallyhouse.operators.cleaning import parse_lines
 from tallyhouse.plans import building, correcting, deduplicating, merging, storing
+from tallyhouse.reports.spending import spend_cube
 from tallyhouse.rules.reviews import review_outcomes
 from tallyhouse.sources.feeds import SIGNED_FEED
 from tests.comparing import assert_same_rows, physical_plan
@@ -159,3 +160,8 @@ def test_batches_of_totals_do_not_shuffle_the_ledger(spark, books, statement, re
 
 def test_stored_duplicates_are_grouped_in_tasks_of_bounded_size(dealt_first):
     assert dealt_first(stored_duplicates)
+
+
+def test_the_spend_cube_is_grouped_in_tasks_of_bounded_size(dealt_first, books):
+    assert dealt_first(spend_cube)
+    assert shuffles(physical_plan(spend_cube(books.ledger().read()))) == ["hash"] * 3
