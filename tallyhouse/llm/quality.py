@@ -32,7 +32,8 @@ class FourierFeatures:
     frequencies: np.ndarray
 
     def __call__(self, statistics: np.ndarray) -> np.ndarray:
-        angles = (statistics - self.means) @ self.frequencies
+        # A matrix product rounds a row differently depending on its place in the batch.
+        angles = np.einsum("ij,jk->ik", statistics - self.means, self.frequencies)
         return np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(angles.shape[1])
 
 
@@ -53,7 +54,7 @@ class QualityModel:
         return per_text(self._scores, "double", text)
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        ridge_scores = self.features(measure(texts)) @ self.weights
+        ridge_scores = (self.features(measure(texts)) * self.weights).sum(axis=1)
         return pa.array(np.interp(ridge_scores, self.ridge_scores, self.probabilities))
 
 
