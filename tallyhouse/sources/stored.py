@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.errors import MissingInputError
 from tallyhouse.functions.months import month_of
-from tallyhouse.model import TEXT, schema
+from tallyhouse.model import BOOLEAN, TEXT, schema
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.sources.filesystem import Folder, glob_literal
 from tallyhouse.sources.folding import Folding
@@ -171,14 +171,19 @@ class StoredTable:
         as it would become, and prevents the commit by raising. Rows that are ``in_date_order``
         are written as they lie; others are first shuffled by month. With a ``folding``, which must
         always be the same, the rows are changes to those stored. ``new_rows`` join the same commit
-        without being folded; they are in date order, with keys that the table never held.
+        without being folded; they are in date order, with keys that the table never held, and the
+        table must be Parquet.
         """
         columns = self._columns or rows.schema.toNullable()
         kept = [] if months is None else [f for f in self._folders if _month_in(f) not in months]
         kind = f"{_CHANGES}{self.version:010d}-" if folding else _PLAIN
-        folders = kept + self._write(rows, columns, in_date_order, kind + uuid.uuid4().hex)
+        name = kind + uuid.uuid4().hex
+        written = self._write(rows, columns, in_date_order, name)
         if new_rows is not None:
-            folders += self._write(new_rows, columns, True, _PLAIN + uuid.uuid4().hex)
+            # They share the folders of the changes, so that a commit adds one folder to a month.
+            marked = new_rows.withColumn("_is_new", F.lit(True))
+            written = self._write(marked, schema(columns, _is_new=BOOLEAN), True, name)
+        folders = kept + written
         folding = folding or self._folding
         if check:
             check(self._current(folders, columns, folding))
@@ -224,13 +229,13 @@ class StoredTable:
         written = self._with_partition(columns)
         rows = rows.select(written.names).to(written)
         if not self.monthly_by:
-            rows.write.save(target, self._format, **options)
+            rows.write.save(target, self._format, "append", **options)
             return [name]
         if not in_date_order:
             # Rebalancing merges small months into few files and splits large ones over many tasks.
             owners = [owner for owner in _OWNERS if owner in columns.names]
             rows = rows.hint("rebalance", "month").sortWithinPartitions("month", *owners)
-        rows.write.save(target, self._format, partitionBy="month", **options)
+        rows.write.save(target, self._format, "append", partitionBy="month", **options)
         return [f"{name}/{month}" for month in Folder(self.spark, target).names("month=*")]
 
     def _current(
@@ -240,7 +245,11 @@ class StoredTable:
         rows = self._scan([f for f in folders if not f.startswith(_CHANGES)], columns)
         if not changes:
             return rows
-        return folding.fold(rows, self._scan(changes, schema(columns, write=TEXT)))
+        if self._format == "csv":
+            return folding.fold(rows, self._scan(changes, schema(columns, write=TEXT)))
+        appended = self._scan(changes, schema(columns, _is_new=BOOLEAN, write=TEXT))
+        rows = rows.unionByName(appended.where("_is_new").select(columns.names))
+        return folding.fold(rows, appended.where(F.isnull("_is_new")).drop("_is_new"))
 
     def _scan(self, folders: list[str], columns: StructType) -> DataFrame:
         if not folders:
